@@ -1,0 +1,48 @@
+"""The few file-system calls that the DataFrame API lacks, on any file system Spark can reach."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def finished_folders(spark: SparkSession, parent: str) -> list[str]:
+    """Sorted names of the folders in ``parent`` that a Spark write has completed."""
+    file_system, markers = _locate(spark, f"{parent}/*/_SUCCESS")
+    return sorted(marker.getPath().getParent().getName() for marker in file_system.globStatus(markers) or [])
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        return tempfile.gettempdir()
+    raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """Make a new folder on shared storage. It is removed when the Spark application ends."""
+    folder = f"{_shared_folder(spark)}/tillhouse-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return folder
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a scratch table.
+
+    This cuts the lineage, survives the loss of executors and tells the planner the true size.
+    """
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark)}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
