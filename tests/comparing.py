@@ -7,6 +7,12 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tillhouse.specs import spec_sql, specified_jobs, with_shared_terms
+
+PACKAGE_OF = {
+    job: package for package in ("plans", "quality", "analytics", "streaming") for job in specified_jobs(package)
+}
+
 
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table in ``data_dir``."""
@@ -17,6 +23,11 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(data_dir: str, statement: str) -> list[tuple]:
+    """The rows of a statement that may use the shared terms, such as ``clean`` and ``sales``."""
+    return duckdb_over(data_dir).sql(with_shared_terms(statement)).fetchall()
+
+
 def _sorted(rows) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [(cell is None, cell) for cell in row])
 
@@ -44,9 +55,13 @@ def _cells(table: pa.Table):
     return zip(*[column.to_pylist() for column in table.columns])
 
 
-def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str) -> None:
-    """The frame has the statement's column names, types and rows."""
-    found, expected = frame.toArrow(), duckdb_over(data_dir).sql(statement).to_arrow_table()
+def assert_matches_sql(found: pa.Table, statement: str, data_dir: str) -> None:
+    """The result has the statement's column names, types and rows."""
+    expected = duckdb_over(data_dir).sql(statement).to_arrow_table()
     found_types, expected_types = ([(field.name, field.type) for field in table.schema] for table in (found, expected))
     assert found_types == expected_types, f"{found_types} != {expected_types}"
     assert_same_rows(_cells(found), _cells(expected))
+
+
+def assert_matches_spec(result: DataFrame, job: str, data_dir: str) -> None:
+    assert_matches_sql(result.toArrow(), spec_sql(PACKAGE_OF[job], job), data_dir)

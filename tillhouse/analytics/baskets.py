@@ -11,7 +11,7 @@ from tillhouse.operators.itemsets import frequent_sets
 from tillhouse.operators.joins import all_present, lookup
 from tillhouse.plans.cleaning import located, of_type
 from tillhouse.schemas import PURCHASE, SESSION_KEY
-from tillhouse.sources.files import materialize
+from tillhouse.storage import materialize
 
 
 def of_sessions(events: DataFrame, items: DataFrame) -> DataFrame:

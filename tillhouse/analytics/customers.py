@@ -1,6 +1,6 @@
 """Buyers: their rank, their scores, their cohorts and how well their profile describes them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.trends import dated
@@ -10,7 +10,7 @@ from tillhouse.operators.joins import all_present, stack
 from tillhouse.operators.ordered import exact_quantiles, running_sums
 from tillhouse.plans.cleaning import located
 from tillhouse.schemas import REVENUE
-from tillhouse.sources.files import materialize
+from tillhouse.storage import materialize
 
 QUINTILES = {"first": 0.2, "second": 0.4, "third": 0.6, "fourth": 0.8}
 
@@ -37,7 +37,18 @@ def buying_habits(sales: DataFrame) -> DataFrame:
         *sales_measures(), F.count_distinct("sale_day").alias("purchase_days"), F.max("sale_day").alias("last_day")
     )
     buyers = materialize(buyers)
-    return buyers.withColumn("recency_days", F.datediff(buyers.select(F.max("last_day")).scalar(), "last_day")).drop("last_day")
+    last_sale = buyers.select(F.max("last_day")).scalar()
+    return buyers.withColumn("recency_days", F.datediff(last_sale, "last_day")).drop("last_day")
+
+
+def return_gaps(sales: DataFrame) -> DataFrame:
+    """For each number of days between a buyer's purchase days, the ``returns`` and their cumulative share."""
+    days = dated(sales).select("user_id", "sale_day").distinct()
+    day_before = F.lag("sale_day").over(Window.partitionBy("user_id").orderBy("sale_day"))
+    returns = days.withColumn("gap_days", F.datediff("sale_day", day_before)).where(all_present("gap_days"))
+    gaps = returns.groupBy("gap_days").agg(F.count("*").alias("returns"), F.count_distinct("user_id").alias("buyers"))
+    so_far, overall = (F.sum("returns").over(frame) for frame in (Window.orderBy("gap_days"), Window.partitionBy()))
+    return gaps.withColumn("cumulative_share", ratio(so_far, overall))
 
 
 def rfm(sales: DataFrame) -> DataFrame:
@@ -52,7 +63,8 @@ def rfm(sales: DataFrame) -> DataFrame:
     merits = {"r_score": -F.col("recency_days"), "f_score": F.col("frequency"), "m_score": F.col("monetary")}
     values = buyers.select([merit.cast(REVENUE).alias(score) for score, merit in merits.items()])
     counts = values.unpivot([], list(merits), "score", "merit").groupBy("score", "merit").count()
-    quintiles = {score: cuts for score, *cuts in exact_quantiles(counts, ["score"], "merit", QUINTILES).take(len(merits))}
+    per_score = exact_quantiles(counts, ["score"], "merit", QUINTILES).take(len(merits))
+    quintiles = {score: cuts for score, *cuts in per_score}
     return buyers.withColumns(
         {
             score: sum(((merit > cut).cast("int") for cut in quintiles.get(score, [])), F.lit(1))
@@ -63,7 +75,7 @@ def rfm(sales: DataFrame) -> DataFrame:
 
 def context_mismatches(sales: DataFrame, dim_users: DataFrame) -> DataFrame:
     """The buyers who bought from another country or device than the user dimension gives for them."""
-    profiles = dim_users.select("user_id", F.col("country").alias("profile_country"), F.col("device").alias("profile_device"))
+    profiles = dim_users.select("user_id", *[F.col(name).alias(f"profile_{name}") for name in ("country", "device")])
     contexts = sales.groupBy("user_id", "country", "device").agg(*sales_measures())
     moved = ~F.col("country").eqNullSafe(F.col("profile_country"))
     switched = ~F.col("device").eqNullSafe(F.col("profile_device"))

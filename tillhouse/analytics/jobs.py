@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.analytics import baskets, customers, lifetime_value, markets, products, sessions, sketches, trends
 from tillhouse.plans.cleaning import clean
 from tillhouse.plans.marts import product_mart
-from tillhouse.plans.star import sales_of, user_dimension
+from tillhouse.plans.star import sales_of, user_dimension_of
+from tillhouse.schemas import PRODUCT_KEY
 from tillhouse.sources.shop import Shop
 from tillhouse.sources.warehouse import Warehouse
 
@@ -25,6 +26,11 @@ def top_device_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return markets.top_devices(sales_of(Shop(spark, data_dir)))
 
 
+def order_value_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size and value of whole orders, rather than single units, in each country and device."""
+    return markets.order_values(sales_of(Shop(spark, data_dir)))
+
+
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every subtotal of sales by country, device, category and month, so that dashboards only filter."""
     return markets.cube(sales_of(Shop(spark, data_dir)))
@@ -71,7 +77,12 @@ def daily_category_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_product_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's sales month by month, with their growth."""
-    return trends.monthly_trend(sales_of(Shop(spark, data_dir)))
+    return trends.monthly_trend(sales_of(Shop(spark, data_dir)), by=PRODUCT_KEY)
+
+
+def monthly_category_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's sales month by month, with their growth."""
+    return trends.monthly_trend(sales_of(Shop(spark, data_dir)), by=["category"])
 
 
 def weekday_hour_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,8 +109,7 @@ def high_ltv_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ltv_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of lifetime value in the country where each user was last seen."""
-    shop = Shop(spark, data_dir)
-    return lifetime_value.by_country(user_dimension(shop.users, clean(shop.events)))
+    return lifetime_value.by_country(user_dimension_of(Shop(spark, data_dir)))
 
 
 def buyer_revenue_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,10 +122,15 @@ def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.rfm(sales_of(Shop(spark, data_dir)))
 
 
+def repeat_purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After how many days buyers buy again, for timing reminders."""
+    return customers.return_gaps(sales_of(Shop(spark, data_dir)))
+
+
 def purchase_context_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue that a report by the user dimension's country and device would misplace."""
     shop = Shop(spark, data_dir)
-    return customers.context_mismatches(sales_of(shop), user_dimension(shop.users, clean(shop.events)))
+    return customers.context_mismatches(sales_of(shop), user_dimension_of(shop))
 
 
 def first_touch_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,7 +142,7 @@ def first_touch_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean log condensed to one row per session."""
     shop = Shop(spark, data_dir)
-    return sessions.summaries(clean(shop.events), sales_of(shop))
+    return sessions.summaries(shop.events, shop.items)
 
 
 def sessions_per_user(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,9 @@ from tillhouse.operators.joins import all_present, join_null_safe, lookup
 from tillhouse.operators.ordered import cumulative_counts, exact_quantiles
 from tillhouse.plans.cleaning import located
 from tillhouse.schemas import REVENUE
-from tillhouse.sources.files import materialize
+from tillhouse.storage import materialize
+
+QUARTILES = {"p25": 0.25, "median_ltv": 0.5, "p75": 0.75}
 
 
 def _correlation(x: str, y: str) -> Column:
@@ -69,7 +71,9 @@ def high_value_activity(users: DataFrame, events: DataFrame, sales: DataFrame, s
     sessions = located(events).groupBy("user_id").agg(F.count_distinct("ga_session_id").alias("sessions"))
     day = day_of("date")
     buying = sales.groupBy("user_id").agg(
-        *sales_measures(), F.count_distinct(day).alias("purchase_days"), F.datediff(F.max(day), F.min(day)).alias("span")
+        *sales_measures(),
+        F.count_distinct(day).alias("purchase_days"),
+        F.datediff(F.max(day), F.min(day)).alias("span"),
     )
     valuable = positive.where(F.col("ltv") >= threshold.scalar())
     return valuable.join(sessions, "user_id", "left").join(buying, "user_id", "left").select(
@@ -91,5 +95,5 @@ def by_country(dim_users: DataFrame) -> DataFrame:
         value.cast(REVENUE).alias("total_ltv"),
         ratio(value, valued).alias("avg_ltv"),
     )
-    quartiles = exact_quantiles(counts, ["country"], "ltv", {"p25": 0.25, "median_ltv": 0.5, "p75": 0.75}, interpolate=True)
+    quartiles = exact_quantiles(counts, ["country"], "ltv", QUARTILES, interpolate=True)
     return join_null_safe(totals, quartiles, ["country"], "left")

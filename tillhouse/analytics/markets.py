@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import ratio, sales_measures, total
+from tillhouse.functions.money import mean, ratio, sales_measures, total
 from tillhouse.functions.times import month_start
+from tillhouse.operators.joins import all_present
+from tillhouse.schemas import SESSION_KEY
 
 MARKET = ["country", "device"]
 CUBE = [*MARKET, "category", "month_start"]
@@ -51,6 +53,19 @@ def value_variance(sales: DataFrame) -> DataFrame:
     )
 
 
+def order_values(sales: DataFrame) -> DataFrame:
+    """Per country and device, the number, value and size of orders: the sales of one session and instant."""
+    orders = sales.where(all_present("date")).groupBy("date", *SESSION_KEY, *MARKET).agg(*sales_measures())
+    return orders.groupBy(MARKET).agg(
+        F.count("*").alias("orders"),
+        F.sum("purchases").alias("purchases"),
+        total("revenue").alias("revenue"),
+        mean("revenue").alias("avg_order_value"),
+        F.max("revenue").alias("max_order_value"),
+        mean("purchases").alias("avg_order_units"),
+    )
+
+
 def cube(sales: DataFrame) -> DataFrame:
     """Sales with every subtotal over country, device, category and month.
 

@@ -20,7 +20,8 @@ def _by_name(*names: str) -> list[Column]:
 
 def _priced_items_with_sales(sales: DataFrame, items: DataFrame) -> DataFrame:
     """Every priced item; ``purchases`` and ``revenue`` are null for one that never sold."""
-    return items.where(all_present("price_in_usd")).join(sales.groupBy("item_id").agg(*sales_measures()), "item_id", "left")
+    per_item = sales.groupBy("item_id").agg(*sales_measures())
+    return items.where(all_present("price_in_usd")).join(per_item, "item_id", "left")
 
 
 def ranked_categories(sales: DataFrame) -> DataFrame:

@@ -13,8 +13,8 @@ from tillhouse.operators.asof import asof_join
 from tillhouse.operators.components import component_roots
 from tillhouse.operators.joins import all_present, lookup, stack
 from tillhouse.plans.cleaning import located, of_type
-from tillhouse.schemas import CART, CHECKOUT, PURCHASE, SESSION_KEY, UNCART
-from tillhouse.sources.files import materialize
+from tillhouse.schemas import CART, CHECKOUT, EVENT_KEY, PURCHASE, SESSION_KEY, UNCART
+from tillhouse.storage import materialize
 
 
 def _time_of(*types: str) -> Column:
@@ -26,18 +26,29 @@ def _entry_point() -> list[Column]:
     return [F.min_by(name, F.struct("date", "load_seq")).alias(name) for name in ("country", "device")]
 
 
-def summaries(clean_events: DataFrame, sales: DataFrame) -> DataFrame:
-    """One row for each session: its span, entry point, activity and sales."""
-    entries = stack([clean_events, sales.select(*clean_events.columns, "price_in_usd")])
-    return entries.where(all_present(*SESSION_KEY, "date")).groupBy(SESSION_KEY).agg(
-        F.min("date").alias("started_at"),
-        F.max("date").alias("ended_at"),
-        *_entry_point(),
-        F.count_if(F.isnull("price_in_usd")).alias("event_count"),
-        F.count_distinct("item_id").alias("item_count"),
-        F.count("price_in_usd").alias("purchases"),
-        total("price_in_usd").alias("revenue"),
+def _steps(events: DataFrame) -> DataFrame:
+    """The events that have a place in a session. Repeats stay: they change no earliest or latest row."""
+    return located(events).where(all_present(*SESSION_KEY, "date"))
+
+
+def summaries(events: DataFrame, items: DataFrame) -> DataFrame:
+    """One row for each session of the clean log: its span, entry point, activity and sales."""
+    steps = _steps(events)
+    spans = steps.groupBy(SESSION_KEY).agg(
+        F.min("date").alias("started_at"), F.max("date").alias("ended_at"), *_entry_point()
+    )
+    once_each = steps.select(EVENT_KEY).distinct()
+    per_item = once_each.groupBy(*SESSION_KEY, "item_id").agg(
+        F.count("*").alias("events"), F.count(_time_of(PURCHASE)).alias("units")
     )
+    priced = lookup(per_item, items.select("item_id", "price_in_usd"), ["item_id"], "left", spread_by=SESSION_KEY)
+    activity = priced.groupBy(SESSION_KEY).agg(
+        F.sum("events").alias("event_count"),
+        F.count("item_id").alias("item_count"),
+        F.sum(F.when(all_present("price_in_usd"), F.col("units")).otherwise(0)).alias("purchases"),
+        total(F.col("units") * F.col("price_in_usd")).alias("revenue"),
+    )
+    return spans.join(activity, SESSION_KEY)
 
 
 def per_user(clean_events: DataFrame) -> DataFrame:
@@ -47,7 +58,7 @@ def per_user(clean_events: DataFrame) -> DataFrame:
     groups = seen.withColumn("grain", F.explode(F.lit(["country", "device", "both"]))).withColumns(
         {"country": F.when(grain != "device", F.col("country")), "device": F.when(grain != "country", F.col("device"))}
     )
-    users = groups.groupBy("grain", "country", "device", "user_id").agg(F.count_distinct("ga_session_id").alias("count"))
+    users = groups.distinct().groupBy("grain", "country", "device", "user_id").count()
     return users.groupBy("grain", "country", "device").agg(
         F.count("*").alias("users"),
         F.sum("count").alias("sessions"),
@@ -59,24 +70,23 @@ def per_user(clean_events: DataFrame) -> DataFrame:
 def funnel(events: DataFrame) -> DataFrame:
     """By entry country and device, the sessions that reached cart, checkout and purchase in that order.
 
-    A session went all the way if a checkout lies between its first cart action and its last
-    purchase. Repeats change neither that nor a session's earliest row, so they need not be removed.
+    A session went all the way if a checkout lies between its first cart action and its last purchase.
     """
-    steps = located(events).where(all_present(*SESSION_KEY, "date"))
+    steps = _steps(events)
     first_cart = F.min(_time_of(CART))
     ends = of_type(steps, CART, PURCHASE).groupBy(SESSION_KEY).agg(
         first_cart.alias("first_cart"), F.max(_time_of(PURCHASE)).alias("last_purchase")
     )
-    checkouts = lookup(of_type(steps, CHECKOUT), ends.where("first_cart <= last_purchase"), SESSION_KEY, spread_by=["load_seq"])
+    buying = materialize(ends.where("first_cart <= last_purchase"))
+    checkouts = lookup(of_type(steps, CHECKOUT), buying, SESSION_KEY, spread_by=["load_seq"])
     sessions = stack([steps, checkouts]).groupBy(SESSION_KEY).agg(
         *_entry_point(),
         first_cart.isNotNull().alias("carted"),
         (F.max(_time_of(CHECKOUT)) >= first_cart).alias("checked_out"),
         F.bool_or(F.col("date").between(F.col("first_cart"), F.col("last_purchase"))).alias("purchased"),
     )
-    counts = sessions.groupBy("country", "device").agg(
-        F.count("*").alias("sessions"), *[F.count_if(step).alias(step) for step in ("carted", "checked_out", "purchased")]
-    )
+    reached = [F.count_if(step).alias(step) for step in ("carted", "checked_out", "purchased")]
+    counts = sessions.groupBy("country", "device").agg(F.count("*").alias("sessions"), *reached)
     return counts.withColumn("conversion", ratio("purchased", "carted"))
 
 
@@ -93,16 +103,16 @@ def abandoned(events: DataFrame, items: DataFrame) -> DataFrame:
         return F.coalesce(F.col(time) >= F.col("last_added_at"), F.lit(False))
 
     waiting = carts.where(all_present("last_added_at") & ~since_adding("last_emptied_at"))
-    return lookup(waiting, items.select("item_id", "price_in_usd"), ["item_id"], spread_by=["user_id"]).select(
-        "user_id", "item_id", "last_added_at", since_adding("last_checkout_at").alias("reached_checkout"), "price_in_usd"
-    )
+    priced = lookup(waiting, items.select("item_id", "price_in_usd"), ["item_id"], spread_by=["user_id"])
+    reached_checkout = since_adding("last_checkout_at").alias("reached_checkout")
+    return priced.select("user_id", "item_id", "last_added_at", reached_checkout, "price_in_usd")
 
 
 def cart_waits(clean_events: DataFrame, sales: DataFrame) -> DataFrame:
     """Each dated sale with the latest cart action for its item before it, and the wait in between."""
     bought = sales.where(all_present("date")).select("load_seq", "user_id", "item_id", "date", "ga_session_id")
-    carts = of_type(clean_events, CART)
-    linked = asof_join(materialize(bought), carts, ["user_id", "item_id"], "date", ["load_seq", "ga_session_id"])
+    bought, carts = materialize(bought), materialize(of_type(clean_events, CART).select(bought.columns))
+    linked = asof_join(bought, carts, ["user_id", "item_id"], "date", ["load_seq", "ga_session_id"])
     same_session = F.coalesce(F.col("match.ga_session_id") == F.col("ga_session_id"), F.lit(False))
     return linked.select(
         *bought.drop("ga_session_id").columns,

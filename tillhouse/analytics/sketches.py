@@ -58,11 +58,14 @@ def heavy_keys(rows: DataFrame, names: Sequence[str], one_in: int = 100) -> Data
     value; a second counts only those, exactly. Neither shuffles more than the counters.
     """
     candidates = rows.freqItems(list(names), support=0.5 / one_in).first()
-    tracked = [
-        F.when(F.isnotnull(name), F.struct(F.when(F.col(name).isin(values), F.col(name)).alias("key_value"))).alias(name)
+    cells = [
+        F.struct(
+            F.when(F.isnotnull(name), name).alias("column_name"),
+            F.when(F.col(name).isin(values), F.col(name)).alias("key_value"),
+        )
         for name, values in zip(names, candidates)
     ]
-    cells = rows.select(tracked).unpivot([], list(names), "column_name", "cell").where(F.isnotnull("cell"))
-    counts = cells.groupBy("column_name", "cell.key_value").agg(F.count("*").alias("estimated_rows"))
+    tracked = rows.select(F.inline(F.array(*cells))).where(all_present("column_name"))
+    counts = tracked.groupBy(tracked.columns).agg(F.count("*").alias("estimated_rows"))
     totals = counts.withColumn("total_rows", F.sum("estimated_rows").over(Window.partitionBy("column_name")))
     return totals.where(all_present("key_value") & (F.col("estimated_rows") * one_in >= F.col("total_rows")))

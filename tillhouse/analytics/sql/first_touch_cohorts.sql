@@ -1,5 +1,6 @@
 WITH members AS (
-    SELECT user_id, date_trunc('week', date)::DATE AS cohort_week, count(*) OVER (PARTITION BY cohort_week) AS cohort_users
+    SELECT user_id, date_trunc('week', date)::DATE AS cohort_week,
+           count(*) OVER (PARTITION BY cohort_week) AS cohort_users
     FROM shop_users WHERE date IS NOT NULL
 )
 SELECT cohort_week, ((e.date::DATE - cohort_week) // 7)::INT AS week_number, cohort_users,

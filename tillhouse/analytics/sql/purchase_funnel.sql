@@ -12,6 +12,7 @@ reached AS (
            bool_or(type = 'add_to_cart') AS cart, bool_or(is_checkout) AS checkout, bool_or(is_purchase) AS purchase
     FROM purchases GROUP BY user_id, ga_session_id
 )
-SELECT country, device, count(*) AS sessions, count(*) FILTER (cart) AS carted, count(*) FILTER (checkout) AS checked_out,
+SELECT country, device, count(*) AS sessions, count(*) FILTER (cart) AS carted,
+       count(*) FILTER (checkout) AS checked_out,
        count(*) FILTER (purchase) AS purchased, purchased / nullif(carted, 0) AS conversion
 FROM reached GROUP BY country, device

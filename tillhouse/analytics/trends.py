@@ -1,5 +1,7 @@
 """Sales and users over time. Undated rows have no place on a time line and are left out."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -8,8 +10,8 @@ from tillhouse.functions.times import day_of, month_start, weekday_name
 from tillhouse.operators.calendar import every_day
 from tillhouse.operators.joins import all_present, stack
 from tillhouse.plans.cleaning import located
-from tillhouse.schemas import PRODUCT_KEY, REVENUE
-from tillhouse.sources.files import materialize
+from tillhouse.schemas import REVENUE
+from tillhouse.storage import materialize
 
 ACTIVITY_WINDOWS = (1, 7, 28)
 
@@ -31,17 +33,17 @@ def category_days(sales: DataFrame) -> DataFrame:
 def daily_trend(sales: DataFrame) -> DataFrame:
     """:func:`category_days` with the revenue of the last seven days and of all days so far."""
     by_day = Window.partitionBy("category").orderBy("sale_day")
-    frames = {"revenue_7d": by_day.rowsBetween(-6, 0), "revenue_to_date": by_day.rowsBetween(Window.unboundedPreceding, 0)}
+    frames = {"revenue_7d": by_day.rowsBetween(-6, 0), "revenue_to_date": by_day}
     return category_days(sales).withColumns(
         {name: F.sum("revenue").over(frame).cast(REVENUE) for name, frame in frames.items()}
     )
 
 
-def monthly_trend(sales: DataFrame) -> DataFrame:
-    """Each product's monthly sales and their growth over the calendar month before."""
-    months = dated(sales).groupBy(*PRODUCT_KEY, month_start("date").alias("month_start")).agg(*sales_measures())
+def monthly_trend(sales: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each group's monthly sales and their growth over the calendar month before."""
+    months = dated(sales).groupBy(*by, month_start("date").alias("month_start")).agg(*sales_measures())
     month_number = F.year("month_start") * 12 + F.month("month_start")
-    month_before = Window.partitionBy(PRODUCT_KEY).orderBy(month_number).rangeBetween(-1, -1)
+    month_before = Window.partitionBy(*by).orderBy(month_number).rangeBetween(-1, -1)
     compared = months.withColumn("previous_revenue", or_zero(F.max("revenue").over(month_before)))
     return compared.withColumn("growth", ratio("revenue", "previous_revenue") - 1)
 
@@ -66,7 +68,8 @@ def active_users(events: DataFrame) -> DataFrame:
     next one. Users are thus summed per day and pause before any row is spread over a window.
     """
     longest = max(ACTIVITY_WINDOWS)
-    seen = located(events).where(all_present("user_id", "date")).select("user_id", day_of("date").alias("day")).distinct()
+    attributed = located(events).where(all_present("user_id", "date"))
+    seen = attributed.select("user_id", day_of("date").alias("day")).distinct()
     in_order = Window.partitionBy("user_id").orderBy("day")
     spells = seen.select(
         "day",

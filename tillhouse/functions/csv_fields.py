@@ -35,7 +35,7 @@ class CsvFormat:
     line_end: str = "\n"
     null_marker: str = r"\N"
     header_lines: int = 1
-    max_record_lines: int = 32
+    max_record_lines: int = 64
 
     def __post_init__(self) -> None:
         if len(self.separator) != 1 or len(self.quote) != 1 or self.separator == self.quote:
@@ -53,17 +53,25 @@ def _patterns(csv: CsvFormat) -> tuple[str, str, str]:
     return separator, f"(?:{opened}{quote}|{bare})", opened
 
 
+def is_well_shaped(record: Column, width: int, csv: CsvFormat) -> Column:
+    """True when the record consists of exactly ``width`` whole fields."""
+    separator, field, _ = _patterns(csv)
+    return record.rlike(rf"\A{field}(?:{separator}{field}){{{width - 1}}}\z")
+
+
 def split_fields(record: Column, width: int, csv: CsvFormat) -> Column:
-    """The record's fields as written, or null unless it consists of exactly ``width`` whole fields."""
+    """The record's fields as written, or null unless it is well shaped."""
     separator, field, _ = _patterns(csv)
-    well_shaped = record.rlike(rf"\A{field}(?:{separator}{field}){{{width - 1}}}\z")
     around_quotes = F.regexp_extract_all(F.concat(record, F.lit(csv.separator)), F.lit(f"({field}){separator}"))
-    return F.when(well_shaped, F.when(record.contains(csv.quote), around_quotes).otherwise(F.split(record, separator)))
+    fields = F.when(record.contains(csv.quote), around_quotes).otherwise(F.split(record, separator))
+    return F.when(is_well_shaped(record, width, csv), fields)
 
 
-def ends_inside_quotes(line: Column, csv: CsvFormat) -> Column:
-    """True when the line stops in the middle of a quoted field."""
+def ends_inside_quotes(line: Column, csv: CsvFormat, starts_inside: bool = False) -> Column:
+    """True when the line stops in the middle of a quoted field. It may also have begun in one."""
     separator, field, opened = _patterns(csv)
+    if starts_inside:
+        line = F.concat(F.lit(csv.quote + csv.line_end), line)
     return line.rlike(rf"\A(?:{field}{separator})*+{opened}\z")
 
 

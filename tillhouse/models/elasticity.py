@@ -14,7 +14,7 @@ from tillhouse.functions.money import or_zero
 from tillhouse.operators.joins import all_present, stack
 from tillhouse.operators.ordered import running_sums
 from tillhouse.plans.updates import VERSION, with_price_in_force
-from tillhouse.sources.files import materialize
+from tillhouse.storage import materialize
 
 
 def price_points(purchases: DataFrame, items: DataFrame, updates: DataFrame) -> DataFrame:
@@ -26,7 +26,8 @@ def price_points(purchases: DataFrame, items: DataFrame, updates: DataFrame) ->
     instants = instants.groupBy(F.col("date").alias("changed_at")).agg(or_zero(F.sum("units")).alias("units"))
     clock = running_sums(instants, [], ["changed_at"], {"so_far": F.col("units")})
 
-    states = stack([items, changes.join(clock, "changed_at")]).withColumn("before", or_zero(F.col("so_far") - F.col("units")))
+    sold_before = or_zero(F.col("so_far") - F.col("units"))
+    states = stack([items, changes.join(clock, "changed_at")]).withColumn("before", sold_before)
     by_version = Window.partitionBy("item_id").orderBy(*VERSION)
     until = F.coalesce(F.lead("before").over(by_version), sold.select(F.sum("units")).scalar())
     spells = states.select(
@@ -37,7 +38,9 @@ def price_points(purchases: DataFrame, items: DataFrame, updates: DataFrame) ->
     )
     paid = with_price_in_force(sold, items, updates).select("item_id", F.col("price_then").alias("price"), "units")
     points = stack([spells, paid]).groupBy("item_id", "price").agg(
-        F.max("category").alias("category"), or_zero(F.sum("units")).alias("units"), F.sum("shop_units").alias("shop_units")
+        F.max("category").alias("category"),
+        or_zero(F.sum("units")).alias("units"),
+        F.sum("shop_units").alias("shop_units"),
     )
     return points.where((F.col("price") > 0) & (F.col("shop_units") > 0))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import or_zero, ratio
 from tillhouse.operators.joins import join_null_safe
-from tillhouse.sources.files import materialize
+from tillhouse.storage import materialize
 
 # The age in days at which a day counts half, for the shop's level and for a category's share.
 LEVEL_HALF_LIFE = 7

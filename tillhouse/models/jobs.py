@@ -2,7 +2,7 @@
 
 Each reads a shop's tables from ``data_dir``. Those that can be checked against later data store
 their result as ``<job>`` and its quality as ``<job>_quality`` under ``out_dir``, or else in a
-scratch warehouse, and log the quality.
+scratch warehouse. The quality is also logged and exposed as a view of the same name.
 """
 
 import logging
@@ -27,10 +27,13 @@ CUTOFF = "2021-01-01"
 log = logging.getLogger(__name__)
 
 
-def _publish(name: str, result: DataFrame, evaluate: Callable[[DataFrame], DataFrame], out_dir: str | None) -> DataFrame:
+def _publish(
+    name: str, result: DataFrame, evaluate: Callable[[DataFrame], DataFrame], out_dir: str | None
+) -> DataFrame:
     warehouse = Warehouse.open(result.sparkSession, out_dir)
     stored = warehouse.save_report(name, result)
     quality = warehouse.save_report(f"{name}_quality", evaluate(stored))
+    quality.createOrReplaceTempView(f"{name}_quality")
     if log.isEnabledFor(logging.INFO):
         log.info("%s quality: %s", name, [row.asDict() for row in quality.take(10)])
     return stored
@@ -43,14 +46,18 @@ def ltv_prediction(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return _publish("ltv_prediction", predictions, lambda stored: ltv.evaluate(stored, shop.users), out_dir)
 
 
-def purchase_propensity(spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: str = CUTOFF) -> DataFrame:
+def purchase_propensity(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: str = CUTOFF
+) -> DataFrame:
     """Score later sessions by how likely their browsing was to end in a purchase."""
     shop = Shop(spark, data_dir)
     scored = propensity.predict(shop.events, shop.items, time_literal(cutoff))
     return _publish("purchase_propensity", scored, propensity.evaluate, out_dir)
 
 
-def item_recommendations(spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: str = CUTOFF) -> DataFrame:
+def item_recommendations(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: str = CUTOFF
+) -> DataFrame:
     """List ten items for each user, and count how many they went on to buy compared with best sellers."""
     shop = Shop(spark, data_dir)
     earlier = F.col("date") < time_literal(cutoff)
@@ -84,4 +91,4 @@ def price_response(spark: SparkSession, data_dir: str) -> DataFrame:
 def automated_traffic_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the likely crawlers and shared accounts, and how much of the log and of the purchases each makes up."""
     shop = Shop(spark, data_dir)
-    return traffic.suspects(clean(shop.events), shop.users)
+    return traffic.suspects(shop.events, shop.users)

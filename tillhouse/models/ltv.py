@@ -10,7 +10,7 @@ from tillhouse.functions.money import total
 from tillhouse.models.features import log_size, vector
 from tillhouse.operators.joins import all_present, stack
 from tillhouse.schemas import AMOUNT, CART, CHECKOUT, PURCHASE, VIEW
-from tillhouse.sources.files import materialize
+from tillhouse.storage import materialize
 
 ACTIONS = {"views": VIEW, "carts": CART, "checkouts": CHECKOUT, "purchases": PURCHASE}
 LARGEST_LTV = 10 ** (AMOUNT.precision - AMOUNT.scale)

@@ -11,7 +11,7 @@ from tillhouse.operators.joins import all_present, lookup
 from tillhouse.operators.ordered import running_sums
 from tillhouse.plans.cleaning import of_type
 from tillhouse.schemas import CART, PURCHASE, SESSION_KEY, VIEW
-from tillhouse.sources.files import materialize
+from tillhouse.storage import materialize
 
 TRAITS = ["views", "carts", "on_mobile", "price_level"]
 
@@ -38,7 +38,8 @@ def predict(events: DataFrame, items: DataFrame, cutoff: Column) -> DataFrame:
     Training sees no row from ``cutoff`` on, not even of a session that began before. Sessions with
     equal traits become one weighted example, so the solver's passes do not grow with the log.
     """
-    features = vector([F.col("views") > 0, F.col("carts") > 0, log_size("views"), log_size("carts"), *map(F.col, TRAITS[2:])])
+    views, carts, on_mobile, price_level = map(F.col, TRAITS)
+    features = vector([views > 0, carts > 0, log_size(views), log_size(carts), on_mobile, price_level])
     examples = materialize(_sessions(events.where(F.col("date") < cutoff), items).groupBy(*TRAITS, "purchased").count())
     later = _sessions(events, items).where(F.col("started_at") >= cutoff)
     if examples.isEmpty():

@@ -17,7 +17,7 @@ from tillhouse.operators.joins import all_present, lookup, stack
 from tillhouse.operators.ordered import top_places
 from tillhouse.plans.cleaning import of_type
 from tillhouse.schemas import CART, PURCHASE, TEXT
-from tillhouse.sources.files import materialize
+from tillhouse.storage import materialize
 
 PAIR = ["user_id", "item_id"]
 
@@ -33,9 +33,11 @@ def _shelves(by_category: bool) -> Column:
 
 def interactions(events: DataFrame, items: DataFrame) -> DataFrame:
     """Each user's ``interest`` in an item: 1 for any action, 1 more for carting it, 1 more if ``bought``."""
-    listed = lookup(events.where(all_present("user_id")), items.select("item_id", "category"), ["item_id"], spread_by=["load_seq"])
+    attributed = events.where(all_present("user_id"))
+    listed = lookup(attributed, items.select("item_id", "category"), ["item_id"], spread_by=["load_seq"])
     carted, bought = (F.max(F.col("type").eqNullSafe(kind).cast("int")) for kind in (CART, PURCHASE))
-    return materialize(listed.groupBy(*PAIR, "category").agg((1 + carted + bought).alias("interest"), bought.alias("bought")))
+    pairs = listed.groupBy(*PAIR, "category").agg((1 + carted + bought).alias("interest"), bought.alias("bought"))
+    return materialize(pairs)
 
 
 def _lists(history: DataFrame, items: DataFrame, popularity: str, by_category: bool, places: int) -> DataFrame:
@@ -57,8 +59,9 @@ def _lists(history: DataFrame, items: DataFrame, popularity: str, by_category: b
 
     # A user has at most three rows per catalogue item here, so one shuffle by user serves both steps.
     both = stack([offers, history.where("bought = 1").select(*PAIR, "bought")]).repartition("user_id")
-    unbought = both.groupBy(PAIR).agg(F.max("score").alias("score"), F.count("bought").alias("owned")).where("owned = 0")
-    return top_places(unbought, [F.desc("score"), F.asc("item_id")], places, by=["user_id"]).select("user_id", "place", "item_id")
+    scored = both.groupBy(PAIR).agg(F.max("score").alias("score"), F.count("bought").alias("owned"))
+    best = top_places(scored.where("owned = 0"), [F.desc("score"), F.asc("item_id")], places, by=["user_id"])
+    return best.select("user_id", "place", "item_id")
 
 
 def recommend(history: DataFrame, items: DataFrame, places: int = 10) -> DataFrame:
@@ -75,4 +78,5 @@ def evaluate(lists: dict[str, DataFrame], later_events: DataFrame) -> DataFrame:
     """For each named set of lists, how many of its entries the user went on to buy."""
     entries = stack(rows.select(F.lit(name).alias("method"), *PAIR) for name, rows in lists.items())
     bought = of_type(later_events, PURCHASE).select(*PAIR, F.lit(True).alias("hit")).distinct()
-    return entries.join(bought, PAIR, "left").groupBy("method").agg(F.count("*").alias("listed"), F.count("hit").alias("hits"))
+    judged = entries.join(bought, PAIR, "left")
+    return judged.groupBy("method").agg(F.count("*").alias("listed"), F.count("hit").alias("hits"))

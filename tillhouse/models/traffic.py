@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import ratio
+from tillhouse.functions.text import is_blank
 from tillhouse.functions.times import day_of, seconds_between
 from tillhouse.operators.joins import all_present, lookup, stack
 from tillhouse.schemas import PURCHASE, SESSION_KEY, VIEW
-from tillhouse.sources.files import materialize
+from tillhouse.storage import materialize
 
 
 @dataclass(frozen=True)
@@ -34,16 +35,18 @@ def _flagged(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     return rows.withColumn("reasons", reasons).where(F.col("reasons") != "")
 
 
-def _sessions(clean_events: DataFrame) -> DataFrame:
+def _sessions(events: DataFrame) -> DataFrame:
     viewed_at = F.when(F.col("type") == VIEW, F.col("date"))
-    return clean_events.where(all_present(*SESSION_KEY, "date")).groupBy(SESSION_KEY).agg(
+    # Countries are only counted, and a number in place of the text keeps the aggregation hash-based.
+    country = F.when(~is_blank("country"), F.xxhash64(F.upper(F.trim("country"))))
+    return events.where(all_present(*SESSION_KEY, "date")).groupBy(SESSION_KEY).agg(
         F.lit(1).cast("long").alias("sessions"),
         F.count("*").alias("events"),
         F.count(viewed_at).alias("views"),
         F.count_if(F.col("type") == PURCHASE).alias("purchases"),
         seconds_between(F.min(viewed_at), F.max(viewed_at)).alias("viewing_seconds"),
         F.min("date").alias("started_at"),
-        F.min_by("country", F.struct("date", "load_seq")).alias("country"),
+        F.min_by(country, "load_seq").alias("country"),
     )
 
 
@@ -51,20 +54,23 @@ def _users(sessions: DataFrame) -> DataFrame:
     sums = [F.sum(name).alias(name) for name in ("sessions", "events", "views", "purchases")]
     hours = F.bit_count(F.bit_or(F.expr("shiftleft(1, hour(started_at))")))
     days = sessions.groupBy("user_id", day_of("started_at")).agg(*sums, hours.alias("hours"))
-    peaks = days.groupBy("user_id").agg(*sums, F.max("sessions").alias("peak_sessions"), F.max("hours").alias("peak_hours"))
+    peaks = days.groupBy("user_id").agg(
+        *sums, F.max("sessions").alias("peak_sessions"), F.max("hours").alias("peak_hours")
+    )
     return peaks.join(sessions.groupBy("user_id").agg(F.count_distinct("country").alias("countries")), "user_id")
 
 
-def suspects(clean_events: DataFrame, users: DataFrame, limits: Limits = Limits()) -> DataFrame:
-    """One row for each suspect session and user, with the ``reasons`` and their weight in the data.
+def suspects(events: DataFrame, users: DataFrame, limits: Limits = Limits()) -> DataFrame:
+    """One row for each suspect session and user, with the ``reasons`` and their weight in the raw log.
 
     Sessions are flagged as 'crawler' for viewing too fast ('rapid_views') or for viewing a great deal
     and buying nothing ('views_only'). Users are flagged for the latter too, or as 'shared_account'
     for 'many_sessions' or 'all_hours' on one day or for starting sessions in 'many_countries'.
     """
-    sessions = materialize(_sessions(clean_events))
+    sessions = materialize(_sessions(events))
     views = F.col("views")
-    sweeping = (views >= limits.sweep_views) & (views >= limits.sweep_view_share * F.col("events")) & (F.col("purchases") == 0)
+    mostly_views = views >= limits.sweep_view_share * F.col("events")
+    sweeping = (views >= limits.sweep_views) & mostly_views & (F.col("purchases") == 0)
     hurried = (views >= limits.burst_views) & (F.col("viewing_seconds") <= limits.seconds_per_view * views)
     sharing = {
         "many_sessions": F.col("peak_sessions") >= limits.sessions_per_day,
@@ -77,7 +83,8 @@ def suspects(clean_events: DataFrame, users: DataFrame, limits: Limits = Limits(
             _flagged(_users(sessions), {**sharing, "views_only": sweeping}).withColumn("level", F.lit("user")),
         ]
     )
-    return lookup(materialize(flagged), users.select("user_id", "ltv"), ["user_id"], "left", spread_by=["ga_session_id"]).select(
+    valued = lookup(materialize(flagged), users.select("user_id", "ltv"), ["user_id"], "left", spread_by=SESSION_KEY)
+    return valued.select(
         "level",
         *SESSION_KEY,
         F.when(F.greatest(*sharing.values()), "shared_account").otherwise("crawler").alias("suspicion"),

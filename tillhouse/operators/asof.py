@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import day_of
 from tillhouse.operators.joins import all_present, lookup, stack
+from tillhouse.storage import materialize
 
 
 def asof_join(
@@ -18,22 +19,23 @@ def asof_join(
     highest ``fields``, in the order given. With ``forward`` it is the earliest at or after, and ties
     go to the lowest. Null keys and times match nothing.
 
-    No pairs are formed. Both sides shrink to one row per key and instant and are swept one day at a
-    time, each day starting from the best match of the days before it. A window thus holds either
-    the instants of one day or one row per day, however many rows its key has.
+    No pairs are formed. A first pass over one row per key and day finds the match with which each
+    day opens. A second sweeps only the days that ``rows`` ask about, one row per instant. No window
+    thus holds more than the days of the calendar or the instants of a day, however busy its key is.
     """
     best, direction = (F.min, F.desc_nulls_first) if forward else (F.max, F.asc_nulls_first)
-    usable = all_present(*keys, time)
-    offers = source.where(usable).select(*keys, time, F.struct(time, *fields).alias("match"))
-    requests = rows.where(usable).select(*keys, time, F.lit(True).alias("_asked"))
-    both = stack([offers, requests]).withColumn("_day", day_of(time))
+    usable, day, key_day = all_present(*keys, time), day_of(time).alias("_day"), [*keys, "_day"]
+    offers = source.where(usable).select(*keys, time, day, F.struct(time, *fields).alias("match"))
+    requests = rows.where(usable).select(*keys, time, day, F.lit(True).alias("_asked"))
     summary = [best("match").alias("match"), F.max("_asked").alias("_asked")]
 
     other_days = Window.partitionBy(*keys).orderBy(direction("_day")).rowsBetween(Window.unboundedPreceding, -1)
-    days = both.groupBy(*keys, "_day").agg(*summary)
-    openings = days.withColumn("match", best("match").over(other_days)).where("_asked").drop("_asked")
+    days = stack([offers, requests]).groupBy(key_day).agg(*summary)
+    openings = materialize(days.withColumn("match", best("match").over(other_days)).where("_asked").drop("_asked"))
 
-    instants = both.groupBy(time, *keys, "_day").agg(*summary)
-    so_far = Window.partitionBy(*keys, "_day").orderBy(direction(time)).rowsBetween(Window.unboundedPreceding, 0)
+    same_day = lookup(offers, openings.select(key_day), key_day, "left_semi", spread_by=["match"])
+    instants = stack([same_day, requests]).groupBy(time, *key_day).agg(*summary)
+    so_far = Window.partitionBy(key_day).orderBy(direction(time)).rowsBetween(Window.unboundedPreceding, 0)
     answers = stack([instants, openings]).withColumn("match", best("match").over(so_far)).where("_asked")
-    return lookup(rows, answers.select(*keys, time, "match"), [*keys, time], "left", spread_by=rows.columns)
+    answers = materialize(answers.select(*keys, time, "match"))
+    return lookup(rows, answers, [*keys, time], "left", spread_by=rows.columns)

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import is_blank
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import fits_broadcast, lookup
 from tillhouse.schemas import TEXT
+from tillhouse.storage import materialize
 
 
 def missing_counts(rows: DataFrame, names: Sequence[str] | None = None, by: Sequence[str] = ()) -> DataFrame:
@@ -41,10 +42,17 @@ def unknown_keys(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
 
 
 def flag_unknown(rows: DataFrame, parent: DataFrame, key: str, flag: str, row_id: str) -> DataFrame:
-    """Add ``flag``: true where the foreign key is set but is not a key of ``parent``."""
-    known = parent.select(key, F.lit(True).alias(flag))
-    joined = lookup(rows, known, [key], "left", spread_by=[row_id])
-    return joined.withColumn(flag, F.col(key).isNotNull() & F.isnull(flag))
+    """Add ``flag``: true where the foreign key is set but is not a key of ``parent``.
+
+    A parent too large to broadcast is compared with the distinct keys only. The rows then meet just
+    the unknown ones, which are usually few, and need not be shuffled.
+    """
+    if fits_broadcast(parent.select(key)):
+        verdicts, otherwise = parent.select(key, F.lit(False).alias(flag)), F.isnotnull(key)
+    else:
+        verdicts = materialize(unknown_keys(rows, parent, key)).select(key, F.lit(True).alias(flag))
+        otherwise = F.lit(False)
+    return lookup(rows, verdicts, [key], "left", spread_by=[row_id]).withColumn(flag, F.coalesce(flag, otherwise))
 
 
 def label_broken_rules(rows: DataFrame, rules: Mapping[str, Column], name: str) -> DataFrame:

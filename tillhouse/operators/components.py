@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.sources.files import materialize
+from tillhouse.storage import materialize
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:

@@ -1,30 +1,42 @@
 """Choosing one row for each key, and finding keys that repeat.
 
-These are aggregates, not windows: copies collapse in the task that reads them, so even a huge
-group sends only one row per task into the shuffle. Null keys equal each other.
+Rows are chosen by aggregates, not windows: copies collapse in the task that reads them, so even a
+huge group sends only one row per task into the shuffle. Null keys equal each other.
 """
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _keep(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], pick: Callable) -> DataFrame:
+def _keep(rows: DataFrame, keys: Sequence[str], order: Sequence[str], best: Callable, best_by: Callable) -> DataFrame:
     rank = order[0] if len(order) == 1 else F.struct(*order)
+    others = [name for name in rows.columns if name not in keys]
     # One aggregate per column lets the planner drop the columns that nobody reads.
-    picked = [pick(name, rank).alias(name) for name in rows.columns if name not in keys]
+    picked = [(best(name) if (name,) == order else best_by(name, rank)).alias(name) for name in others]
     return rows.groupBy(*keys).agg(*picked).select(rows.columns)
 
 
-def keep_first(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
+def keep_first(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
     """The row of each key that is lowest in ``order``. Rows that tie must be copies."""
-    return _keep(rows, keys, order, F.min_by)
+    return _keep(rows, keys, order, F.min, F.min_by)
 
 
-def keep_last(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
+def keep_last(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
     """The row of each key that is highest in ``order``, nulls being lowest. Rows that tie must be copies."""
-    return _keep(rows, keys, order, F.max_by)
+    return _keep(rows, keys, order, F.max, F.max_by)
+
+
+def drop_outdated(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """Leave out the rows for which their own input split holds a later ``time`` under the same keys.
+
+    All rows at a key's latest time remain, and few others. The rest is dropped before the shuffle,
+    and no window is larger than a split.
+    """
+    newest_first = Window.partitionBy(*keys, "_split").orderBy(F.desc(time))
+    ranked = rows.withColumn("_split", F.spark_partition_id()).withColumn("_rank", F.rank().over(newest_first))
+    return ranked.where(F.col("_rank") == 1).select(rows.columns)
 
 
 def duplicates(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

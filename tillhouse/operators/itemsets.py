@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import or_zero
 from tillhouse.operators.joins import lookup, stack
-from tillhouse.sources.files import materialize
+from tillhouse.storage import materialize
 
 MASK_BITS = 63
 

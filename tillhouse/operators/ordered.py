@@ -12,19 +12,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import or_zero
-from tillhouse.operators.joins import join_null_safe
-from tillhouse.sources.files import materialize
+from tillhouse.operators.joins import all_present, join_null_safe, stack
+from tillhouse.storage import materialize
 
 
 def row_numbers(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Add the column ``name``: 1, 2, 3 and so on without gaps, in an ``order`` that has no ties."""
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    marks = {"_slice": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
     # Range bounds come from a sample, so the slices are stored before they are read twice.
-    sliced = materialize(ordered.withColumns({"_slice": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}))
+    sliced = materialize(ordered.withColumns(marks))
     sizes = sliced.groupBy("_slice").agg(F.count("*").alias("_rows"), F.max("_id").alias("_last_id"))
     last_number = F.sum("_rows").over(Window.orderBy("_slice"))
     offsets = sizes.select("_slice", (last_number - F.col("_last_id")).alias("_offset"))
-    return sliced.join(F.broadcast(offsets), "_slice").select(*rows.columns, (F.col("_id") + F.col("_offset")).alias(name))
+    number = F.col("_id") + F.col("_offset")
+    return sliced.join(F.broadcast(offsets), "_slice").select(*rows.columns, number.alias(name))
 
 
 def running_sums(
@@ -47,11 +49,24 @@ def running_sums(
     return join_null_safe(sliced, F.broadcast(offsets), [*by, "_slice"], "left").select(*rows.columns, *running)
 
 
-def cumulative_counts(counts: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """To a ``count`` for each distinct value, add the ``at_or_below`` count and the group's ``size``."""
-    ranked = running_sums(counts, by, [value], {"at_or_below": F.col("count")})
-    sizes = ranked.groupBy(*by).agg(F.sum("count").alias("size"))
-    return join_null_safe(ranked, sizes, by) if by else ranked.withColumn("size", sizes.scalar())
+def cumulative_counts(counts: DataFrame, by: Sequence[str], value: str, band_width: int = 100) -> DataFrame:
+    """To a ``count`` for each distinct value, add the ``at_or_below`` count and the group's ``size``.
+
+    Values are integers or decimals, so a band of them has a bounded number of rows and can serve as
+    a slice without any sampling. Each band is opened by a row that carries the count below it.
+    """
+    banded = counts.withColumn("_band", F.floor(F.col(value) / band_width))
+    bands = banded.groupBy(*by, "_band").agg(F.sum("count").alias("count"))
+    by_band = Window.partitionBy(*by).orderBy("_band")
+    openings = bands.withColumns(
+        {
+            "count": F.sum("count").over(by_band.rowsBetween(Window.unboundedPreceding, -1)),
+            "size": F.sum("count").over(by_band.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+        }
+    )
+    so_far = Window.partitionBy(*by, "_band").orderBy(F.asc_nulls_first(value))
+    totals = {"at_or_below": F.sum("count").over(so_far), "size": F.first("size").over(so_far)}
+    return stack([banded, openings]).withColumns(totals).where(all_present(value)).drop("_band")
 
 
 def exact_quantiles(
@@ -63,7 +78,7 @@ def exact_quantiles(
     ``interpolate`` it is the double at the zero-based position ``share * (n - 1)`` instead. Nulls
     are left out. Spark's ``percentile`` would gather all values of a group in one task's memory.
     """
-    ranked = cumulative_counts(counts.where(F.col(value).isNotNull()), by, value)
+    ranked = cumulative_counts(counts.where(all_present(value)), by, value)
 
     def nth(place: Column) -> Column:
         return F.min(F.when(F.col("at_or_below") >= place, F.col(value)))

@@ -35,5 +35,6 @@ def merge_spans(spans: DataFrame, keys: Sequence[str], gap: timedelta, counts: S
     by_day = spans.withColumn("_day", F.explode(F.sequence(day_of(start), day_of(end))))
     once = {name: F.when(F.col("_day") == day_of(start), F.col(name)).otherwise(0) for name in counts}
     daily = _merge_within(by_day.withColumns(once), [*keys, "_day"], gap, counts).drop("_day")
-    near_midnight = day_of(start - F.lit(gap)) != day_of(end + F.lit(gap))
-    return daily.where(~near_midnight).unionByName(_merge_within(daily.where(near_midnight), keys, gap, counts))
+    clear_of_midnight = day_of(start - F.lit(gap)) == day_of(end + F.lit(gap))
+    kept_apart = daily.withColumn("_alone", F.when(clear_of_midnight, start))
+    return _merge_within(kept_apart, [*keys, "_alone"], gap, counts).drop("_alone")

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.errors import DataError
 from tillhouse.functions.text import is_blank
-from tillhouse.operators.dedup import duplicates, keep_first
-from tillhouse.operators.joins import all_present, present_in
+from tillhouse.operators.dedup import drop_outdated, duplicates, keep_first
+from tillhouse.operators.joins import all_present
 from tillhouse.schemas import CLEAN_EVENTS, EVENT_KEY, QUARANTINE, SHOP_EVENTS, Table
 from tillhouse.session import in_parallel
 from tillhouse.sources.warehouse import Warehouse
@@ -37,10 +37,8 @@ def clean(events: DataFrame) -> DataFrame:
 
 
 def closing_events(events: DataFrame) -> DataFrame:
-    """The clean events at each user's latest time, found without cleaning the whole log."""
-    attributed = located(events).where(all_present("user_id"))
-    latest = attributed.groupBy("user_id").agg(F.max("date").alias("date"))
-    return clean(present_in(attributed, latest, ["date", "user_id"]))
+    """The clean events at each user's latest time, with a few earlier ones. Only these are shuffled."""
+    return clean(drop_outdated(located(events).where(all_present("user_id")), ["user_id"], "date"))
 
 
 def store_quarantine(warehouse: Warehouse, events: DataFrame) -> DataFrame:

@@ -8,12 +8,11 @@ from tillhouse.functions.times import day_of
 from tillhouse.operators.joins import absent_from, all_present
 from tillhouse.schemas import AMOUNT, DATE, EVENT_KEY, SHOP_EVENTS, TEXT, Table, columns
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.storage import materialize
 
+SALE = columns(SHOP_EVENTS.schema, category=TEXT, name=TEXT, brand=TEXT, price_in_usd=AMOUNT)
 # A sale's delivery is the one that added it, or null for the sales that the table started with.
-SALES_BY_DAY = Table(
-    "sales_by_day",
-    columns(SHOP_EVENTS.schema, category=TEXT, name=TEXT, brand=TEXT, price_in_usd=AMOUNT, delivery=TEXT, sale_day=DATE),
-)
+SALES_BY_DAY = Table("sales_by_day", columns(SALE, delivery=TEXT, sale_day=DATE))
 STAGED_DAYS = Table("sales_by_day_staged", SALES_BY_DAY.schema)
 REPLACED_DAYS = Table("sales_by_day_replaced", columns(sale_day=DATE))
 
@@ -23,9 +22,10 @@ def _with_day(sales: DataFrame, delivery: str | None) -> DataFrame:
     return sales.where(all_present("date")).withColumns(marks).select(SALES_BY_DAY.columns)
 
 
-def _overwrite(warehouse: Warehouse, sales: DataFrame, mode: str) -> None:
-    writer = sales.hint("rebalance", "sale_day").write.partitionBy("sale_day").option("partitionOverwriteMode", mode)
-    writer.parquet(warehouse.path(SALES_BY_DAY.name), mode="overwrite")
+def _replace_days(warehouse: Warehouse, sales: DataFrame) -> None:
+    """Replace the folders of the days that ``sales`` lie on, and no others."""
+    writer = sales.hint("rebalance", "sale_day").write.partitionBy("sale_day")
+    writer.option("partitionOverwriteMode", "dynamic").parquet(warehouse.path(SALES_BY_DAY.name), mode="overwrite")
 
 
 def _on_days_of(stored: DataFrame, sales: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ def _swap_in_staged_days(warehouse: Warehouse) -> None:
     for delivery in warehouse.batches(STAGED_DAYS):
         if delivery not in finished:
             staged = warehouse.read_batch(STAGED_DAYS, delivery)
-            _overwrite(warehouse, staged, "dynamic")
+            _replace_days(warehouse, staged)
             warehouse.append(REPLACED_DAYS, staged.select("sale_day").distinct(), delivery)
 
 
@@ -49,7 +49,7 @@ def read_days(warehouse: Warehouse) -> DataFrame:
 def start_from(warehouse: Warehouse, sales: DataFrame) -> None:
     """Write the first day folders, unless deliveries have been added to them since."""
     if not warehouse.has(STAGED_DAYS):
-        _overwrite(warehouse, _with_day(sales, None), "static")
+        _replace_days(warehouse, _with_day(sales, None))
 
 
 def reload_days(warehouse: Warehouse, sales: DataFrame, delivery: str) -> None:
@@ -59,7 +59,7 @@ def reload_days(warehouse: Warehouse, sales: DataFrame, delivery: str) -> None:
     next call repeats it from that copy, so no stored sale is lost.
     """
     _swap_in_staged_days(warehouse)
-    arrived, stored = _with_day(sales, delivery), read_days(warehouse)
+    arrived, stored = materialize(_with_day(sales, delivery)), read_days(warehouse)
     gained = absent_from(arrived, _on_days_of(stored, arrived), EVENT_KEY)
     warehouse.append(STAGED_DAYS, _on_days_of(stored, gained).unionByName(gained), delivery)
     _swap_in_staged_days(warehouse)
@@ -67,10 +67,12 @@ def reload_days(warehouse: Warehouse, sales: DataFrame, delivery: str) -> None:
 
 def day_report(warehouse: Warehouse, delivery: str) -> DataFrame:
     """What the latest ``delivery`` did to each day, as read back from the folders."""
-    days = read_days(warehouse).groupBy("sale_day").agg(
+    sales = read_days(warehouse)
+    days = sales.groupBy("sale_day").agg(
         F.count_if(~F.col("delivery").eqNullSafe(delivery)).alias("rows_before"),
         F.count("*").alias("rows_after"),
         total("price_in_usd").alias("revenue_after"),
     )
     before, after = F.col("rows_before"), F.col("rows_after")
-    return days.withColumn("action", F.when(before == 0, "created").when(after > before, "rewritten").otherwise("untouched"))
+    action = F.when(before == 0, "created").when(after > before, "rewritten").otherwise("untouched")
+    return days.withColumn("action", action)

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans import cleaning, daily_load, day_folders, event_ids, mart_refresh, marts, refresh, star, updates
 from tillhouse.quality.keys import STAR_REPORT
-from tillhouse.schemas import DIM_DATE, DIM_USERS, FACT_SALES, SHOP_EVENTS, SHOP_ITEMS, SHOP_USERS
+from tillhouse.schemas import CLEAN_EVENTS, DIM_DATE, DIM_USERS, FACT_SALES, QUARANTINE, STAGING_TABLES
 from tillhouse.session import in_parallel
-from tillhouse.sources.files import materialize
 from tillhouse.sources.shop import Shop
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.storage import materialize
 
 
 def quarantine_missing_country(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -37,8 +37,7 @@ def assign_event_ids(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def dim_users(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store every user with the country and device of their latest clean event."""
-    shop = Shop(spark, data_dir)
-    dimension = star.user_dimension(shop.users, cleaning.clean(shop.events))
+    dimension = star.user_dimension_of(Shop(spark, data_dir))
     return Warehouse.open(spark, out_dir).replace(DIM_USERS, dimension).drop("last_event_at")
 
 
@@ -95,7 +94,7 @@ def publish_marts(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def warehouse_full_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild the whole star schema and list the stored tables with their sizes."""
     shop = Shop(spark, data_dir)
-    for table in (SHOP_EVENTS, SHOP_ITEMS, SHOP_USERS):
+    for table in STAGING_TABLES:
         shop.check_schema(table)
     return refresh.inventory(refresh.refresh_star(Warehouse.open(spark, out_dir), shop.events, shop.items, shop.users))
 
@@ -110,7 +109,7 @@ def star_key_violations(spark: SparkSession, data_dir: str, out_dir: str | None
 def incremental_daily_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add the feed's days to the stored clean log and fact table, and return the ledger of each day."""
     shop, warehouse = Shop(spark, data_dir), Warehouse.open(spark, out_dir)
-    if not (warehouse.has(FACT_SALES) and warehouse.has(DIM_DATE)):
+    if not warehouse.has(QUARANTINE, CLEAN_EVENTS, DIM_DATE, FACT_SALES):
         history = cleaning.store_clean_events(warehouse, shop.events)
         in_parallel(
             spark,

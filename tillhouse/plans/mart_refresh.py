@@ -24,18 +24,18 @@ CUSTOMER_TOTALS = Table(
 )
 
 
-def read_mart(warehouse: Warehouse) -> DataFrame:
-    totals = warehouse.read(CUSTOMER_TOTALS)
+def as_mart(totals: DataFrame) -> DataFrame:
+    """Stored totals in the form of the customer mart."""
     return totals.withColumn("avg_purchase_value", ratio("total_revenue", "purchases")).drop("purchases")
 
 
 def merge_sales(warehouse: Warehouse, sales: DataFrame, delivery: str) -> DataFrame:
     """Merge the ``sales`` not counted yet. Returns the whole mart, with the ``action`` taken on each row."""
-    before = read_mart(warehouse)
+    before = as_mart(warehouse.read_before(CUSTOMER_TOTALS, delivery))
     new_sales = warehouse.insert_absent(COUNTED_SALES, in_session(sales), EVENT_KEY, delivery)
     sessions = new_sales.select(COUNTED_SESSIONS.columns).distinct()
     new_sessions = warehouse.insert_absent(COUNTED_SESSIONS, sessions, COUNTED_SESSIONS.columns, delivery)
     per_sale = {"total_sessions": F.lit(0), "total_revenue": F.col("price_in_usd"), "purchases": F.lit(1)}
     gains = stack([new_sales.withColumns(per_sale), new_sessions.withColumn("total_sessions", F.lit(1))])
     warehouse.accumulate(CUSTOMER_TOTALS, gains, delivery)
-    return with_action(read_mart(warehouse), before, CUSTOMER_KEY)
+    return with_action(as_mart(warehouse.read(CUSTOMER_TOTALS)), before, CUSTOMER_KEY)

@@ -7,7 +7,6 @@ from tillhouse.errors import DataError
 from tillhouse.functions.money import mean, ratio, sales_measures, total
 from tillhouse.operators.joins import all_present, stack
 from tillhouse.schemas import DIM_ITEM, DIM_USERS, FACT_SALES, PRODUCT_KEY, REVENUE
-from tillhouse.session import in_parallel
 from tillhouse.sources.warehouse import Warehouse
 
 CUSTOMER_MART = "customer_purchase_summary"
@@ -81,9 +80,7 @@ def serve_from_star(warehouse: Warehouse) -> None:
 
 def store_marts(warehouse: Warehouse, sales: DataFrame, items: DataFrame, users: DataFrame) -> dict[str, DataFrame]:
     """Store the marts as tables, expose these by name and return them. ``sales`` is read three times."""
-    marts = all_marts(sales, items, users)
-    steps = [lambda name=name: warehouse.save_report(name, marts[name]) for name in marts]
-    stored = dict(zip(marts, in_parallel(warehouse.spark, *steps)))
+    stored = warehouse.save_reports(all_marts(sales, items, users))
     for name, mart in stored.items():
         serve(name, mart)
     return stored

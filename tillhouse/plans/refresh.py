@@ -5,12 +5,25 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.errors import DataError
 from tillhouse.functions.csv_fields import CsvFormat
 from tillhouse.functions.money import total
 from tillhouse.operators.joins import stack
 from tillhouse.plans import cleaning, marts, staging, star
 from tillhouse.quality import duplicates, keys, missing
-from tillhouse.schemas import CLEAN_EVENTS, DIM_DATE, DIM_ITEM, DIM_USERS, FACT_SALES, QUARANTINE, REVENUE
+from tillhouse.schemas import (
+    CLEAN_EVENTS,
+    DIM_DATE,
+    DIM_ITEM,
+    DIM_USERS,
+    FACT_SALES,
+    QUARANTINE,
+    REVENUE,
+    SHOP_EVENTS,
+    SHOP_ITEMS,
+    SHOP_USERS,
+    Table,
+)
 from tillhouse.session import in_parallel
 from tillhouse.sources.warehouse import Warehouse
 
@@ -55,7 +68,7 @@ def store_quality_reports(warehouse: Warehouse, events: DataFrame, items: DataFr
         "duplicate_user_rows": duplicates.repeated_rows(users),
         "orphan_events": keys.orphans(events, items, users),
     }
-    in_parallel(warehouse.spark, *[lambda name=name: warehouse.save_report(name, reports[name]) for name in reports])
+    warehouse.save_reports(reports)
 
 
 def load_from_csv(
@@ -67,9 +80,9 @@ def load_from_csv(
     """
     events, items, users = in_parallel(
         warehouse.spark,
-        lambda: staging.load_csv(warehouse, staging.EVENTS, events_folder, csv),
-        lambda: staging.load_csv(warehouse, staging.ITEMS, items_folder, csv).drop("load_seq"),
-        lambda: staging.load_csv(warehouse, staging.USERS, users_folder, csv).drop("load_seq"),
+        lambda: staging.load_csv(warehouse, staging.EVENTS, events_folder, csv).select(SHOP_EVENTS.columns),
+        lambda: staging.load_csv(warehouse, staging.ITEMS, items_folder, csv).select(SHOP_ITEMS.columns),
+        lambda: staging.load_csv(warehouse, staging.USERS, users_folder, csv).select(SHOP_USERS.columns),
     )
     results, _ = in_parallel(
         warehouse.spark,
@@ -81,6 +94,20 @@ def load_from_csv(
     return inventory(results | published)
 
 
+def require_star(warehouse: Warehouse) -> None:
+    """Fail unless a full load has stored the star schema. A table that was never written reads as empty."""
+    if not warehouse.has(*STAR_TABLES):
+        raise DataError(f"{warehouse.root} holds no complete star schema; run a full load first")
+
+
+def publish(warehouse: Warehouse, database: str) -> None:
+    """Rebuild the marts from the stored star schema, and show both to SQL users as ``database``."""
+    require_star(warehouse)
+    stored = marts.store_marts(warehouse, *map(warehouse.read, (FACT_SALES, DIM_ITEM, DIM_USERS)))
+    for table in (*STAR_TABLES, *[Table(name, mart.schema) for name, mart in stored.items()]):
+        warehouse.publish(database, table)
+
+
 def inventory(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each table's ``row_count`` and, if it holds sales, its ``revenue``."""
 

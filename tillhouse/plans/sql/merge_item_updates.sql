@@ -5,4 +5,5 @@ WITH merged AS (
 )
 SELECT *, 'unchanged' AS action FROM (FROM merged INTERSECT FROM shop_items)
 UNION ALL
-SELECT *, if(item_id IN (SELECT item_id FROM shop_items), 'updated', 'inserted') FROM (FROM merged EXCEPT FROM shop_items)
+SELECT *, if(item_id IN (SELECT item_id FROM shop_items), 'updated', 'inserted')
+FROM (FROM merged EXCEPT FROM shop_items)

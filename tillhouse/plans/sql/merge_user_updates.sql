@@ -4,4 +4,5 @@ WITH merged AS (
 )
 SELECT *, 'unchanged' AS action FROM (FROM merged INTERSECT FROM shop_users)
 UNION ALL
-SELECT *, if(user_id IN (SELECT user_id FROM shop_users), 'updated', 'inserted') FROM (FROM merged EXCEPT FROM shop_users)
+SELECT *, if(user_id IN (SELECT user_id FROM shop_users), 'updated', 'inserted')
+FROM (FROM merged EXCEPT FROM shop_users)

@@ -7,16 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.csv_fields import CsvFormat
-from tillhouse.operators.dedup import keep_first
-from tillhouse.operators.joins import all_present, stack
+from tillhouse.operators.joins import all_present, lookup, stack
 from tillhouse.schemas import EVENT, ITEM, LOAD_ORDER, LONG, TEXT, USER, Table, columns
+from tillhouse.session import in_parallel
 from tillhouse.sources.csv_files import LOADED, read_lines, to_records
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.storage import materialize
 
 MISSING_KEY = "missing_key"
 REPEATED_KEY = "repeated_key"
 
-REJECT = columns(LOAD_ORDER, file_name=TEXT, line_no=LONG, raw_text=TEXT, status=TEXT)
+# Every record keeps its place, so that a row can be traced back to its file.
+PLACE = columns(LOAD_ORDER, file_name=TEXT, line_no=LONG)
 
 
 @dataclass(frozen=True)
@@ -29,11 +31,11 @@ class Export:
 
     @property
     def table(self) -> Table:
-        return Table(self.name, columns(LOAD_ORDER, self.fields))
+        return Table(self.name, columns(PLACE, self.fields))
 
     @property
     def rejects(self) -> Table:
-        return Table(f"{self.name}_rejects", REJECT)
+        return Table(f"{self.name}_rejects", columns(PLACE, status=TEXT, raw_text=TEXT))
 
 
 EVENTS = Export("events", EVENT)
@@ -41,6 +43,24 @@ ITEMS = Export("items", ITEM, primary_key="item_id")
 USERS = Export("users", USER, primary_key="user_id")
 
 
+def _enforce_key(records: DataFrame, key: str) -> DataFrame:
+    """Reject the readable records that have no key, or that of an earlier one.
+
+    Only the keys are shuffled. The records meet just those that repeat, which are usually few.
+    """
+    readable = F.col("status") == LOADED
+    uses = records.where(readable & all_present(key)).groupBy(key)
+    repeated = uses.agg(F.min("load_seq").alias("first_seq"), F.count("*").alias("uses")).where("uses > 1")
+    status = (
+        F.when(~readable, F.col("status"))
+        .when(F.isnull(key), MISSING_KEY)
+        .when(F.col("load_seq") > F.col("first_seq"), REPEATED_KEY)
+        .otherwise(LOADED)
+    )
+    compared = lookup(records, materialize(repeated), [key], "left", spread_by=["load_seq"])
+    return compared.withColumn("status", status).select(records.columns)
+
+
 def load_csv(warehouse: Warehouse, export: Export, folder: str, csv: CsvFormat = CsvFormat()) -> DataFrame:
     """Replace a staging table with the good records in ``folder`` and return it.
 
@@ -48,20 +68,17 @@ def load_csv(warehouse: Warehouse, export: Export, folder: str, csv: CsvFormat =
     records that share a primary key, the first is loaded.
     """
     records = to_records(read_lines(warehouse.spark.read, folder, csv), export.fields, csv)
-    readable = records.where(F.col("status") == LOADED)
-    rejects = records.where(F.col("status") != LOADED)
-    key = export.primary_key
-    if key:
-        staged = warehouse.replace(export.table, keep_first(readable.where(all_present(key)), [key], "load_seq"))
-        reason = F.when(F.isnull(key), MISSING_KEY).otherwise(REPEATED_KEY)
-        rejects = rejects.unionByName(readable.join(staged, "load_seq", "left_anti").withColumn("status", reason))
-    else:
-        staged = warehouse.replace(export.table, readable)
-    warehouse.replace(export.rejects, rejects)
+    if export.primary_key:
+        records = _enforce_key(records, export.primary_key)
+    staged, _ = in_parallel(
+        warehouse.spark,
+        lambda: warehouse.replace(export.table, records.where(F.col("status") == LOADED)),
+        lambda: warehouse.replace(export.rejects, records.where(F.col("status") != LOADED)),
+    )
     return staged
 
 
 def load_outcome(warehouse: Warehouse, export: Export) -> DataFrame:
-    """Every stored record's ``load_seq`` and ``status``, with its values if it was loaded."""
+    """Every stored record's place and ``status``, with its values if it was loaded."""
     loaded = warehouse.read(export.table).withColumn("status", F.lit(LOADED))
-    return stack([warehouse.read(export.rejects).select("load_seq", "status"), loaded])
+    return stack([warehouse.read(export.rejects).drop("raw_text"), loaded])

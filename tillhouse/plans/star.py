@@ -8,7 +8,7 @@ from tillhouse.functions.times import calendar_fields
 from tillhouse.operators.checks import key_violations
 from tillhouse.operators.dedup import keep_last
 from tillhouse.operators.joins import all_present, lookup
-from tillhouse.plans.cleaning import clean, of_type
+from tillhouse.plans.cleaning import clean, closing_events, of_type
 from tillhouse.schemas import DIM_ITEM, DIM_USERS, FACT_SALES, PRODUCT_KEY, PURCHASE
 from tillhouse.sources.shop import Shop
 from tillhouse.sources.warehouse import Warehouse
@@ -35,6 +35,11 @@ def user_dimension(users: DataFrame, clean_events: DataFrame) -> DataFrame:
     return users.join(user_profiles(clean_events), "user_id", "left").select(DIM_USERS.columns)
 
 
+def user_dimension_of(shop: Shop) -> DataFrame:
+    """The :func:`user_dimension` of a shop, found without cleaning its whole log."""
+    return user_dimension(shop.users, closing_events(shop.events))
+
+
 def store_item_dimension(warehouse: Warehouse, items: DataFrame) -> DataFrame:
     """Store the catalogue without its variants. A repeated id would multiply sales, so it stops the load."""
     broken = key_violations(items.select("item_id"), "item_id").first()

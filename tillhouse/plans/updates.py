@@ -24,8 +24,9 @@ def keyless_updates(table: Table) -> Table:
 
 
 def start_from(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
-    """Store the first state of a table. Its rows have no version, so any update is newer."""
-    warehouse.replace(table, rows.withColumns(dict.fromkeys(VERSION, F.lit(None))))
+    """Store the first state of a table, unless it has one. Its rows have no version, so any update is newer."""
+    if not warehouse.has(table):
+        warehouse.replace(table, rows.withColumns(dict.fromkeys(VERSION, F.lit(None))))
 
 
 def merge_updates(warehouse: Warehouse, table: Table, updates: DataFrame, delivery: str) -> DataFrame:
@@ -35,7 +36,7 @@ def merge_updates(warehouse: Warehouse, table: Table, updates: DataFrame, delive
     winning updates are written: stored files are not touched, and a stop cannot lose a row.
     """
     key = list(table.upsert_key)
-    before = warehouse.read(table)
+    before = warehouse.read_before(table, delivery)
     winners = keep_last(updates.where(all_present(*key)), key, *VERSION)
     compared = winners.join(before.select(*key, F.struct(*VERSION).alias("stored")), key, "left")
     newer = compared.where(F.isnull("stored") | (F.struct(*VERSION) > F.col("stored")))

@@ -1,14 +1,15 @@
-"""Whole-load accounts: a pass-or-fail audit, row counts per stage and the share of idle users."""
+"""Whole-load accounts: a pass-or-fail audit, row counts per stage, idle users and the feed's delays."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import or_zero
 from tillhouse.functions.text import is_blank
-from tillhouse.functions.times import day_of
+from tillhouse.functions.times import day_of, seconds_between
 from tillhouse.operators.checks import missing_counts, unknown_keys
 from tillhouse.operators.dedup import duplicates
-from tillhouse.operators.joins import stack
+from tillhouse.operators.joins import all_present, stack
+from tillhouse.operators.ordered import exact_quantiles
 from tillhouse.plans.cleaning import clean, located
 from tillhouse.plans.star import sales
 from tillhouse.quality.duplicates import repeated_events
@@ -55,8 +56,16 @@ def inactive_share(events: DataFrame, users: DataFrame) -> DataFrame:
     """How many users have no event with a country, also as a percentage of all users."""
     active = located(events).select("user_id").distinct().withColumn("active", F.lit(True))
     idle, everyone = F.count_if(F.isnull("active")), F.count("*")
+    percentage = F.try_divide((100 * idle).cast("decimal(17,0)"), everyone).cast("decimal(7,4)")
     return users.join(active, "user_id", "left").select(
-        idle.alias("users_without_events"),
-        everyone.alias("total_users"),
-        F.try_divide((100 * idle).cast("decimal(17,0)"), everyone).cast("decimal(7,4)").alias("proportion_without_events"),
+        idle.alias("users_without_events"), everyone.alias("total_users"), percentage.alias("proportion_without_events")
     )
+
+
+def arrival_delays(feed: DataFrame) -> DataFrame:
+    """For each day of arrival, exact percentiles of the seconds by which its dated events trailed their time."""
+    inserts = feed.where(all_present("date")).select("load_seq", "date", "received_at").distinct()
+    delay = seconds_between("date", "received_at").alias("delay")
+    counts = inserts.groupBy(day_of("received_at").alias("load_day"), delay).count()
+    shares = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99, "max_seconds": 1.0}
+    return exact_quantiles(counts, ["load_day"], "delay", shares)

@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.times import hour_start
 from tillhouse.operators.dedup import duplicates
 from tillhouse.operators.joins import all_present, stack
 from tillhouse.operators.spans import merge_spans
@@ -46,8 +47,16 @@ def country_conflicts(events: DataFrame) -> DataFrame:
 
 
 def bursts(events: DataFrame, gap: timedelta = timedelta(seconds=5)) -> DataFrame:
-    """Runs of one action sent again and again, each attempt at most ``gap`` after the last."""
-    attempts = located(events).where(all_present("user_id", "date")).select(EVENT_KEY).distinct()
+    """Runs of one action sent again and again, each attempt at most ``gap`` after the last.
+
+    Most actions happen once. A time that is alone in its hour, and not within ``gap`` of the next
+    or the last hour, cannot be part of a run and is dropped by the first aggregation.
+    """
+    dated = located(events).where(all_present("user_id", "date"))
+    hours = dated.groupBy(*ACTION_KEY, hour_start("date")).agg(F.collect_set("date").alias("dates"))
+    near_edge = hour_start(F.col("date") - F.lit(gap)) != hour_start(F.col("date") + F.lit(gap))
+    attempts = hours.select(*ACTION_KEY, F.size("dates").alias("times"), F.explode("dates").alias("date"))
+    attempts = attempts.where((F.col("times") > 1) | near_edge)
     spans = attempts.select(
         *ACTION_KEY, F.col("date").alias("started_at"), F.col("date").alias("ended_at"), F.lit(1).alias("attempts")
     )

@@ -10,9 +10,9 @@ from tillhouse.plans import marts, star
 from tillhouse.plans.cleaning import located
 from tillhouse.quality import audit, duplicates, keys, labels, missing
 from tillhouse.schemas import PRODUCT_KEY
-from tillhouse.sources.files import materialize
 from tillhouse.sources.shop import Shop
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.storage import materialize
 
 
 def quality_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -34,6 +34,11 @@ def inactive_user_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.inactive_share(shop.events, shop.users)
 
 
+def feed_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how late the feed's events arrive each day, to judge how long a stream has to wait for them."""
+    return audit.arrival_delays(Shop(spark, data_dir).feed)
+
+
 def missing_value_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the missing values per staging column; the view ``columns_with_missing_values`` lists those affected."""
     shop = Shop(spark, data_dir)

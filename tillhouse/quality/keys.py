@@ -15,8 +15,8 @@ from tillhouse.operators.checks import (
 from tillhouse.operators.joins import lookup, stack
 from tillhouse.plans.cleaning import of_type
 from tillhouse.schemas import PURCHASE
-from tillhouse.sources.files import materialize
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.storage import materialize
 
 STAR_REPORT = "star_key_violations"
 REFUSED_PURCHASES = "refused_purchases"
@@ -43,14 +43,12 @@ def width_violations(events: DataFrame, items: DataFrame) -> DataFrame:
 
 def orphans(events: DataFrame, items: DataFrame, users: DataFrame) -> DataFrame:
     """Each event once for every id in it that its parent table lacks."""
-
-    def broken(key: str, parent: DataFrame) -> DataFrame:
-        keyed = events.where(F.col(key).isNotNull())
-        return lookup(keyed, parent.select(key), [key], "left_anti", spread_by=["load_seq"]).select(
-            "load_seq", F.lit(key).alias("key_column"), F.col(key).alias("missing_id"), "type", "date"
-        )
-
-    return broken("item_id", items).unionByName(broken("user_id", users))
+    checked = flag_unknown(events, users, "user_id", "unknown_user", row_id="load_seq")
+    checked = flag_unknown(checked, items, "item_id", "unknown_item", row_id="load_seq")
+    rules = {"item_id": F.col("unknown_item"), "user_id": F.col("unknown_user")}
+    broken = label_broken_rules(checked.where("unknown_item OR unknown_user"), rules, "key_column")
+    missing_id = F.when(F.col("key_column") == "item_id", F.col("item_id")).otherwise(F.col("user_id"))
+    return broken.select("load_seq", "key_column", missing_id.alias("missing_id"), "type", "date")
 
 
 def star_violations(facts: DataFrame, dim_users: DataFrame, dim_item: DataFrame, dim_date: DataFrame) -> DataFrame:
@@ -61,7 +59,11 @@ def star_violations(facts: DataFrame, dim_users: DataFrame, dim_item: DataFrame,
         return [*labels, violations.alias("violations")]
 
     rows = or_zero(F.sum("row_count"))
-    dimensions = [("dim_users", dim_users, "user_id"), ("dim_item", dim_item, "item_id"), ("dim_date", dim_date, "date_id")]
+    dimensions = [
+        ("dim_users", dim_users, "user_id"),
+        ("dim_item", dim_item, "item_id"),
+        ("dim_date", dim_date, "date_id"),
+    ]
     primary = [
         key_violations(table.select(key), key).select(tally(name, F.lit(key), "primary_key", rows))
         for name, table, key in [*dimensions, ("fact_sales", facts, "fact_id")]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.text import fold_spelling
 from tillhouse.operators.joins import lookup
-from tillhouse.sources.files import materialize
+from tillhouse.storage import materialize
 
 EVENT_LABELS = ["country", "device", "type"]
 ITEM_LABELS = ["brand", "category"]

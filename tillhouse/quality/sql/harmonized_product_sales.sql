@@ -4,7 +4,8 @@ WITH spellings AS (
 ),
 preferences AS (
     SELECT field, spelling,
-           first(spelling) OVER (PARTITION BY field, lower(strip_accents(spelling)) ORDER BY uses DESC, spelling) AS best
+           first(spelling)
+           OVER (PARTITION BY field, lower(strip_accents(spelling)) ORDER BY uses DESC, spelling) AS best
     FROM spellings
 ),
 bought AS (

@@ -1,5 +1,6 @@
 WITH cells AS (
-    SELECT column_name, spelling FROM (UNPIVOT shop_events ON country, device, type INTO NAME column_name VALUE spelling)
+    SELECT column_name, spelling
+    FROM (UNPIVOT shop_events ON country, device, type INTO NAME column_name VALUE spelling)
     UNION ALL
     SELECT column_name, spelling FROM (UNPIVOT shop_items ON brand, category INTO NAME column_name VALUE spelling)
 ),

@@ -19,7 +19,8 @@ WITH checks(check_name, violations) AS (
     UNION ALL
     SELECT 'users_duplicates', count(*) FROM (SELECT user_id FROM shop_users GROUP BY ALL HAVING count(*) > 1)
     UNION ALL
-    SELECT 'events_duplicates', count(*) FROM (SELECT * EXCLUDE (load_seq) FROM located GROUP BY ALL HAVING count(*) > 1)
+    SELECT 'events_duplicates', count(*)
+    FROM (SELECT * EXCLUDE (load_seq) FROM located GROUP BY ALL HAVING count(*) > 1)
     UNION ALL
     SELECT 'events_duplicates_after', count(*)
     FROM (SELECT * EXCLUDE (load_seq) FROM clean GROUP BY ALL HAVING count(*) > 1)

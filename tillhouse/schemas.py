@@ -67,6 +67,8 @@ PRODUCT_KEY = ["category", "name", "brand"]
 SHOP_EVENTS = Table("shop_events", columns(LOAD_ORDER, EVENT))
 SHOP_ITEMS = Table("shop_items", ITEM)
 SHOP_USERS = Table("shop_users", USER)
+STAGING_TABLES = (SHOP_EVENTS, SHOP_ITEMS, SHOP_USERS)
+
 NEW_EVENTS = Table("new_events", columns(LOAD_ORDER, EVENT, received_at=TIME))
 ITEM_UPDATES = Table("item_updates", columns(LOAD_ORDER, ITEM, changed_at=TIME))
 USER_UPDATES = Table("user_updates", columns(LOAD_ORDER, USER, changed_at=TIME))

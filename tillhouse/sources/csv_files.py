@@ -13,13 +13,17 @@ from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from tillhouse.functions.csv_fields import CsvFormat, convert, ends_inside_quotes, field_text, split_fields
-from tillhouse.sources.files import materialize
+from tillhouse.functions import csv_fields
+from tillhouse.functions.csv_fields import CsvFormat
+from tillhouse.storage import materialize
 
 LOADED = "loaded"
 BAD_SHAPE = "bad_shape"
 BAD_VALUE = "bad_value"
 
+# The lines of a file are searched for records that span lines in sections of this length.
+SECTION_LINES = 100_000
+
 
 def read_lines(reader: DataFrameReader | DataStreamReader, folder: str, csv: CsvFormat) -> DataFrame:
     """The lines of all files under ``folder``, from ``spark.read`` or ``spark.readStream``."""
@@ -34,71 +38,75 @@ def parse_records(records: DataFrame, schema: StructType, csv: CsvFormat) -> Dat
     """Add a ``status`` and the columns of ``schema``, bound by position to the fields of ``raw_text``.
 
     The status is 'bad_shape' for a wrong number of fields or a broken quote, 'bad_value' for a field
-    that is not of its column's type, and else 'loaded'.
+    that is not of its column's type, and else 'loaded'. Store the result before filtering on it: the
+    optimizer would copy all of the parsing into the filter.
     """
-    split = records.withColumn("_fields", split_fields(F.col("raw_text"), len(schema), csv))
-    texts = {f"_text_{name}": field_text(F.get("_fields", at), csv) for at, name in enumerate(schema.names)}
-    values = {field.name: convert(F.col(f"_text_{field.name}"), field.dataType) for field in schema}
+    split = records.withColumn("_fields", csv_fields.split_fields(F.col("raw_text"), len(schema), csv))
+    texts = {f"_text_{name}": csv_fields.field_text(F.get("_fields", at), csv) for at, name in enumerate(schema.names)}
+    values = {field.name: csv_fields.convert(F.col(f"_text_{field.name}"), field.dataType) for field in schema}
     unreadable = reduce(operator.or_, [F.isnotnull(f"_text_{name}") & F.isnull(name) for name in schema.names])
     status = F.when(F.isnull("_fields"), BAD_SHAPE).when(unreadable, BAD_VALUE).otherwise(LOADED)
     return split.withColumns(texts).withColumns(values).select(*records.columns, status.alias("status"), *values)
 
 
 def _number_lines(lines: DataFrame) -> DataFrame:
-    """Turn ids that are consecutive within a file block into ``line_no`` and ``load_seq``.
+    """Turn an ``_id`` that is consecutive within a file block into ``line_no`` and ``load_seq``.
 
     Only the block sizes are sorted: one row for each split of the input, not for each line.
     """
     blocks = lines.groupBy("file_name", "block").agg(F.count("*").alias("lines"), F.max("_id").alias("last_id"))
-    in_file = Window.partitionBy("file_name").orderBy("block")
-    overall = Window.orderBy("file_name", "block")
-    offsets = blocks.select(
-        "file_name",
-        "block",
-        (F.sum("lines").over(in_file) - F.col("last_id")).alias("line_no"),
-        (F.sum("lines").over(overall) - F.col("last_id")).alias("load_seq"),
-    )
+    numberings = {
+        "load_seq": Window.orderBy("file_name", "block"),
+        "line_no": Window.partitionBy("file_name").orderBy("block"),
+    }
+    offsets = {name: F.sum("lines").over(so_far) - F.col("last_id") for name, so_far in numberings.items()}
     # Stored, the offsets have a known size, and the planner joins them without moving the lines.
-    placed = lines.join(materialize(offsets), ["file_name", "block"])
-    return placed.withColumns({name: F.col(name) + F.col("_id") for name in ("line_no", "load_seq")}).drop("block", "_id")
+    placed = lines.join(materialize(blocks.withColumns(offsets).drop("lines", "last_id")), ["file_name", "block"])
+    return placed.withColumns({name: F.col(name) + F.col("_id") for name in numberings}).drop("block", "_id")
 
 
-def _rejoin_lines(lines: DataFrame, schema: StructType, csv: CsvFormat) -> DataFrame:
-    """Replace consecutive lines that are misshapen alone, but one record together, by that record."""
-    pieces = lines.where(F.col("status") == BAD_SHAPE).select("file_name", "line_no", "load_seq", "raw_text")
-    reach = F.sequence("line_no", F.col("line_no") + csv.max_record_lines - 1)
-    wanted = pieces.where(ends_inside_quotes(F.col("raw_text"), csv)).select(
-        "file_name", "load_seq", F.col("line_no").alias("first_line"), F.explode(reach).alias("line_no")
-    )
-    so_far = Window.partitionBy("load_seq").orderBy("line_no")
-    attempts = wanted.join(pieces.drop("load_seq"), ["file_name", "line_no"]).select(
-        "file_name",
-        "load_seq",
-        "first_line",
-        F.col("line_no").alias("last_line"),
-        F.array_join(F.collect_list("raw_text").over(so_far), csv.line_end).alias("raw_text"),
-        (F.row_number().over(so_far) == F.col("line_no") - F.col("first_line") + 1).alias("consecutive"),
-    )
-    whole = attempts.where(F.col("consecutive") & split_fields(F.col("raw_text"), len(schema), csv).isNotNull())
-    shortest = whole.groupBy("load_seq", "file_name", "first_line").agg(
-        F.min("last_line").alias("last_line"), F.min_by("raw_text", "last_line").alias("raw_text")
-    )
+def _rejoin_lines(lines: DataFrame, width: int, csv: CsvFormat) -> DataFrame:
+    """Replace consecutive ``lines`` that together form one well-shaped record by that record.
 
-    # Where two records claim a line, the one that starts first gets it.
-    claims = shortest.withColumn("line_no", F.explode(F.sequence("first_line", "last_line")))
-    won = F.col("first_line") == F.min("first_line").over(Window.partitionBy("file_name", "line_no"))
-    judged = claims.withColumn("won", won).withColumn("won", F.min("won").over(Window.partitionBy("load_seq")))
-    used = materialize(judged.where("won"))
-    joined = parse_records(used.where("line_no = first_line").select(pieces.columns), schema, csv)
-    return lines.join(used, ["file_name", "line_no"], "left_anti").unionByName(joined)
+    Such a record runs from a line that ends inside quotes to the first that does not. Each section
+    of a file is searched alone, with copies of the lines just beyond its two ends.
+    """
+    line, margin = F.col("line_no"), 2 * csv.max_record_lines
+    sections = F.sequence(F.floor((line - margin) / SECTION_LINES), F.floor((line + margin) / SECTION_LINES))
+    in_order = Window.partitionBy("file_name", "section").orderBy("line_no")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+
+    ahead = F.collect_list(F.struct("line_no", "raw_text")).over(in_order.rangeBetween(1, csv.max_record_lines - 1))
+    following = F.filter("ahead", lambda later, at: later.line_no == line + at + 1).raw_text
+    still_open = F.transform("following", lambda text: csv_fields.ends_inside_quotes(text, csv, starts_inside=True))
+    attempts = (
+        lines.withColumn("section", F.explode(sections))
+        .withColumn("ahead", ahead)
+        .withColumn("following", F.when(csv_fields.ends_inside_quotes(F.col("raw_text"), csv), following))
+        .withColumn("extra_lines", F.array_position(still_open, False).cast("int"))
+        .withColumn("joined", F.concat_ws(csv.line_end, "raw_text", F.slice("following", 1, F.col("extra_lines"))))
+    )
+    last_line = F.when(csv_fields.is_well_shaped(F.col("joined"), width, csv), line + F.col("extra_lines"))
+    is_free = line > F.coalesce(F.max("last_line").over(earlier), F.lit(0))
+    # A record that begins inside an earlier one gives up its claim before any line is removed.
+    claims = attempts.withColumn("last_line", last_line).withColumn("last_line", F.when(is_free, F.col("last_line")))
+    at_home = F.col("section") == F.floor(line / SECTION_LINES)
+    records = claims.withColumn("is_free", is_free).where(F.col("is_free") & at_home)
+    text = F.when(F.isnull("last_line"), F.col("raw_text")).otherwise(F.col("joined"))
+    return records.withColumn("raw_text", text).select(lines.columns)
 
 
 def to_records(lines: DataFrame, schema: StructType, csv: CsvFormat) -> DataFrame:
-    """The parsed records of :func:`read_lines`, without the headers. Each line is parsed once.
+    """The parsed records of :func:`read_lines`, without the headers.
 
     ``line_no`` is the line on which a record starts; ``load_seq`` counts lines through all files in
     the order of their paths. Header names are not looked at, so a file's ``id`` can be ``item_id``.
+    A line that loads by itself is never taken for a part of the record before it.
     """
     parsed = materialize(parse_records(lines.withColumn("_id", F.monotonically_increasing_id()), schema, csv))
     records = _number_lines(parsed).where(F.col("line_no") > csv.header_lines)
-    return _rejoin_lines(records, schema, csv) if csv.max_record_lines > 1 else records
+    if csv.max_record_lines == 1:
+        return records
+    rejected = records.where(F.col("status") != LOADED).drop("status", *schema.names)
+    rejoined = materialize(parse_records(_rejoin_lines(rejected, len(schema), csv), schema, csv))
+    return records.where(F.col("status") == LOADED).unionByName(rejoined)

@@ -1,8 +1,8 @@
 """The event feed as a stream of Parquet files that land in a folder."""
 
 import math
+import uuid
 from collections.abc import Callable, Sequence
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators.joins import estimated_bytes
 from tillhouse.schemas import NEW_EVENTS
-from tillhouse.sources.files import finished_folders
+from tillhouse.storage import finished_folders, move_folder, partition_values
 
 BATCH_BYTES = 64 * 2**30
 
@@ -21,31 +21,40 @@ def read_feed(spark: SparkSession, folder: str, batch_bytes: int | None = BATCH_
     return spark.readStream.schema(NEW_EVENTS.schema).options(**limit).parquet(folder)
 
 
+def _cut_into_deliveries(archive: DataFrame, path: str, order: Column, deliveries: int) -> None:
+    """Write consecutive ranges of ``order``, about equal in size, to the partitions of ``path``."""
+    (cuts,) = archive.select(F.percentile_approx(order, [step / deliveries for step in range(1, deliveries)])).first()
+    number = F.size(F.filter(F.lit(cuts or [0]), lambda cut: cut < order))
+    numbered = archive.withColumn("delivery", F.format_string("%06d", number))
+    numbered.hint("rebalance", "delivery").write.partitionBy("delivery").parquet(path)
+
+
 def replay(
     archive: DataFrame,
     folder: str,
     start: Callable[[DataFrame], Sequence[StreamingQuery]],
-    order: Column | None = None,
+    order: Column,
     min_deliveries: int = 2,
 ) -> None:
-    """Backfill streaming jobs from an archived feed, whose files are in no particular order.
+    """Backfill streaming jobs that need their rows in ``order`` from an archive, whose files have none.
 
-    The archive is cut into consecutive deliveries by the number ``order``, by default ``load_seq``.
-    Each lands in ``folder``; the queries that ``start`` returns then resume, work it off and stop,
-    just as when a scheduler runs them. An interrupted replay carries on with the next delivery.
+    The archive is cut into consecutive deliveries by the number ``order``. Each lands in a subfolder
+    of ``folder``; the queries that ``start`` returns then resume, work it off and stop, just as when
+    a scheduler runs them. An interrupted replay carries on where it was.
     """
     spark = archive.sparkSession
-    order = F.col("load_seq") if order is None else order
-    if "cuts" not in finished_folders(spark, folder):
+    if not finished_folders(spark, folder):
         deliveries = max(min_deliveries, math.ceil(estimated_bytes(archive) / BATCH_BYTES))
-        quantiles = F.percentile_approx(order, [step / deliveries for step in range(1, deliveries + 1)])
-        archive.select(quantiles.cast("array<bigint>").alias("cuts")).write.parquet(f"{folder}/cuts", mode="overwrite")
-    (cuts,) = spark.read.schema("cuts array<bigint>").parquet(f"{folder}/cuts").first()
-
-    for number, (after, up_to) in enumerate(pairwise([None, *sorted(set(cuts or []))])):
-        delivery = f"delivery-{number:06d}"
-        if delivery not in finished_folders(spark, folder):
-            rows = archive.where(order <= up_to) if after is None else archive.where(order.between(after + 1, up_to))
-            rows.write.parquet(f"{folder}/{delivery}", mode="overwrite")
-        for query in start(read_feed(spark, f"{folder}/delivery-*", batch_bytes=None)):
+        _cut_into_deliveries(archive, f"{folder}/waiting-{uuid.uuid4().hex}", order, deliveries)
+    waiting = f"{folder}/{finished_folders(spark, folder)[0]}"
+
+    def catch_up() -> None:
+        for query in start(read_feed(spark, f"{folder}/landed-*", batch_bytes=None)):
             query.awaitTermination()
+
+    due = partition_values(spark, waiting, "delivery")
+    for delivery in due:
+        move_folder(spark, f"{waiting}/delivery={delivery}", f"{folder}/landed-{delivery}")
+        catch_up()
+    if not due:
+        catch_up()

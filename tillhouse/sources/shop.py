@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse import schemas
 from tillhouse.errors import DataError
 from tillhouse.schemas import Table
+from tillhouse.sources.feed import read_feed
 
 
 @dataclass(frozen=True)
@@ -49,6 +50,11 @@ class Shop:
         """Events that arrived after the log. A row can be delivered twice, equal in all columns."""
         return self.read(schemas.NEW_EVENTS)
 
+    @property
+    def feed_stream(self) -> DataFrame:
+        """The feed as a stream of its files. The braces make the path a pattern, which may match a single file."""
+        return read_feed(self.spark, f"{self.folder}/{{{schemas.NEW_EVENTS.name}.parquet}}")
+
     @property
     def item_updates(self) -> DataFrame:
         return self.read(schemas.ITEM_UPDATES)

@@ -1,15 +1,18 @@
 """Named Parquet tables under one root folder, safe to write again after a stop.
 
-Every write goes to a new folder, ``<root>/<table>/load=<number>.<full|batch>.<attempt>.<label>``,
+Every write goes to a new folder, ``<root>/<table>/load=<number>.<kind>.<attempt>.<label>``,
 and counts once Spark has marked it with ``_SUCCESS``. A table is its latest full load and the
 batches after it. Readers therefore never see half a write, a job can read the table that it
 replaces, and a batch that is already there is not written twice. One job writes a table at a time.
 """
 
+import logging
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,11 +20,15 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import day_of
 from tillhouse.operators.dedup import keep_last
-from tillhouse.operators.joins import absent_from, present_in
+from tillhouse.operators.joins import absent_from, fits_broadcast, present_in
 from tillhouse.schemas import DATE, TEXT, Table, columns
-from tillhouse.sources.files import finished_folders, scratch_folder
+from tillhouse.session import in_parallel
+from tillhouse.storage import finished_folders, materialize, scratch_folder
 
 PARTITION = "part_day"
+FULL, BATCH, COMPACT = "full", "batch", "compact"
+
+log = logging.getLogger(__name__)
 
 
 class _Load(NamedTuple):
@@ -31,6 +38,11 @@ class _Load(NamedTuple):
     label: str
 
 
+def _since(loads: list[_Load], *kinds: str) -> list[_Load]:
+    """The latest load of one of the ``kinds`` and all loads after it."""
+    return loads[max((at for at, load in enumerate(loads) if load.kind in kinds), default=0) :]
+
+
 def days_of(rows: DataFrame, time: str, margin: int = 0) -> Column:
     """A partition filter for the days on which ``rows`` lie, and ``margin`` days around them.
 
@@ -63,37 +75,32 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def has(self, table: Table) -> bool:
-        return bool(self._loads(table.name))
+    def has(self, *tables: Table) -> bool:
+        return all(self._loads(table.name) for table in tables)
 
     def batches(self, table: Table) -> list[str]:
         """The labels of the batches added since the table was last replaced, oldest first."""
-        return [load.label for load in self._since(table.name, "full") if load.kind == "batch"]
+        return [load.label for load in self._loads(table.name) if load.kind == BATCH]
 
     def read(self, table: Table, days: Column | None = None) -> DataFrame:
         """The table's current rows, or only those in the partitions that ``days`` selects."""
-        loads = self._since(table.name, "full", "compact")
-        batches = [load for load in loads if load.kind == "batch"]
-        if not table.upsert_key or len(loads) < 2:
-            return self._scan(table, loads, days).select(table.columns)
-        base = self._scan(table, [load for load in loads if load.kind != "batch"], days)
-        changed = self._scan(table, batches, days)
-        latest = keep_last(changed, table.upsert_key, "load")
-        return absent_from(base, changed, table.upsert_key).unionByName(latest).select(table.columns)
+        return self._combine(table, self._loads(table.name), days)
+
+    def read_before(self, table: Table, batch: str) -> DataFrame:
+        """The table as it was before ``batch`` was added; as it is now if that has not happened yet."""
+        return self._combine(table, list(takewhile(lambda load: load.label != batch, self._loads(table.name))))
 
     def read_start(self, table: Table) -> DataFrame:
         """The rows with which the table was last replaced."""
-        loads = [load for load in self._since(table.name, "full") if load.kind == "full"]
-        return self._scan(table, loads).select(table.columns)
+        return self._combine(table, [load for load in self._loads(table.name) if load.kind == FULL])
 
     def read_batch(self, table: Table, *batches: str) -> DataFrame:
         """The rows that the given batches added."""
-        loads = [load for load in self._since(table.name, "full") if load.kind == "batch" and load.label in batches]
-        return self._scan(table, loads).select(table.columns)
+        return self._combine(table, [load for load in self._loads(table.name) if load.label in batches])
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's whole content and return them as stored."""
-        return self._write(table, rows, "full", self.run)
+        return self._write(table, rows, FULL, self.run)
 
     def append(self, table: Table, rows: DataFrame, batch: str | None = None) -> DataFrame:
         """Add ``rows``, or upsert them if the table has a key, and return them as stored.
@@ -101,17 +108,25 @@ class Warehouse:
         A ``batch`` that the table already holds is not written again; its stored rows are returned,
         so the later steps of a repeated load see what the first attempt saw.
         """
-        return self._write(table, rows, "batch", batch)
+        return self._write(table, rows, BATCH, batch)
 
-    def insert_absent(self, table: Table, rows: DataFrame, keys: Sequence[str], batch: str) -> DataFrame:
-        """Append the ``rows`` whose keys are not stored yet, and return those.
+    def absent(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The ``rows`` whose keys, nulls included, the table does not hold.
 
         Of a partitioned table only the days of ``rows`` are searched, so equal keys must share a day.
+        If ``rows`` are few enough to broadcast, the stored rows are scanned but not shuffled.
         """
-        if self.has(table):
-            days = days_of(rows, table.by_day_of) if table.by_day_of else None
-            rows = absent_from(rows, self.read(table, days), keys)
-        return self.append(table, rows, batch)
+        if not self.has(table):
+            return rows
+        rows = materialize(rows)
+        stored = self.read(table, days_of(rows, table.by_day_of) if table.by_day_of else None).select(*keys)
+        if fits_broadcast(rows.select(*keys)) and not fits_broadcast(stored):
+            stored = present_in(stored, rows, keys)
+        return absent_from(rows, stored, keys)
+
+    def insert_absent(self, table: Table, rows: DataFrame, keys: Sequence[str], batch: str) -> DataFrame:
+        """Append the ``rows`` that are :meth:`absent`, and return those."""
+        return self.append(table, self.absent(table, rows.select(table.columns), keys), batch)
 
     def accumulate(self, table: Table, amounts: DataFrame, batch: str) -> DataFrame:
         """Add ``amounts`` to the stored totals of their keys and return the new totals."""
@@ -123,30 +138,61 @@ class Warehouse:
 
     def compact(self, table: Table) -> DataFrame:
         """Fold a table's batches into one load, which reads faster. Their labels stay known."""
-        return self._write(table, self.read(table), "compact", None)
+        return self._write(table, self.read(table), COMPACT, None)
+
+    def superseded(self, name: str) -> list[str]:
+        """The folders from before a table's latest full load. Delete them once no reader is still on them."""
+        current = self._loads(name)
+        return [f"{self.path(name)}/{load.folder}" for load in self._all_loads(name) if load not in current]
+
+    def publish(self, database: str, table: Table) -> None:
+        """Show the table as it is now to SQL users, as the view ``<database>.<table>`` in the session's catalog."""
+        if len(_since(self._loads(table.name), FULL, COMPACT)) > 1:
+            self.compact(table)
+        if self.read(table).inputFiles():
+            folder = f"{self.path(table.name)}/{self._loads(table.name)[-1].folder}"
+            query = f"SELECT {', '.join(table.columns)} FROM parquet.`{folder}`"
+        else:
+            nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in table.schema]
+            query = f"SELECT {', '.join(nulls)} LIMIT 0"
+        self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database)", {"database": database})
+        self.spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{table.name}` AS {query}")
 
     def save_report(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table that takes its schema from its rows."""
         return self.replace(Table(name, rows.schema), rows)
 
+    def save_reports(self, reports: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Save independent reports side by side and return them, by name, as stored."""
+        steps = [partial(self.save_report, name, rows) for name, rows in reports.items()]
+        return dict(zip(reports, in_parallel(self.spark, *steps)))
+
     def read_report(self, name: str) -> DataFrame:
         """The rows last stored by :meth:`save_report`."""
-        loads = self._since(name, "full")
+        loads = self._loads(name)
         if not loads:
             raise FileNotFoundError(f"no table {name} in {self.root}")
         return self.spark.read.parquet(f"{self.path(name)}/{loads[0].folder}")
 
-    def _loads(self, name: str) -> list[_Load]:
+    def _all_loads(self, name: str) -> list[_Load]:
         loads = []
         for folder in finished_folders(self.spark, self.path(name)):
             number, kind, _attempt, label = folder.removeprefix("load=").split(".", 3)
             loads.append(_Load(folder, int(number), kind, label))
         return loads
 
-    def _since(self, name: str, *kinds: str) -> list[_Load]:
-        """The latest load of one of the ``kinds`` and all loads after it."""
-        loads = self._loads(name)
-        return loads[max((at for at, load in enumerate(loads) if load.kind in kinds), default=0) :]
+    def _loads(self, name: str) -> list[_Load]:
+        return _since(self._all_loads(name), FULL)
+
+    def _combine(self, table: Table, loads: list[_Load], days: Column | None = None) -> DataFrame:
+        """The rows that result from ``loads``. Only the batches are shuffled to find each key's latest row."""
+        loads = _since(loads, FULL, COMPACT)
+        if not table.upsert_key or len(loads) < 2:
+            return self._scan(table, loads, days).select(table.columns)
+        base = self._scan(table, [load for load in loads if load.kind != BATCH], days)
+        changed = self._scan(table, [load for load in loads if load.kind == BATCH], days)
+        latest = keep_last(changed, table.upsert_key, "load")
+        return absent_from(base, changed, table.upsert_key).unionByName(latest).select(table.columns)
 
     def _scan(self, table: Table, loads: Sequence[_Load], days: Column | None = None) -> DataFrame:
         base = self.path(table.name)
@@ -163,10 +209,11 @@ class Warehouse:
         label = label or attempt
         if not re.fullmatch(r"[A-Za-z0-9_.-]+", label):
             raise ValueError(f"{label!r} cannot be part of a folder name")
-        loads = self._since(table.name, "full")
+        loads = self._loads(table.name)
         done = [load for load in loads if (load.kind, load.label) == (kind, label)]
         if done:
-            return self._scan(table, done).select(table.columns)
+            log.info("%s already holds %s", table.name, label)
+            return self._combine(table, done)
 
         number = loads[-1].number + 1 if loads else 1
         load = _Load(f"load={number:08d}.{kind}.{attempt}.{label}", number, kind, label)
@@ -179,4 +226,5 @@ class Warehouse:
             writer = typed.write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.path(table.name)}/{load.folder}")
-        return self._scan(table, [load]).select(table.columns)
+        log.info("stored %s/%s", table.name, load.folder)
+        return self._combine(table, [load])

@@ -12,6 +12,11 @@ def with_shared_terms(statement: str) -> str:
     return f"{(files(__package__) / 'shared_terms.sql').read_text('utf-8')}SELECT * FROM (\n{statement})"
 
 
+def specified_jobs(package: str) -> list[str]:
+    """The jobs of ``package`` that have a statement."""
+    return sorted(file.name.removesuffix(".sql") for file in (files(__package__) / package / "sql").iterdir())
+
+
 def spec_sql(package: str, job: str) -> str:
     """The statement for ``job`` of ``package``, over views named like the shop's tables."""
     return with_shared_terms((files(__package__) / package / "sql" / f"{job}.sql").read_text("utf-8"))

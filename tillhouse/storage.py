@@ -1,4 +1,4 @@
-"""The few file-system calls that the DataFrame API lacks, on any file system Spark can reach."""
+"""Scratch tables and the few folder operations that the DataFrame API lacks, on any Hadoop file system."""
 
 import tempfile
 import uuid
@@ -13,10 +13,27 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _glob(spark: SparkSession, pattern: str) -> list[str]:
+    file_system, location = _locate(spark, pattern)
+    return sorted(found.getPath().toString() for found in file_system.globStatus(location) or [])
+
+
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     """Sorted names of the folders in ``parent`` that a Spark write has completed."""
-    file_system, markers = _locate(spark, f"{parent}/*/_SUCCESS")
-    return sorted(marker.getPath().getParent().getName() for marker in file_system.globStatus(markers) or [])
+    return [marker.split("/")[-2] for marker in _glob(spark, f"{parent}/*/_SUCCESS")]
+
+
+def partition_values(spark: SparkSession, table_path: str, column: str) -> list[str]:
+    """Sorted values of the ``column=value`` folders in ``table_path``."""
+    return [folder.rpartition("=")[2] for folder in _glob(spark, f"{table_path}/{column}=*")]
+
+
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder, making the parent of ``target`` if need be."""
+    file_system, destination = _locate(spark, target)
+    file_system.mkdirs(destination.getParent())
+    if not file_system.rename(_locate(spark, source)[1], destination):
+        raise OSError(f"cannot move {source} to {target}")
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -14,13 +14,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.sources.warehouse import Warehouse
 
+BatchFunction = Callable[[Warehouse, DataFrame, str], object]
+
 
 def follow(
     stream: DataFrame,
     warehouse: Warehouse,
     job: str,
-    apply: Callable[[Warehouse, DataFrame, str], None],
+    apply: BatchFunction,
     every: str | None = None,
+    mode: str = "update",
 ) -> StreamingQuery:
     """Start calling ``apply(warehouse, rows, batch)`` on the stream, from where ``job`` last stopped.
 
@@ -29,7 +32,7 @@ def follow(
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        stream.writeStream.outputMode("update")
+        stream.writeStream.outputMode(mode)
         .option("checkpointLocation", warehouse.path(f"progress/{job}"))
         .foreachBatch(lambda rows, number: apply(warehouse, rows, f"{job}-{number}"))
         .trigger(**trigger)

@@ -1,8 +1,10 @@
-"""Entry points that backfill each streaming table from the archived feed in ``data_dir``.
+"""Entry points that bring each streaming table up to date with the feed in ``data_dir``.
 
-The feed is replayed in several deliveries, and the query stops and resumes between them. Tables and
-progress are kept under ``out_dir``, or else in a scratch warehouse. To run on a live folder
-instead, pass ``read_feed(spark, folder)`` and the same batch function to ``follow``.
+Each resumes from its saved progress, works off what has arrived and stops. Tables and progress are
+kept under ``out_dir``, or else in a scratch warehouse.
+
+Most jobs take the feed's files in any order and read them where they lie. Those that need their
+rows in order replay the feed once, as sorted deliveries with a stop and a restart between them.
 """
 
 from collections.abc import Callable
@@ -19,18 +21,27 @@ from tillhouse.session import in_parallel
 from tillhouse.sources.feed import replay
 from tillhouse.sources.shop import Shop
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming import carts, dedup, star_updates, totals, visits
-from tillhouse.streaming.batches import follow
+from tillhouse.streaming import carts, dedup, settled, star_updates, totals, visits
+from tillhouse.streaming.batches import BatchFunction, follow
+
+
+def _catch_up(shop: Shop, warehouse: Warehouse, job: str, apply: BatchFunction) -> None:
+    follow(shop.feed_stream, warehouse, job, apply).awaitTermination()
+
+
+def _replay_in_load_order(shop: Shop, warehouse: Warehouse, job: str, apply: BatchFunction) -> None:
+    folder = warehouse.path(f"deliveries/{job}")
+    replay(shop.feed, folder, lambda feed: [follow(feed, warehouse, job, apply)], F.col("load_seq"))
 
 
-def _backfill(shop: Shop, warehouse: Warehouse, job: str, apply: Callable) -> None:
-    replay(shop.feed, warehouse.path(f"deliveries/{job}"), lambda feed: [follow(feed, warehouse, job, apply)])
+def _replay_in_arrival_order(shop: Shop, warehouse: Warehouse, job: str, start: Callable) -> None:
+    replay(shop.feed, warehouse.path(f"deliveries/{job}"), start, epoch_seconds("received_at"))
 
 
 def stream_purchase_facts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Record every inserted purchase as a fact at once, without waiting for any cleaning."""
     shop, warehouse = Shop(spark, data_dir), Warehouse.open(spark, out_dir)
-    _backfill(shop, warehouse, "purchases", partial(star_updates.append_purchases, items=shop.items, users=shop.users))
+    _catch_up(shop, warehouse, "purchases", partial(star_updates.append_purchases, items=shop.items, users=shop.users))
     return warehouse.read(star_updates.PURCHASE_FACTS).drop("fact_id")
 
 
@@ -39,7 +50,7 @@ def stream_dim_date(spark: SparkSession, data_dir: str, out_dir: str | None = No
     shop, warehouse = Shop(spark, data_dir), Warehouse.open(spark, out_dir)
     if not warehouse.has(DIM_DATE):
         warehouse.replace(DIM_DATE, star.date_dimension(located(shop.events)))
-    _backfill(shop, warehouse, "dates", star_updates.insert_dates)
+    _catch_up(shop, warehouse, "dates", star_updates.insert_dates)
     added = warehouse.read_batch(DIM_DATE, *warehouse.batches(DIM_DATE)).withColumn("added", F.lit(True))
     return warehouse.read_start(DIM_DATE).withColumn("added", F.lit(False)).unionByName(added)
 
@@ -47,13 +58,14 @@ def stream_dim_date(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def stream_warehouse_restart(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep facts and dates equal to a full load of log and feed together, across stops and restarts."""
     shop, warehouse = Shop(spark, data_dir), Warehouse.open(spark, out_dir)
-    if not (warehouse.has(FACT_SALES) and warehouse.has(DIM_DATE)):
+    if not warehouse.has(DIM_DATE, FACT_SALES):
         in_parallel(
             spark,
             lambda: warehouse.replace(DIM_DATE, star.date_dimension(located(shop.events))),
             lambda: star.store_facts(warehouse, star.sales_of(shop), shop.users),
         )
-    _backfill(shop, warehouse, "star", partial(star_updates.extend_star, items=shop.items, users=shop.users))
+    extend = partial(star_updates.extend_star, items=shop.items, users=shop.users)
+    _replay_in_load_order(shop, warehouse, "star", extend)
     shown = ["load_seq", "user_id", "item_id", "ga_session_id", "country", "device", "date_id", "price_in_usd", "ltv"]
     return warehouse.read(FACT_SALES).select(star.fact_origin().alias("origin"), *shown)
 
@@ -61,43 +73,49 @@ def stream_warehouse_restart(spark: SparkSession, data_dir: str, out_dir: str |
 def stream_user_context(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep each user's country and device in the user dimension those of their latest event."""
     shop, warehouse = Shop(spark, data_dir), Warehouse.open(spark, out_dir)
-    if not (warehouse.has(DIM_USERS) and warehouse.has(star_updates.CLOSING_EVENTS)):
+    if not warehouse.has(DIM_USERS, star_updates.CLOSING_EVENTS):
         star_updates.start_user_dimension(warehouse, shop.events, shop.users)
-    _backfill(shop, warehouse, "profiles", star_updates.update_profiles)
+    _replay_in_load_order(shop, warehouse, "profiles", star_updates.update_profiles)
     return warehouse.read(DIM_USERS).select("user_id", "country", "device", "last_event_at")
 
 
 def stream_dedup_bounded(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store each on-time event once, remembering only two days of keys; other rows go to a side table."""
-    warehouse = Warehouse.open(spark, out_dir)
-    start = partial(dedup.start, warehouse=warehouse)
-    replay(Shop(spark, data_dir).feed, warehouse.path("deliveries/dedup"), start, order=epoch_seconds("received_at"))
+    shop, warehouse = Shop(spark, data_dir), Warehouse.open(spark, out_dir)
+    _replay_in_arrival_order(shop, warehouse, "dedup", lambda feed: dedup.start(feed, warehouse))
     return warehouse.read(dedup.UNIQUE_EVENTS)
 
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep revenue per day and category current; a late sale corrects the day on which it happened."""
     shop, warehouse = Shop(spark, data_dir), Warehouse.open(spark, out_dir)
-    _backfill(shop, warehouse, "revenue", partial(totals.add_revenue, items=shop.items))
+    _catch_up(shop, warehouse, "revenue", partial(totals.add_revenue, items=shop.items))
     return warehouse.read(totals.DAILY_REVENUE)
 
 
+def stream_settled_revenue(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish each day's on-time revenue per category once, when no on-time sale can change it any more."""
+    shop, warehouse = Shop(spark, data_dir), Warehouse.open(spark, out_dir)
+    _replay_in_arrival_order(shop, warehouse, "settled", lambda feed: [settled.start(feed, warehouse, shop.items)])
+    return warehouse.read(settled.SETTLED_REVENUE)
+
+
 def stream_quality_monitor(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep hourly counts of redelivered, incomplete, orphaned and late rows, to alert on."""
     shop, warehouse = Shop(spark, data_dir), Warehouse.open(spark, out_dir)
-    _backfill(shop, warehouse, "health", partial(totals.count_defects, items=shop.items, users=shop.users))
+    _catch_up(shop, warehouse, "health", partial(totals.count_defects, items=shop.items, users=shop.users))
     return warehouse.read(totals.FEED_HEALTH)
 
 
 def stream_visits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep a table of visits, each ended by more than 30 minutes of silence, whatever the session ids say."""
     warehouse = Warehouse.open(spark, out_dir)
-    _backfill(Shop(spark, data_dir), warehouse, "visits", visits.extend_visits)
+    _catch_up(Shop(spark, data_dir), warehouse, "visits", visits.extend_visits)
     return visits.read_visits(warehouse)
 
 
 def stream_cart_conversion(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep, for each cart action, whether and when the item was bought within the hour."""
     warehouse = Warehouse.open(spark, out_dir)
-    _backfill(Shop(spark, data_dir), warehouse, "carts", carts.match_carts)
+    _catch_up(Shop(spark, data_dir), warehouse, "carts", carts.match_carts)
     return warehouse.read(carts.OUTCOMES)

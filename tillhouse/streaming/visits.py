@@ -9,7 +9,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import day_of
+from tillhouse.functions.times import day_of, epoch_seconds
 from tillhouse.operators.joins import all_present, present_in, stack
 from tillhouse.operators.spans import merge_spans
 from tillhouse.schemas import LONG, PURCHASE, TEXT, TIME, Table, columns
@@ -37,13 +37,17 @@ def extend_visits(warehouse: Warehouse, rows: DataFrame, batch: str) -> None:
     """Merge the batch's on-time rows into the stored visits of their users, in any order of arrival."""
     usable = rows.where(all_present("user_id") & on_time()).select(COUNTED_ROWS.columns).distinct()
     fresh = warehouse.insert_absent(COUNTED_ROWS, usable, ["load_seq"], batch)
-    instants = fresh.groupBy("user_id", F.col("date").alias("started_at"), F.col("date").alias("ended_at")).agg(
-        F.count("*").alias("event_count"), F.count_if(F.col("type") == PURCHASE).alias("purchase_events")
+    # The rows of one interval as long as the pause are sure to share a visit.
+    stretches = fresh.groupBy("user_id", F.floor(epoch_seconds("date") / PAUSE.total_seconds())).agg(
+        F.min("date").alias("started_at"),
+        F.max("date").alias("ended_at"),
+        F.count("*").alias("event_count"),
+        F.count_if(F.col("type") == PURCHASE).alias("purchase_events"),
     )
     (first_day,) = fresh.select(day_of(F.min("date") - F.lit(PAUSE))).first()
     recent = warehouse.read(VISITS, F.col(PARTITION) >= first_day).where(F.col("event_count") > 0)
     reachable = present_in(recent, fresh.select("user_id").distinct(), ["user_id"])
-    merged = merge_spans(instants.unionByName(reachable), ["user_id"], PAUSE, COUNTS)
+    merged = merge_spans(stretches.select(VISITS.columns).unionByName(reachable), ["user_id"], PAUSE, COUNTS)
     outgrown = reachable.withColumns(dict.fromkeys(COUNTS, F.lit(0)))
     changes = stack([merged, outgrown]).groupBy(*VISITS.upsert_key).agg(*[F.sum(name).alias(name) for name in COUNTS])
     warehouse.append(VISITS, changes, batch)
