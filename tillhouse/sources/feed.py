@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators.joins import estimated_bytes
 from tillhouse.schemas import NEW_EVENTS
+from tillhouse.session import in_parallel
 from tillhouse.storage import finished_folders, move_folder, partition_values
 
 BATCH_BYTES = 64 * 2**30
@@ -49,8 +50,8 @@ def replay(
     waiting = f"{folder}/{finished_folders(spark, folder)[0]}"
 
     def catch_up() -> None:
-        for query in start(read_feed(spark, f"{folder}/landed-*", batch_bytes=None)):
-            query.awaitTermination()
+        queries = start(read_feed(spark, f"{folder}/landed-*", batch_bytes=None))
+        in_parallel(spark, *[query.awaitTermination for query in queries])
 
     due = partition_values(spark, waiting, "delivery")
     for delivery in due:

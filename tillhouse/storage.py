@@ -2,11 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_enclosing_folder: ContextVar[str | None] = ContextVar("enclosing_scratch_folder", default=None)
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -46,14 +51,30 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new folder on shared storage. It is removed when the Spark application ends."""
-    folder = f"{_shared_folder(spark)}/tillhouse-{uuid.uuid4().hex}"
+    """Make a new folder on shared storage. It is removed when the Spark application ends, at the latest."""
+    enclosing = _enclosing_folder.get()
+    folder = f"{enclosing or _shared_folder(spark)}/tillhouse-{uuid.uuid4().hex}"
     file_system, location = _locate(spark, folder)
     file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
+    if not enclosing:
+        file_system.deleteOnExit(location)
     return folder
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made within this block at its end, so that a stream does not pile them up."""
+    folder = scratch_folder(spark)
+    token = _enclosing_folder.set(folder)
+    try:
+        yield
+    finally:
+        _enclosing_folder.reset(token)
+        file_system, location = _locate(spark, folder)
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table.
 

@@ -12,7 +12,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.schemas import Table
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.storage import scratch_scope
 
 BatchFunction = Callable[[Warehouse, DataFrame, str], object]
 
@@ -30,11 +32,29 @@ def follow(
     The query works off what has arrived and ends, or, given an interval such as "1 minute" in
     ``every``, keeps running. Its progress is saved in the warehouse, with the tables it belongs to.
     """
+
+    def run_batch(rows: DataFrame, number: int) -> None:
+        with scratch_scope(warehouse.spark):
+            apply(warehouse, rows, f"{job}-{number}")
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.outputMode(mode)
         .option("checkpointLocation", warehouse.path(f"progress/{job}"))
-        .foreachBatch(lambda rows, number: apply(warehouse, rows, f"{job}-{number}"))
+        .foreachBatch(run_batch)
         .trigger(**trigger)
         .start()
     )
+
+
+def fill(stream: DataFrame, warehouse: Warehouse, table: Table, every: str | None = None) -> StreamingQuery:
+    """Start appending a stream, which may keep state, to ``table``."""
+
+    def append(_: Warehouse, rows: DataFrame, batch: str) -> None:
+        if batch in warehouse.batches(table):
+            # Spark restores the state and watermark of a repeated batch only by computing it again.
+            rows.write.format("noop").mode("append").save()
+        else:
+            warehouse.append(table, rows, batch)
+
+    return follow(stream, warehouse, table.name, append, every)

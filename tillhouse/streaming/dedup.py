@@ -11,7 +11,7 @@ from tillhouse.functions.times import epoch_seconds, within
 from tillhouse.plans.cleaning import located
 from tillhouse.schemas import EVENT, EVENT_KEY, NEW_EVENTS, TEXT, Table, columns
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.batches import follow
+from tillhouse.streaming.batches import fill
 
 TOLERANCE = timedelta(hours=24)
 
@@ -57,8 +57,5 @@ def unusable(feed: DataFrame) -> DataFrame:
 
 def start(feed: DataFrame, warehouse: Warehouse, every: str | None = None) -> list[StreamingQuery]:
     """Start the queries that fill the table of unique events and the table of rows set aside."""
-
-    def fill(table: Table, stream: DataFrame) -> StreamingQuery:
-        return follow(stream, warehouse, table.name, lambda store, rows, batch: store.append(table, rows, batch), every)
-
-    return [fill(UNIQUE_EVENTS, first_arrivals(feed)), fill(SET_ASIDE, unusable(feed))]
+    streams = [(first_arrivals(feed), UNIQUE_EVENTS), (unusable(feed), SET_ASIDE)]
+    return [fill(stream, warehouse, table, every) for stream, table in streams]

@@ -12,6 +12,7 @@ from tillhouse.operators.joins import all_present
 from tillhouse.plans.cleaning import located, of_type
 from tillhouse.schemas import EVENT_KEY, PURCHASE, Table
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.storage import materialize
 from tillhouse.streaming.batches import follow
 from tillhouse.streaming.dedup import with_event_time
 from tillhouse.streaming.totals import DAILY_REVENUE
@@ -29,7 +30,8 @@ def closed_days(feed: DataFrame) -> DataFrame:
 
 
 def _publish(warehouse: Warehouse, days: DataFrame, batch: str, *, items: DataFrame) -> None:
-    priced = days.join(items.where(all_present("price_in_usd")), "item_id")
+    # Stored first, the batch runs to its end and saves its state even if the join needs none of it.
+    priced = materialize(days).join(items.where(all_present("price_in_usd")), "item_id")
     totals = priced.groupBy("sale_day", "category").agg(
         F.sum("units").alias("purchases"), total(F.col("units") * F.col("price_in_usd")).alias("revenue")
     )
