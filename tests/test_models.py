@@ -207,6 +207,7 @@ def test_crawlers_and_shared_accounts_are_flagged_but_bulk_buyers_are_not(spark,
     data_dir = write_shop(tmp_path, {"shop_events": [*crawler, *browser, *bulk_buyer, *shared, {"load_seq": 1}]})
     assert rows_of(jobs.automated_traffic_detection(spark, data_dir), "user_id", "level", "suspicion", "reasons") == [
         (1, "session", "crawler", "rapid_views"),
+        (1, "user", "crawler", "mostly_crawling"),
         (4, "user", "shared_account", "many_sessions"),
     ]
 

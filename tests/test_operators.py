@@ -45,9 +45,9 @@ def test_keeping_a_row_takes_all_its_values_nulls_included(spark):
 
 
 def test_dropping_outdated_rows_keeps_every_tie_at_the_top(spark):
-    rows = spark.range(0, 400, numPartitions=4).selectExpr("id", "id % 2 AS key", "id div 10 AS time")
-    kept = {number for number, *_ in drop_outdated(rows, ["key"], "time").collect()}
-    assert kept >= set(range(390, 400)) and len(kept) == 40
+    rows = spark.range(60_000).selectExpr("id", "if(id % 100 = 0, 1, 2) AS key", "id div 200 AS time")
+    kept = drop_outdated(rows, ["key"], "time", spread_by=["id"])
+    assert rows_of(kept, "id") == [(number,) for number in range(59_800, 60_000)]
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

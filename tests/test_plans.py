@@ -43,7 +43,8 @@ def test_tables_beyond_the_threshold_are_not_broadcast(spark, shops, plan_of):
 
 def test_profiles_drop_outdated_events_before_the_shuffle(shop, plan_of):
     plan = plan_of(star.user_dimension_of(shop))
-    assert "WindowGroupLimit" in plan and "Partial" in plan and plan.count("shop_events.parquet") == 1
+    assert "WindowGroupLimit" in plan and "Partial" in plan and "_salt" in plan
+    assert plan.count("ReadSchema: struct<load_seq") == 1
 
 
 def test_missing_values_take_one_scan_per_table(shop, plan_of):

@@ -16,6 +16,8 @@ from tillhouse.operators.joins import all_present, lookup, stack
 from tillhouse.schemas import PURCHASE, SESSION_KEY, VIEW
 from tillhouse.storage import materialize
 
+COUNTS = ["sessions", "events", "purchases"]
+
 
 @dataclass(frozen=True)
 class Limits:
@@ -23,76 +25,77 @@ class Limits:
 
     burst_views: int = 20
     seconds_per_view: float = 2.0
-    sweep_views: int = 60
+    sweep_views: int = 50
     sweep_view_share: float = 0.85
+    crawling_share: float = 0.5
     sessions_per_day: int = 30
     hours_per_day: int = 18
-    countries: int = 8
-
-
-def _flagged(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
-    reasons = F.concat_ws(",", *[F.when(condition, rule) for rule, condition in rules.items()])
-    return rows.withColumn("reasons", reasons).where(F.col("reasons") != "")
+    countries: int = 10
+
+
+def _flag(rows: DataFrame, level: str, suspicions: Mapping[str, Mapping[str, Column]]) -> DataFrame:
+    """Add the ``reasons``, the names of all rules that a row meets, and the ``suspicion`` of the first."""
+    met = [(suspicion, rule, holds) for suspicion, rules in suspicions.items() for rule, holds in rules.items()]
+    return rows.withColumns(
+        {
+            "level": F.lit(level),
+            "suspicion": F.coalesce(*[F.when(holds, suspicion) for suspicion, _, holds in met]),
+            "reasons": F.concat_ws(",", *[F.when(holds, rule) for _, rule, holds in met]),
+        }
+    )
 
 
-def _sessions(events: DataFrame) -> DataFrame:
+def _judge_sessions(events: DataFrame, limits: Limits) -> DataFrame:
     viewed_at = F.when(F.col("type") == VIEW, F.col("date"))
     # Countries are only counted, and a number in place of the text keeps the aggregation hash-based.
     country = F.when(~is_blank("country"), F.xxhash64(F.upper(F.trim("country"))))
-    return events.where(all_present(*SESSION_KEY, "date")).groupBy(SESSION_KEY).agg(
+    steps = events.where(all_present(*SESSION_KEY, "date"))
+    sessions = steps.groupBy(SESSION_KEY).agg(
         F.lit(1).cast("long").alias("sessions"),
         F.count("*").alias("events"),
-        F.count(viewed_at).alias("views"),
         F.count_if(F.col("type") == PURCHASE).alias("purchases"),
+        F.count(viewed_at).alias("views"),
         seconds_between(F.min(viewed_at), F.max(viewed_at)).alias("viewing_seconds"),
         F.min("date").alias("started_at"),
         F.min_by(country, "load_seq").alias("country"),
     )
+    views = F.col("views")
+    mostly_views = views >= limits.sweep_view_share * F.col("events")
+    crawling = {
+        "rapid_views": (views >= limits.burst_views) & (F.col("viewing_seconds") <= limits.seconds_per_view * views),
+        "views_only": (views >= limits.sweep_views) & mostly_views & (F.col("purchases") == 0),
+    }
+    return _flag(materialize(sessions), "session", {"crawler": crawling})
 
 
-def _users(sessions: DataFrame) -> DataFrame:
-    sums = [F.sum(name).alias(name) for name in ("sessions", "events", "views", "purchases")]
+def _judge_users(sessions: DataFrame, limits: Limits) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in (*COUNTS, "crawled")]
     hours = F.bit_count(F.bit_or(F.expr("shiftleft(1, hour(started_at))")))
-    days = sessions.groupBy("user_id", day_of("started_at")).agg(*sums, hours.alias("hours"))
+    weighed = sessions.withColumn("crawled", F.when(all_present("suspicion"), F.col("events")))
+    days = weighed.groupBy("user_id", day_of("started_at")).agg(*sums, hours.alias("hours"))
     peaks = days.groupBy("user_id").agg(
         *sums, F.max("sessions").alias("peak_sessions"), F.max("hours").alias("peak_hours")
     )
-    return peaks.join(sessions.groupBy("user_id").agg(F.count_distinct("country").alias("countries")), "user_id")
+    users = peaks.join(sessions.groupBy("user_id").agg(F.count_distinct("country").alias("countries")), "user_id")
+    sharing = {
+        "many_sessions": F.col("peak_sessions") >= limits.sessions_per_day,
+        "all_hours": F.col("peak_hours") >= limits.hours_per_day,
+        "many_countries": F.col("countries") >= limits.countries,
+    }
+    crawling = {"mostly_crawling": F.col("crawled") >= limits.crawling_share * F.col("events")}
+    return _flag(users, "user", {"shared_account": sharing, "crawler": crawling})
 
 
 def suspects(events: DataFrame, users: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """One row for each suspect session and user, with the ``reasons`` and their weight in the raw log.
 
-    Sessions are flagged as 'crawler' for viewing too fast ('rapid_views') or for viewing a great deal
-    and buying nothing ('views_only'). Users are flagged for the latter too, or as 'shared_account'
-    for 'many_sessions' or 'all_hours' on one day or for starting sessions in 'many_countries'.
+    A session is a 'crawler' for viewing too fast ('rapid_views') or for viewing a great deal and
+    doing little else ('views_only'); a user for acting mainly in such sessions ('mostly_crawling').
+    A user is a 'shared_account' for 'many_sessions' or 'all_hours' on one day, or for starting
+    sessions in 'many_countries'.
     """
-    sessions = materialize(_sessions(events))
-    views = F.col("views")
-    mostly_views = views >= limits.sweep_view_share * F.col("events")
-    sweeping = (views >= limits.sweep_views) & mostly_views & (F.col("purchases") == 0)
-    hurried = (views >= limits.burst_views) & (F.col("viewing_seconds") <= limits.seconds_per_view * views)
-    sharing = {
-        "many_sessions": F.col("peak_sessions") >= limits.sessions_per_day,
-        "all_hours": F.col("peak_hours") >= limits.hours_per_day,
-        "many_countries": F.col("countries") >= limits.countries,
-    }
-    flagged = stack(
-        [
-            _flagged(sessions, {"rapid_views": hurried, "views_only": sweeping}).withColumn("level", F.lit("session")),
-            _flagged(_users(sessions), {**sharing, "views_only": sweeping}).withColumn("level", F.lit("user")),
-        ]
-    )
-    valued = lookup(materialize(flagged), users.select("user_id", "ltv"), ["user_id"], "left", spread_by=SESSION_KEY)
-    return valued.select(
-        "level",
-        *SESSION_KEY,
-        F.when(F.greatest(*sharing.values()), "shared_account").otherwise("crawler").alias("suspicion"),
-        "reasons",
-        "sessions",
-        "events",
-        "purchases",
-        ratio("events", sessions.select(F.sum("events")).scalar()).alias("share_of_events"),
-        ratio("purchases", sessions.select(F.sum("purchases")).scalar()).alias("share_of_purchases"),
-        "ltv",
-    )
+    sessions = _judge_sessions(events, limits)
+    flagged = materialize(stack([sessions, _judge_users(sessions, limits)]).where(all_present("suspicion")))
+    shares = [ratio(name, sessions.select(F.sum(name)).scalar()).alias(f"share_of_{name}") for name in COUNTS[1:]]
+    valued = lookup(flagged, users.select("user_id", "ltv"), ["user_id"], "left", spread_by=SESSION_KEY)
+    return valued.select("level", *SESSION_KEY, "suspicion", "reasons", *COUNTS, *shares, "ltv")

@@ -9,6 +9,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import hot_keys, with_salt
+
 
 def _keep(rows: DataFrame, keys: Sequence[str], order: Sequence[str], best: Callable, best_by: Callable) -> DataFrame:
     rank = order[0] if len(order) == 1 else F.struct(*order)
@@ -28,14 +30,14 @@ def keep_last(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
     return _keep(rows, keys, order, F.max, F.max_by)
 
 
-def drop_outdated(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
-    """Leave out the rows for which their own input split holds a later ``time`` under the same keys.
+def drop_outdated(rows: DataFrame, keys: Sequence[str], time: str, *, spread_by: Sequence[str]) -> DataFrame:
+    """Keep all rows at each key's latest ``time``, and few others.
 
-    All rows at a key's latest time remain, and few others. The rest is dropped before the shuffle,
-    and no window is larger than a split.
+    A hot key is salted by ``spread_by`` and keeps the latest rows of each salt. Spark drops what is
+    outdated within a task before the shuffle.
     """
-    newest_first = Window.partitionBy(*keys, "_split").orderBy(F.desc(time))
-    ranked = rows.withColumn("_split", F.spark_partition_id()).withColumn("_rank", F.rank().over(newest_first))
+    newest_first = Window.partitionBy(*keys, "_salt").orderBy(F.desc(time))
+    ranked = with_salt(rows, hot_keys(rows, keys), keys, spread_by).withColumn("_rank", F.rank().over(newest_first))
     return ranked.where(F.col("_rank") == 1).select(rows.columns)
 
 

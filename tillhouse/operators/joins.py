@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key outside the most frequent HOT_KEYS holds under 1/HOT_KEYS of the rows and is joined unsalted.
+# A key outside the most frequent HOT_KEYS holds under 1/HOT_KEYS of the rows and needs no salt.
 HOT_KEYS = 2_000
 ROWS_PER_SALT = 10_000
 
@@ -32,32 +32,44 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys with too many rows for one task, and the number of ``_salts`` over which to spread each.
+
+    There are at most ``HOT_KEYS`` of them, so the result is safe to broadcast.
+    """
+    most_salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes = rows.where(all_present(*keys)).groupBy(*keys).agg(F.count("*").alias("_rows"))
+    hottest = sizes.where(F.col("_rows") > ROWS_PER_SALT).orderBy(F.desc("_rows"), *keys).limit(HOT_KEYS)
+    wanted = F.least(F.ceil(F.col("_rows") / ROWS_PER_SALT), F.lit(most_salts))
+    return F.broadcast(hottest.select(*keys, wanted.alias("_salts")))
+
+
+def with_salt(rows: DataFrame, hot: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    """Add ``_salt``, which splits the rows of ``hot`` keys and of null keys, and is 0 for all others.
+
+    It is a hash of ``spread_by``, which should tell the rows of one key apart. Being a function of
+    the row, it comes out the same when a task is retried.
+    """
+    spread = F.xxhash64(*spread_by)
+    salt = F.when(all_present(*keys), F.pmod(spread, F.coalesce("_salts", F.lit(1)))).otherwise(spread)
+    return rows.join(hot, list(keys), "left").withColumn("_salt", salt).drop("_salts")
+
+
 def lookup(
     rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner", *, spread_by: Sequence[str]
 ) -> DataFrame:
     """Join ``rows`` to a ``dimension`` that has one row for each key; ``how`` keeps or drops left rows.
 
-    A small dimension is broadcast. A large one is shuffled, and the rows of frequent keys are salted
-    by a hash of ``spread_by``, which should tell the rows of one key apart. Only the dimension rows
-    of those keys are copied. The salt is a function of the row, so a retried task repeats it.
+    A small dimension is broadcast. A large one is shuffled, with the rows of frequent keys salted
+    by ``spread_by``. Only the dimension rows of those keys are copied.
     """
     keys = list(keys)
     if fits_broadcast(dimension):
         return rows.join(F.broadcast(dimension), keys, how)
-
-    most_salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sizes = rows.where(all_present(*keys)).groupBy(keys).agg(F.count("*").alias("_rows"))
-    hottest = sizes.where(F.col("_rows") > ROWS_PER_SALT).orderBy(F.desc("_rows"), *keys).limit(HOT_KEYS)
-    wanted = F.least(F.ceil(F.col("_rows") / ROWS_PER_SALT), F.lit(most_salts))
-    hot = F.broadcast(hottest.select(*keys, wanted.alias("_salts")))
-
-    salts = F.coalesce("_salts", F.lit(1))
-    spread = F.xxhash64(*spread_by)
-    # Rows with a null key match nothing, so they may go to any task.
-    salt = F.when(all_present(*keys), F.pmod(spread, salts)).otherwise(spread)
-    salted = rows.join(hot, keys, "left").withColumn("_salt", salt).drop("_salts")
-    copied = dimension.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+    hot = hot_keys(rows, keys)
+    every_salt = F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1)
+    copied = dimension.join(hot, keys, "left").withColumn("_salt", F.explode(every_salt)).drop("_salts")
+    return with_salt(rows, hot, keys, spread_by).join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

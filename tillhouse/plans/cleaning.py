@@ -37,8 +37,9 @@ def clean(events: DataFrame) -> DataFrame:
 
 
 def closing_events(events: DataFrame) -> DataFrame:
-    """The clean events at each user's latest time, with a few earlier ones. Only these are shuffled."""
-    return clean(drop_outdated(located(events).where(all_present("user_id")), ["user_id"], "date"))
+    """The clean events at each user's latest time, with a few earlier ones. The rest is never cleaned."""
+    attributed = located(events).where(all_present("user_id"))
+    return clean(drop_outdated(attributed, ["user_id"], "date", spread_by=["load_seq"]))
 
 
 def store_quarantine(warehouse: Warehouse, events: DataFrame) -> DataFrame:

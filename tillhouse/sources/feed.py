@@ -14,6 +14,7 @@ from tillhouse.session import in_parallel
 from tillhouse.storage import finished_folders, move_folder, partition_values
 
 BATCH_BYTES = 64 * 2**30
+MAX_FILES_PER_TASK = 8
 
 
 def read_feed(spark: SparkSession, folder: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
@@ -27,7 +28,9 @@ def _cut_into_deliveries(archive: DataFrame, path: str, order: Column, deliverie
     (cuts,) = archive.select(F.percentile_approx(order, [step / deliveries for step in range(1, deliveries)])).first()
     number = F.size(F.filter(F.lit(cuts or [0]), lambda cut: cut < order))
     numbered = archive.withColumn("delivery", F.format_string("%06d", number))
-    numbered.hint("rebalance", "delivery").write.partitionBy("delivery").parquet(path)
+    if deliveries > MAX_FILES_PER_TASK:
+        numbered = numbered.hint("rebalance", "delivery")
+    numbered.write.partitionBy("delivery").parquet(path)
 
 
 def replay(
