@@ -7,8 +7,14 @@ from functools import wraps
 
 from pyspark.sql import SparkSession
 
-# With these, joins take the path meant for large tables, and any use of the session's time zone shows.
-HARSH_SETTINGS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.session.timeZone": "America/Los_Angeles"}
+from tillhouse.sources.day_partitions import SPLIT_SETTING
+
+# With these, joins and writes take the paths meant for large tables, and any use of the time zone shows.
+HARSH_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    SPLIT_SETTING: "0",
+    "spark.sql.session.timeZone": "America/Los_Angeles",
+}
 
 
 def own_session(spark: SparkSession, settings: dict[str, str] | None = None) -> SparkSession:

@@ -10,7 +10,9 @@ from tests.shops import NOON, frame
 from tillhouse import storage
 from tillhouse.schemas import LONG, TIME, Table, columns
 from tillhouse.session import in_parallel
-from tillhouse.sources.warehouse import Warehouse, days_of
+from tillhouse.sources.catalog import publish_table
+from tillhouse.sources.day_partitions import SPLIT_SETTING, days_of
+from tillhouse.sources.warehouse import Warehouse
 
 PLAIN = Table("plain", columns(key=LONG, value=LONG))
 KEYED = Table("keyed", PLAIN.schema, upsert_key=("key",))
@@ -59,7 +61,8 @@ def test_upserts_take_effect_once_even_after_compaction(warehouse, pairs):
     warehouse.append(KEYED, pairs((2, 20), (None, 30)), "a")
     warehouse.append(KEYED, pairs((2, None), (4, 4)), "b")
     expected = [(1, 1), (2, None), (4, 4), (None, 30)]
-    assert rows_of(warehouse.read(KEYED)) == rows_of(warehouse.compact(KEYED)) == expected
+    assert rows_of(warehouse.read(KEYED)) == expected
+    assert rows_of(warehouse.spark.read.parquet(warehouse.compact(KEYED))) == expected
     assert rows_of(warehouse.append(KEYED, pairs((9, 9)), "a")) == [(2, 20), (None, 30)]
     assert rows_of(warehouse.read(KEYED)) == expected
     assert rows_of(warehouse.read_before(KEYED, "b")) == [(1, 1), (2, 20), (None, 30)]
@@ -71,9 +74,15 @@ def test_totals_accumulate_once_per_batch(warehouse, pairs):
     assert rows_of(warehouse.read(KEYED)) == [(1, 6), (None, 10)]
 
 
-def test_only_the_days_of_new_rows_are_searched(spark, warehouse):
+@pytest.mark.parametrize("split_from, folders", [("0", 4), ("1000000", 1)])
+def test_only_the_days_of_new_rows_are_searched(spark, split_from, folders):
+    spark = own_session(spark, {SPLIT_SETTING: split_from})
+    warehouse = Warehouse.open(spark)
     stored = [(1, NOON), (2, NOON + timedelta(days=1)), (3, NOON + timedelta(days=2)), (4, None)]
     warehouse.replace(DATED, frame(spark, DATED.schema, stored))
+    assert len(list(Path(warehouse.path(DATED.name)).glob("*/part_day=*"))) == folders
+    for file in Path(warehouse.path(DATED.name)).glob("*/part_day=2021-01-06/*.parquet"):
+        file.write_text("damaged for the test, so that reading it would fail")
     new = frame(spark, DATED.schema, [(1, NOON), (5, NOON), (4, None)])
     assert rows_of(warehouse.read(DATED, days_of(new, "time")), "key") == [(1,), (4,)]
     assert rows_of(warehouse.read(DATED, days_of(new, "time", margin=1)), "key") == [(1,), (2,), (4,)]
@@ -93,7 +102,7 @@ def test_published_tables_can_be_read_with_sql_from_another_session(spark, wareh
     warehouse.append(KEYED, pairs((1, 2)))
     warehouse.replace(DATED, frame(spark, DATED.schema, []))
     for table in (KEYED, KEYED, DATED):
-        warehouse.publish("published", table)
+        publish_table(warehouse, table, "published")
     assert rows_of(spark.newSession().sql("SELECT * FROM published.keyed")) == [(1, 2)]
     assert spark.table("published.dated").dtypes == warehouse.read(DATED).dtypes
 
@@ -110,6 +119,14 @@ def test_scratch_tables_go_to_the_shared_folder(spark, pairs):
     assert Path(file.removeprefix("file://")).is_relative_to(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_scratch_scope_removes_only_what_was_made_within_it(spark):
+    outside = storage.scratch_folder(spark)
+    with storage.scratch_scope(spark):
+        (inside,) = in_parallel(spark, lambda: storage.scratch_folder(spark))
+        assert Path(inside).is_dir()
+    assert Path(outside).is_dir() and not Path(inside).exists()
+
+
 def test_parallel_steps_all_finish_before_a_failure_is_raised(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import is_blank
-from tillhouse.operators.joins import fits_broadcast, lookup
+from tillhouse.operators.joins import lookup
+from tillhouse.operators.sizes import fits_broadcast
 from tillhouse.schemas import TEXT
 from tillhouse.storage import materialize
 

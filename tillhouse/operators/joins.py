@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.sizes import fits_broadcast
+
 # A key outside the most frequent HOT_KEYS holds under 1/HOT_KEYS of the rows and needs no salt.
 HOT_KEYS = 2_000
 ROWS_PER_SALT = 10_000
@@ -22,16 +24,6 @@ def all_present(*names: str) -> Column:
     return reduce(operator.and_, [F.col(name).isNotNull() for name in names])
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The planner's size estimate, which costs no Spark job."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys with too many rows for one task, and the number of ``_salts`` over which to spread each.
 

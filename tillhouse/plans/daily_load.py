@@ -23,7 +23,8 @@ from tillhouse.schemas import (
     columns,
 )
 from tillhouse.session import in_parallel
-from tillhouse.sources.warehouse import Warehouse, days_of
+from tillhouse.sources.day_partitions import days_of
+from tillhouse.sources.warehouse import Warehouse
 
 PLANNED_DAYS = Table("load_planned_days", columns(load_day=DATE))
 ACCEPTED_EVENTS = Table("load_accepted_events", columns(CLEAN_EVENTS.schema, load_day=DATE))

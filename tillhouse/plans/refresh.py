@@ -25,6 +25,7 @@ from tillhouse.schemas import (
     Table,
 )
 from tillhouse.session import in_parallel
+from tillhouse.sources.catalog import publish_table
 from tillhouse.sources.warehouse import Warehouse
 
 STAR_TABLES = (QUARANTINE, CLEAN_EVENTS, DIM_USERS, DIM_ITEM, DIM_DATE, FACT_SALES)
@@ -105,7 +106,7 @@ def publish(warehouse: Warehouse, database: str) -> None:
     require_star(warehouse)
     stored = marts.store_marts(warehouse, *map(warehouse.read, (FACT_SALES, DIM_ITEM, DIM_USERS)))
     for table in (*STAR_TABLES, *[Table(name, mart.schema) for name, mart in stored.items()]):
-        warehouse.publish(database, table)
+        publish_table(warehouse, table, database)
 
 
 def inventory(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -1,0 +1,20 @@
+"""Showing warehouse tables to SQL users through the session's catalog, such as a Hive metastore."""
+
+from tillhouse.schemas import Table
+from tillhouse.sources.warehouse import Warehouse
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def publish_table(warehouse: Warehouse, table: Table, database: str) -> None:
+    """Point the view ``<database>.<table>`` at the table as it is now. Later loads do not show until the next call."""
+    if warehouse.read(table).isEmpty():
+        # An empty table may have no file to take the schema from.
+        nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {_quoted(field.name)}" for field in table.schema]
+        query = f"SELECT {', '.join(nulls)} LIMIT 0"
+    else:
+        query = f"SELECT {', '.join(map(_quoted, table.columns))} FROM parquet.{_quoted(warehouse.compact(table))}"
+    warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
+    warehouse.spark.sql(f"CREATE OR REPLACE VIEW {_quoted(database)}.{_quoted(table.name)} AS {query}")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.operators.joins import estimated_bytes
+from tillhouse.operators.sizes import input_bytes
 from tillhouse.schemas import NEW_EVENTS
 from tillhouse.session import in_parallel
 from tillhouse.storage import finished_folders, move_folder, partition_values
@@ -48,7 +48,7 @@ def replay(
     """
     spark = archive.sparkSession
     if not finished_folders(spark, folder):
-        deliveries = max(min_deliveries, math.ceil(estimated_bytes(archive) / BATCH_BYTES))
+        deliveries = max(min_deliveries, math.ceil(input_bytes(archive) / BATCH_BYTES))
         _cut_into_deliveries(archive, f"{folder}/waiting-{uuid.uuid4().hex}", order, deliveries)
     waiting = f"{folder}/{finished_folders(spark, folder)[0]}"
 

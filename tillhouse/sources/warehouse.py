@@ -1,9 +1,9 @@
 """Named Parquet tables under one root folder, safe to write again after a stop.
 
-Every write goes to a new folder, ``<root>/<table>/load=<number>.<kind>.<attempt>.<label>``,
-and counts once Spark has marked it with ``_SUCCESS``. A table is its latest full load and the
-batches after it. Readers therefore never see half a write, a job can read the table that it
-replaces, and a batch that is already there is not written twice. One job writes a table at a time.
+Every write goes to a new folder, ``<root>/<table>/load=<number>.<kind>.<attempt>.<label>``, and
+counts once Spark has marked it with ``_SUCCESS``. A table is its latest full load and the batches
+after it. Readers therefore never see half a write, a job can read the table that it replaces, and
+a batch that is already there is not written twice. One job writes a table at a time.
 """
 
 import logging
@@ -18,14 +18,15 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import day_of
 from tillhouse.operators.dedup import keep_last
-from tillhouse.operators.joins import absent_from, fits_broadcast, present_in
-from tillhouse.schemas import DATE, TEXT, Table, columns
+from tillhouse.operators.joins import absent_from, present_in
+from tillhouse.operators.sizes import fits_broadcast
+from tillhouse.schemas import TEXT, Table, columns
 from tillhouse.session import in_parallel
+from tillhouse.sources.day_partitions import PARTITION, day_writer, days_of, on_days
 from tillhouse.storage import finished_folders, materialize, scratch_folder
 
-PARTITION = "part_day"
+# A load replaces the table, adds to it, or restates it in one piece.
 FULL, BATCH, COMPACT = "full", "batch", "compact"
 
 log = logging.getLogger(__name__)
@@ -43,21 +44,9 @@ def _since(loads: list[_Load], *kinds: str) -> list[_Load]:
     return loads[max((at for at, load in enumerate(loads) if load.kind in kinds), default=0) :]
 
 
-def days_of(rows: DataFrame, time: str, margin: int = 0) -> Column:
-    """A partition filter for the days on which ``rows`` lie, and ``margin`` days around them.
-
-    Collects one value for each calendar day.
-    """
-    day = day_of(time)
-    nearby = rows.select(F.explode_outer(F.sequence(day - margin, day + margin)))
-    days = {found for (found,) in nearby.distinct().collect()}
-    dated = F.col(PARTITION).isin(sorted(days - {None}))
-    return dated | F.isnull(PARTITION) if None in days else dated
-
-
 @dataclass(frozen=True)
 class Warehouse:
-    """The tables under ``root``.
+    """The tables under ``root``. One that was never written reads as empty.
 
     Naming the ``run`` makes a long load resumable: started again under the same name, it keeps
     the tables that it has already replaced.
@@ -83,7 +72,7 @@ class Warehouse:
         return [load.label for load in self._loads(table.name) if load.kind == BATCH]
 
     def read(self, table: Table, days: Column | None = None) -> DataFrame:
-        """The table's current rows, or only those in the partitions that ``days`` selects."""
+        """The table's current rows, or only those on the ``days`` that a filter from ``days_of`` selects."""
         return self._combine(table, self._loads(table.name), days)
 
     def read_before(self, table: Table, batch: str) -> DataFrame:
@@ -98,18 +87,6 @@ class Warehouse:
         """The rows that the given batches added."""
         return self._combine(table, [load for load in self._loads(table.name) if load.label in batches])
 
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the table's whole content and return them as stored."""
-        return self._write(table, rows, FULL, self.run)
-
-    def append(self, table: Table, rows: DataFrame, batch: str | None = None) -> DataFrame:
-        """Add ``rows``, or upsert them if the table has a key, and return them as stored.
-
-        A ``batch`` that the table already holds is not written again; its stored rows are returned,
-        so the later steps of a repeated load see what the first attempt saw.
-        """
-        return self._write(table, rows, BATCH, batch)
-
     def absent(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The ``rows`` whose keys, nulls included, the table does not hold.
 
@@ -124,6 +101,18 @@ class Warehouse:
             stored = present_in(stored, rows, keys)
         return absent_from(rows, stored, keys)
 
+    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the table's whole content and return them as stored."""
+        return self._write(table, rows, FULL, self.run)
+
+    def append(self, table: Table, rows: DataFrame, batch: str | None = None) -> DataFrame:
+        """Add ``rows``, or upsert them if the table has a key, and return them as stored.
+
+        A ``batch`` that the table already holds is not written again; its stored rows are returned,
+        so the later steps of a repeated load see what the first attempt saw.
+        """
+        return self._write(table, rows, BATCH, batch)
+
     def insert_absent(self, table: Table, rows: DataFrame, keys: Sequence[str], batch: str) -> DataFrame:
         """Append the ``rows`` that are :meth:`absent`, and return those."""
         return self.append(table, self.absent(table, rows.select(table.columns), keys), batch)
@@ -136,28 +125,6 @@ class Warehouse:
         before = present_in(self.read(table), gained, key)
         return self.append(table, gained.unionByName(before).groupBy(*key).agg(*sums), batch)
 
-    def compact(self, table: Table) -> DataFrame:
-        """Fold a table's batches into one load, which reads faster. Their labels stay known."""
-        return self._write(table, self.read(table), COMPACT, None)
-
-    def superseded(self, name: str) -> list[str]:
-        """The folders from before a table's latest full load. Delete them once no reader is still on them."""
-        current = self._loads(name)
-        return [f"{self.path(name)}/{load.folder}" for load in self._all_loads(name) if load not in current]
-
-    def publish(self, database: str, table: Table) -> None:
-        """Show the table as it is now to SQL users, as the view ``<database>.<table>`` in the session's catalog."""
-        if len(_since(self._loads(table.name), FULL, COMPACT)) > 1:
-            self.compact(table)
-        if self.read(table).inputFiles():
-            folder = f"{self.path(table.name)}/{self._loads(table.name)[-1].folder}"
-            query = f"SELECT {', '.join(table.columns)} FROM parquet.`{folder}`"
-        else:
-            nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in table.schema]
-            query = f"SELECT {', '.join(nulls)} LIMIT 0"
-        self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database)", {"database": database})
-        self.spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{table.name}` AS {query}")
-
     def save_report(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table that takes its schema from its rows."""
         return self.replace(Table(name, rows.schema), rows)
@@ -172,37 +139,46 @@ class Warehouse:
         loads = self._loads(name)
         if not loads:
             raise FileNotFoundError(f"no table {name} in {self.root}")
-        return self.spark.read.parquet(f"{self.path(name)}/{loads[0].folder}")
+        return self.spark.read.parquet(loads[0].folder)
+
+    def compact(self, table: Table) -> str:
+        """Fold a table's batches into one load, which reads faster, and return its folder. Labels stay known."""
+        if len(_since(self._loads(table.name), COMPACT)) != 1:
+            self._write(table, self.read(table), COMPACT, None)
+        return self._loads(table.name)[-1].folder
+
+    def superseded(self, name: str) -> list[str]:
+        """The folders from before a table's latest full load. Delete them once no reader is still on them."""
+        current = self._loads(name)
+        return [load.folder for load in self._all_loads(name) if load not in current]
 
     def _all_loads(self, name: str) -> list[_Load]:
         loads = []
         for folder in finished_folders(self.spark, self.path(name)):
             number, kind, _attempt, label = folder.removeprefix("load=").split(".", 3)
-            loads.append(_Load(folder, int(number), kind, label))
+            loads.append(_Load(f"{self.path(name)}/{folder}", int(number), kind, label))
         return loads
 
     def _loads(self, name: str) -> list[_Load]:
         return _since(self._all_loads(name), FULL)
 
     def _combine(self, table: Table, loads: list[_Load], days: Column | None = None) -> DataFrame:
-        """The rows that result from ``loads``. Only the batches are shuffled to find each key's latest row."""
-        loads = _since(loads, FULL, COMPACT)
+        """The rows that result from ``loads``. Only the batches are searched for each key's latest row."""
+        loads = _since(loads, COMPACT)
         if not table.upsert_key or len(loads) < 2:
             return self._scan(table, loads, days).select(table.columns)
-        base = self._scan(table, [load for load in loads if load.kind != BATCH], days)
-        changed = self._scan(table, [load for load in loads if load.kind == BATCH], days)
-        latest = keep_last(changed, table.upsert_key, "load")
+        base, changed = self._scan(table, loads[:1], days), self._scan(table, loads[1:], days)
+        latest = keep_last(changed, table.upsert_key, "load") if len(loads) > 2 else changed
         return absent_from(base, changed, table.upsert_key).unionByName(latest).select(table.columns)
 
-    def _scan(self, table: Table, loads: Sequence[_Load], days: Column | None = None) -> DataFrame:
-        base = self.path(table.name)
-        schema = columns(table.schema, load=TEXT, **({PARTITION: DATE} if table.by_day_of else {}))
+    def _scan(self, table: Table, loads: Sequence[_Load], days: Column | None) -> DataFrame:
+        schema = columns(table.schema, load=TEXT, **({PARTITION: TEXT} if table.by_day_of else {}))
         if not loads:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
             return self.spark.range(1).select(nulls).limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", base)
-        rows = reader.parquet(*[f"{base}/{load.folder}" for load in loads])
-        return rows if days is None else rows.where(days)
+        reader = self.spark.read.schema(schema).option("basePath", self.path(table.name))
+        rows = reader.parquet(*[load.folder for load in loads])
+        return rows if days is None else on_days(rows, table.by_day_of, days)
 
     def _write(self, table: Table, rows: DataFrame, kind: str, label: str | None) -> DataFrame:
         attempt = uuid.uuid4().hex[:8]
@@ -216,15 +192,9 @@ class Warehouse:
             return self._combine(table, done)
 
         number = loads[-1].number + 1 if loads else 1
-        load = _Load(f"load={number:08d}.{kind}.{attempt}.{label}", number, kind, label)
+        load = _Load(f"{self.path(table.name)}/load={number:08d}.{kind}.{attempt}.{label}", number, kind, label)
         typed = rows.select([F.col(field.name).cast(field.dataType) for field in table.schema])
-        if table.by_day_of:
-            # Rebalancing gives a day few files, and splits a day that is too large for one task.
-            by_day = typed.withColumn(PARTITION, day_of(table.by_day_of)).hint("rebalance", PARTITION)
-            writer = by_day.write.partitionBy(PARTITION)
-        else:
-            writer = typed.write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path(table.name)}/{load.folder}")
-        log.info("stored %s/%s", table.name, load.folder)
+        writer = day_writer(typed, table.by_day_of) if table.by_day_of else typed.write
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(load.folder)
+        log.info("stored %s", load.folder)
         return self._combine(table, [load])

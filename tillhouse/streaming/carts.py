@@ -15,7 +15,8 @@ from tillhouse.operators.asof import asof_join
 from tillhouse.operators.joins import all_present, present_in, stack
 from tillhouse.plans.cleaning import of_type
 from tillhouse.schemas import CART, FLAG, LONG, PURCHASE, TEXT, TIME, Table, columns
-from tillhouse.sources.warehouse import Warehouse, days_of
+from tillhouse.sources.day_partitions import days_of
+from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.dedup import on_time
 
 WAIT = timedelta(hours=1)

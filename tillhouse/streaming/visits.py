@@ -6,14 +6,15 @@ user to one task. Here open visits are in the table at once and grow, or merge,
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import day_of, epoch_seconds
+from tillhouse.functions.times import epoch_seconds
 from tillhouse.operators.joins import all_present, present_in, stack
 from tillhouse.operators.spans import merge_spans
 from tillhouse.schemas import LONG, PURCHASE, TEXT, TIME, Table, columns
-from tillhouse.sources.warehouse import PARTITION, Warehouse
+from tillhouse.sources.day_partitions import days_from
+from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.dedup import on_time
 
 PAUSE = timedelta(minutes=30)
@@ -29,8 +30,9 @@ VISITS = Table(
 )
 
 
-def read_visits(warehouse: Warehouse) -> DataFrame:
-    return warehouse.read(VISITS).where(F.col("event_count") > 0)
+def read_visits(warehouse: Warehouse, days: Column | None = None) -> DataFrame:
+    """The current visits, or those that end on the given ``days``."""
+    return warehouse.read(VISITS, days).where(F.col("event_count") > 0)
 
 
 def extend_visits(warehouse: Warehouse, rows: DataFrame, batch: str) -> None:
@@ -44,8 +46,7 @@ def extend_visits(warehouse: Warehouse, rows: DataFrame, batch: str) -> None:
         F.count("*").alias("event_count"),
         F.count_if(F.col("type") == PURCHASE).alias("purchase_events"),
     )
-    (first_day,) = fresh.select(day_of(F.min("date") - F.lit(PAUSE))).first()
-    recent = warehouse.read(VISITS, F.col(PARTITION) >= first_day).where(F.col("event_count") > 0)
+    recent = read_visits(warehouse, days_from(fresh, F.col("date") - F.lit(PAUSE)))
     reachable = present_in(recent, fresh.select("user_id").distinct(), ["user_id"])
     merged = merge_spans(stretches.select(VISITS.columns).unionByName(reachable), ["user_id"], PAUSE, COUNTS)
     outgrown = reachable.withColumns(dict.fromkeys(COUNTS, F.lit(0)))
