@@ -53,7 +53,9 @@ def summaries(events: DataFrame, items: DataFrame) -> DataFrame:
 
 def per_user(clean_events: DataFrame) -> DataFrame:
     """Users, sessions, and the mean and most sessions of a user: by country, by device and by both."""
-    seen = clean_events.where(all_present(*SESSION_KEY)).select(*SESSION_KEY, "country", "device").distinct()
+    places = clean_events.where(all_present(*SESSION_KEY)).select(*SESSION_KEY, "country", "device").distinct()
+    # A session is down to one row per place, so it fits one task and its three copies need no shuffle.
+    seen = places.repartition(*SESSION_KEY)
     grain = F.col("grain")
     groups = seen.withColumn("grain", F.explode(F.lit(["country", "device", "both"]))).withColumns(
         {"country": F.when(grain != "device", F.col("country")), "device": F.when(grain != "country", F.col("device"))}

@@ -13,7 +13,11 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(_bytes_of(sources.apply(at)) for at in range(sources.size()))
 
 
+def planned_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate. It follows projections and anti joins well, but multiplies the sides of other joins."""
+    return _bytes_of(rows._jdf.queryExecution().optimizedPlan())
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the estimated size of ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    estimate = _bytes_of(rows._jdf.queryExecution().optimizedPlan())
-    return estimate <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether ``rows`` are within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+    return planned_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

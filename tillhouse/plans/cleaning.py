@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from tillhouse.errors import DataError
 from tillhouse.functions.text import is_blank
 from tillhouse.operators.dedup import drop_outdated, duplicates, keep_first
-from tillhouse.operators.joins import all_present
+from tillhouse.operators.joins import all_present, lookup
 from tillhouse.schemas import CLEAN_EVENTS, EVENT_KEY, QUARANTINE, SHOP_EVENTS, Table
 from tillhouse.session import in_parallel
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.storage import materialize
 
 LOCATED_EVENTS = Table("events_with_country", SHOP_EVENTS.schema)
 
@@ -66,7 +67,9 @@ def store_clean_events(warehouse: Warehouse, events: DataFrame) -> DataFrame:
 
 
 def confirm_no_repeats(events: DataFrame) -> None:
-    """Fail if any event occurs twice."""
-    repeated = duplicates(events, EVENT_KEY).count()
+    """Fail if any event occurs twice. Only hashes are shuffled; events that share one are then compared in full."""
+    hashed = events.withColumn("_hash", F.xxhash64(*EVENT_KEY))
+    shared = materialize(duplicates(hashed, ["_hash"]))
+    repeated = duplicates(lookup(hashed, shared, ["_hash"], "left_semi", spread_by=["load_seq"]), EVENT_KEY).count()
     if repeated:
         raise DataError(f"{repeated} events still occur more than once")

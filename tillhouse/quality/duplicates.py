@@ -2,15 +2,16 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import hour_start
+from tillhouse.functions.times import day_of
 from tillhouse.operators.dedup import duplicates
-from tillhouse.operators.joins import all_present, stack
+from tillhouse.operators.joins import all_present, lookup, stack
 from tillhouse.operators.spans import merge_spans
 from tillhouse.plans.cleaning import located
-from tillhouse.schemas import EVENT, EVENT_KEY
+from tillhouse.schemas import EVENT, EVENT_KEY, SESSION_KEY
+from tillhouse.storage import materialize
 
 ACTION_KEY = [name for name in EVENT_KEY if name != "date"]
 
@@ -25,13 +26,20 @@ def repeated_events(events: DataFrame) -> DataFrame:
     return repeated_rows(located(events).select(EVENT.names))
 
 
+def _in_sessions_of_several_countries(events: DataFrame) -> DataFrame:
+    """The few events whose repeats could disagree. A hash stands for the session, so null ids take part too."""
+    tagged = events.withColumn("_session", F.xxhash64(*SESSION_KEY))
+    several = materialize(duplicates(tagged.select("_session", "country").distinct(), ["_session"]))
+    return lookup(tagged, several, ["_session"], "left_semi", spread_by=["load_seq"])
+
+
 def country_conflicts(events: DataFrame) -> DataFrame:
     """The events whose repeats disagree on the country.
 
     Cleaning ignores the country and keeps the first row, while :func:`repeated_events` compares
     it. These rows are thus removed without ever showing up as duplicates.
     """
-    per_country = located(events).groupBy(*EVENT_KEY, "country").agg(
+    per_country = _in_sessions_of_several_countries(located(events)).groupBy(*EVENT_KEY, "country").agg(
         F.min("load_seq").alias("first_seq"), F.count("*").alias("copies")
     )
     per_event = per_country.groupBy(EVENT_KEY).agg(
@@ -49,16 +57,15 @@ def country_conflicts(events: DataFrame) -> DataFrame:
 def bursts(events: DataFrame, gap: timedelta = timedelta(seconds=5)) -> DataFrame:
     """Runs of one action sent again and again, each attempt at most ``gap`` after the last.
 
-    Most actions happen once. A time that is alone in its hour, and not within ``gap`` of the next
-    or the last hour, cannot be part of a run and is dropped by the first aggregation.
+    Most actions have no neighbour that close on their day. Unless near midnight, they are dropped first.
     """
-    dated = located(events).where(all_present("user_id", "date"))
-    hours = dated.groupBy(*ACTION_KEY, hour_start("date")).agg(F.collect_set("date").alias("dates"))
-    near_edge = hour_start(F.col("date") - F.lit(gap)) != hour_start(F.col("date") + F.lit(gap))
-    attempts = hours.select(*ACTION_KEY, F.size("dates").alias("times"), F.explode("dates").alias("date"))
-    attempts = attempts.where((F.col("times") > 1) | near_edge)
-    spans = attempts.select(
-        *ACTION_KEY, F.col("date").alias("started_at"), F.col("date").alias("ended_at"), F.lit(1).alias("attempts")
+    time, reach = F.col("date"), F.lit(gap)
+    same_day = Window.partitionBy(*ACTION_KEY, day_of(time)).orderBy(time)
+    has_neighbour = (F.lag(time).over(same_day) >= time - reach) | (F.lead(time).over(same_day) <= time + reach)
+    once_each = located(events).where(all_present("user_id", "date")).select(EVENT_KEY).distinct()
+    attempts = once_each.withColumn("close", has_neighbour | (day_of(time - reach) != day_of(time + reach)))
+    spans = attempts.where("close").select(
+        *ACTION_KEY, time.alias("started_at"), time.alias("ended_at"), F.lit(1).alias("attempts")
     )
     runs = merge_spans(spans, ACTION_KEY, gap, ["attempts"]).where(F.col("attempts") > 1)
     return runs.withColumnsRenamed({"started_at": "first_time", "ended_at": "last_time"})

@@ -8,20 +8,21 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import day_of
-from tillhouse.operators.sizes import input_bytes
+from tillhouse.operators.sizes import input_bytes, planned_bytes
 from tillhouse.schemas import DATE
 
 PARTITION = "part_day"
 MIXED = "mixed"
 
-# The session setting for the size of input from which a write is split by day, and its default.
+# The session setting for the estimated size from which a write is split by day, and its default.
 SPLIT_SETTING = "spark.tillhouse.splitByDayFromBytes"
 SPLIT_FROM_BYTES = 256 * 2**20
 
 
 def day_writer(rows: DataFrame, time: str) -> DataFrameWriter:
     """A writer that partitions ``rows`` by the day of ``time``."""
-    if input_bytes(rows) < int(rows.sparkSession.conf.get(SPLIT_SETTING, str(SPLIT_FROM_BYTES))):
+    split_from = int(rows.sparkSession.conf.get(SPLIT_SETTING, str(SPLIT_FROM_BYTES)))
+    if input_bytes(rows) < split_from or planned_bytes(rows) < split_from:
         return rows.withColumn(PARTITION, F.lit(MIXED)).write.partitionBy(PARTITION)
     # Rebalancing gives a day few files, and splits a day that is too large for one task.
     return rows.withColumn(PARTITION, day_of(time)).hint("rebalance", PARTITION).write.partitionBy(PARTITION)

@@ -11,7 +11,7 @@ from tillhouse.session import in_parallel
 from tillhouse.sources.warehouse import Warehouse
 
 PURCHASE_FACTS = Table("purchase_facts", columns(FACT_SALES.schema, loaded_on=DATE), by_day_of="loaded_on")
-CLOSING_EVENTS = Table("dim_users_closing_events", SHOP_EVENTS.schema)
+CLOSING_EVENTS = Table("dim_users_closing_events", SHOP_EVENTS.schema, by_day_of="date")
 
 
 def append_purchases(warehouse: Warehouse, rows: DataFrame, batch: str, *, items: DataFrame, users: DataFrame) -> None:
