@@ -1,13 +1,20 @@
-"""Running many small Spark jobs side by side, each on a session of its own."""
+"""Ways to run jobs in tests: on a session of their own, on a growing feed, and side by side."""
 
 import inspect
+import shutil
 from collections.abc import Callable
 from concurrent.futures import Future, ThreadPoolExecutor
 from functools import wraps
+from pathlib import Path
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.cli import all_jobs
+from tillhouse.schemas import STAGING_TABLES
 from tillhouse.sources.day_partitions import SPLIT_SETTING
+from tillhouse.storage import scratch_folder
 
 # With these, joins and writes take the paths meant for large tables, and any use of the time zone shows.
 HARSH_SETTINGS = {
@@ -24,6 +31,21 @@ def own_session(spark: SparkSession, settings: dict[str, str] | None = None) ->
     return session
 
 
+def run_on_growing_feed(
+    spark: SparkSession, job: str, shop: str, parts: list[pa.Table], table: str = "new_events"
+) -> DataFrame:
+    """Run a job after each of the ``parts`` has been added to a copy of ``shop``, and return its last result."""
+    data_dir, out_dir = scratch_folder(spark), scratch_folder(spark)
+    for staged in STAGING_TABLES:
+        shutil.copy(f"{shop}/{staged.name}.parquet", data_dir)
+    landing = Path(data_dir, f"{table}.parquet")
+    landing.mkdir()
+    for number, part in enumerate(parts):
+        pq.write_table(part, landing / f"{number}.parquet")
+        result = all_jobs()[job](spark, data_dir, out_dir)
+    return result
+
+
 def side_by_side(test: Callable) -> Callable:
     """Run all selected cases of a parametrized test in threads when the first is reached.
 

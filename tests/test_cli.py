@@ -60,19 +60,26 @@ def test_from_csv_files_and_a_feed_to_a_database(spark, warehouse, export, tmp_p
     (tmp_path / "feed").mkdir()
     pq.write_table(arrow_table(NEW_EVENTS.schema, [event(1), event(2, user_id=2)]), tmp_path / "feed" / "a.parquet")
     main(["follow", str(tmp_path / "feed"), warehouse.root])
+    capsys.readouterr()
+    main(["sql", warehouse.root, "SELECT sum(total_revenue) + (SELECT count(*) FROM users) FROM user_ltv_summary"])
+    assert "22.00" in capsys.readouterr().out
     main(["publish", warehouse.root, "shop"])
     assert rows_of(spark.table("shop.fact_sales"), "user_id") == [(1,), (2,), (9,)]
     assert rows_of(spark.table("shop.sales_by_item_category")) == [("Hats", "Cap, red", "Acme", 2, Decimal(20), 10.0)]
 
-    capsys.readouterr()
     main(["superseded", warehouse.root, "fact_sales", "user_ltv_summary"])
     (folder,) = capsys.readouterr().out.split()
     assert folder.startswith(warehouse.path("user_ltv_summary"))
 
 
-def test_watching_a_folder_stops_when_caught_up(spark, warehouse, export):
-    main(["watch-csv", export[0], warehouse.root])
-    assert warehouse.read(EVENTS.table).count() == 4
+def test_watched_files_join_the_staging_table_and_the_next_rebuild(spark, warehouse, export, tmp_path):
+    main(["load-csv", *export, warehouse.root])
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing" / "more.csv").write_text("2;1;us;mobile;PURCHASE;1;2021-01-06 12:00:00\n" * 2)
+    main(["watch-csv", str(tmp_path / "landing"), warehouse.root, "--separator", ";", "--header-lines", "0"])
+    assert rows_of(warehouse.read(EVENTS.table), "load_seq") == [(2,), (3,), (4,), (5,), (7,), (8,)]
+    main(["rebuild", warehouse.root, "--merge-spellings"])
+    assert rows_of(spark.table("customer_purchase_summary"), "user_id", "country") == [(1, "US"), (2, "US")]
 
 
 def test_following_a_feed_needs_a_star_schema(spark, warehouse, tmp_path):

@@ -97,6 +97,14 @@ def test_another_dialect(warehouse, tmp_path):
     assert load(warehouse, ITEMS, folder, csv) == [("loaded", 1, "it's|here\nnow", "a,b", None, '"', Decimal(2))]
 
 
+def test_another_time_format(spark, tmp_path):
+    folder = write_file(tmp_path / "a.csv", "1,,14.03.2021 02:30", "2,,30.02.2021 12:00", "3,,1.1.21 0:00 Z", "4,,")
+    warehouse = Warehouse.open(own_session(spark, HARSH_SETTINGS))
+    found = load(warehouse, USERS, folder, CsvFormat(time_format="dd.MM.yyyy HH:mm"))
+    assert [status for status, *_ in found] == ["loaded", "bad_value", "bad_value", "loaded"]
+    assert found[0][-1] == datetime(2021, 3, 14, 2, 30)
+
+
 def test_compressed_files_are_read(warehouse, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "a.csv.gz").write_bytes(gzip.compress(b"id,ltv,date\n1,2,"))

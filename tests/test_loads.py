@@ -8,12 +8,14 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.comparing import rows_of
+from tests.comparing import assert_matches_sql, rows_of
+from tests.running import run_on_growing_feed, side_by_side
 from tests.shops import NOON, event, events, feed, frame, item, items, users, write_shop
 from tillhouse.errors import DataError
 from tillhouse.plans import cleaning, daily_load, day_folders, event_ids, jobs, marts, star, updates
 from tillhouse.quality import keys
-from tillhouse.schemas import DIM_ITEM, FACT_SALES, ITEM_UPDATES
+from tillhouse.schemas import DIM_ITEM, FACT_SALES, ITEM_UPDATES, QUARANTINE
+from tillhouse.specs import spec_sql
 
 
 def day(number: int):
@@ -91,15 +93,16 @@ def test_event_ids_never_change(spark, warehouse):
     assert rows_of(warehouse.read(event_ids.NUMBERED_EVENTS), "event_id", "load_seq") == [(1, 20), (2, 50), (3, 10)]
 
 
-def test_days_loaded_one_by_one_give_the_same_ledger_as_together(spark, warehouse):
+def test_days_loaded_as_they_grow_give_the_same_ledger_as_together(spark, warehouse):
     first = [event(1), event(1), event(2, country="")]
     second = [event(3, received_at=day(1)), event(4, ga_session_id=None, received_at=day(1))]
     catalogue, people = items(spark, item(1)), users(spark)
-    for delivered in (first, first + second, second):
+    for delivered in (first[1:], first, first + second, second):
         ledger = daily_load.load_new_days(warehouse, feed(spark, *delivered), catalogue, people)
     together = daily_load.load_new_days(warehouse.open(spark), feed(spark, *first, *second), catalogue, people)
     expected = [(date(2021, 1, 4), 3, 1, 1, 1, 0, 1, Decimal(10)), (date(2021, 1, 5), 2, 0, 1, 1, 1, 1, Decimal(10))]
     assert rows_of(ledger) == rows_of(together) == expected
+    assert rows_of(warehouse.read(QUARANTINE), "load_seq") == [(2,)]
 
 
 def test_only_days_that_gain_sales_are_rewritten(spark, warehouse):
@@ -129,3 +132,21 @@ def test_an_old_update_in_a_later_delivery_changes_nothing(spark, warehouse):
     updates.start_from(warehouse, updates.CURRENT_ITEMS, items(spark, item(1, "10")))
     assert merge("a", item(1, None, load_seq=1, changed_at=day(2))) == [(None, "updated")]
     assert merge("b", item(1, "30", load_seq=2, changed_at=day(1))) == [(None, "unchanged")]
+
+
+@pytest.mark.parametrize(
+    "job, table, needs_load_order, about_the_last_step",
+    [
+        ("incremental_mart_refresh", "new_events", True, ["action"]),
+        ("reload_late_days", "new_events", False, ["action", "rows_before"]),
+        ("merge_item_updates", "item_updates", False, ["action"]),
+        ("merge_user_updates", "user_updates", False, ["action"]),
+    ],
+)
+@side_by_side
+def test_three_deliveries_end_in_the_same_table_as_one(spark, shops, job, table, needs_load_order, about_the_last_step):
+    rows = pq.read_table(f"{shops['odd']}/{table}.parquet")
+    rows, third = rows.sort_by("load_seq") if needs_load_order else rows, len(rows) // 3
+    result = run_on_growing_feed(spark, job, shops["odd"], [rows[:third], rows[third:-third], rows[-third:]], table)
+    statement = f"SELECT * EXCLUDE ({', '.join(about_the_last_step)}) FROM ({spec_sql('plans', job)})"
+    assert_matches_sql(result.drop(*about_the_last_step).toArrow(), statement, shops["odd"])

@@ -1,8 +1,6 @@
 """Streaming results do not depend on how the feed is cut into batches."""
 
-import shutil
 from datetime import timedelta
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,14 +8,14 @@ from pyspark.sql import functions as F
 
 from tests import shops as made_up
 from tests.comparing import assert_matches_spec, rows_of
-from tests.running import HARSH_SETTINGS, own_session, side_by_side
+from tests.running import HARSH_SETTINGS, own_session, run_on_growing_feed, side_by_side
 from tests.shops import NOON, arrow_table, event
 from tillhouse.schemas import CART, DIM_USERS, NEW_EVENTS
-from tillhouse.sources.feed import read_feed, replay
+from tillhouse.sources.feed import read_feed
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.storage import scratch_folder
-from tillhouse.streaming import carts, dedup, jobs, star_updates, visits
+from tillhouse.streaming import carts, dedup, star_updates, visits
 from tillhouse.streaming.batches import follow
+from tillhouse.streaming.deliveries import deliver_in_order
 
 ORDER_FREE_JOBS = [
     "stream_purchase_facts",
@@ -27,6 +25,12 @@ ORDER_FREE_JOBS = [
     "stream_visits",
     "stream_cart_conversion",
 ]
+ORDER_OF = {
+    "stream_warehouse_restart": "load_seq",
+    "stream_user_context": "load_seq",
+    "stream_dedup_bounded": "received_at",
+    "stream_settled_revenue": "received_at",
+}
 
 
 def after(**distance):
@@ -38,20 +42,22 @@ def after(**distance):
 @side_by_side
 def test_feed_in_three_unordered_parts_with_a_restart_after_each(spark, shops, job, shop):
     session = own_session(spark, HARSH_SETTINGS if shop == "odd" else None)
-    data_dir, out_dir = Path(scratch_folder(session)), scratch_folder(session)
-    for table in ("shop_events", "shop_items", "shop_users"):
-        shutil.copyfile(f"{shops[shop]}/{table}.parquet", data_dir / f"{table}.parquet")
-    landing = data_dir / "new_events.parquet"
-    landing.mkdir()
     rows = pq.read_table(f"{shops[shop]}/new_events.parquet")
-    for part in range(3):
-        pq.write_table(rows[part::3], landing / f"{part}.parquet")
-        result = getattr(jobs, job)(session, str(data_dir), out_dir)
+    result = run_on_growing_feed(session, job, shops[shop], [rows[part::3] for part in range(3)])
     assert_matches_spec(result, job, shops[shop])
 
 
-def test_a_replay_delivers_consecutive_ranges_once(spark, warehouse):
-    archive, batches = made_up.feed(spark, *[event(seq % 40) for seq in range(79, -1, -1)]), []
+@pytest.mark.parametrize("job, order", ORDER_OF.items())
+@side_by_side
+def test_feed_that_grows_in_order_between_two_runs(spark, shops, job, order):
+    rows = pq.read_table(f"{shops['odd']}/new_events.parquet")
+    rows = rows.sort_by([(order, "ascending"), ("load_seq", "ascending")])
+    result = run_on_growing_feed(own_session(spark), job, shops["odd"], [rows[:400][::-1], rows[400:][::-1]])
+    assert_matches_spec(result, job, shops["odd"])
+
+
+def test_a_backlog_is_delivered_once_in_consecutive_ranges(warehouse, tmp_path):
+    batches = []
 
     def note(_: Warehouse, rows, batch: str) -> None:
         batches.append(sorted(row.load_seq for row in rows.collect()))
@@ -59,9 +65,12 @@ def test_a_replay_delivers_consecutive_ranges_once(spark, warehouse):
     def start(feed):
         return [follow(feed, warehouse, "notes", note)]
 
+    for name in "ab":
+        rows = arrow_table(NEW_EVENTS.schema, [event(seq) for seq in reversed(range(40))])
+        pq.write_table(rows, tmp_path / f"{name}.parquet")
     for _ in range(2):
-        replay(archive, warehouse.path("deliveries"), start, F.col("load_seq"), min_deliveries=4)
-    assert batches == [sorted([*range(first, first + 10)] * 2) for first in (0, 10, 20, 30)]
+        deliver_in_order(f"{tmp_path}/*.parquet", warehouse, "notes", F.col("load_seq"), start, min_deliveries=10)
+    assert batches == [sorted([*range(first, first + 4)] * 2) for first in range(0, 40, 4)]
 
 
 def test_a_late_row_joins_two_visits(spark, warehouse):

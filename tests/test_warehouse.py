@@ -8,9 +8,9 @@ from tests.comparing import rows_of
 from tests.running import own_session
 from tests.shops import NOON, frame
 from tillhouse import storage
+from tillhouse.plans.serving import publish_table
 from tillhouse.schemas import LONG, TIME, Table, columns
 from tillhouse.session import in_parallel
-from tillhouse.sources.catalog import publish_table
 from tillhouse.sources.day_partitions import SPLIT_SETTING, days_of
 from tillhouse.sources.warehouse import Warehouse
 

@@ -10,9 +10,9 @@ from tillhouse.analytics import jobs as analytics
 from tillhouse.functions.csv_fields import CsvFormat
 from tillhouse.models import jobs as models
 from tillhouse.plans import jobs as plans
-from tillhouse.plans import refresh
+from tillhouse.plans import refresh, serving
 from tillhouse.quality import jobs as quality
-from tillhouse.schemas import DIM_ITEM, DIM_USERS
+from tillhouse.schemas import DIM_ITEM, DIM_USERS, STAR_TABLES
 from tillhouse.session import build_session
 from tillhouse.sources.feed import read_feed
 from tillhouse.sources.warehouse import Warehouse
@@ -32,7 +32,8 @@ def all_jobs() -> dict[str, Callable]:
 
 
 def _csv_format(args: argparse.Namespace) -> CsvFormat:
-    return CsvFormat(args.separator, args.quote, "\r\n" if args.crlf else "\n", header_lines=args.header_lines)
+    line_end = "\r\n" if args.crlf else "\n"
+    return CsvFormat(args.separator, args.quote, line_end, header_lines=args.header_lines, time_format=args.time_format)
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -57,7 +58,14 @@ def _run(args: argparse.Namespace) -> None:
 def _load_csv(args: argparse.Namespace) -> None:
     """Load three folders of CSV files into staging tables, quality reports, star schema and marts."""
     warehouse = Warehouse(build_session(), args.warehouse, args.run)
-    refresh.load_from_csv(warehouse, args.events, args.items, args.users, _csv_format(args)).show(truncate=False)
+    folders = args.events, args.items, args.users
+    refresh.load_from_csv(warehouse, *folders, _csv_format(args), args.merge_spellings).show(truncate=False)
+
+
+def _rebuild(args: argparse.Namespace) -> None:
+    """Replace the quality reports, star schema and marts from the stored staging tables."""
+    warehouse = Warehouse(build_session(), args.warehouse, args.run)
+    refresh.load_from_staging(warehouse, args.merge_spellings).show(truncate=False)
 
 
 def _watch_csv(args: argparse.Namespace) -> None:
@@ -69,14 +77,21 @@ def _watch_csv(args: argparse.Namespace) -> None:
 def _follow(args: argparse.Namespace) -> None:
     """Extend a stored star schema with the Parquet files of the event feed that land in a folder."""
     warehouse = Warehouse(build_session(), args.warehouse)
-    refresh.require_star(warehouse)
+    warehouse.require(*STAR_TABLES)
     extend = partial(star_updates.extend_star, items=warehouse.read(DIM_ITEM), users=warehouse.read(DIM_USERS))
     follow(read_feed(warehouse.spark, args.feed), warehouse, "live_star", extend, args.every).awaitTermination()
 
 
+def _sql(args: argparse.Namespace) -> None:
+    """Run a Spark SQL query on the current staging tables, star schema and marts."""
+    warehouse = Warehouse(build_session(), args.warehouse)
+    serving.expose(warehouse)
+    warehouse.spark.sql(args.query).show(args.rows, truncate=40)
+
+
 def _publish(args: argparse.Namespace) -> None:
     """Compact the star schema, rebuild the marts from it and show both as a database in the catalog."""
-    refresh.publish(Warehouse(build_session(), args.warehouse), args.database)
+    serving.publish(Warehouse(build_session(), args.warehouse), args.database)
 
 
 def _superseded(args: argparse.Namespace) -> None:
@@ -93,6 +108,12 @@ def _parser() -> argparse.ArgumentParser:
     csv.add_argument("--quote", default=CsvFormat.quote)
     csv.add_argument("--header-lines", type=int, default=CsvFormat.header_lines)
     csv.add_argument("--crlf", action="store_true", help="lines end as on Windows")
+    csv.add_argument("--time-format", help='a Spark datetime pattern such as "dd.MM.yyyy HH:mm"')
+    full = argparse.ArgumentParser(add_help=False)
+    full.add_argument("--run", help="a name for this load; started again under it, the load keeps what it finished")
+    full.add_argument("--merge-spellings", action="store_true", help="ignore case and accents in labels")
+    shown = argparse.ArgumentParser(add_help=False)
+    shown.add_argument("--rows", type=int, default=20, help="how many rows to show")
     live = argparse.ArgumentParser(add_help=False)
     live.add_argument("--every", help='keep running at this interval, such as "1 minute"; else stop when caught up')
 
@@ -107,16 +128,16 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command("list", _list)
-    run = command("run", _run)
+    run = command("run", _run, options=[shown])
     run.add_argument("job", choices=all_jobs(), metavar="job")
     run.add_argument("data_dir")
     run.add_argument("--warehouse", help="keep the tables that the job stores in this folder")
     run.add_argument("--result", help="write the result to this new Parquet folder instead of showing it")
-    run.add_argument("--rows", type=int, default=20, help="how many rows to show")
-    load = command("load-csv", _load_csv, "events", "items", "users", "warehouse", options=[csv])
-    load.add_argument("--run", help="a name for this load; started again under it, the load keeps what it finished")
+    command("load-csv", _load_csv, "events", "items", "users", "warehouse", options=[csv, full])
+    command("rebuild", _rebuild, "warehouse", options=[full])
     command("watch-csv", _watch_csv, "events", "warehouse", options=[csv, live])
     command("follow", _follow, "feed", "warehouse", options=[live])
+    command("sql", _sql, "warehouse", "query", options=[shown])
     command("publish", _publish, "warehouse", "database")
     command("superseded", _superseded, "warehouse").add_argument("tables", nargs="+")
     return parser

@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from tillhouse.functions.times import parse_time
 from tillhouse.schemas import AMOUNT, LONG, TEXT, TIME
 
 # The only ways in which an id, an amount and a time may be written.
@@ -27,7 +28,8 @@ class CsvFormat:
 
     A quote inside a quoted field is doubled or follows a backslash. ``max_record_lines`` is the
     number of lines that line breaks in quoted fields can spread one record over; the lines of a
-    longer record are kept among the rejects.
+    longer record are kept among the rejects. ``time_format`` is a Spark datetime pattern, for times
+    that are not written like 2021-01-31 23:59:59.
     """
 
     separator: str = ","
@@ -36,6 +38,7 @@ class CsvFormat:
     null_marker: str = r"\N"
     header_lines: int = 1
     max_record_lines: int = 64
+    time_format: str | None = None
 
     def __post_init__(self) -> None:
         if len(self.separator) != 1 or len(self.quote) != 1 or self.separator == self.quote:
@@ -83,8 +86,10 @@ def field_text(field: Column, csv: CsvFormat) -> Column:
     return F.when(field.startswith(csv.quote), unquoted).when(~field.isin("", csv.null_marker), field)
 
 
-def convert(text: Column, kind: DataType) -> Column:
+def convert(text: Column, kind: DataType, csv: CsvFormat) -> Column:
     """The text as a value of ``kind``; null when it is written wrongly or out of range."""
     if kind == TEXT:
         return text
+    if kind == TIME and csv.time_format:
+        return parse_time(text, csv.time_format)
     return F.when(text.rlike(rf"\A(?:{VALUE_PATTERNS[kind]})\z"), text.try_cast(kind))

@@ -23,6 +23,12 @@ def time_literal(text: str) -> Column:
     return F.lit(text).cast(TIME)
 
 
+def parse_time(text: Column, pattern: str) -> Column:
+    """The time that ``text`` spells in a Spark datetime pattern, in whole seconds; null if there is none."""
+    in_utc = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
+    return time_literal("1970-01-01") + F.make_dt_interval(secs=F.unix_seconds(in_utc))
+
+
 def day_of(time: Column | str) -> Column:
     return _column(time).cast(DATE)
 

@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import total
 from tillhouse.functions.text import is_blank
 from tillhouse.functions.times import day_of
 from tillhouse.operators.dedup import keep_first
 from tillhouse.operators.joins import absent_from, stack
 from tillhouse.plans import star
-from tillhouse.plans.cleaning import countryless, located
+from tillhouse.plans.cleaning import countryless, located, store_clean_events
 from tillhouse.schemas import (
     CLEAN_EVENTS,
     DATE,
@@ -25,41 +24,45 @@ from tillhouse.schemas import (
 from tillhouse.session import in_parallel
 from tillhouse.sources.day_partitions import days_of
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.storage import materialize
 
-PLANNED_DAYS = Table("load_planned_days", columns(load_day=DATE))
+# The ledger has what arrived on a day, and what the warehouse gained from it.
+ARRIVED = columns(load_day=DATE, received=LONG, quarantined=LONG)
+GAINED = columns(inserted=LONG, late=LONG, new_facts=LONG, new_revenue=REVENUE)
+LEDGER = Table("load_ledger", columns(ARRIVED, columns(duplicates=LONG), GAINED), upsert_key=("load_day",))
+
+PLANNED_DAYS = Table("load_planned_days", ARRIVED)
 ACCEPTED_EVENTS = Table("load_accepted_events", columns(CLEAN_EVENTS.schema, load_day=DATE))
-LEDGER = Table(
-    "load_ledger",
-    columns(
-        load_day=DATE,
-        received=LONG,
-        quarantined=LONG,
-        duplicates=LONG,
-        inserted=LONG,
-        late=LONG,
-        new_facts=LONG,
-        new_revenue=REVENUE,
-    ),
-)
+
+
+def start_from(warehouse: Warehouse, events: DataFrame, items: DataFrame, users: DataFrame) -> None:
+    """Store the tables that the daily load adds to, unless a full load has done so."""
+    if not warehouse.has(QUARANTINE, CLEAN_EVENTS, DIM_DATE, FACT_SALES):
+        history = store_clean_events(warehouse, events)
+        in_parallel(
+            warehouse.spark,
+            lambda: warehouse.replace(DIM_DATE, star.date_dimension(history)),
+            lambda: star.store_facts(warehouse, star.priced_purchases(history, items), users),
+        )
 
 
 def load_new_days(warehouse: Warehouse, feed: DataFrame, items: DataFrame, users: DataFrame) -> DataFrame:
-    """Load the days of ``received_at`` that are not loaded yet, and return the whole ledger.
+    """Load the days of ``received_at`` that are new or have grown, and return the whole ledger.
 
-    A day is loaded once, so pass only days that are complete. All waiting days are loaded in one
-    pass; an event counts for the first day that brought it, just as if they were loaded one by one.
-    The choice of days is stored first and the ledger last, so a load that stopped in between is
-    finished, with the same days, before the next one begins.
+    Pass each day with all of its rows so far. All waiting days are loaded in one pass; an event
+    counts for the first day that brought it, just as if they were loaded one by one. The choice of
+    days is stored first and the ledger last, so a load that stopped in between is finished, with
+    the same days, before the next one begins.
     """
     feed = feed.withColumn("load_day", day_of("received_at"))
-    waiting = feed.select("load_day").distinct().join(warehouse.read(PLANNED_DAYS), "load_day", "left_anti")
+    counts = [F.count("*").alias("received"), F.count_if(is_blank("country")).alias("quarantined")]
+    arrived = feed.groupBy("load_day").agg(*counts)
+    waiting = materialize(absent_from(arrived, warehouse.read(PLANNED_DAYS), ARRIVED.names))
     if not waiting.isEmpty():
         warehouse.append(PLANNED_DAYS, waiting)
-    finished = set(warehouse.batches(LEDGER))
-    for batch in warehouse.batches(PLANNED_DAYS):
-        if batch not in finished:
-            days = [day for (day,) in warehouse.read_batch(PLANNED_DAYS, batch).collect()]
-            _load(warehouse, feed.where(F.col("load_day").isin(days)), items, users, batch)
+    for batch in warehouse.pending(PLANNED_DAYS, LEDGER):
+        days = [row.load_day for row in warehouse.read_batch(PLANNED_DAYS, batch).collect()]
+        _load(warehouse, feed.where(F.col("load_day").isin(days)), items, users, batch)
     return warehouse.read(LEDGER)
 
 
@@ -73,29 +76,20 @@ def _load(warehouse: Warehouse, received: DataFrame, items: DataFrame, users: Da
         warehouse.insert_absent(DIM_DATE, star.date_dimension(inserted), ["date_id"], batch)
         warehouse.append(FACT_SALES, star.facts(sales, users, star.FEED), batch)
 
-    in_parallel(
-        warehouse.spark,
-        extend_star,
-        lambda: warehouse.append(CLEAN_EVENTS, inserted, batch),
-        lambda: warehouse.append(QUARANTINE, countryless(received), batch),
-    )
-    warehouse.append(LEDGER, _ledger_rows(received, inserted, sales), batch)
-
-
-def _ledger_rows(received: DataFrame, inserted: DataFrame, sales: DataFrame) -> DataFrame:
-    entries = stack(
-        [
-            received.select("load_day", is_blank("country").alias("countryless")),
-            inserted.select("load_day", F.coalesce(day_of("date") < F.col("load_day"), F.lit(False)).alias("overdue")),
-            sales.select("load_day", "price_in_usd"),
-        ]
-    )
-    days = entries.groupBy("load_day").agg(
-        F.count("countryless").alias("received"),
-        F.count_if("countryless").alias("quarantined"),
-        F.count("overdue").alias("inserted"),
-        F.count_if("overdue").alias("late"),
-        F.count("price_in_usd").alias("new_facts"),
-        total("price_in_usd").alias("new_revenue"),
-    )
+    def quarantine() -> None:
+        earlier = warehouse.read_batch(QUARANTINE, *warehouse.batches(QUARANTINE))
+        warehouse.append(QUARANTINE, absent_from(countryless(received), earlier, ["load_seq"]), batch)
+
+    in_parallel(warehouse.spark, extend_star, quarantine, lambda: warehouse.append(CLEAN_EVENTS, inserted, batch))
+    planned = warehouse.read_batch(PLANNED_DAYS, batch)
+    warehouse.append(LEDGER, _ledger_rows(planned, warehouse.read(LEDGER), inserted, sales), batch)
+
+
+def _ledger_rows(planned: DataFrame, ledger: DataFrame, inserted: DataFrame, sales: DataFrame) -> DataFrame:
+    """The planned days with the gains of this load added to those that the ledger already has."""
+    per_event = {"inserted": F.lit(1), "late": (day_of("date") < F.col("load_day")).cast("int")}
+    per_sale = {"new_facts": F.lit(1), "new_revenue": F.col("price_in_usd")}
+    entries = stack([ledger, inserted.withColumns(per_event), sales.withColumns(per_sale)])
+    gained = entries.groupBy("load_day").agg(*[F.sum(name).alias(name) for name in GAINED.names])
+    days = planned.join(gained, "load_day", "left").fillna(0)
     return days.withColumn("duplicates", F.col("received") - F.col("quarantined") - F.col("inserted"))

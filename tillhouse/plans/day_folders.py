@@ -34,12 +34,10 @@ def _on_days_of(stored: DataFrame, sales: DataFrame) -> DataFrame:
 
 
 def _swap_in_staged_days(warehouse: Warehouse) -> None:
-    finished = set(warehouse.batches(REPLACED_DAYS))
-    for delivery in warehouse.batches(STAGED_DAYS):
-        if delivery not in finished:
-            staged = warehouse.read_batch(STAGED_DAYS, delivery)
-            _replace_days(warehouse, staged)
-            warehouse.append(REPLACED_DAYS, staged.select("sale_day").distinct(), delivery)
+    for delivery in warehouse.pending(STAGED_DAYS, REPLACED_DAYS):
+        staged = warehouse.read_batch(STAGED_DAYS, delivery)
+        _replace_days(warehouse, staged)
+        warehouse.append(REPLACED_DAYS, staged.select("sale_day").distinct(), delivery)
 
 
 def read_days(warehouse: Warehouse) -> DataFrame:

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans import cleaning, daily_load, day_folders, event_ids, mart_refresh, marts, refresh, star, updates
 from tillhouse.quality.keys import STAR_REPORT
-from tillhouse.schemas import CLEAN_EVENTS, DIM_DATE, DIM_USERS, FACT_SALES, QUARANTINE, STAGING_TABLES
-from tillhouse.session import in_parallel
+from tillhouse.schemas import DIM_DATE, DIM_USERS, ITEM_UPDATES, NEW_EVENTS, STAGING_TABLES, USER_UPDATES
 from tillhouse.sources.shop import Shop
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.storage import materialize
@@ -109,13 +108,7 @@ def star_key_violations(spark: SparkSession, data_dir: str, out_dir: str | None
 def incremental_daily_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add the feed's days to the stored clean log and fact table, and return the ledger of each day."""
     shop, warehouse = Shop(spark, data_dir), Warehouse.open(spark, out_dir)
-    if not warehouse.has(QUARANTINE, CLEAN_EVENTS, DIM_DATE, FACT_SALES):
-        history = cleaning.store_clean_events(warehouse, shop.events)
-        in_parallel(
-            spark,
-            lambda: warehouse.replace(DIM_DATE, star.date_dimension(history)),
-            lambda: star.store_facts(warehouse, star.priced_purchases(history, shop.items), shop.users),
-        )
+    daily_load.start_from(warehouse, shop.events, shop.items, shop.users)
     return daily_load.load_new_days(warehouse, shop.feed, shop.items, shop.users)
 
 
@@ -123,29 +116,31 @@ def reload_late_days(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Store sales in one folder per day, add the feed's, and report which days had to be rewritten."""
     shop, warehouse = Shop(spark, data_dir), Warehouse.open(spark, out_dir)
     day_folders.start_from(warehouse, star.sales_of(shop))
-    day_folders.reload_days(warehouse, star.sales(shop.feed, shop.items), star.FEED)
-    return day_folders.day_report(warehouse, star.FEED)
+    delivery = shop.delivery(NEW_EVENTS)
+    day_folders.reload_days(warehouse, star.sales(shop.feed, shop.items), delivery)
+    return day_folders.day_report(warehouse, delivery)
 
 
 def incremental_mart_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the customer mart of the log, then merge the feed's sales into it."""
     shop, warehouse = Shop(spark, data_dir), Warehouse.open(spark, out_dir)
-    mart_refresh.merge_sales(warehouse, star.sales_of(shop), star.HISTORY)
-    return mart_refresh.merge_sales(warehouse, star.sales(shop.feed, shop.items), star.FEED)
+    if not warehouse.has(mart_refresh.CUSTOMER_TOTALS):
+        mart_refresh.merge_sales(warehouse, star.sales_of(shop), star.HISTORY)
+    return mart_refresh.merge_sales(warehouse, star.sales(shop.feed, shop.items), shop.delivery(NEW_EVENTS))
 
 
 def merge_item_updates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the catalogue and upsert the delivered item rows into it."""
     shop, warehouse = Shop(spark, data_dir), Warehouse.open(spark, out_dir)
     updates.start_from(warehouse, updates.CURRENT_ITEMS, shop.items)
-    return updates.merge_updates(warehouse, updates.CURRENT_ITEMS, shop.item_updates, star.FEED)
+    return updates.merge_updates(warehouse, updates.CURRENT_ITEMS, shop.item_updates, shop.delivery(ITEM_UPDATES))
 
 
 def merge_user_updates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the users and upsert the delivered users and lifetime values into them."""
     shop, warehouse = Shop(spark, data_dir), Warehouse.open(spark, out_dir)
     updates.start_from(warehouse, updates.CURRENT_USERS, shop.users)
-    return updates.merge_updates(warehouse, updates.CURRENT_USERS, shop.user_updates, star.FEED)
+    return updates.merge_updates(warehouse, updates.CURRENT_USERS, shop.user_updates, shop.delivery(USER_UPDATES))
 
 
 def sales_at_historic_price(spark: SparkSession, data_dir: str) -> DataFrame:

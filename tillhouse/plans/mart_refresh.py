@@ -29,13 +29,23 @@ def as_mart(totals: DataFrame) -> DataFrame:
     return totals.withColumn("avg_purchase_value", ratio("total_revenue", "purchases")).drop("purchases")
 
 
-def merge_sales(warehouse: Warehouse, sales: DataFrame, delivery: str) -> DataFrame:
-    """Merge the ``sales`` not counted yet. Returns the whole mart, with the ``action`` taken on each row."""
-    before = as_mart(warehouse.read_before(CUSTOMER_TOTALS, delivery))
-    new_sales = warehouse.insert_absent(COUNTED_SALES, in_session(sales), EVENT_KEY, delivery)
+def _count(warehouse: Warehouse, delivery: str) -> None:
+    new_sales = warehouse.read_batch(COUNTED_SALES, delivery)
     sessions = new_sales.select(COUNTED_SESSIONS.columns).distinct()
     new_sessions = warehouse.insert_absent(COUNTED_SESSIONS, sessions, COUNTED_SESSIONS.columns, delivery)
     per_sale = {"total_sessions": F.lit(0), "total_revenue": F.col("price_in_usd"), "purchases": F.lit(1)}
     gains = stack([new_sales.withColumns(per_sale), new_sessions.withColumn("total_sessions", F.lit(1))])
     warehouse.accumulate(CUSTOMER_TOTALS, gains, delivery)
+
+
+def merge_sales(warehouse: Warehouse, sales: DataFrame, delivery: str) -> DataFrame:
+    """Merge the ``sales`` not counted yet. Returns the whole mart, with the ``action`` taken on each row.
+
+    Deliveries must come in ``load_seq`` order, as the first of a sale's repeats decides its country.
+    An earlier delivery that stopped halfway is finished as well.
+    """
+    before = as_mart(warehouse.read_before(CUSTOMER_TOTALS, delivery))
+    warehouse.insert_absent(COUNTED_SALES, in_session(sales), EVENT_KEY, delivery)
+    for uncounted in warehouse.pending(COUNTED_SALES, CUSTOMER_TOTALS):
+        _count(warehouse, uncounted)
     return with_action(as_mart(warehouse.read(CUSTOMER_TOTALS)), before, CUSTOMER_KEY)

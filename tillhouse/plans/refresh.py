@@ -5,14 +5,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.errors import DataError
 from tillhouse.functions.csv_fields import CsvFormat
 from tillhouse.functions.money import total
 from tillhouse.operators.joins import stack
 from tillhouse.plans import cleaning, marts, staging, star
-from tillhouse.quality import duplicates, keys, missing
+from tillhouse.quality import duplicates, keys, labels, missing
 from tillhouse.schemas import (
-    CLEAN_EVENTS,
     DIM_DATE,
     DIM_ITEM,
     DIM_USERS,
@@ -22,14 +20,11 @@ from tillhouse.schemas import (
     SHOP_EVENTS,
     SHOP_ITEMS,
     SHOP_USERS,
-    Table,
+    STAR_TABLES,
 )
 from tillhouse.session import in_parallel
-from tillhouse.sources.catalog import publish_table
 from tillhouse.sources.warehouse import Warehouse
 
-STAR_TABLES = (QUARANTINE, CLEAN_EVENTS, DIM_USERS, DIM_ITEM, DIM_DATE, FACT_SALES)
-
 REVENUE_COLUMNS = {
     FACT_SALES.name: "price_in_usd",
     marts.CUSTOMER_MART: "total_revenue",
@@ -73,18 +68,35 @@ def store_quality_reports(warehouse: Warehouse, events: DataFrame, items: DataFr
 
 
 def load_from_csv(
-    warehouse: Warehouse, events_folder: str, items_folder: str, users_folder: str, csv: CsvFormat = CsvFormat()
+    warehouse: Warehouse,
+    events_folder: str,
+    items_folder: str,
+    users_folder: str,
+    csv: CsvFormat = CsvFormat(),
+    merge_spellings: bool = False,
 ) -> DataFrame:
-    """The whole load: CSV files to staging tables, quality reports, star schema and marts.
-
-    Returns the :func:`inventory` of the results.
-    """
-    events, items, users = in_parallel(
+    """The whole load: CSV files to staging tables, and on through :func:`load_from_staging`."""
+    in_parallel(
         warehouse.spark,
-        lambda: staging.load_csv(warehouse, staging.EVENTS, events_folder, csv).select(SHOP_EVENTS.columns),
-        lambda: staging.load_csv(warehouse, staging.ITEMS, items_folder, csv).select(SHOP_ITEMS.columns),
-        lambda: staging.load_csv(warehouse, staging.USERS, users_folder, csv).select(SHOP_USERS.columns),
+        lambda: staging.load_csv(warehouse, staging.EVENTS, events_folder, csv),
+        lambda: staging.load_csv(warehouse, staging.ITEMS, items_folder, csv),
+        lambda: staging.load_csv(warehouse, staging.USERS, users_folder, csv),
     )
+    return load_from_staging(warehouse, merge_spellings)
+
+
+def load_from_staging(warehouse: Warehouse, merge_spellings: bool = False) -> DataFrame:
+    """Replace the quality reports, star schema and marts from the stored staging tables.
+
+    With ``merge_spellings``, labels that differ only in case or accents count as equal, as they do
+    in many databases. Returns the :func:`inventory` of the results.
+    """
+    warehouse.require(*[export.table for export in staging.EXPORTS])
+    events = warehouse.read(staging.EVENTS.table).select(SHOP_EVENTS.columns)
+    items = warehouse.read(staging.ITEMS.table).select(SHOP_ITEMS.columns)
+    users = warehouse.read(staging.USERS.table).select(SHOP_USERS.columns)
+    if merge_spellings:
+        events, items = labels.harmonize_shop(events, items)
     results, _ = in_parallel(
         warehouse.spark,
         lambda: refresh_star(warehouse, events, items, users),
@@ -95,20 +107,6 @@ def load_from_csv(
     return inventory(results | published)
 
 
-def require_star(warehouse: Warehouse) -> None:
-    """Fail unless a full load has stored the star schema. A table that was never written reads as empty."""
-    if not warehouse.has(*STAR_TABLES):
-        raise DataError(f"{warehouse.root} holds no complete star schema; run a full load first")
-
-
-def publish(warehouse: Warehouse, database: str) -> None:
-    """Rebuild the marts from the stored star schema, and show both to SQL users as ``database``."""
-    require_star(warehouse)
-    stored = marts.store_marts(warehouse, *map(warehouse.read, (FACT_SALES, DIM_ITEM, DIM_USERS)))
-    for table in (*STAR_TABLES, *[Table(name, mart.schema) for name, mart in stored.items()]):
-        publish_table(warehouse, table, database)
-
-
 def inventory(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each table's ``row_count`` and, if it holds sales, its ``revenue``."""
 

@@ -41,6 +41,7 @@ class Export:
 EVENTS = Export("events", EVENT)
 ITEMS = Export("items", ITEM, primary_key="item_id")
 USERS = Export("users", USER, primary_key="user_id")
+EXPORTS = (EVENTS, ITEMS, USERS)
 
 
 def _enforce_key(records: DataFrame, key: str) -> DataFrame:

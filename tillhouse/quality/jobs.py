@@ -9,10 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.plans import marts, star
 from tillhouse.plans.cleaning import located
 from tillhouse.quality import audit, duplicates, keys, labels, missing
-from tillhouse.schemas import PRODUCT_KEY
 from tillhouse.sources.shop import Shop
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.storage import materialize
 
 
 def quality_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -121,6 +119,5 @@ def label_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 def harmonized_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product mart as a database that ignores case and accents computes it."""
     shop = Shop(spark, data_dir)
-    items = materialize(labels.harmonize(shop.items, PRODUCT_KEY, "item_id"))
-    events = labels.harmonize(shop.events, ["device", "type"], "load_seq")
+    events, items = labels.harmonize_shop(shop.events, shop.items)
     return marts.product_mart(star.sales(events, items), items)

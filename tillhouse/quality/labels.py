@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.text import fold_spelling
 from tillhouse.operators.joins import lookup
+from tillhouse.schemas import PRODUCT_KEY
 from tillhouse.storage import materialize
 
 EVENT_LABELS = ["country", "device", "type"]
@@ -39,3 +40,8 @@ def harmonize(rows: DataFrame, names: Sequence[str], row_id: str) -> DataFrame:
         corrected = lookup(corrected, of_column, [name], "left", spread_by=[row_id])
         corrected = corrected.withColumn(name, F.coalesce("preferred", name)).drop("preferred")
     return corrected.select(rows.columns)
+
+
+def harmonize_shop(events: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Events and items with one spelling for every label that the load compares or groups by."""
+    return harmonize(events, EVENT_LABELS, "load_seq"), materialize(harmonize(items, PRODUCT_KEY, "item_id"))

@@ -43,7 +43,7 @@ def parse_records(records: DataFrame, schema: StructType, csv: CsvFormat) -> Dat
     """
     split = records.withColumn("_fields", csv_fields.split_fields(F.col("raw_text"), len(schema), csv))
     texts = {f"_text_{name}": csv_fields.field_text(F.get("_fields", at), csv) for at, name in enumerate(schema.names)}
-    values = {field.name: csv_fields.convert(F.col(f"_text_{field.name}"), field.dataType) for field in schema}
+    values = {field.name: csv_fields.convert(F.col(f"_text_{field.name}"), field.dataType, csv) for field in schema}
     unreadable = reduce(operator.or_, [F.isnotnull(f"_text_{name}") & F.isnull(name) for name in schema.names])
     status = F.when(F.isnull("_fields"), BAD_SHAPE).when(unreadable, BAD_VALUE).otherwise(LOADED)
     return split.withColumns(texts).withColumns(values).select(*records.columns, status.alias("status"), *values)

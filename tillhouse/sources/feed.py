@@ -1,64 +1,16 @@
 """The event feed as a stream of Parquet files that land in a folder."""
 
-import math
-import uuid
-from collections.abc import Callable, Sequence
+from pyspark.sql import DataFrame, SparkSession
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-
-from tillhouse.operators.sizes import input_bytes
 from tillhouse.schemas import NEW_EVENTS
-from tillhouse.session import in_parallel
-from tillhouse.storage import finished_folders, move_folder, partition_values
 
 BATCH_BYTES = 64 * 2**30
-MAX_FILES_PER_TASK = 8
 
 
 def read_feed(spark: SparkSession, folder: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
-    """Stream the files in ``folder``, oldest first, under the feed's declared schema."""
-    limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
-    return spark.readStream.schema(NEW_EVENTS.schema).options(**limit).parquet(folder)
-
-
-def _cut_into_deliveries(archive: DataFrame, path: str, order: Column, deliveries: int) -> None:
-    """Write consecutive ranges of ``order``, about equal in size, to the partitions of ``path``."""
-    (cuts,) = archive.select(F.percentile_approx(order, [step / deliveries for step in range(1, deliveries)])).first()
-    number = F.size(F.filter(F.lit(cuts or [0]), lambda cut: cut < order))
-    numbered = archive.withColumn("delivery", F.format_string("%06d", number))
-    if deliveries > MAX_FILES_PER_TASK:
-        numbered = numbered.hint("rebalance", "delivery")
-    numbered.write.partitionBy("delivery").parquet(path)
-
+    """Stream the files in ``folder``, oldest first, under the feed's declared schema.
 
-def replay(
-    archive: DataFrame,
-    folder: str,
-    start: Callable[[DataFrame], Sequence[StreamingQuery]],
-    order: Column,
-    min_deliveries: int = 2,
-) -> None:
-    """Backfill streaming jobs that need their rows in ``order`` from an archive, whose files have none.
-
-    The archive is cut into consecutive deliveries by the number ``order``. Each lands in a subfolder
-    of ``folder``; the queries that ``start`` returns then resume, work it off and stop, just as when
-    a scheduler runs them. An interrupted replay carries on where it was.
+    Without ``batch_bytes``, each batch takes all files that are waiting.
     """
-    spark = archive.sparkSession
-    if not finished_folders(spark, folder):
-        deliveries = max(min_deliveries, math.ceil(input_bytes(archive) / BATCH_BYTES))
-        _cut_into_deliveries(archive, f"{folder}/waiting-{uuid.uuid4().hex}", order, deliveries)
-    waiting = f"{folder}/{finished_folders(spark, folder)[0]}"
-
-    def catch_up() -> None:
-        queries = start(read_feed(spark, f"{folder}/landed-*", batch_bytes=None))
-        in_parallel(spark, *[query.awaitTermination for query in queries])
-
-    due = partition_values(spark, waiting, "delivery")
-    for delivery in due:
-        move_folder(spark, f"{waiting}/delivery={delivery}", f"{folder}/landed-{delivery}")
-        catch_up()
-    if not due:
-        catch_up()
+    limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+    return spark.readStream.schema(NEW_EVENTS.schema).options(**limit).parquet(folder)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse import schemas
 from tillhouse.errors import DataError
 from tillhouse.schemas import Table
-from tillhouse.sources.feed import read_feed
+from tillhouse.storage import content_stamp
 
 
 @dataclass(frozen=True)
@@ -23,6 +23,10 @@ class Shop:
     def read(self, table: Table) -> DataFrame:
         return self.spark.read.schema(table.schema).parquet(self.path(table))
 
+    def delivery(self, table: Table) -> str:
+        """A label for the table's present content, by which a load recognises a delivery that it has applied."""
+        return f"{table.name}-{content_stamp(self.spark, self.path(table))}"
+
     def check_schema(self, table: Table) -> None:
         """Fail unless the files hold every declared column with its type.
 
@@ -51,9 +55,9 @@ class Shop:
         return self.read(schemas.NEW_EVENTS)
 
     @property
-    def feed_stream(self) -> DataFrame:
-        """The feed as a stream of its files. The braces make the path a pattern, which may match a single file."""
-        return read_feed(self.spark, f"{self.folder}/{{{schemas.NEW_EVENTS.name}.parquet}}")
+    def feed_pattern(self) -> str:
+        """The feed's path as a pattern. Only then does Spark stream it even if it is a single file."""
+        return f"{self.folder}/{{{schemas.NEW_EVENTS.name}.parquet}}"
 
     @property
     def item_updates(self) -> DataFrame:

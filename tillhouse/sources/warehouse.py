@@ -18,6 +18,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.errors import DataError
 from tillhouse.operators.dedup import keep_last
 from tillhouse.operators.joins import absent_from, present_in
 from tillhouse.operators.sizes import fits_broadcast
@@ -67,10 +68,21 @@ class Warehouse:
     def has(self, *tables: Table) -> bool:
         return all(self._loads(table.name) for table in tables)
 
+    def require(self, *tables: Table) -> None:
+        """Fail unless all ``tables`` have been written."""
+        lacking = [table.name for table in tables if not self.has(table)]
+        if lacking:
+            raise DataError(f"{self.root} lacks {', '.join(lacking)}; run a full load first")
+
     def batches(self, table: Table) -> list[str]:
         """The labels of the batches added since the table was last replaced, oldest first."""
         return [load.label for load in self._loads(table.name) if load.kind == BATCH]
 
+    def pending(self, first: Table, last: Table) -> list[str]:
+        """The batches that a load of several steps has written to its ``first`` table but not to its ``last``."""
+        finished = set(self.batches(last))
+        return [batch for batch in self.batches(first) if batch not in finished]
+
     def read(self, table: Table, days: Column | None = None) -> DataFrame:
         """The table's current rows, or only those on the ``days`` that a filter from ``days_of`` selects."""
         return self._combine(table, self._loads(table.name), days)

@@ -33,10 +33,15 @@ def partition_values(spark: SparkSession, table_path: str, column: str) -> list[
     return [folder.rpartition("=")[2] for folder in _glob(spark, f"{table_path}/{column}=*")]
 
 
+def content_stamp(spark: SparkSession, path: str) -> str:
+    """A label that changes when the file or folder at ``path`` does."""
+    file_system, location = _locate(spark, path)
+    size = file_system.getContentSummary(location).getLength()
+    return f"{file_system.getFileStatus(location).getModificationTime()}-{size}"
+
+
 def move_folder(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a folder, making the parent of ``target`` if need be."""
     file_system, destination = _locate(spark, target)
-    file_system.mkdirs(destination.getParent())
     if not file_system.rename(_locate(spark, source)[1], destination):
         raise OSError(f"cannot move {source} to {target}")
 

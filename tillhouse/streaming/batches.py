@@ -35,7 +35,7 @@ def follow(
 
     def run_batch(rows: DataFrame, number: int) -> None:
         with scratch_scope(warehouse.spark):
-            apply(warehouse, rows, f"{job}-{number}")
+            apply(warehouse, rows, f"{job}-{number:08d}")
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.csv_fields import CsvFormat
-from tillhouse.functions.money import or_zero
+from tillhouse.operators.joins import stack
 from tillhouse.plans.staging import EVENTS
 from tillhouse.schemas import LONG, TEXT, TIME, Table, columns
 from tillhouse.session import in_parallel
@@ -23,13 +23,19 @@ FILE_LEDGER = Table(
 )
 
 
-def ingest_lines(warehouse: Warehouse, lines: DataFrame, batch: str, *, csv: CsvFormat) -> None:
-    """Append the good and the rejected records of whole files, and then one ledger row per file.
+def _last_load_seq(warehouse: Warehouse, batch: str) -> int:
+    """The highest ``load_seq`` given before ``batch``: by an earlier batch, or else by the last full load."""
+    earlier = [label for label in warehouse.batches(EVENTS.table) if label != batch]
+    (last,) = warehouse.read_batch(FILE_LEDGER, *earlier).select(F.max("last_load_seq")).first()
+    if last is None and warehouse.has(EVENTS.table):
+        (last,) = stack(map(warehouse.read_start, (EVENTS.table, EVENTS.rejects))).select(F.max("load_seq")).first()
+    return last or 0
+
 
-    ``load_seq`` goes on from the ledger. That is written last, so a repeated batch numbers alike.
-    """
-    (numbered_so_far,) = warehouse.read(FILE_LEDGER).select(or_zero(F.max("last_load_seq"))).first()
-    records = to_records(lines, EVENTS.fields, csv).withColumn("load_seq", F.col("load_seq") + numbered_so_far)
+def ingest_lines(warehouse: Warehouse, lines: DataFrame, batch: str, *, csv: CsvFormat) -> None:
+    """Append the good and the rejected records of whole files, and then one ledger row per file."""
+    load_seq = F.col("load_seq") + _last_load_seq(warehouse, batch)
+    records = to_records(lines, EVENTS.fields, csv).withColumn("load_seq", load_seq)
     good = F.col("status") == LOADED
     in_parallel(
         warehouse.spark,

@@ -4,10 +4,9 @@ Each resumes from its saved progress, works off what has arrived and stops. Tabl
 kept under ``out_dir``, or else in a scratch warehouse.
 
 Most jobs take the feed's files in any order and read them where they lie. Those that need their
-rows in order replay the feed once, as sorted deliveries with a stop and a restart between them.
+rows in order first cut the new files into sorted deliveries, and stop and restart between these.
 """
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,24 +17,25 @@ from tillhouse.plans import star
 from tillhouse.plans.cleaning import located
 from tillhouse.schemas import DIM_DATE, DIM_USERS, FACT_SALES
 from tillhouse.session import in_parallel
-from tillhouse.sources.feed import replay
+from tillhouse.sources.feed import read_feed
 from tillhouse.sources.shop import Shop
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import carts, dedup, settled, star_updates, totals, visits
 from tillhouse.streaming.batches import BatchFunction, follow
+from tillhouse.streaming.deliveries import StartQueries, deliver_in_order
 
 
 def _catch_up(shop: Shop, warehouse: Warehouse, job: str, apply: BatchFunction) -> None:
-    follow(shop.feed_stream, warehouse, job, apply).awaitTermination()
+    follow(read_feed(shop.spark, shop.feed_pattern), warehouse, job, apply).awaitTermination()
 
 
-def _replay_in_load_order(shop: Shop, warehouse: Warehouse, job: str, apply: BatchFunction) -> None:
-    folder = warehouse.path(f"deliveries/{job}")
-    replay(shop.feed, folder, lambda feed: [follow(feed, warehouse, job, apply)], F.col("load_seq"))
+def _catch_up_in_load_order(shop: Shop, warehouse: Warehouse, job: str, apply: BatchFunction) -> None:
+    order = F.col("load_seq")
+    deliver_in_order(shop.feed_pattern, warehouse, job, order, lambda feed: [follow(feed, warehouse, job, apply)])
 
 
-def _replay_in_arrival_order(shop: Shop, warehouse: Warehouse, job: str, start: Callable) -> None:
-    replay(shop.feed, warehouse.path(f"deliveries/{job}"), start, epoch_seconds("received_at"))
+def _catch_up_in_arrival_order(shop: Shop, warehouse: Warehouse, job: str, start: StartQueries) -> None:
+    deliver_in_order(shop.feed_pattern, warehouse, job, epoch_seconds("received_at"), start)
 
 
 def stream_purchase_facts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -65,7 +65,7 @@ def stream_warehouse_restart(spark: SparkSession, data_dir: str, out_dir: str |
             lambda: star.store_facts(warehouse, star.sales_of(shop), shop.users),
         )
     extend = partial(star_updates.extend_star, items=shop.items, users=shop.users)
-    _replay_in_load_order(shop, warehouse, "star", extend)
+    _catch_up_in_load_order(shop, warehouse, "star", extend)
     shown = ["load_seq", "user_id", "item_id", "ga_session_id", "country", "device", "date_id", "price_in_usd", "ltv"]
     return warehouse.read(FACT_SALES).select(star.fact_origin().alias("origin"), *shown)
 
@@ -75,14 +75,14 @@ def stream_user_context(spark: SparkSession, data_dir: str, out_dir: str | None
     shop, warehouse = Shop(spark, data_dir), Warehouse.open(spark, out_dir)
     if not warehouse.has(DIM_USERS, star_updates.CLOSING_EVENTS):
         star_updates.start_user_dimension(warehouse, shop.events, shop.users)
-    _replay_in_load_order(shop, warehouse, "profiles", star_updates.update_profiles)
+    _catch_up_in_load_order(shop, warehouse, "profiles", star_updates.update_profiles)
     return warehouse.read(DIM_USERS).select("user_id", "country", "device", "last_event_at")
 
 
 def stream_dedup_bounded(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store each on-time event once, remembering only two days of keys; other rows go to a side table."""
     shop, warehouse = Shop(spark, data_dir), Warehouse.open(spark, out_dir)
-    _replay_in_arrival_order(shop, warehouse, "dedup", lambda feed: dedup.start(feed, warehouse))
+    _catch_up_in_arrival_order(shop, warehouse, "dedup", lambda feed: dedup.start(feed, warehouse))
     return warehouse.read(dedup.UNIQUE_EVENTS)
 
 
@@ -96,7 +96,7 @@ def stream_daily_revenue(spark: SparkSession, data_dir: str, out_dir: str | None
 def stream_settled_revenue(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish each day's on-time revenue per category once, when no on-time sale can change it any more."""
     shop, warehouse = Shop(spark, data_dir), Warehouse.open(spark, out_dir)
-    _replay_in_arrival_order(shop, warehouse, "settled", lambda feed: [settled.start(feed, warehouse, shop.items)])
+    _catch_up_in_arrival_order(shop, warehouse, "settled", lambda feed: [settled.start(feed, warehouse, shop.items)])
     return warehouse.read(settled.SETTLED_REVENUE)
 
 
