@@ -12,7 +12,7 @@ from tests.comparing import assert_matches_sql, rows_of
 from tests.running import run_on_growing_feed, side_by_side
 from tests.shops import NOON, event, events, feed, frame, item, items, users, write_shop
 from tillhouse.errors import DataError
-from tillhouse.plans import cleaning, daily_load, day_folders, event_ids, jobs, marts, star, updates
+from tillhouse.plans import cleaning, daily_load, day_folders, event_ids, jobs, mart_refresh, marts, star, updates
 from tillhouse.quality import keys
 from tillhouse.schemas import DIM_ITEM, FACT_SALES, ITEM_UPDATES, QUARANTINE
 from tillhouse.specs import spec_sql
@@ -123,6 +123,13 @@ def test_only_days_that_gain_sales_are_rewritten(spark, warehouse):
     ]
 
 
+def test_a_free_sale_in_a_known_session_still_updates_the_mart(spark, warehouse):
+    for seq, action in enumerate(["inserted", "updated"]):
+        sales = star.sales(events(spark, event(seq, date=day(seq))), items(spark, item(1, "0")))
+        mart = mart_refresh.merge_sales(warehouse, sales, action)
+        assert rows_of(mart) == [(1, "US", "mobile", 1, Decimal(0), 0.0, action)]
+
+
 def test_an_old_update_in_a_later_delivery_changes_nothing(spark, warehouse):
     def merge(delivery: str, *rows: dict):
         delivered = frame(spark, ITEM_UPDATES.schema, rows)

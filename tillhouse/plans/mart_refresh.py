@@ -25,8 +25,9 @@ CUSTOMER_TOTALS = Table(
 
 
 def as_mart(totals: DataFrame) -> DataFrame:
-    """Stored totals in the form of the customer mart."""
-    return totals.withColumn("avg_purchase_value", ratio("total_revenue", "purchases")).drop("purchases")
+    """Stored totals in the form of the customer mart, which has the mean purchase in place of their number."""
+    averaged = totals.withColumn("purchases", ratio("total_revenue", "purchases"))
+    return averaged.withColumnRenamed("purchases", "avg_purchase_value")
 
 
 def _count(warehouse: Warehouse, delivery: str) -> None:
@@ -44,8 +45,8 @@ def merge_sales(warehouse: Warehouse, sales: DataFrame, delivery: str) -> DataFr
     Deliveries must come in ``load_seq`` order, as the first of a sale's repeats decides its country.
     An earlier delivery that stopped halfway is finished as well.
     """
-    before = as_mart(warehouse.read_before(CUSTOMER_TOTALS, delivery))
+    before = warehouse.read_before(CUSTOMER_TOTALS, delivery)
     warehouse.insert_absent(COUNTED_SALES, in_session(sales), EVENT_KEY, delivery)
     for uncounted in warehouse.pending(COUNTED_SALES, CUSTOMER_TOTALS):
         _count(warehouse, uncounted)
-    return with_action(as_mart(warehouse.read(CUSTOMER_TOTALS)), before, CUSTOMER_KEY)
+    return as_mart(with_action(warehouse.read(CUSTOMER_TOTALS), before, CUSTOMER_KEY))
