@@ -1,6 +1,7 @@
 """Streaming results do not depend on how the feed is cut into batches."""
 
 from datetime import timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,7 +14,7 @@ from tests.shops import NOON, arrow_table, event
 from tillhouse.schemas import CART, DIM_USERS, NEW_EVENTS
 from tillhouse.sources.feed import read_feed
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming import carts, dedup, star_updates, visits
+from tillhouse.streaming import carts, dedup, jobs, star_updates, visits
 from tillhouse.streaming.batches import follow
 from tillhouse.streaming.deliveries import deliver_in_order
 
@@ -73,6 +74,14 @@ def test_a_backlog_is_delivered_once_in_consecutive_ranges(warehouse, tmp_path):
     assert batches == [sorted([*range(first, first + 4)] * 2) for first in range(0, 40, 4)]
 
 
+def test_a_stream_killed_while_logging_its_first_batch_starts_again(spark, shops, warehouse):
+    leftover = Path(warehouse.path("progress/revenue/offsets/.0.unfinished.tmp"))
+    leftover.parent.mkdir(parents=True)
+    leftover.touch()
+    result = jobs.stream_daily_revenue(spark, shops["odd"], warehouse.root)
+    assert_matches_spec(result, "stream_daily_revenue", shops["odd"])
+
+
 def test_a_late_row_joins_two_visits(spark, warehouse):
     visits.extend_visits(warehouse, made_up.feed(spark, event(1), event(2, date=after(hours=1))), "a")
     assert visits.read_visits(warehouse).count() == 2
