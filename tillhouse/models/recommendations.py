@@ -78,5 +78,5 @@ def evaluate(lists: dict[str, DataFrame], later_events: DataFrame) -> DataFrame:
     """For each named set of lists, how many of its entries the user went on to buy."""
     entries = stack(rows.select(F.lit(name).alias("method"), *PAIR) for name, rows in lists.items())
     bought = of_type(later_events, PURCHASE).select(*PAIR, F.lit(True).alias("hit")).distinct()
-    judged = entries.join(bought, PAIR, "left")
-    return judged.groupBy("method").agg(F.count("*").alias("listed"), F.count("hit").alias("hits"))
+    marked = entries.join(bought, PAIR, "left")
+    return marked.groupBy("method").agg(F.count("*").alias("listed"), F.count("hit").alias("hits"))

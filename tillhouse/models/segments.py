@@ -2,32 +2,46 @@
 
 from functools import partial
 
-from pyspark.ml.clustering import KMeans
-from pyspark.sql import DataFrame
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.models.features import log_size, vector
 from tillhouse.session import in_parallel
+from tillhouse.storage import materialize
 
 HABITS = ["purchases", "revenue", "recency_days"]
 
+# Buyers within one cell of a grid this fine, in standard deviations, are one weighted point in training.
+CELL_WIDTH = 0.05
 
-def assign(buyers: DataFrame, segments: int = 5, starts: int = 3) -> DataFrame:
-    """Add a ``segment`` to the rows of ``buying_habits``, from 0 for the one that spends least.
 
-    Counts and revenue are taken as logarithms, and each feature is scaled to variance 1. K-means can
-    settle in a poor optimum, so the tightest result of several ``starts`` is kept.
-    """
+def _scaled_features(buyers: DataFrame) -> list[Column]:
+    """Log revenue, log purchases and recency with mean 0 and variance 1. A constant one is left out."""
     measures = [log_size("revenue"), log_size("purchases"), F.col("recency_days")]
     spreads = [F.struct(F.avg(value), F.when(F.min(value) < F.max(value), F.stddev_pop(value))) for value in measures]
     moments = buyers.select(spreads).first()
-    scaled = [(value - centre) / spread for value, (centre, spread) in zip(measures, moments) if spread]
-    if not scaled:
-        return buyers.select("user_id", *HABITS, F.lit(0).alias("segment"))
+    return [(value - centre) / spread for value, (centre, spread) in zip(measures, moments) if spread]
+
+
+def _fit(buyers: DataFrame, features: list[Column], segments: int, starts: int) -> KMeansModel:
+    """The tightest of several ``starts``, as k-means can settle in a poor optimum. Its passes read only the grid."""
+    cells = buyers.groupBy([F.floor(feature / CELL_WIDTH) for feature in features]).agg(
+        vector(map(F.avg, features)).alias("features"), F.count("*").alias("buyers")
+    )
+    points = materialize(cells.select("features", "buyers"))
+    runs = [KMeans(k=segments, seed=seed, maxIter=60, tol=0.01, weightCol="buyers") for seed in range(starts)]
+    models = in_parallel(buyers.sparkSession, *[partial(run.fit, points) for run in runs])
+    return min(models, key=lambda model: model.summary.trainingCost)
 
-    points = buyers.withColumn("features", vector(scaled))
-    attempts = [partial(KMeans(k=segments, seed=seed, maxIter=60, tol=0.01).fit, points) for seed in range(starts)]
-    model = min(in_parallel(buyers.sparkSession, *attempts), key=lambda fitted: fitted.summary.trainingCost)
+
+def assign(buyers: DataFrame, segments: int = 5, starts: int = 3) -> DataFrame:
+    """Add a ``segment`` to the rows of ``buying_habits``, from 0 for the one that spends least."""
+    features = _scaled_features(buyers)
+    if not features:
+        return buyers.select("user_id", *HABITS, F.lit(0).alias("segment"))
+    model = _fit(buyers, features, segments, starts)
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])
-    return model.transform(points).select("user_id", *HABITS, numbers[F.col("prediction")].alias("segment"))
+    clustered = model.transform(buyers.withColumn("features", vector(features)))
+    return clustered.select("user_id", *HABITS, numbers[F.col("prediction")].alias("segment"))

@@ -45,7 +45,7 @@ def _flag(rows: DataFrame, level: str, suspicions: Mapping[str, Mapping[str, Col
     )
 
 
-def _judge_sessions(events: DataFrame, limits: Limits) -> DataFrame:
+def _assess_sessions(events: DataFrame, limits: Limits) -> DataFrame:
     viewed_at = F.when(F.col("type") == VIEW, F.col("date"))
     # Countries are only counted, and a number in place of the text keeps the aggregation hash-based.
     country = F.when(~is_blank("country"), F.xxhash64(F.upper(F.trim("country"))))
@@ -68,7 +68,7 @@ def _judge_sessions(events: DataFrame, limits: Limits) -> DataFrame:
     return _flag(materialize(sessions), "session", {"crawler": crawling})
 
 
-def _judge_users(sessions: DataFrame, limits: Limits) -> DataFrame:
+def _assess_users(sessions: DataFrame, limits: Limits) -> DataFrame:
     sums = [F.sum(name).alias(name) for name in (*COUNTS, "crawled")]
     hours = F.bit_count(F.bit_or(F.expr("shiftleft(1, hour(started_at))")))
     weighed = sessions.withColumn("crawled", F.when(all_present("suspicion"), F.col("events")))
@@ -94,8 +94,8 @@ def suspects(events: DataFrame, users: DataFrame, limits: Limits = Limits()) ->
     A user is a 'shared_account' for 'many_sessions' or 'all_hours' on one day, or for starting
     sessions in 'many_countries'.
     """
-    sessions = _judge_sessions(events, limits)
-    flagged = materialize(stack([sessions, _judge_users(sessions, limits)]).where(all_present("suspicion")))
+    sessions = _assess_sessions(events, limits)
+    flagged = materialize(stack([sessions, _assess_users(sessions, limits)]).where(all_present("suspicion")))
     shares = [ratio(name, sessions.select(F.sum(name)).scalar()).alias(f"share_of_{name}") for name in COUNTS[1:]]
     valued = lookup(flagged, users.select("user_id", "ltv"), ["user_id"], "left", spread_by=SESSION_KEY)
     return valued.select("level", *SESSION_KEY, "suspicion", "reasons", *COUNTS, *shares, "ltv")

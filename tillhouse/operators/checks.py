@@ -49,11 +49,11 @@ def flag_unknown(rows: DataFrame, parent: DataFrame, key: str, flag: str, row_id
     the unknown ones, which are usually few, and need not be shuffled.
     """
     if fits_broadcast(parent.select(key)):
-        verdicts, otherwise = parent.select(key, F.lit(False).alias(flag)), F.isnotnull(key)
+        findings, otherwise = parent.select(key, F.lit(False).alias(flag)), F.isnotnull(key)
     else:
-        verdicts = materialize(unknown_keys(rows, parent, key)).select(key, F.lit(True).alias(flag))
+        findings = materialize(unknown_keys(rows, parent, key)).select(key, F.lit(True).alias(flag))
         otherwise = F.lit(False)
-    return lookup(rows, verdicts, [key], "left", spread_by=[row_id]).withColumn(flag, F.coalesce(flag, otherwise))
+    return lookup(rows, findings, [key], "left", spread_by=[row_id]).withColumn(flag, F.coalesce(flag, otherwise))
 
 
 def label_broken_rules(rows: DataFrame, rules: Mapping[str, Column], name: str) -> DataFrame:

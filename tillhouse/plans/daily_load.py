@@ -77,7 +77,7 @@ def _load(warehouse: Warehouse, received: DataFrame, items: DataFrame, users: Da
         warehouse.append(FACT_SALES, star.facts(sales, users, star.FEED), batch)
 
     def quarantine() -> None:
-        earlier = warehouse.read_batch(QUARANTINE, *warehouse.batches(QUARANTINE))
+        earlier = warehouse.read_batch(QUARANTINE, *warehouse.batches(QUARANTINE)).select("load_seq").distinct()
         warehouse.append(QUARANTINE, absent_from(countryless(received), earlier, ["load_seq"]), batch)
 
     in_parallel(warehouse.spark, extend_star, quarantine, lambda: warehouse.append(CLEAN_EVENTS, inserted, batch))

@@ -33,7 +33,7 @@ def inactive_user_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how late the feed's events arrive each day, to judge how long a stream has to wait for them."""
+    """Show how late the feed's events arrive each day, to decide how long a stream has to wait for them."""
     return audit.arrival_delays(Shop(spark, data_dir).feed)
 
 

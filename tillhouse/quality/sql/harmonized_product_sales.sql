@@ -2,7 +2,7 @@ WITH spellings AS (
     SELECT field, spelling, count(*) AS uses
     FROM (UNPIVOT shop_items ON category, name, brand INTO NAME field VALUE spelling) GROUP BY ALL
 ),
-preferences AS (
+choices AS (
     SELECT field, spelling,
            first(spelling)
            OVER (PARTITION BY field, lower(strip_accents(spelling)) ORDER BY uses DESC, spelling) AS best
@@ -15,7 +15,7 @@ bought AS (
 SELECT c.best AS category, n.best AS name, b.best AS brand, count(*) AS purchase_count,
        sum(price_in_usd)::DECIMAL(20, 2) AS total_revenue, avg(price_in_usd) AS avg_item_price
 FROM bought JOIN shop_items i USING (item_id)
-LEFT JOIN preferences c ON c.field = 'category' AND c.spelling = i.category
-LEFT JOIN preferences n ON n.field = 'name' AND n.spelling = i.name
-LEFT JOIN preferences b ON b.field = 'brand' AND b.spelling = i.brand
+LEFT JOIN choices c ON c.field = 'category' AND c.spelling = i.category
+LEFT JOIN choices n ON n.field = 'name' AND n.spelling = i.name
+LEFT JOIN choices b ON b.field = 'brand' AND b.spelling = i.brand
 WHERE price_in_usd IS NOT NULL GROUP BY c.best, n.best, b.best
