@@ -45,8 +45,8 @@ def test_run_shows_or_writes_a_result(spark, shops, tmp_path, capsys):
     assert "events_duplicates_after" in capsys.readouterr().out and (tmp_path / "quality_audit").is_dir()
     main(["run", "category_revenue", shops["odd"], "--result", str(tmp_path / "result")])
     assert_matches_spec(spark.read.parquet(str(tmp_path / "result")), "category_revenue", shops["odd"])
-    with pytest.raises(SystemExit, match="stores no tables"):
-        main(["run", "category_revenue", shops["odd"], "--warehouse", str(tmp_path)])
+    with pytest.raises(SystemExit, match="uses no warehouse"):
+        main(["run", "purchase_funnel", shops["odd"], "--warehouse", str(tmp_path)])
 
 
 def test_from_csv_files_and_a_feed_to_a_database(spark, warehouse, export, tmp_path, capsys):

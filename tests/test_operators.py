@@ -105,12 +105,10 @@ def test_row_numbers_have_no_gaps(sliced, chance):
 
 
 def test_running_sums_carry_over_from_slice_to_slice(sliced, chance):
-    rows = [(chance.choice([None, 5, 5, 5, chance.randrange(20)]), n, chance.randrange(-5, 9)) for n in range(600)]
-    expected = []
-    for group in {row[0] for row in rows}:
-        members = [row for row in rows if row[0] == group]
-        expected += [(*row, so_far) for row, so_far in zip(members, accumulate(row[2] for row in members))]
-    found = running_sums(frame(sliced, "key int, id int, x int", rows), ["key"], ["id"], {"so_far": F.col("x")})
+    rows = [(number, chance.choice([5, 5, chance.randrange(-9, 9)])) for number in range(600)]
+    ranked = sorted(rows, key=lambda row: -row[1])
+    expected = [(*row, so_far) for row, so_far in zip(ranked, accumulate(x for _, x in ranked))]
+    found = running_sums(frame(sliced, "id int, x int", rows), [F.desc("x"), "id"], {"so_far": F.col("x")})
     assert_same_rows(found.collect(), expected)
 
 

@@ -1,10 +1,15 @@
 """Every job that SQL can describe returns what its statement does."""
 
+import inspect
+
 import pytest
 
 from tests.comparing import PACKAGE_OF, assert_matches_spec
 from tests.running import HARSH_SETTINGS, own_session, side_by_side
 from tillhouse.cli import all_jobs
+from tillhouse.plans.jobs import warehouse_full_refresh
+
+SALES_REPORTS = [name for name, job in all_jobs().items() if "star_dir" in inspect.signature(job).parameters]
 
 
 @pytest.mark.parametrize("shop", ["small", "odd", "empty"])
@@ -13,3 +18,18 @@ from tillhouse.cli import all_jobs
 def test_job_equals_its_statement(spark, shops, job, shop):
     session = own_session(spark, HARSH_SETTINGS if shop == "odd" else None)
     assert_matches_spec(all_jobs()[job](session, shops[shop]), job, shops[shop])
+
+
+@pytest.fixture(scope="module")
+def star_dir(spark, shops, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("star"))
+    warehouse_full_refresh(spark, shops["odd"], folder)
+    return folder
+
+
+@pytest.mark.parametrize("job", SALES_REPORTS)
+@side_by_side
+def test_report_from_the_fact_table_equals_its_statement(spark, shops, star_dir, job):
+    result = all_jobs()[job](spark, shops["odd"], star_dir)
+    assert not any("shop_events" in file for file in result.inputFiles())
+    assert_matches_spec(result, job, shops["odd"])

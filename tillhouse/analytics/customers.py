@@ -19,7 +19,7 @@ def revenue_ranking(sales: DataFrame) -> DataFrame:
     """All buyers by falling revenue, with the revenue and share of everyone down to their place."""
     buyers = materialize(sales.groupBy("user_id").agg(total("price_in_usd").alias("revenue")))
     sums = {"place": F.lit(1), "cumulative_revenue": F.col("revenue")}
-    ranked = running_sums(buyers, [], [F.desc("revenue"), "user_id"], sums)
+    ranked = running_sums(buyers, [F.desc("revenue"), "user_id"], sums)
     return ranked.withColumns(
         {
             "cumulative_revenue": F.col("cumulative_revenue").cast(REVENUE),

@@ -1,67 +1,75 @@
-"""Entry points of the analyses. Each reads a shop's raw tables from ``data_dir`` and cleans what it needs."""
+"""Entry points of the analyses.
+
+Each reads a shop's raw tables from ``data_dir`` and cleans what it needs. Those that need only the
+sales can take them from the fact table of the warehouse at ``star_dir``, and then skip the log.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.analytics import baskets, customers, lifetime_value, markets, products, sessions, sketches, trends
 from tillhouse.plans.cleaning import clean
 from tillhouse.plans.marts import product_mart
-from tillhouse.plans.star import sales_of, user_dimension_of
+from tillhouse.plans.star import sales_of, stored_sales, user_dimension_of
 from tillhouse.schemas import PRODUCT_KEY
 from tillhouse.sources.shop import Shop
 from tillhouse.sources.warehouse import Warehouse
 
 
-def revenue_by_country_device(spark: SparkSession, data_dir: str) -> DataFrame:
+def _sales(shop: Shop, star_dir: str | None) -> DataFrame:
+    return stored_sales(Warehouse(shop.spark, star_dir)) if star_dir else sales_of(shop)
+
+
+def revenue_by_country_device(spark: SparkSession, data_dir: str, star_dir: str | None = None) -> DataFrame:
     """How revenue is spread over countries and devices."""
-    return markets.revenue_shares(sales_of(Shop(spark, data_dir)))
+    return markets.revenue_shares(_sales(Shop(spark, data_dir), star_dir))
 
 
-def purchase_value_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+def purchase_value_variance(spark: SparkSession, data_dir: str, star_dir: str | None = None) -> DataFrame:
     """How much purchases, and buyers, differ in value within each country and device."""
-    return markets.value_variance(sales_of(Shop(spark, data_dir)))
+    return markets.value_variance(_sales(Shop(spark, data_dir), star_dir))
 
 
-def top_device_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_device_by_country(spark: SparkSession, data_dir: str, star_dir: str | None = None) -> DataFrame:
     """The device that earns the most in each country."""
-    return markets.top_devices(sales_of(Shop(spark, data_dir)))
+    return markets.top_devices(_sales(Shop(spark, data_dir), star_dir))
 
 
-def order_value_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_value_by_market(spark: SparkSession, data_dir: str, star_dir: str | None = None) -> DataFrame:
     """The size and value of whole orders, rather than single units, in each country and device."""
-    return markets.order_values(sales_of(Shop(spark, data_dir)))
+    return markets.order_values(_sales(Shop(spark, data_dir), star_dir))
 
 
-def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_cube(spark: SparkSession, data_dir: str, star_dir: str | None = None) -> DataFrame:
     """Every subtotal of sales by country, device, category and month, so that dashboards only filter."""
-    return markets.cube(sales_of(Shop(spark, data_dir)))
+    return markets.cube(_sales(Shop(spark, data_dir), star_dir))
 
 
-def category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_revenue(spark: SparkSession, data_dir: str, star_dir: str | None = None) -> DataFrame:
     """Categories ranked by revenue."""
-    return products.ranked_categories(sales_of(Shop(spark, data_dir)))
+    return products.ranked_categories(_sales(Shop(spark, data_dir), star_dir))
 
 
-def best_sellers_in_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_sellers_in_category(spark: SparkSession, data_dir: str, star_dir: str | None = None) -> DataFrame:
     """The three most sold products of each category."""
-    return products.best_sellers(sales_of(Shop(spark, data_dir)))
+    return products.best_sellers(_sales(Shop(spark, data_dir), star_dir))
 
 
-def top_selling_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_selling_products(spark: SparkSession, data_dir: str, star_dir: str | None = None) -> DataFrame:
     """The first three products of the product mart."""
     shop = Shop(spark, data_dir)
-    return products.top_products(product_mart(sales_of(shop), shop.items))
+    return products.top_products(product_mart(_sales(shop, star_dir), shop.items))
 
 
-def best_category_avg_price(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_category_avg_price(spark: SparkSession, data_dir: str, star_dir: str | None = None) -> DataFrame:
     """Mean prices, paid and listed, in the three most sold categories."""
     shop = Shop(spark, data_dir)
-    return products.top_category_prices(sales_of(shop), shop.items)
+    return products.top_category_prices(_sales(shop, star_dir), shop.items)
 
 
-def price_band_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_band_sales(spark: SparkSession, data_dir: str, star_dir: str | None = None) -> DataFrame:
     """Which price ranges sell in each category, and which are listed but idle."""
     shop = Shop(spark, data_dir)
-    return products.price_bands(sales_of(shop), shop.items)
+    return products.price_bands(_sales(shop, star_dir), shop.items)
 
 
 def item_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,24 +78,24 @@ def item_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.conversion(shop.events, shop.items)
 
 
-def daily_category_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_category_trend(spark: SparkSession, data_dir: str, star_dir: str | None = None) -> DataFrame:
     """Daily, trailing weekly and cumulative revenue of each category."""
-    return trends.daily_trend(sales_of(Shop(spark, data_dir)))
+    return trends.daily_trend(_sales(Shop(spark, data_dir), star_dir))
 
 
-def monthly_product_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_product_trend(spark: SparkSession, data_dir: str, star_dir: str | None = None) -> DataFrame:
     """Each product's sales month by month, with their growth."""
-    return trends.monthly_trend(sales_of(Shop(spark, data_dir)), by=PRODUCT_KEY)
+    return trends.monthly_trend(_sales(Shop(spark, data_dir), star_dir), by=PRODUCT_KEY)
 
 
-def monthly_category_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_category_trend(spark: SparkSession, data_dir: str, star_dir: str | None = None) -> DataFrame:
     """Each category's sales month by month, with their growth."""
-    return trends.monthly_trend(sales_of(Shop(spark, data_dir)), by=["category"])
+    return trends.monthly_trend(_sales(Shop(spark, data_dir), star_dir), by=["category"])
 
 
-def weekday_hour_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekday_hour_sales(spark: SparkSession, data_dir: str, star_dir: str | None = None) -> DataFrame:
     """Sales by weekday and hour, for timing campaigns and maintenance."""
-    return trends.weekly_rhythm(sales_of(Shop(spark, data_dir)))
+    return trends.weekly_rhythm(_sales(Shop(spark, data_dir), star_dir))
 
 
 def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,10 +103,10 @@ def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.active_users(Shop(spark, data_dir).events)
 
 
-def ltv_revenue_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def ltv_revenue_correlation(spark: SparkSession, data_dir: str, star_dir: str | None = None) -> DataFrame:
     """How closely reported lifetime value follows the revenue in the log."""
     shop = Shop(spark, data_dir)
-    return lifetime_value.revenue_correlation(shop.users, sales_of(shop))
+    return lifetime_value.revenue_correlation(shop.users, _sales(shop, star_dir))
 
 
 def high_ltv_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,19 +120,19 @@ def ltv_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifetime_value.by_country(user_dimension_of(Shop(spark, data_dir)))
 
 
-def buyer_revenue_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def buyer_revenue_ranking(spark: SparkSession, data_dir: str, star_dir: str | None = None) -> DataFrame:
     """All buyers by revenue, showing how much of it the first few bring."""
-    return customers.revenue_ranking(sales_of(Shop(spark, data_dir)))
+    return customers.revenue_ranking(_sales(Shop(spark, data_dir), star_dir))
 
 
-def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def rfm_scores(spark: SparkSession, data_dir: str, star_dir: str | None = None) -> DataFrame:
     """Recency, frequency and spending scores of every buyer, for choosing whom to address."""
-    return customers.rfm(sales_of(Shop(spark, data_dir)))
+    return customers.rfm(_sales(Shop(spark, data_dir), star_dir))
 
 
-def repeat_purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeat_purchase_gaps(spark: SparkSession, data_dir: str, star_dir: str | None = None) -> DataFrame:
     """After how many days buyers buy again, for timing reminders."""
-    return customers.return_gaps(sales_of(Shop(spark, data_dir)))
+    return customers.return_gaps(_sales(Shop(spark, data_dir), star_dir))
 
 
 def purchase_context_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:

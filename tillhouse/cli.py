@@ -45,10 +45,10 @@ def _list(_: argparse.Namespace) -> None:
 def _run(args: argparse.Namespace) -> None:
     """Run one job on a folder of the shop's Parquet tables."""
     job = all_jobs()[args.job]
-    stores_tables = "out_dir" in inspect.signature(job).parameters
-    if args.warehouse and not stores_tables:
-        raise SystemExit(f"{args.job} stores no tables; use --result to keep its rows")
-    result = job(build_session(), args.data_dir, **({"out_dir": args.warehouse} if stores_tables else {}))
+    takes_warehouse = {"out_dir", "star_dir"} & inspect.signature(job).parameters.keys()
+    if args.warehouse and not takes_warehouse:
+        raise SystemExit(f"{args.job} uses no warehouse; pass --result to keep its rows")
+    result = job(build_session(), args.data_dir, **dict.fromkeys(takes_warehouse, args.warehouse))
     if args.result:
         result.write.parquet(args.result)
     else:
@@ -131,7 +131,7 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run, options=[shown])
     run.add_argument("job", choices=all_jobs(), metavar="job")
     run.add_argument("data_dir")
-    run.add_argument("--warehouse", help="keep the tables that the job stores in this folder")
+    run.add_argument("--warehouse", help="where the job keeps its tables, or where a sales report finds the facts")
     run.add_argument("--result", help="write the result to this new Parquet folder instead of showing it")
     command("load-csv", _load_csv, "events", "items", "users", "warehouse", options=[csv, full])
     command("rebuild", _rebuild, "warehouse", options=[full])

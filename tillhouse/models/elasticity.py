@@ -24,7 +24,7 @@ def price_points(purchases: DataFrame, items: DataFrame, updates: DataFrame) ->
     changes = updates.where(all_present("item_id"))
     instants = stack([sold, changes.select(F.col("changed_at").alias("date"))])
     instants = instants.groupBy(F.col("date").alias("changed_at")).agg(or_zero(F.sum("units")).alias("units"))
-    clock = running_sums(instants, [], ["changed_at"], {"so_far": F.col("units")})
+    clock = running_sums(instants, ["changed_at"], {"so_far": F.col("units")})
 
     sold_before = or_zero(F.col("so_far") - F.col("units"))
     states = stack([items, changes.join(clock, "changed_at")]).withColumn("before", sold_before)

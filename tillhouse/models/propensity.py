@@ -56,7 +56,7 @@ def evaluate(scored: DataFrame) -> DataFrame:
     scores = scored.groupBy("probability").agg(
         F.count_if("purchased").alias("bought"), F.count_if(~F.col("purchased")).alias("passed")
     )
-    ranked = running_sums(scores, [], ["probability"], {"passed_so_far": passed})
+    ranked = running_sums(scores, ["probability"], {"passed_so_far": passed})
     well_ordered = F.sum(bought * (F.col("passed_so_far") - passed / 2))
     return ranked.select(
         F.sum(bought + passed).alias("sessions"),

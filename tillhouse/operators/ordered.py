@@ -1,8 +1,7 @@
 """Row numbers, running sums and exact quantiles without sorting a whole group in one task.
 
-Rows are cut into ordered slices by range partitioning, which splits a large group as readily as it
-joins small ones. Each slice is worked on alone and then shifted by the total of the slices before
-it. There is one such offset per shuffle partition, whatever the size of the data.
+Rows are cut into ordered slices. Each slice is worked on alone and then shifted by the total of the
+slices before it, so only one row per slice passes through a single task.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,16 +11,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import or_zero
-from tillhouse.operators.joins import all_present, join_null_safe, stack
+from tillhouse.operators.joins import all_present, stack
 from tillhouse.storage import materialize
 
 
+def _stored_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Add the row's ``_slice``, one per shuffle partition, and an ``_id`` that counts up within it.
+
+    Range bounds come from a sample, so the slices are stored before they are read twice.
+    """
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return materialize(ordered.withColumns({"_slice": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}))
+
+
 def row_numbers(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Add the column ``name``: 1, 2, 3 and so on without gaps, in an ``order`` that has no ties."""
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    marks = {"_slice": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
-    # Range bounds come from a sample, so the slices are stored before they are read twice.
-    sliced = materialize(ordered.withColumns(marks))
+    sliced = _stored_slices(rows, order)
     sizes = sliced.groupBy("_slice").agg(F.count("*").alias("_rows"), F.max("_id").alias("_last_id"))
     last_number = F.sum("_rows").over(Window.orderBy("_slice"))
     offsets = sizes.select("_slice", (last_number - F.col("_last_id")).alias("_offset"))
@@ -29,24 +34,15 @@ def row_numbers(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     return sliced.join(F.broadcast(offsets), "_slice").select(*rows.columns, number.alias(name))
 
 
-def running_sums(
-    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], sums: Mapping[str, Column]
-) -> DataFrame:
-    """Add, for each entry of ``sums``, its total within ``by`` up to and including the row.
-
-    ``order`` must have no ties within a group.
-    """
-    sliced = materialize(rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
-    totals = sliced.groupBy(*by, "_slice").agg(*[F.sum(value).alias(name) for name, value in sums.items()])
-    slices = Window.partitionBy(*by).orderBy("_slice")
-    earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
-    carried = [F.sum(name).over(earlier).alias(f"_before_{name}") for name in sums]
-    # Only the first group of a slice can have begun in an earlier one.
-    offsets = totals.select(*by, "_slice", *carried, F.row_number().over(slices).alias("_nth")).where("_nth > 1")
-
-    so_far = Window.partitionBy("_slice", *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    running = [(F.sum(value).over(so_far) + or_zero(f"_before_{name}")).alias(name) for name, value in sums.items()]
-    return join_null_safe(sliced, F.broadcast(offsets), [*by, "_slice"], "left").select(*rows.columns, *running)
+def running_sums(rows: DataFrame, order: Sequence[Column | str], sums: Mapping[str, Column]) -> DataFrame:
+    """Add, for each entry of ``sums``, its total up to and including the row, in an ``order`` that has no ties."""
+    sliced = _stored_slices(rows, order)
+    totals = sliced.groupBy("_slice").agg(*[F.sum(value).alias(name) for name, value in sums.items()])
+    earlier = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_slice", *[or_zero(F.sum(name).over(earlier)).alias(f"_before_{name}") for name in sums])
+    so_far = Window.partitionBy("_slice").orderBy("_id").rowsBetween(Window.unboundedPreceding, 0)
+    running = [(F.sum(value).over(so_far) + F.col(f"_before_{name}")).alias(name) for name, value in sums.items()]
+    return sliced.join(F.broadcast(offsets), "_slice").select(*rows.columns, *running)
 
 
 def cumulative_counts(counts: DataFrame, by: Sequence[str], value: str, band_width: int = 100) -> DataFrame:

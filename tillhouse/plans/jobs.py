@@ -7,8 +7,7 @@ else in a scratch warehouse, and return their result as read back from it.
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans import cleaning, daily_load, day_folders, event_ids, mart_refresh, marts, refresh, star, updates
-from tillhouse.quality.keys import STAR_REPORT
-from tillhouse.schemas import DIM_DATE, DIM_USERS, ITEM_UPDATES, NEW_EVENTS, STAGING_TABLES, USER_UPDATES
+from tillhouse.schemas import DIM_DATE, DIM_USERS, ITEM_UPDATES, NEW_EVENTS, STAGING_TABLES, STAR_TABLES, USER_UPDATES
 from tillhouse.sources.shop import Shop
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.storage import materialize
@@ -91,18 +90,21 @@ def publish_marts(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def warehouse_full_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rebuild the whole star schema and list the stored tables with their sizes."""
-    shop = Shop(spark, data_dir)
+    """Rebuild the whole star schema, report on its keys and list the stored tables with their sizes."""
+    shop, warehouse = Shop(spark, data_dir), Warehouse.open(spark, out_dir)
     for table in STAGING_TABLES:
         shop.check_schema(table)
-    return refresh.inventory(refresh.refresh_star(Warehouse.open(spark, out_dir), shop.events, shop.items, shop.users))
+    refresh.refresh_star(warehouse, shop.events, shop.items, shop.users)
+    refresh.check_star(warehouse)
+    return refresh.inventory(refresh.read_star(warehouse))
 
 
 def star_key_violations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rebuild the star schema and count the stored rows that break each of its key and not-null rules."""
+    """Count the rows that break each key and not-null rule of the stored star schema, building it if need be."""
     shop, warehouse = Shop(spark, data_dir), Warehouse.open(spark, out_dir)
-    refresh.refresh_star(warehouse, shop.events, shop.items, shop.users)
-    return warehouse.read_report(STAR_REPORT)
+    if not warehouse.has(*STAR_TABLES):
+        refresh.refresh_star(warehouse, shop.events, shop.items, shop.users)
+    return refresh.check_star(warehouse)
 
 
 def incremental_daily_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

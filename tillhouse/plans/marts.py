@@ -6,13 +6,16 @@ from pyspark.sql import functions as F
 from tillhouse.errors import DataError
 from tillhouse.functions.money import mean, ratio, sales_measures, total
 from tillhouse.operators.joins import all_present, stack
-from tillhouse.schemas import PRODUCT_KEY, REVENUE
+from tillhouse.schemas import DIM_ITEM, DIM_USERS, FACT_SALES, PRODUCT_KEY, REVENUE
 from tillhouse.sources.warehouse import Warehouse
 
 CUSTOMER_MART = "customer_purchase_summary"
 PRODUCT_MART = "sales_by_item_category"
 LTV_MART = "user_ltv_summary"
 
+# The stored tables that stand for the sales, the items and the users.
+SOURCES = (FACT_SALES, DIM_ITEM, DIM_USERS)
+
 CUSTOMER_KEY = ["user_id", "country", "device"]
 
 # The column by which a mart is served, highest first. Stored marts are not sorted.

@@ -33,26 +33,33 @@ REVENUE_COLUMNS = {
 }
 
 
-def refresh_star(warehouse: Warehouse, events: DataFrame, items: DataFrame, users: DataFrame) -> dict[str, DataFrame]:
-    """Replace the cleaned log, the dimensions and the facts, and store the star's key violations.
+def refresh_star(warehouse: Warehouse, events: DataFrame, items: DataFrame, users: DataFrame) -> None:
+    """Replace the quarantined and the clean events, the dimensions and the facts.
 
     The log is cleaned once; the later steps read only the columns they need from the stored result.
-    Returns the stored tables by name.
     """
     clean_events, dim_item = in_parallel(
         warehouse.spark,
         lambda: cleaning.store_clean_events(warehouse, events),
         lambda: star.store_item_dimension(warehouse, items),
     )
-    dim_users, dim_date, fact_sales = in_parallel(
+    in_parallel(
         warehouse.spark,
         lambda: warehouse.replace(DIM_USERS, star.user_dimension(users, clean_events)),
         lambda: warehouse.replace(DIM_DATE, star.date_dimension(clean_events)),
         lambda: star.store_facts(warehouse, star.priced_purchases(clean_events, dim_item), users),
     )
-    warehouse.save_report(keys.STAR_REPORT, keys.star_violations(fact_sales, dim_users, dim_item, dim_date))
-    stored = (warehouse.read(QUARANTINE), clean_events, dim_users, dim_item, dim_date, fact_sales)
-    return {table.name: rows for table, rows in zip(STAR_TABLES, stored)}
+
+
+def check_star(warehouse: Warehouse) -> DataFrame:
+    """Store and return the report on the keys and not-null rules of the star schema as it is now."""
+    tables = map(warehouse.read, (FACT_SALES, DIM_USERS, DIM_ITEM, DIM_DATE))
+    return warehouse.save_report(keys.STAR_REPORT, keys.star_violations(*tables))
+
+
+def read_star(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """The tables that :func:`refresh_star` stores, by name."""
+    return {table.name: warehouse.read(table) for table in STAR_TABLES}
 
 
 def store_quality_reports(warehouse: Warehouse, events: DataFrame, items: DataFrame, users: DataFrame) -> None:
@@ -97,13 +104,18 @@ def load_from_staging(warehouse: Warehouse, merge_spellings: bool = False) -> Da
     users = warehouse.read(staging.USERS.table).select(SHOP_USERS.columns)
     if merge_spellings:
         events, items = labels.harmonize_shop(events, items)
-    results, _ = in_parallel(
+    in_parallel(
         warehouse.spark,
         lambda: refresh_star(warehouse, events, items, users),
         lambda: store_quality_reports(warehouse, events, items, users),
     )
+    published, _ = in_parallel(
+        warehouse.spark,
+        lambda: marts.store_marts(warehouse, *map(warehouse.read, marts.SOURCES)),
+        lambda: check_star(warehouse),
+    )
+    results = read_star(warehouse)
     results["quarantine_missing_country"] = results.pop(QUARANTINE.name)
-    published = marts.store_marts(warehouse, results[FACT_SALES.name], results[DIM_ITEM.name], results[DIM_USERS.name])
     return inventory(results | published)
 
 

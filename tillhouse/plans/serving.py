@@ -1,11 +1,9 @@
 """Showing the warehouse to SQL users: within one session, or lastingly in a catalog such as a Hive metastore."""
 
 from tillhouse.plans import marts, staging
-from tillhouse.schemas import DIM_ITEM, DIM_USERS, FACT_SALES, STAR_TABLES, Table
+from tillhouse.schemas import STAR_TABLES, Table
 from tillhouse.sources.warehouse import Warehouse
 
-MART_SOURCES = (FACT_SALES, DIM_ITEM, DIM_USERS)
-
 
 def expose(warehouse: Warehouse) -> None:
     """Give the session a view of each staging and star table, and of the marts over the current facts."""
@@ -13,7 +11,7 @@ def expose(warehouse: Warehouse) -> None:
     staged = [table for export in staging.EXPORTS for table in (export.table, export.rejects) if warehouse.has(table)]
     for table in (*staged, *STAR_TABLES):
         warehouse.read(table).createOrReplaceTempView(table.name)
-    for name, mart in marts.all_marts(*map(warehouse.read, MART_SOURCES)).items():
+    for name, mart in marts.all_marts(*map(warehouse.read, marts.SOURCES)).items():
         marts.serve(name, mart)
 
 
@@ -36,6 +34,6 @@ def publish_table(warehouse: Warehouse, table: Table, database: str) -> None:
 def publish(warehouse: Warehouse, database: str) -> None:
     """Store the marts of the current star schema, and show both as the catalog's ``database``."""
     warehouse.require(*STAR_TABLES)
-    stored = marts.store_marts(warehouse, *map(warehouse.read, MART_SOURCES))
+    stored = marts.store_marts(warehouse, *map(warehouse.read, marts.SOURCES))
     for table in (*STAR_TABLES, *[Table(name, mart.schema) for name, mart in stored.items()]):
         publish_table(warehouse, table, database)

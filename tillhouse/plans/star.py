@@ -8,10 +8,12 @@ from tillhouse.functions.times import calendar_fields
 from tillhouse.operators.checks import key_violations
 from tillhouse.operators.dedup import keep_last
 from tillhouse.operators.joins import all_present, lookup
+from tillhouse.operators.sizes import fits_broadcast
 from tillhouse.plans.cleaning import clean, closing_events, of_type
 from tillhouse.schemas import DIM_ITEM, DIM_USERS, FACT_SALES, PRODUCT_KEY, PURCHASE
 from tillhouse.sources.shop import Shop
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.storage import materialize
 
 # Facts equal in these columns are one sale.
 SALE_KEY = ["date_id", "user_id", "ga_session_id", "item_id", "device"]
@@ -71,6 +73,13 @@ def sales_of(shop: Shop) -> DataFrame:
     return sales(shop.events, shop.items)
 
 
+def stored_sales(warehouse: Warehouse) -> DataFrame:
+    """The stored facts in the form of :func:`sales`, so that reports need not read and clean the log again."""
+    warehouse.require(FACT_SALES, DIM_ITEM)
+    stored = warehouse.read(FACT_SALES).withColumnRenamed("date_id", "date").drop("ltv")
+    return lookup(stored, warehouse.read(DIM_ITEM).select("item_id", "name"), ["item_id"], spread_by=["fact_id"])
+
+
 def facts(purchases: DataFrame, users: DataFrame, origin: str = HISTORY) -> DataFrame:
     """Extend priced purchases to fact rows. A sale by an unknown user stays, with a null ``ltv``.
 
@@ -78,7 +87,11 @@ def facts(purchases: DataFrame, users: DataFrame, origin: str = HISTORY) -> Data
     the feed number their rows independently: ``fact_id`` is ``load_seq`` for the one and
     ``-load_seq - 1`` for the other, which takes no counter and is the same on every replay.
     """
-    valued = lookup(purchases, users.select("user_id", "ltv"), ["user_id"], "left", spread_by=["load_seq"])
+    values = users.select("user_id", "ltv")
+    if not fits_broadcast(values):
+        # A salted join reads its rows twice, which must not mean scanning the log twice.
+        purchases = materialize(purchases)
+    valued = lookup(purchases, values, ["user_id"], "left", spread_by=["load_seq"])
     fact_id = {HISTORY: F.col("load_seq"), FEED: F.bitwise_not("load_seq")}[origin]
     return valued.withColumns({"fact_id": fact_id, "date_id": F.col("date"), **calendar_fields("date")})
 

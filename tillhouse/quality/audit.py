@@ -8,10 +8,9 @@ from tillhouse.functions.text import is_blank
 from tillhouse.functions.times import day_of, seconds_between
 from tillhouse.operators.checks import missing_counts, unknown_keys
 from tillhouse.operators.dedup import duplicates
-from tillhouse.operators.joins import all_present, stack
+from tillhouse.operators.joins import all_present, lookup, stack
 from tillhouse.operators.ordered import exact_quantiles
 from tillhouse.plans.cleaning import clean, located
-from tillhouse.plans.star import sales
 from tillhouse.quality.duplicates import repeated_events
 from tillhouse.schemas import EVENT_KEY, PURCHASE
 
@@ -41,14 +40,15 @@ def stage_counts(events: DataFrame, items: DataFrame) -> DataFrame:
     """For each event day, where its raw rows went: quarantine, repeats, clean events and facts."""
     copies = events.groupBy(EVENT_KEY).agg(F.count("*").alias("raw"), F.count_if(is_blank("country")).alias("blank"))
     survives = F.col("raw") > F.col("blank")
-    entries = stack([copies, sales(events, items).select("date", "price_in_usd")])
+    bought = survives & (F.col("type") == PURCHASE)
+    entries = lookup(copies, items.select("item_id", "price_in_usd"), ["item_id"], "left", spread_by=EVENT_KEY)
     return entries.groupBy(day_of("date").alias("event_day")).agg(
         F.sum("raw").alias("raw_rows"),
         F.sum("blank").alias("quarantined"),
         (F.sum("raw") - F.sum("blank") - F.count_if(survives)).alias("duplicates"),
         F.count_if(survives).alias("clean_rows"),
-        F.count_if(survives & (F.col("type") == PURCHASE)).alias("purchases"),
-        F.count("price_in_usd").alias("facts"),
+        F.count_if(bought).alias("purchases"),
+        F.count_if(bought & all_present("user_id", "price_in_usd")).alias("facts"),
     )
 
 

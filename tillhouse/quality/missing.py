@@ -13,6 +13,7 @@ from tillhouse.operators.joins import stack
 from tillhouse.plans.cleaning import countryless, located
 from tillhouse.schemas import DATE, DOUBLE, EVENT, ITEM, LONG, TEXT, USER, Table, columns
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.storage import materialize
 
 SUMMARY = "missing_value_summary"
 HISTORY = Table(
@@ -60,7 +61,7 @@ def record_days(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
 
 def proposed_countries(events: DataFrame) -> DataFrame:
     """For each countryless event, the user's last known country and how old that knowledge was."""
-    unplaced = countryless(events).select("load_seq", "user_id", "date")
+    unplaced = materialize(countryless(events).select("load_seq", "user_id", "date"))
     return asof_join(unplaced, located(events), ["user_id"], "date", ["load_seq", "country"]).select(
         *unplaced.columns,
         F.col("match.country").alias("proposed_country"),
