@@ -70,14 +70,23 @@ def split_fields(record: Column, width: int, csv: CsvFormat) -> Column:
     return F.when(is_well_shaped(record, width, csv), fields)
 
 
-def ends_inside_quotes(line: Column, csv: CsvFormat, starts_inside: bool = False) -> Column:
-    """True when the line stops in the middle of a quoted field. It may also have begun in one."""
+def ends_inside_quotes(line: Column, csv: CsvFormat) -> Column:
+    """True when the line stops in the middle of a quoted field."""
     separator, field, opened = _patterns(csv)
-    if starts_inside:
-        line = F.concat(F.lit(csv.quote + csv.line_end), line)
     return line.rlike(rf"\A(?:{field}{separator})*+{opened}\z")
 
 
+def ends_with_whole_field(line: Column, csv: CsvFormat) -> Column:
+    """True when the line consists of whole fields, however many."""
+    separator, field, _ = _patterns(csv)
+    return line.rlike(rf"\A(?:{field}{separator})*+{field}\z")
+
+
+def as_continuation(line: Column, csv: CsvFormat) -> Column:
+    """The line as it reads when the one before it has left a quoted field open."""
+    return F.concat(F.lit(csv.quote + csv.line_end), line)
+
+
 def field_text(field: Column, csv: CsvFormat) -> Column:
     """A field without its quotes and escapes; null when it is empty or the bare null marker."""
     quote = re.escape(csv.quote)

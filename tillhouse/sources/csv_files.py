@@ -7,7 +7,7 @@ damage its neighbours. The few records that span lines are put together again af
 import operator
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
@@ -22,7 +22,7 @@ BAD_SHAPE = "bad_shape"
 BAD_VALUE = "bad_value"
 
 # The lines of a file are searched for records that span lines in sections of this length.
-SECTION_LINES = 100_000
+SECTION_LINES = 20_000
 
 
 def read_lines(reader: DataFrameReader | DataStreamReader, folder: str, csv: CsvFormat) -> DataFrame:
@@ -65,29 +65,40 @@ def _number_lines(lines: DataFrame) -> DataFrame:
     return placed.withColumns({name: F.col(name) + F.col("_id") for name in numberings}).drop("block", "_id")
 
 
+def _with_continuations(lines: DataFrame, in_order: WindowSpec, csv: CsvFormat) -> DataFrame:
+    """To each line that ends inside quotes, add the ``extra_lines`` up to the first that does not, and all ``joined``.
+
+    Text is gathered only shortly before a line that could end a record, so a file full of junk costs little.
+    """
+    text, reach = F.col("raw_text"), csv.max_record_lines - 1
+    could_end = csv_fields.ends_with_whole_field(csv_fields.as_continuation(text, csv), csv)
+    piece = F.when(F.max(could_end).over(in_order.rangeBetween(0, reach)), F.struct("line_no", "raw_text"))
+    consecutive = F.filter("ahead", lambda later, at: later.line_no == F.col("line_no") + at + 1).raw_text
+
+    def stays_open(later: Column) -> Column:
+        return csv_fields.ends_inside_quotes(csv_fields.as_continuation(later, csv), csv)
+
+    return (
+        lines.withColumn("piece", piece)
+        .withColumn("ahead", F.collect_list("piece").over(in_order.rangeBetween(1, reach)))
+        .withColumn("following", F.when(csv_fields.ends_inside_quotes(text, csv), consecutive))
+        .withColumn("extra_lines", F.array_position(F.transform("following", stays_open), False).cast("int"))
+        .withColumn("joined", F.concat_ws(csv.line_end, text, F.slice("following", 1, F.col("extra_lines"))))
+    )
+
+
 def _rejoin_lines(lines: DataFrame, width: int, csv: CsvFormat) -> DataFrame:
     """Replace consecutive ``lines`` that together form one well-shaped record by that record.
 
-    Such a record runs from a line that ends inside quotes to the first that does not. Each section
-    of a file is searched alone, with copies of the lines just beyond its two ends.
+    Each section of a file is searched alone, with copies of the lines just beyond its two ends.
     """
     line, margin = F.col("line_no"), 2 * csv.max_record_lines
     sections = F.sequence(F.floor((line - margin) / SECTION_LINES), F.floor((line + margin) / SECTION_LINES))
     in_order = Window.partitionBy("file_name", "section").orderBy("line_no")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-
-    ahead = F.collect_list(F.struct("line_no", "raw_text")).over(in_order.rangeBetween(1, csv.max_record_lines - 1))
-    following = F.filter("ahead", lambda later, at: later.line_no == line + at + 1).raw_text
-    still_open = F.transform("following", lambda text: csv_fields.ends_inside_quotes(text, csv, starts_inside=True))
-    attempts = (
-        lines.withColumn("section", F.explode(sections))
-        .withColumn("ahead", ahead)
-        .withColumn("following", F.when(csv_fields.ends_inside_quotes(F.col("raw_text"), csv), following))
-        .withColumn("extra_lines", F.array_position(still_open, False).cast("int"))
-        .withColumn("joined", F.concat_ws(csv.line_end, "raw_text", F.slice("following", 1, F.col("extra_lines"))))
-    )
+    attempts = _with_continuations(lines.withColumn("section", F.explode(sections)), in_order, csv)
+
     last_line = F.when(csv_fields.is_well_shaped(F.col("joined"), width, csv), line + F.col("extra_lines"))
-    is_free = line > F.coalesce(F.max("last_line").over(earlier), F.lit(0))
+    is_free = line > F.coalesce(F.max("last_line").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     # A record that begins inside an earlier one gives up its claim before any line is removed.
     claims = attempts.withColumn("last_line", last_line).withColumn("last_line", F.when(is_free, F.col("last_line")))
     at_home = F.col("section") == F.floor(line / SECTION_LINES)
