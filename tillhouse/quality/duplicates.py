@@ -39,7 +39,8 @@ def country_conflicts(events: DataFrame) -> DataFrame:
     Cleaning ignores the country and keeps the first row, while :func:`repeated_events` compares
     it. These rows are thus removed without ever showing up as duplicates.
     """
-    per_country = _in_sessions_of_several_countries(located(events)).groupBy(*EVENT_KEY, "country").agg(
+    candidates = _in_sessions_of_several_countries(located(events))
+    per_country = candidates.groupBy(*EVENT_KEY, "country").agg(
         F.min("load_seq").alias("first_seq"), F.count("*").alias("copies")
     )
     per_event = per_country.groupBy(EVENT_KEY).agg(
