@@ -6,17 +6,12 @@ from tests.shops import odd_tables, write_shop
 from tillhouse.session import build_session
 from tillhouse.sources.warehouse import Warehouse
 
-# Thousands of tiny jobs gain nothing from the optimizing compiler, detailed plans or many tasks.
-QUICK_START = {
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-    "spark.sql.ui.explainMode": "simple",
-    "spark.sql.leafNodeDefaultParallelism": "3",
-}
 # The skew tests read stages and finished tasks from the event log; the other bulky events are left out.
 SQL_EVENTS = ["SQLExecutionStart", "SQLAdaptiveExecutionUpdate", "SQLAdaptiveSQLMetricUpdates"]
 LEFT_OUT = [f"org.apache.spark.sql.execution.ui.SparkListener{name}" for name in SQL_EVENTS]
 LEFT_OUT += ["SparkListenerJobStart", "SparkListenerTaskStart", "SparkListenerStageCompleted"]
 TASK_LOG = {
+    "spark.sql.ui.explainMode": "simple",
     "spark.eventLog.enabled": "true",
     "spark.eventLog.compress": "false",
     "spark.eventLog.rolling.enabled": "false",
@@ -30,11 +25,12 @@ def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.leafNodeDefaultParallelism": "3",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.eventLog.dir": str(tmp_path_factory.mktemp("event_log")),
     }
-    session = build_session("local[*]", settings | QUICK_START | TASK_LOG)
+    session = build_session("local[*]", settings | TASK_LOG)
     session.sparkContext.setLogLevel("FATAL")
     return session
 
