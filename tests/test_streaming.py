@@ -82,6 +82,14 @@ def test_a_stream_killed_while_logging_its_first_batch_starts_again(spark, shops
     assert_matches_spec(result, "stream_daily_revenue", shops["odd"])
 
 
+def test_state_has_no_more_partitions_than_the_machine_has_cores(spark, shops, warehouse):
+    session = own_session(spark, {"spark.sql.shuffle.partitions": "2000"})
+    jobs.stream_dedup_bounded(session, shops["small"], warehouse.root)
+    partitions = Path(warehouse.path(f"progress/{dedup.UNIQUE_EVENTS.name}/state/0")).glob("[0-9]*")
+    assert len(list(partitions)) == spark.sparkContext.defaultParallelism
+    assert session.conf.get("spark.sql.shuffle.partitions") == "2000"
+
+
 def test_a_late_row_joins_two_visits(spark, warehouse):
     visits.extend_visits(warehouse, made_up.feed(spark, event(1), event(2, date=after(hours=1))), "a")
     assert visits.read_visits(warehouse).count() == 2

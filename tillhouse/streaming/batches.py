@@ -7,9 +7,10 @@ What a job must remember for longer than any watermark, such as the sales it has
 tables partitioned by day, not in executor state. A batch reads only the days that it touches.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.schemas import Table
@@ -47,6 +48,23 @@ def follow(
     )
 
 
+@contextmanager
+def sized_state(spark: SparkSession) -> Iterator[None]:
+    """On a single machine, give the queries started in this block at most one state partition per core.
+
+    Spark never merges state partitions, and each writes several files in every batch. On a cluster,
+    whose size can change, their number is left to ``spark.sql.shuffle.partitions``.
+    """
+    setting, context = "spark.sql.shuffle.partitions", spark.sparkContext
+    configured = spark.conf.get(setting)
+    if context.master.startswith("local"):
+        spark.conf.set(setting, min(int(configured), context.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, configured)
+
+
 def fill(stream: DataFrame, warehouse: Warehouse, table: Table, every: str | None = None) -> StreamingQuery:
     """Start appending a stream, which may keep state, to ``table``."""
 
@@ -57,4 +75,5 @@ def fill(stream: DataFrame, warehouse: Warehouse, table: Table, every: str | Non
         else:
             warehouse.append(table, rows, batch)
 
-    return follow(stream, warehouse, table.name, append, every)
+    with sized_state(stream.sparkSession):
+        return follow(stream, warehouse, table.name, append, every)
