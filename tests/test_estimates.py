@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.comparing import rows_of, sql_rows
 from tests.running import own_session, side_by_side
 from tillhouse.analytics import jobs, sketches
+from tillhouse.sources.shop import Shop
 
 every_shop = pytest.mark.parametrize("shop", ["medium", "odd", "empty"])
 
@@ -42,6 +43,13 @@ def test_sketches_stay_small_and_count_a_user_once_over_days(spark):
     assert (overall.users, overall.sessions) == pytest.approx((400_000, 900_000), rel=0.03)
 
 
+def test_sketches_of_overlapping_parts_of_the_log_merge_into_those_of_the_whole(spark, shops):
+    log = Shop(spark, shops["odd"]).events
+    first, second = (sketches.daily_audience(log.where(part)) for part in ("load_seq < 3000", "load_seq > 1000"))
+    merged, whole = map(sketches.audience_estimates, (first.unionByName(second), sketches.daily_audience(log)))
+    assert rows_of(merged) == rows_of(whole)
+
+
 @pytest.mark.parametrize("shop", ["large", "odd", "empty"])
 @side_by_side
 def test_ltv_quantiles_have_a_small_rank_error(spark, shops, shop):

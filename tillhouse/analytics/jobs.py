@@ -10,7 +10,7 @@ from tillhouse.analytics import baskets, customers, lifetime_value, markets, pro
 from tillhouse.plans.cleaning import clean
 from tillhouse.plans.marts import product_mart
 from tillhouse.plans.star import sales_of, stored_sales, user_dimension_of
-from tillhouse.schemas import PRODUCT_KEY
+from tillhouse.schemas import PRODUCT_KEY, SHOP_EVENTS
 from tillhouse.sources.shop import Shop
 from tillhouse.sources.warehouse import Warehouse
 
@@ -194,8 +194,8 @@ def frequent_item_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_users(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store daily sketches of users and sessions under ``out_dir`` and estimate longer periods from them."""
-    warehouse = Warehouse.open(spark, out_dir)
-    warehouse.append(sketches.DAILY_AUDIENCE, sketches.daily_audience(Shop(spark, data_dir).events))
+    shop, warehouse = Shop(spark, data_dir), Warehouse.open(spark, out_dir)
+    warehouse.append(sketches.DAILY_AUDIENCE, sketches.daily_audience(shop.events), shop.delivery(SHOP_EVENTS))
     return sketches.audience_estimates(warehouse.read(sketches.DAILY_AUDIENCE))
 
 

@@ -14,11 +14,8 @@ from tillhouse.schemas import AMOUNT, BYTES, DATE, SESSION_KEY, TEXT, Table, col
 # Unlike HyperLogLog's, its estimate does not depend on the order in which values are seen.
 SKETCH_BITS = 14
 
-DAILY_AUDIENCE = Table(
-    "daily_audience_sketches",
-    columns(day=DATE, country=TEXT, users=BYTES, sessions=BYTES),
-    upsert_key=("day", "country"),
-)
+# Merged sketches count nobody twice, so those of late or repeated events can simply be appended.
+DAILY_AUDIENCE = Table("daily_audience_sketches", columns(day=DATE, country=TEXT, users=BYTES, sessions=BYTES))
 
 
 def daily_audience(events: DataFrame) -> DataFrame:

@@ -68,6 +68,7 @@ def seconds_between(earlier: Column | str, later: Column | str) -> Column:
 
 
 def epoch_seconds(time: Column | str) -> Column:
+    """Whole seconds since 1970, taking the time as written."""
     return seconds_between(time_literal("1970-01-01"), time)
 
 

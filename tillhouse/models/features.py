@@ -13,4 +13,5 @@ def log_size(value: Column | str) -> Column:
 
 
 def vector(features: Iterable[Column]) -> Column:
+    """The columns as one MLlib vector; true counts as 1."""
     return array_to_vector(F.array(*[feature.cast("double") for feature in features]))

@@ -26,6 +26,7 @@ def countryless(events: DataFrame) -> DataFrame:
 
 
 def of_type(events: DataFrame, *types: str) -> DataFrame:
+    """The events whose type is exactly one of ``types``."""
     return events.where(F.col("type").isin(*types))
 
 

@@ -41,6 +41,7 @@ def _swap_in_staged_days(warehouse: Warehouse) -> None:
 
 
 def read_days(warehouse: Warehouse) -> DataFrame:
+    """The sales in all day folders."""
     return warehouse.spark.read.schema(SALES_BY_DAY.schema).parquet(warehouse.path(SALES_BY_DAY.name))
 
 

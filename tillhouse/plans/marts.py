@@ -23,6 +23,7 @@ SERVING_ORDER = {CUSTOMER_MART: "total_revenue", PRODUCT_MART: "purchase_count"}
 
 
 def in_session(sales: DataFrame) -> DataFrame:
+    """The sales that the marts cover."""
     return sales.where(all_present("ga_session_id"))
 
 
@@ -61,6 +62,7 @@ def ltv_mart(sales: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def all_marts(sales: DataFrame, items: DataFrame, users: DataFrame) -> dict[str, DataFrame]:
+    """The three marts by name."""
     return {
         CUSTOMER_MART: customer_mart(sales),
         PRODUCT_MART: product_mart(sales, items),

@@ -41,6 +41,7 @@ def content_stamp(spark: SparkSession, path: str) -> str:
 
 
 def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder, so that a stream sees all of its files at once."""
     file_system, destination = _locate(spark, target)
     if not file_system.rename(_locate(spark, source)[1], destination):
         raise OSError(f"cannot move {source} to {target}")

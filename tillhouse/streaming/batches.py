@@ -19,6 +19,13 @@ from tillhouse.storage import scratch_scope
 
 BatchFunction = Callable[[Warehouse, DataFrame, str], object]
 
+# Without Hadoop's native library, the default file manager starts child processes for every local rename.
+LOCAL_STATE_FILES = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 def follow(
     stream: DataFrame,
@@ -49,20 +56,26 @@ def follow(
 
 
 @contextmanager
-def sized_state(spark: SparkSession) -> Iterator[None]:
-    """On a single machine, give the queries started in this block at most one state partition per core.
+def light_local_state(spark: SparkSession) -> Iterator[None]:
+    """On a single machine, keep the state of the queries started in this block in few, cheap files.
 
-    Spark never merges state partitions, and each writes several files in every batch. On a cluster,
-    whose size can change, their number is left to ``spark.sql.shuffle.partitions``.
+    Spark never merges state partitions, and each writes several files in every batch, so there is at
+    most one per core. On a cluster, whose size can change, all settings are left as they are.
     """
-    setting, context = "spark.sql.shuffle.partitions", spark.sparkContext
-    configured = spark.conf.get(setting)
+    partitions, context, settings = "spark.sql.shuffle.partitions", spark.sparkContext, {}
     if context.master.startswith("local"):
-        spark.conf.set(setting, min(int(configured), context.defaultParallelism))
+        settings = {partitions: min(int(spark.conf.get(partitions)), context.defaultParallelism), **LOCAL_STATE_FILES}
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(setting, configured)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def fill(stream: DataFrame, warehouse: Warehouse, table: Table, every: str | None = None) -> StreamingQuery:
@@ -75,5 +88,5 @@ def fill(stream: DataFrame, warehouse: Warehouse, table: Table, every: str | Non
         else:
             warehouse.append(table, rows, batch)
 
-    with sized_state(stream.sparkSession):
+    with light_local_state(stream.sparkSession):
         return follow(stream, warehouse, table.name, append, every)

@@ -13,7 +13,7 @@ from tillhouse.plans.cleaning import located, of_type
 from tillhouse.schemas import EVENT_KEY, PURCHASE, Table
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.storage import materialize
-from tillhouse.streaming.batches import follow, sized_state
+from tillhouse.streaming.batches import follow, light_local_state
 from tillhouse.streaming.dedup import with_event_time
 from tillhouse.streaming.totals import DAILY_REVENUE
 
@@ -40,5 +40,5 @@ def _publish(warehouse: Warehouse, days: DataFrame, batch: str, *, items: DataFr
 
 def start(feed: DataFrame, warehouse: Warehouse, items: DataFrame, every: str | None = None) -> StreamingQuery:
     """Start appending each closed day's revenue per category. The feed must be in ``received_at`` order."""
-    with sized_state(feed.sparkSession):
+    with light_local_state(feed.sparkSession):
         return follow(closed_days(feed), warehouse, "settled", partial(_publish, items=items), every, mode="append")
