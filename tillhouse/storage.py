@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,19 +18,20 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def _glob(spark: SparkSession, pattern: str) -> list[str]:
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted paths that match ``pattern``."""
     file_system, location = _locate(spark, pattern)
     return sorted(found.getPath().toString() for found in file_system.globStatus(location) or [])
 
 
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     """Sorted names of the folders in ``parent`` that a Spark write has completed."""
-    return [marker.split("/")[-2] for marker in _glob(spark, f"{parent}/*/_SUCCESS")]
+    return [marker.split("/")[-2] for marker in glob(spark, f"{parent}/*/_SUCCESS")]
 
 
 def partition_values(spark: SparkSession, table_path: str, column: str) -> list[str]:
     """Sorted values of the ``column=value`` folders in ``table_path``."""
-    return [folder.rpartition("=")[2] for folder in _glob(spark, f"{table_path}/{column}=*")]
+    return [folder.rpartition("=")[2] for folder in glob(spark, f"{table_path}/{column}=*")]
 
 
 def content_stamp(spark: SparkSession, path: str) -> str:
@@ -40,8 +41,8 @@ def content_stamp(spark: SparkSession, path: str) -> str:
     return f"{file_system.getFileStatus(location).getModificationTime()}-{size}"
 
 
-def move_folder(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a folder, so that a stream sees all of its files at once."""
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder. Readers see all of it at once."""
     file_system, destination = _locate(spark, target)
     if not file_system.rename(_locate(spark, source)[1], destination):
         raise OSError(f"cannot move {source} to {target}")
@@ -56,9 +57,7 @@ def _shared_folder(spark: SparkSession) -> str:
     raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """Make a new folder on shared storage. It is removed when the Spark application ends, at the latest."""
-    enclosing = _enclosing_folder.get()
+def _new_folder(spark: SparkSession, enclosing: str | None) -> str:
     folder = f"{enclosing or _shared_folder(spark)}/tillhouse-{uuid.uuid4().hex}"
     file_system, location = _locate(spark, folder)
     file_system.mkdirs(location)
@@ -67,6 +66,20 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """Make a new folder on shared storage. It is removed when the Spark application ends, at the latest."""
+    return _new_folder(spark, _enclosing_folder.get())
+
+
+def shared_file(spark: SparkSession, suffix: str, content: bytes) -> str:
+    """Write a uniquely named file to shared storage, where it stays until the Spark application ends."""
+    path = f"{_new_folder(spark, None)}/tillhouse-{uuid.uuid4().hex}{suffix}"
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(content)
+    return file_system.makeQualified(location).toString()
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch folders made within this block at its end, so that a stream does not pile them up."""

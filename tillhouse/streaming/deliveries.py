@@ -12,7 +12,7 @@ from tillhouse.operators.sizes import input_bytes
 from tillhouse.session import in_parallel
 from tillhouse.sources.feed import BATCH_BYTES, read_feed
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.storage import finished_folders, move_folder, partition_values
+from tillhouse.storage import finished_folders, move, partition_values
 from tillhouse.streaming.batches import follow
 
 MAX_FILES_PER_TASK = 8
@@ -57,7 +57,7 @@ def deliver_in_order(
         for delivery in partition_values(spark, f"{folder}/{backlog}", "delivery")
     ]
     for source, target in waiting:
-        move_folder(spark, source, target)
+        move(spark, source, target)
         catch_up()
     if not waiting:
         catch_up()
