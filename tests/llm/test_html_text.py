@@ -16,6 +16,7 @@ LAYOUTS = {
     "fish &amp; chips&nbsp;&#8364;5 &lt;p&gt;": "fish & chips\xa0€5 <p>",
     "<pre>\n  a\n\n   b</pre>c": "  a\n\n   b\n\nc",
     "<b><p>one</b> two</p>three": "one two\n\nthree",
+    """<A title="a > b" href=/x?y='>1 < 2</a><textarea><b>&amp;</TEXTAREA><i""": "1 < 2<b>&",
     "one</p>two</span></div>": "one\n\ntwo",
     "<head><title>T</title>text before any body": "text before any body",
     "x<ul><li>a<li>b<ol start=9><li>c<li>d<br>e</ol><li>f</ul>y": "x\n\n- a\n- b\n  9. c\n  10. d\n      e\n- f\n\ny",
@@ -53,6 +54,11 @@ def test_no_page_is_too_deep(opening):
     assert render(opening * 20_000 + "deep")[1].endswith("deep")
 
 
+@pytest.mark.parametrize("piece", ["<", "<a ", "<!--", '<a b="', "</", "&", "9", "<tr><td colspan=99 rowspan=9999>a"])
+def test_broken_markup_takes_linear_time(piece):
+    assert render("start<table>&#" + piece * 100_000)[1].startswith("start")
+
+
 NAMES = "p div b span ul ol li dl dd table tbody tr td th caption pre h1 br select option button body".split()
 MARKUP = [f"<{slash}{name}>" for name in NAMES for slash in ("", "/")] + ["<td colspan=3 rowspan=2>"] + [None] * 20
 

@@ -79,6 +79,9 @@ def test_sample(spark, offsets_of, shops):
     assert_counts_add_up(spark, offsets_of, shops["small"])
 
 
-@pytest.mark.parametrize("docs", [odd_documents(), [(1, None)], []], ids=["odd", "null", "empty"])
+LONG_GAPS = [(size, "a" + "\n" * size + " b" + " " * size) for size in (999, 1000, 1001, 1002, 2001, 1_100_000)]
+
+
+@pytest.mark.parametrize("docs", [odd_documents() + LONG_GAPS, [(1, None)], []], ids=["odd", "null", "empty"])
 def test_odd_rows(spark, offsets_of, tmp_path, docs):
     assert_counts_add_up(spark, offsets_of, write_tables(tmp_path, docs))

@@ -66,7 +66,8 @@ class BpeModel:
         self._inner_ids = np.array([ids[symbol] for symbol in _byte_symbols()], np.int32)
         self._final_ids = np.array([ids[symbol + word_end] for symbol in _byte_symbols()], np.int32)
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
-        self._pairs = pd.Index([ids[left] << 32 | ids[right] for left, right in merges], np.int64)
+        pairs = [ids[left] << 32 | ids[right] for left, right in merges]
+        self._pairs, self._ranks = pd.Index(pairs, np.int64), dict(zip(pairs, count()))
         self._merged = np.array([ids[left + right] for left, right in merges], np.int32)
 
         special = {token["content"]: token["id"] for token in definition["added_tokens"]}
@@ -157,8 +158,7 @@ class BpeModel:
         def rank_at(left: int) -> int | None:
             if left < 0 or symbols[left] is None or after[left] == end:
                 return None
-            pair = symbols[left] << 32 | symbols[after[left]]
-            return self._pairs.get_loc(pair) if pair in self._pairs else None
+            return self._ranks.get(symbols[left] << 32 | symbols[after[left]])
 
         waiting = sorted((rank, left) for left in range(end) if (rank := rank_at(left)) is not None)
         while waiting:

@@ -31,7 +31,7 @@ VERBATIM = tags("listing pre textarea xmp")
 # These limits keep padding from outgrowing the text. They never remove any.
 WIDEST_INDENT = 64
 WIDEST_COLUMN = 60
-WIDEST_SPAN = 100
+MOST_COLUMNS = 100
 CELL_GAP = "  "
 
 _OWN_LINE = BLOCKS | tags("caption legend optgroup option")
@@ -237,15 +237,16 @@ class _Renderer:
         rows: list[list[_Cell]] = []
         groups = self._shown(table, ROW_GROUPS, context)
         for group, in_group in sorted(groups, key=lambda shown: ["thead", "tbody", "tfoot"].index(shown[0].tag)):
-            taken_until: dict[int, int] = {}
+            # For the first column of a cell that spans rows: the row that it ends before, and its width.
+            hanging: dict[int, tuple[int, int]] = {}
             for number, (row, in_row) in enumerate(self._shown(group, tags("tr"), in_group)):
                 rows.append([])
                 column = 0
                 for cell, in_cell in self._shown(row, CELLS, in_row):
-                    while taken_until.get(column, 0) > number:
-                        column += 1
-                    span = min(max(_number(cell, "colspan", 1), 1), WIDEST_SPAN)
-                    taken_until |= dict.fromkeys(range(column, column + span), number + _number(cell, "rowspan", 1))
+                    while column < MOST_COLUMNS and column in hanging and hanging[column][0] > number:
+                        column += hanging[column][1]
+                    span = max(min(_number(cell, "colspan", 1), MOST_COLUMNS - column), 1)
+                    hanging[column] = number + _number(cell, "rowspan", 1), span
                     lines = _Lines()
                     yield self._content(cell.children, in_cell._replace(lines=lines, markers=None))
                     if text := str(lines):

@@ -1,9 +1,10 @@
 """Building a page's element tree the way browsers do: with the tags that authors may leave out put back."""
 
+import re
 from collections import defaultdict
 from collections.abc import Collection
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from html import unescape
 
 
 def tags(names: str) -> frozenset[str]:
@@ -40,6 +41,19 @@ _ENDS = {
     **dict.fromkeys(["rp", "rt"], (tags("rp rt"), _SCOPE | tags("ruby"))),
 }
 
+# A comment, a tag or a declaration. Once begun, none can fail to match, so any text is read in one pass.
+_VALUE = r""""[^"]*"?|'[^']*'?|[^\s>]*"""
+_MARKUP = re.compile(
+    rf"<!--(?:-?>|.*?(?:--!?>|\Z))|<(/?)([A-Za-z][^\s/>]*)((?:[^>=]+|=\s*(?:{_VALUE}))*)>?|<[!?/][^>]*>?", re.DOTALL
+)
+_ATTRIBUTE = re.compile(rf"([^\s/=]+)\s*(?:=\s*({_VALUE}))?")
+# Elements whose content is text up to their end tag. Only the first two resolve character references.
+_ESCAPABLE = tags("textarea title")
+_TEXT_ENDS = {
+    tag: re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE)
+    for tag in _ESCAPABLE | tags("iframe noembed noframes noscript script style xmp")
+}
+
 
 @dataclass(slots=True, eq=False)
 class Element:
@@ -50,11 +64,10 @@ class Element:
     strays: list["Element | str"] = field(default_factory=list)
 
 
-class _TreeBuilder(HTMLParser):
+class _TreeBuilder:
     """Knows the depth of every open tag, so that no step searches the stack, however deep the page."""
 
     def __init__(self) -> None:
-        super().__init__()
         self.root = Element("body")
         self._stack = [self.root]
         self._depths: dict[str, list[int]] = defaultdict(list)
@@ -102,8 +115,8 @@ class _TreeBuilder(HTMLParser):
             self._open(Element("tr"))
         self._open(element)
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        element = Element(tag, {name: value or "" for name, value in reversed(attrs)})
+    def start(self, element: Element) -> None:
+        tag = element.tag
         if self._stack[-1].tag == "head" and tag not in _IN_HEAD:
             self._close_to(len(self._stack) - 1)
         if tag in _TABLE_PARTS:
@@ -119,12 +132,11 @@ class _TreeBuilder(HTMLParser):
                 self._close(["table"], _TABLE_SCOPE)
             self._open(element)
 
-    def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self.handle_starttag(tag, attrs)
-        if tag not in VOID and (tag in _IN_HEAD or self._innermost(_FOREIGN)):
-            self.handle_endtag(tag)
+    def may_close_itself(self, tag: str) -> bool:
+        """Whether ``<tag/>`` is a whole element. In plain HTML the slash means nothing."""
+        return tag not in VOID and (tag in _TEXT_ENDS or self._innermost(_FOREIGN) > 0)
 
-    def handle_endtag(self, tag: str) -> None:
+    def end(self, tag: str) -> None:
         depths = self._depths[tag]
         if tag in _FORMATTING and depths and depths[-1] < self._barriers[-1]:
             # As in <b><p>one</b>two</p>: the block goes on, and the element ends with it.
@@ -134,19 +146,39 @@ class _TreeBuilder(HTMLParser):
         elif not self._close(HEADINGS if tag in HEADINGS else [tag], _SCOPE) and tag in ("br", "p"):
             self._add(Element(tag))
 
-    def handle_data(self, data: str) -> None:
+    def text(self, data: str) -> None:
         if self._stack[-1].tag == "head" and data.strip():
             self._close_to(len(self._stack) - 1)
         self._add(data)
 
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Browsers read ``<![`` as the start of a comment, where the base class may raise."""
-        return self.parse_bogus_comment(i, report)
+
+def _resolve_references(text: str) -> str:
+    # Eight digits are already beyond Unicode, and ``int`` refuses thousands.
+    return unescape(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", text) if "&#" in text else text)
+
+
+def _attributes(source: str) -> dict[str, str]:
+    return {name.lower(): value.strip("\"'") for name, value in reversed(_ATTRIBUTE.findall(source))}
 
 
 def parse(html: str) -> Element:
     """The tree of any text, however broken its markup."""
-    builder = _TreeBuilder()
-    builder.feed(html.removeprefix("\N{BYTE ORDER MARK}").replace("\r\n", "\n").replace("\r", "\n").replace("\0", ""))
-    builder.close()
+    html = html.removeprefix("\N{BYTE ORDER MARK}").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
+    builder, at = _TreeBuilder(), 0
+    while markup := _MARKUP.search(html, at):
+        if markup.start() > at:
+            builder.text(_resolve_references(html[at : markup.start()]))
+        (is_end, name, attributes), at = markup.groups(""), markup.end()
+        tag = name.lower()
+        if is_end:
+            builder.end(tag)
+        elif tag:
+            builder.start(Element(tag, _attributes(attributes) if attributes else {}))
+            if attributes.endswith("/") and builder.may_close_itself(tag):
+                builder.end(tag)
+            elif tag in _TEXT_ENDS:
+                content = html[at : _TEXT_ENDS[tag].search(html, at).start()]
+                builder.text(_resolve_references(content) if tag in _ESCAPABLE else content)
+                at += len(content)
+    builder.text(_resolve_references(html[at:]))
     return builder.root

@@ -13,8 +13,9 @@ from tillhouse.llm.ragged import Ragged
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
-# How the byte-level rank files expect a text to be cut before merging.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How the byte-level rank files expect a text to be cut before merging. White space is taken in strides, which
+# changes no match: a character at a time, a run of a million overflows the stack of tiktoken's matcher.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|(?:\s{1000}(?=\s\s))*\s+(?!\S)|\s+"""
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:

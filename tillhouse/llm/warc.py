@@ -45,7 +45,7 @@ def header_field(name: str) -> Column:
 
 
 def _captures(pages: DataFrame) -> DataFrame:
-    payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
+    payload = F.coalesce(F.col("html").cast("string").cast("binary"), F.lit(b""))
     url = F.regexp_replace(F.replace(whole_text(F.col("url")), F.lit(" "), F.lit("%20")), r"\p{Cntrl}", "")
     captures = pages.select(
         F.col("page_id").cast("long"),
