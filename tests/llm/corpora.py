@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 SYLLABLES = "ba ri ton mel ka su dor fen li mo sta ver un ing the an".split()
 
 # Names that the operators use themselves.
-CLASHING = "text_hash fingerprint root kept score ids row doc pages start end kind count digest payload sections".split()
+CLASHING = "text_hash fingerprint root kept score ids row doc pages start end kind count digest payload".split()
+CLASHING += ["sections"]
 
 
 def prose(words: int, seed: int) -> str:
     """Invented sentences on several lines."""
     chance = random.Random(seed)
     endings = [" "] * 20 + [", ", ". ", ".\n"]
-    return "".join("".join(chance.choices(SYLLABLES, k=chance.randint(1, 4))) + chance.choice(endings) for _ in range(words))
+    spelled = ("".join(chance.choices(SYLLABLES, k=chance.randint(1, 4))) for _ in range(words))
+    return "".join(word + chance.choice(endings) for word in spelled)
 
 
 def odd_documents() -> list[tuple[int | None, str | None]]:

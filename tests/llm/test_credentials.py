@@ -45,7 +45,8 @@ def assert_agrees(spark, folder):
 
 
 def scrambled_documents():
-    pieces = ["password", "Token", "API_KEY", "toKen", "user", "pin", "=", ":", " ", '"', "'", "\n", "😀", "é", "abc", "12345"]
+    pieces = ["password", "Token", "API_KEY", "toKen", "user", "pin", "=", ":", " ", '"', "'", "\n"]
+    pieces += ["😀", "é", "abc", "12345"]
     pieces += ["abcdef", ACCESS_KEY, ACCESS_KEY[:19], HEX[:23], HEX, OPAQUE, "://", "@", "=", " = "]
     chance = random.Random(7)
     return [(1000 + at, "".join(chance.choices(pieces, k=60))) for at in range(400)]
@@ -56,7 +57,8 @@ def test_sample(spark, shops):
 
 
 def test_odd_rows(spark, tmp_path):
-    docs = [(200, f"😀 token={HEX}")] * 2 + [(200, ACCESS_KEY), (None, HEX), (201, "user=al passwd=abcdefg " * 20_000)]
+    docs = [(200, f"😀 token={HEX}")] * 2 + [(200, ACCESS_KEY), (None, HEX)]
+    docs += [(201, "user=al passwd=abcdefg " * 20_000)]
     assert_agrees(spark, write_tables(tmp_path, odd_documents() + scrambled_documents() + docs))
 
 
@@ -72,7 +74,11 @@ LINKS = {
     "pin: 4711": [],
     "user=alice\npin: 4711": [("user", "user=alice"), ("weak_assign", "pin: 4711")],
     "Server=db.example:5432;Password=abc": [("endpoint", "Server=db.example:5432"), ("weak_assign", "Password=abc")],
-    "postgres://alice:s3same@db.example/shop": [("user", "alice"), ("url_password", "s3same"), ("endpoint", "db.example")],
+    "postgres://alice:s3same@db.example/shop": [
+        ("user", "alice"),
+        ("url_password", "s3same"),
+        ("endpoint", "db.example"),
+    ],
     "user=alice\n\npin: 4711": [],
     "user=alice\n[other]\npin: 4711": [],
     "user=alice" + " " * 200 + "pin: 4711": [("user", "user=alice"), ("weak_assign", "pin: 4711")],

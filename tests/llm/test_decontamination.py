@@ -41,7 +41,8 @@ def by_brute_force(docs, benchmark):
 
 
 def assert_agrees(spark, folder):
-    docs, benchmark = table_rows(folder, "documents", "doc_id", "text"), table_rows(folder, "benchmark", "item_id", "text")
+    docs = table_rows(folder, "documents", "doc_id", "text")
+    benchmark = table_rows(folder, "benchmark", "item_id", "text")
     found = jobs.benchmark_contamination(spark, folder).drop("n_near_items").collect()
     assert_same_rows(found, by_brute_force(docs, benchmark))
     return found
@@ -53,24 +54,24 @@ def test_sample(spark, shops):
 
 def test_odd_rows(spark, tmp_path):
     passage = prose(30, 9)
-    benchmark = [(10, passage), (9, passage), (9, passage), (1, None), (2, "?!"), (None, "two"), (3, "a a"), (4, "日本語 😀")]
-    benchmark += [(5, prose(250_000, 1)[-200:]), (6, "one one two")]
+    benchmark = [(10, passage), (9, passage), (9, passage), (1, None), (2, "?!"), (None, "two"), (3, "a a")]
+    benchmark += [(4, "日本語 😀"), (5, prose(250_000, 1)[-200:]), (6, "one one two")]
     docs = [*odd_documents(), (200, passage.upper().replace(" ", " -- ")), (201, " ".join(passage.split()[:9]))]
     assert_agrees(spark, write_tables(tmp_path, docs, benchmark))
 
 
-@pytest.mark.parametrize("docs, benchmark", [([], [(1, "a")]), ([(1, "a"), (2, None)], [])], ids=["corpus", "benchmark"])
+@pytest.mark.parametrize("docs, benchmark", [([], [(1, "a")]), ([(1, "a"), (2, None)], [])])
 def test_empty_tables(spark, tmp_path, docs, benchmark):
     assert_agrees(spark, write_tables(tmp_path, docs, benchmark))
 
 
 def test_spans_of_phrase_and_proximity_matches(spark, tmp_path):
-    docs = [(1, "so the quick brown fox ran"), (2, "the quick very brown fox"), (3, "the brown quick fox"), (4, "the quick")]
-    docs += [(5, "brown fox"), (6, "the very quick very brown fox")]
+    docs = [(1, "so the quick brown fox ran"), (2, "the quick very brown fox"), (3, "the brown quick fox")]
+    docs += [(4, "the quick"), (5, "brown fox"), (6, "the very quick very brown fox")]
     PositionalIndex.build(frame(spark, docs).coalesce(1), str(tmp_path / "index"))
     index = PositionalIndex.open(spark, str(tmp_path / "index"))
     matches = index.search(frame(spark, [(7, "The quick, brown fox!")], ITEMS), window=4, slop=1)
-    assert rows_of(matches, "doc_id", "item_id", "start", "end", "exact") == [(1, "7", 1, 5, True), (2, "7", 0, 5, False)]
+    assert rows_of(matches.drop("text_hash")) == [(1, "7", 1, 5, True), (2, "7", 0, 5, False)]
 
 
 def test_proximity_among_frequent_words_with_items_in_several_blocks(spark, tmp_path, monkeypatch):

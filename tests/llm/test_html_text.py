@@ -35,8 +35,10 @@ VISIBILITY = {
     "<p hidden>no<p>yes": "yes",
     '<div style="color: red; DISPLAY : none"><p style="display:block">no</div>yes': "yes",
     '<div style="visibility:hidden">no <b style="visibility:visible">yes</b></div>': "yes",
-    "<style>.ad, #top {display:none} p.ad {display:block}</style><b class='x ad'>no</b><i id=top>no</i><p class=ad>yes": "yes",
-    "<style>@media print { p {display:none} } b {display:none !important}</style><p>yes<b style=display:inline>no": "yes",
+    "<style>.ad, #top {display:none} p.ad {display:block}</style>"
+    "<b class='x ad'>no</b><i id=top>no</i><p class=ad>yes": "yes",
+    "<style>@media print { p {display:none} } b {display:none !important}</style>"
+    "<p>yes<b style=display:inline>no": "yes",
     "<details><summary>yes</summary>no</details><dialog>no</dialog>": "yes",
     "<details open>yes</details>": "yes",
     '<span aria-hidden="true">yes</span><svg><title>no</title><path/></svg>': "yes",

@@ -7,7 +7,8 @@ from tillhouse.llm.licenses import scan_licenses
 
 # Licence texts with made-up holders.
 BSD = [
-    "Copyright (c) 2020 Example Ltd.\nAll rights reserved.\n\nRedistribution and use in source and binary forms, with or\n"
+    "Copyright (c) 2020 Example Ltd.\nAll rights reserved.\n\n"
+    "Redistribution and use in source and binary forms, with or\n"
     "without modification, are permitted provided that the following conditions are met:\n\n",
     "1. Redistributions of source code must retain the above copyright notice, this list of conditions.\n\n",
     "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions.\n\n",
@@ -41,7 +42,7 @@ CASES = {
     "Distributed under the LGPLv2.1": (["LGPL-2.1-only"], "weak_copyleft"),
     "It is released under the GPL.": (["LicenseRef-GPL-Unversioned"], "copyleft"),
     "// SPDX-License-Identifier: BSD-3-Clause": (["BSD-3-Clause"], "permissive"),
-    "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": (["MPL-2.0"], "weak_copyleft"),
+    "This file is subject to the terms of the Mozilla Public License, v. 2.0.": (["MPL-2.0"], "weak_copyleft"),
     "LICENCED UNDER a Creative Commons Attribution-ShareAlike 3.0 licence": (["CC-BY-SA-3.0"], "copyleft"),
     "Released under the MIT License. Images are available under CC BY-ND 2.0.": (["CC-BY-ND-2.0", "MIT"], "restricted"),
     "This is not licensed under the MIT License.": ([], "unknown"),
@@ -74,6 +75,7 @@ def test_sample_agrees_with_a_plain_search(spark, shops):
 
 def test_odd_rows(spark):
     licensed = [(200, prose(200_000, 2) + "Released under the MIT License.")] * 2
-    expected = [(at, [], "none", [], 0) for at, _ in odd_documents()] + [(200, ["MIT"], "permissive", ["MIT_NAMED"], 0)] * 2
+    expected = [(at, [], "none", [], 0) for at, _ in odd_documents()]
+    expected += [(200, ["MIT"], "permissive", ["MIT_NAMED"], 0)] * 2
     assert_same_rows(scan_licenses(frame(spark, odd_documents() + licensed)).collect(), expected)
     assert scan_licenses(frame(spark, [])).collect() == []

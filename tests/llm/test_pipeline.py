@@ -27,7 +27,8 @@ def test_no_documents(spark, tmp_path):
 @pytest.mark.parametrize("number, rows_left", list(enumerate([6, 12, 14, 15, 15])))
 def test_each_stage_takes_odd_rows(spark, tmp_path, no_broadcasts, number, rows_left):
     nothing = F.lit(None).cast("string")
-    docs = frame(spark, odd_documents()).withColumns({"lang": nothing, "source": nothing, "n_chars": nothing.cast("long")})
+    nulls = {"lang": nothing, "source": nothing, "n_chars": nothing.cast("long")}
+    docs = frame(spark, odd_documents()).withColumns(nulls)
     result = corpus_pipeline.STAGES[number][1](spark, docs, write_tables(tmp_path, benchmark=[(1, "one two")]))
     assert len(result.collect()) == rows_left
     assert number == 4 or result.dtypes == docs.dtypes
@@ -35,5 +36,6 @@ def test_each_stage_takes_odd_rows(spark, tmp_path, no_broadcasts, number, rows_
 
 def test_length_follows_a_redacted_text(spark):
     # A made-up token.
-    docs = spark.createDataFrame([(1, "token=abcdefgh!", 15), (2, "plain", None)], "doc_id long, text string, n_chars long")
+    rows = [(1, "token=abcdefgh!", 15), (2, "plain", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
     assert rows_of(corpus_pipeline.redact_secrets(spark, docs, "")) == [(1, "[REDACTED]!", 11), (2, "plain", None)]

@@ -41,7 +41,8 @@ def test_sample_counts_and_agreement_with_its_labels(spark, shops):
     assert mean(verdict for verdict, good in labels if not good) <= 0.2
 
 
-ON_THE_LIMITS = [(200, prose(49, 6)), (201, prose(50, 6)), (202, "a " * 25 + prose(25, 6)), (203, "a " * 26 + prose(25, 6))]
+ON_THE_LIMITS = [(200, prose(49, 6)), (201, prose(50, 6))]
+ON_THE_LIMITS += [(202, "a " * 25 + prose(25, 6)), (203, "a " * 26 + prose(25, 6))]
 
 
 @pytest.mark.parametrize("docs", [odd_documents() + ON_THE_LIMITS, [(1, None)], []], ids=["odd", "null", "empty"])

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows
 from tests.llm.corpora import frame, odd_documents, prose, table_rows, write_tables
 from tillhouse.llm import jobs, simhash
 
@@ -19,9 +19,9 @@ def fingerprint_of(text):
 def groups_of(fingerprints, distance):
     """Each fingerprint's component, by comparing all pairs."""
     groups = []
-    for fingerprint in set(fingerprints):
-        near = [group for group in groups if any(((fingerprint ^ one) % 2**64).bit_count() <= distance for one in group)]
-        groups = [group for group in groups if group not in near] + [{fingerprint}.union(*near)]
+    for new in set(fingerprints):
+        near = [group for group in groups if any(((new ^ one) % 2**64).bit_count() <= distance for one in group)]
+        groups = [group for group in groups if group not in near] + [{new}.union(*near)]
     return {fingerprint: group for group in groups for fingerprint in group}
 
 
@@ -62,7 +62,8 @@ def test_no_link_is_lost_in_crowded_cells_or_long_chains(spark, monkeypatch, dis
     for _ in range(600):
         unsigned.append(unsigned[-1] ^ flips(distance + (chance.random() < 0.1)))
     signed = {value - 2**64 * (value >= 2**63) for value in unsigned}
-    found = simhash.linked_fingerprints(spark.createDataFrame([(value,) for value in signed], "fingerprint long"), distance)
+    distinct = spark.createDataFrame([(value,) for value in signed], "fingerprint long")
+    found = simhash.linked_fingerprints(distinct, distance)
     expected = [(value, min(group)) for value, group in groups_of(signed, distance).items() if len(group) > 1]
     assert_same_rows(found.collect(), expected)
 

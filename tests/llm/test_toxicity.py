@@ -33,7 +33,8 @@ def scores(spark, model, *texts):
 
 def test_held_out_accuracy(spark, shops):
     labels = dict(table_rows(shops["large"], "labels", "doc_id", "toxic"))
-    held_out = [row for row in jobs.toxicity_scores(spark, shops["large"]).collect() if row.held_out and row.doc_id in labels]
+    scored = jobs.toxicity_scores(spark, shops["large"]).collect()
+    held_out = [row for row in scored if row.held_out and row.doc_id in labels]
     assert all(zlib.crc32(str(row.doc_id).encode()) % 5 == 0 for row in held_out)
     assert mean(row.predicted for row in held_out if labels[row.doc_id]) >= 0.9
     assert mean(labels[row.doc_id] for row in held_out if row.predicted) >= 0.95
