@@ -13,7 +13,6 @@ from tests.csv_by_hand import outcomes
 from tests.running import HARSH_SETTINGS, own_session
 from tillhouse.functions.csv_fields import CsvFormat
 from tillhouse.plans.staging import EVENTS, ITEMS, USERS, load_csv, load_outcome
-from tillhouse.sources import csv_files
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.csv_ingest import FILE_LEDGER, watch_folder
 
@@ -57,13 +56,12 @@ def test_every_odd_field_is_read_as_by_hand(spark, tmp_path, export, choices):
     assert load(warehouse, export, write_file(tmp_path / "a.csv", *records)) == outcomes(records, export)
 
 
-def test_records_that_span_lines_survive_any_split_of_the_file(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_files, "SECTION_LINES", 25)
+def test_records_that_span_lines_survive_any_split_of_the_file(spark, tmp_path):
     names = ["plain", '"two\nlines"', '"with, a\ncomma, too"', '"a gap\n\nin it"', '"at the end\n"', '"a\n""b""\nc"']
     chance = random.Random(3)
     records = [f"{number},{chance.choice(names)},{chance.choice(names)},S,Hats,1.50" for number in range(300)]
     warehouse = Warehouse.open(own_session(spark, {"spark.sql.files.maxPartitionBytes": "900"}))
-    found = load(warehouse, ITEMS, write_file(tmp_path / "a.csv", *records), CsvFormat(max_record_lines=5))
+    found = load(warehouse, ITEMS, write_file(tmp_path / "a.csv", *records))
     assert found == outcomes(records, ITEMS)
     assert {status for status, *_ in found} == {"loaded"}
 
@@ -73,10 +71,25 @@ def test_an_unclosed_quote_damages_no_other_record(warehouse, tmp_path):
     assert load(warehouse, ITEMS, write_file(tmp_path / "in" / "a.csv", *records)) == outcomes(records, ITEMS)
 
 
-def test_the_lines_of_an_overlong_record_are_all_kept_as_rejects(warehouse, tmp_path):
-    folder = write_file(tmp_path / "in" / "a.csv", '1,"a\nb\nc",b,c,d,1')
-    assert load_csv(warehouse, ITEMS, folder, CsvFormat(max_record_lines=2)).isEmpty()
-    assert rows_of(warehouse.read(ITEMS.rejects), "line_no", "raw_text") == [(2, '1,"a'), (3, "b"), (4, 'c",b,c,d,1')]
+def test_a_record_may_have_any_number_of_lines_and_they_may_look_like_records(warehouse, tmp_path):
+    records = ['1,"Mug\n12, blue",Acme,S,Mugs,9.00', "12,Cap,Acme,S,Hats,5.00", '2,"' + "a\n" * 30_000 + '",b,c,d,1']
+    records += ['3,"x\n4,a,b,c,d,4\ny",b,"\n",d,3']
+    assert load(warehouse, ITEMS, write_file(tmp_path / "in" / "a.csv", *records)) == outcomes(records, ITEMS)
+
+
+def test_a_record_does_not_reach_into_the_next_file(warehouse, tmp_path):
+    write_file(tmp_path / "in" / "a.csv", '4,"open')
+    folder = write_file(tmp_path / "in" / "b.csv", 'shut",b,v,c,2.00')
+    assert [status for status, *_ in load(warehouse, ITEMS, folder)] == ["bad_shape"] * 2
+
+
+def test_records_with_a_terminator_of_their_own_are_never_fused_or_split(warehouse, tmp_path):
+    records = ['4,"open', 'shut",US,mobile,view_item,3,', '1,"a\nb\nc', '1,2,"U\nS",mobile,view_item,3,']
+    csv = CsvFormat(line_end="\x1e", multiline=False)
+    folder = write_file(tmp_path / "in" / "a.csv", *records, line_end=csv.line_end)
+    watch_folder(warehouse, folder, csv).awaitTermination()
+    assert rows_of(warehouse.read(FILE_LEDGER), "records", "bad_shape", "loaded") == [(4, 3, 1)]
+    assert load(warehouse, EVENTS, folder, csv) == outcomes(records, EVENTS)
 
 
 def test_the_first_file_wins_a_key_and_rejects_tell_where_they_were(warehouse, tmp_path):
@@ -93,7 +106,7 @@ def test_the_first_file_wins_a_key_and_rejects_tell_where_they_were(warehouse, t
 
 def test_another_dialect(warehouse, tmp_path):
     folder = write_file(tmp_path / "in" / "a.csv", "1|'it''s|here\nnow'|a,b|NULL|\"|2", line_end="\r\n")
-    csv = CsvFormat(separator="|", quote="'", line_end="\r\n", null_marker="NULL", max_record_lines=1)
+    csv = CsvFormat(separator="|", quote="'", line_end="\r\n", null_marker="NULL", multiline=False)
     assert load(warehouse, ITEMS, folder, csv) == [("loaded", 1, "it's|here\nnow", "a,b", None, '"', Decimal(2))]
 
 

@@ -26,9 +26,9 @@ VALUE_PATTERNS = {
 class CsvFormat:
     """How CSV files are written.
 
-    A quote inside a quoted field is doubled or follows a backslash. ``max_record_lines`` is the
-    number of lines that line breaks in quoted fields can spread one record over; the lines of a
-    longer record are kept among the rejects. ``time_format`` is a Spark datetime pattern, for times
+    A quote inside a quoted field is doubled or follows a backslash. With ``multiline``, a quoted field may
+    hold any number of line ends. Without it every line end closes a record, which is faster and keeps an
+    unclosed quote from ever reaching a later line. ``time_format`` is a Spark datetime pattern, for times
     that are not written like 2021-01-31 23:59:59.
     """
 
@@ -37,7 +37,7 @@ class CsvFormat:
     line_end: str = "\n"
     null_marker: str = r"\N"
     header_lines: int = 1
-    max_record_lines: int = 64
+    multiline: bool = True
     time_format: str | None = None
 
     def __post_init__(self) -> None:
@@ -82,6 +82,12 @@ def ends_with_whole_field(line: Column, csv: CsvFormat) -> Column:
     return line.rlike(rf"\A(?:{field}{separator})*+{field}\z")
 
 
+def separators(line: Column, csv: CsvFormat) -> Column:
+    """How many of the line's separators stand between fields rather than in quotes."""
+    separator, field, _ = _patterns(csv)
+    return F.regexp_count(line, F.lit(rf"\G{field}{separator}"))
+
+
 def as_continuation(line: Column, csv: CsvFormat) -> Column:
     """The line as it reads when the one before it has left a quoted field open."""
     return F.concat(F.lit(csv.quote + csv.line_end), line)

@@ -68,7 +68,8 @@ def load_csv(warehouse: Warehouse, export: Export, folder: str, csv: CsvFormat =
     All other records replace its table of rejects, with file, line, text and reason. Of the
     records that share a primary key, the first is loaded.
     """
-    records = to_records(read_lines(warehouse.spark.read, folder, csv), export.fields, csv)
+    lines = read_lines(warehouse.spark.read, folder, csv)
+    records = to_records(lines, export.fields, csv, keep_text=bool(export.primary_key))
     if export.primary_key:
         records = _enforce_key(records, export.primary_key)
     staged, _ = in_parallel(

@@ -1,13 +1,13 @@
 """Reading CSV files into typed records, each with its place in the files and a status.
 
-Files are read as plain lines, so a large file is split over many tasks and a broken record cannot
-damage its neighbours. The few records that span lines are put together again afterwards.
+Files are read as plain lines, so a large file is split over many tasks. Lines are put together again
+only where they form one well-shaped record, so a broken record does not swallow its neighbours.
 """
 
 import operator
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
@@ -15,15 +15,13 @@ from pyspark.sql.types import StructType
 
 from tillhouse.functions import csv_fields
 from tillhouse.functions.csv_fields import CsvFormat
+from tillhouse.operators.ordered import running_sums
 from tillhouse.storage import materialize
 
 LOADED = "loaded"
 BAD_SHAPE = "bad_shape"
 BAD_VALUE = "bad_value"
 
-# The lines of a file are searched for records that span lines in sections of this length.
-SECTION_LINES = 20_000
-
 
 def read_lines(reader: DataFrameReader | DataStreamReader, folder: str, csv: CsvFormat) -> DataFrame:
     """The lines of all files under ``folder``, from ``spark.read`` or ``spark.readStream``."""
@@ -65,59 +63,64 @@ def _number_lines(lines: DataFrame) -> DataFrame:
     return placed.withColumns({name: F.col(name) + F.col("_id") for name in numberings}).drop("block", "_id")
 
 
-def _with_continuations(lines: DataFrame, in_order: WindowSpec, csv: CsvFormat) -> DataFrame:
-    """To each line that ends inside quotes, add the ``extra_lines`` up to the first that does not, and all ``joined``.
+def _multiline_records(lines: DataFrame, width: int, csv: CsvFormat) -> DataFrame:
+    """The ``first`` and ``last`` ``load_seq`` of each well-shaped record that spans lines, however many.
 
-    Text is gathered only shortly before a line that could end a record, so a file full of junk costs little.
+    Only lines with a quote can open or close one. A record that a line leaves open runs to the next line
+    that does not keep it open, so running counts of such lines and of separators pair the two ends.
     """
-    text, reach = F.col("raw_text"), csv.max_record_lines - 1
-    could_end = csv_fields.ends_with_whole_field(csv_fields.as_continuation(text, csv), csv)
-    piece = F.when(F.max(could_end).over(in_order.rangeBetween(0, reach)), F.struct("line_no", "raw_text"))
-    consecutive = F.filter("ahead", lambda later, at: later.line_no == F.col("line_no") + at + 1).raw_text
-
-    def stays_open(later: Column) -> Column:
-        return csv_fields.ends_inside_quotes(csv_fields.as_continuation(later, csv), csv)
-
-    return (
-        lines.withColumn("piece", piece)
-        .withColumn("ahead", F.collect_list("piece").over(in_order.rangeBetween(1, reach)))
-        .withColumn("following", F.when(csv_fields.ends_inside_quotes(text, csv), consecutive))
-        .withColumn("extra_lines", F.array_position(F.transform("following", stays_open), False).cast("int"))
-        .withColumn("joined", F.concat_ws(csv.line_end, text, F.slice("following", 1, F.col("extra_lines"))))
+    text = F.col("raw_text")
+    continued = csv_fields.as_continuation(text, csv)
+    marks = lines.where(text.contains(csv.quote)).select(
+        "load_seq",
+        "file_name",
+        F.when(csv_fields.ends_inside_quotes(text, csv), csv_fields.separators(text, csv)).alias("opened_after"),
+        (~csv_fields.ends_inside_quotes(continued, csv)).cast("int").alias("stop"),
+        csv_fields.ends_with_whole_field(continued, csv).alias("closes"),
+        csv_fields.separators(continued, csv).alias("separators"),
     )
+    counts = {"stops": F.col("stop"), "fields": F.col("separators")}
+    marks = running_sums(materialize(marks), ["load_seq"], counts)
+    ending = ["file_name", "stops", "fields"]
+    awaited = {"stops": F.col("stops") + 1, "fields": F.col("fields") + width - 1 - F.col("opened_after")}
+    firsts = marks.where(F.isnotnull("opened_after")).withColumns(awaited).select(*ending, "load_seq")
+    lasts = marks.where("closes").select(*ending, F.col("load_seq").alias("last"))
+    possible = materialize(firsts.join(lasts, ending).select("load_seq", "last"))
+    # A line that closes one record does not open another.
+    free = possible.join(possible.select(F.col("last").alias("load_seq")), "load_seq", "left_anti")
+    return free.groupBy("last").agg(F.min("load_seq").alias("first"))
 
 
 def _rejoin_lines(lines: DataFrame, width: int, csv: CsvFormat) -> DataFrame:
-    """Replace consecutive ``lines`` that together form one well-shaped record by that record.
+    """Replace the ``lines`` that together form one well-shaped record by that record. No others are shuffled."""
+    text = F.col("raw_text")
+    if lines.where(text.contains(csv.quote) & csv_fields.ends_inside_quotes(text, csv)).isEmpty():
+        return lines
+    spans = _multiline_records(lines, width, csv)
+    parts = materialize(spans.select("first", F.explode(F.sequence("first", "last")).alias("load_seq")))
+    in_order = F.sort_array(F.collect_list(F.struct("load_seq", "raw_text"))).raw_text
+    joined = lines.join(parts, "load_seq").groupBy("first", "file_name").agg(
+        F.min("line_no").alias("line_no"), F.array_join(in_order, csv.line_end).alias("raw_text")
+    )
+    return lines.join(parts, "load_seq", "left_anti").unionByName(joined.withColumnRenamed("first", "load_seq"))
 
-    Each section of a file is searched alone, with copies of the lines just beyond its two ends.
-    """
-    line, margin = F.col("line_no"), 2 * csv.max_record_lines
-    sections = F.sequence(F.floor((line - margin) / SECTION_LINES), F.floor((line + margin) / SECTION_LINES))
-    in_order = Window.partitionBy("file_name", "section").orderBy("line_no")
-    attempts = _with_continuations(lines.withColumn("section", F.explode(sections)), in_order, csv)
-
-    last_line = F.when(csv_fields.is_well_shaped(F.col("joined"), width, csv), line + F.col("extra_lines"))
-    is_free = line > F.coalesce(F.max("last_line").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    # A record that begins inside an earlier one gives up its claim before any line is removed.
-    claims = attempts.withColumn("last_line", last_line).withColumn("last_line", F.when(is_free, F.col("last_line")))
-    at_home = F.col("section") == F.floor(line / SECTION_LINES)
-    records = claims.withColumn("is_free", is_free).where(F.col("is_free") & at_home)
-    text = F.when(F.isnull("last_line"), F.col("raw_text")).otherwise(F.col("joined"))
-    return records.withColumn("raw_text", text).select(lines.columns)
-
-
-def to_records(lines: DataFrame, schema: StructType, csv: CsvFormat) -> DataFrame:
+
+def to_records(lines: DataFrame, schema: StructType, csv: CsvFormat, keep_text: bool = False) -> DataFrame:
     """The parsed records of :func:`read_lines`, without the headers.
 
     ``line_no`` is the line on which a record starts; ``load_seq`` counts lines through all files in
     the order of their paths. Header names are not looked at, so a file's ``id`` can be ``item_id``.
-    A line that loads by itself is never taken for a part of the record before it.
+    A loaded record has its ``raw_text`` only with ``keep_text``.
     """
-    parsed = materialize(parse_records(lines.withColumn("_id", F.monotonically_increasing_id()), schema, csv))
-    records = _number_lines(parsed).where(F.col("line_no") > csv.header_lines)
-    if csv.max_record_lines == 1:
-        return records
-    rejected = records.where(F.col("status") != LOADED).drop("status", *schema.names)
-    rejoined = materialize(parse_records(_rejoin_lines(rejected, len(schema), csv), schema, csv))
-    return records.where(F.col("status") == LOADED).unionByName(rejoined)
+
+    def parsed(records: DataFrame) -> DataFrame:
+        text = F.when(F.lit(keep_text) | (F.col("status") != LOADED), F.col("raw_text"))
+        return materialize(parse_records(records, schema, csv).withColumn("raw_text", text))
+
+    def placed(stored: DataFrame) -> DataFrame:
+        return _number_lines(stored).where(F.col("line_no") > csv.header_lines)
+
+    lines = lines.withColumn("_id", F.monotonically_increasing_id())
+    if csv.multiline:
+        return parsed(_rejoin_lines(placed(materialize(lines)), len(schema), csv))
+    return placed(parsed(lines))
