@@ -3,7 +3,7 @@ import os
 import pytest
 
 from tests.shops import odd_tables, write_shop
-from tillhouse.session import build_session
+from tillhouse.session import LOCAL_DISK_SETTINGS, build_session
 from tillhouse.sources.warehouse import Warehouse
 
 # The skew tests read stages and finished tasks from the event log; the other bulky events are left out.
@@ -30,7 +30,7 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.eventLog.dir": str(tmp_path_factory.mktemp("event_log")),
     }
-    session = build_session("local[*]", settings | TASK_LOG)
+    session = build_session("local[*]", settings | LOCAL_DISK_SETTINGS | TASK_LOG)
     session.sparkContext.setLogLevel("FATAL")
     return session
 
@@ -43,7 +43,9 @@ def warehouse(spark, tmp_path):
 @pytest.fixture(scope="session")
 def shops(tmp_path_factory):
     """Folders of shop tables by name: three sample sizes, a shop full of edge cases and an empty one."""
-    samples = os.environ["TEST_DATA_DIR"]
+    samples = os.environ.get("TEST_DATA_DIR")
+    if not samples:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return {
         "small": f"{samples}/sf0.001",
         "medium": f"{samples}/sf0.01",

@@ -12,14 +12,12 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.cli import all_jobs
-from tillhouse.schemas import STAGING_TABLES
-from tillhouse.sources.day_partitions import SPLIT_SETTING
+from tillhouse.schemas import ITEM_UPDATES, STAGING_TABLES, USER_UPDATES
 from tillhouse.storage import scratch_folder
 
-# With these, joins and writes take the paths meant for large tables, and any use of the time zone shows.
+# With these, joins take the paths meant for large tables, and any use of the time zone shows.
 HARSH_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
-    SPLIT_SETTING: "0",
     "spark.sql.session.timeZone": "America/Los_Angeles",
 }
 
@@ -36,8 +34,8 @@ def run_on_growing_feed(
 ) -> DataFrame:
     """Run a job after each of the ``parts`` has been added to a copy of ``shop``, and return its last result."""
     data_dir, out_dir = scratch_folder(spark), scratch_folder(spark)
-    for staged in STAGING_TABLES:
-        shutil.copy(f"{shop}/{staged.name}.parquet", data_dir)
+    for name in {other.name for other in (*STAGING_TABLES, ITEM_UPDATES, USER_UPDATES)} - {table}:
+        shutil.copy(f"{shop}/{name}.parquet", data_dir)
     landing = Path(data_dir, f"{table}.parquet")
     landing.mkdir()
     for number, part in enumerate(parts):

@@ -67,9 +67,9 @@ def test_from_csv_files_and_a_feed_to_a_database(spark, warehouse, export, tmp_p
     assert rows_of(spark.table("shop.fact_sales"), "user_id") == [(1,), (2,), (9,)]
     assert rows_of(spark.table("shop.sales_by_item_category")) == [("Hats", "Cap, red", "Acme", 2, Decimal(20), 10.0)]
 
-    main(["superseded", warehouse.root, "fact_sales", "user_ltv_summary"])
+    main(["superseded", warehouse.root, "dim_item", "user_ltv_summary"])
     (folder,) = capsys.readouterr().out.split()
-    assert folder.startswith(warehouse.path("user_ltv_summary"))
+    assert warehouse.path("_superseded/user_ltv_summary") in folder
 
 
 def test_watched_files_join_the_staging_table_and_the_next_rebuild(spark, warehouse, export, tmp_path):

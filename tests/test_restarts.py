@@ -7,15 +7,26 @@ from tests.running import own_session, side_by_side
 from tillhouse.cli import all_jobs
 from tillhouse.plans import updates
 from tillhouse.plans.cleaning import LOCATED_EVENTS
-from tillhouse.schemas import CLEAN_EVENTS, DIM_DATE, EVENT_KEY, FACT_SALES, QUARANTINE
+from tillhouse.schemas import CLEAN_EVENTS, DIM_DATE, DIM_ITEM, DIM_USERS, EVENT_KEY, FACT_SALES, QUARANTINE
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming import dedup
+from tillhouse.streaming import dedup, settled
 
 BLANK = "coalesce(trim(country, ' '), '') = ''"
 BLANK_IN_LOG = f"SELECT load_seq FROM shop_events WHERE {BLANK}"
 BLANK_IN_FEED = f"SELECT load_seq FROM new_events WHERE {BLANK}"
 QUARANTINED_LOG = (QUARANTINE, ["load_seq"], BLANK_IN_LOG)
 ALL_DATES = (DIM_DATE, ["date_id"], "SELECT DISTINCT date FROM clean_with_feed WHERE date IS NOT NULL")
+STAR_WITH_FEED = [
+    (CLEAN_EVENTS, EVENT_KEY, f"SELECT {', '.join(EVENT_KEY)} FROM clean_with_feed"),
+    (FACT_SALES, ["user_id", "item_id", "date_id"], "SELECT user_id, item_id, date FROM sales_with_feed"),
+    (QUARANTINE, ["load_seq"], f"{BLANK_IN_LOG} UNION ALL {BLANK_IN_FEED}"),
+    ALL_DATES,
+]
+UNUSABLE = f"SELECT load_seq FROM new_events WHERE ({BLANK} OR load_seq NOT IN (SELECT load_seq FROM on_time))"
+RELOADED_USERS = """
+SELECT u.*, e.country, e.device, e.date AS last_event_at FROM merged_users u LEFT JOIN clean e USING (user_id)
+QUALIFY row_number() OVER (PARTITION BY u.user_id ORDER BY e.date DESC NULLS LAST, e.load_seq DESC) = 1
+"""
 
 # For each job, the tables that it fills beside its result: some columns of each, and what they must hold.
 SIDE_TABLES = {
@@ -24,11 +35,11 @@ SIDE_TABLES = {
     "assign_event_ids": [],
     "publish_marts": [],
     "warehouse_full_refresh": [QUARANTINED_LOG, (FACT_SALES, ["load_seq"], "SELECT load_seq FROM sales")],
-    "incremental_daily_load": [
-        (CLEAN_EVENTS, EVENT_KEY, f"SELECT {', '.join(EVENT_KEY)} FROM clean_with_feed"),
-        (FACT_SALES, ["user_id", "item_id", "date_id"], "SELECT user_id, item_id, date FROM sales_with_feed"),
-        (QUARANTINE, ["load_seq"], f"{BLANK_IN_LOG} UNION ALL {BLANK_IN_FEED}"),
-        ALL_DATES,
+    "incremental_daily_load": STAR_WITH_FEED,
+    "compact_warehouse": [],
+    "restate_facts": [
+        (DIM_ITEM, DIM_ITEM.columns, f"SELECT {', '.join(DIM_ITEM.columns)} FROM merged_items"),
+        (DIM_USERS, DIM_USERS.columns, RELOADED_USERS),
     ],
     "reload_late_days": [],
     "incremental_mart_refresh": [],
@@ -43,17 +54,14 @@ SIDE_TABLES = {
     "missing_value_history": [],
     "stream_purchase_facts": [],
     "stream_dim_date": [],
-    "stream_warehouse_restart": [(QUARANTINE, ["load_seq"], BLANK_IN_FEED), ALL_DATES],
+    "stream_warehouse_restart": STAR_WITH_FEED,
+    "stream_to_marts": [(FACT_SALES, ["load_seq"], "SELECT load_seq FROM sales_and_inserted")],
+    "stream_live_dimensions": [(updates.CURRENT_USERS, ["user_id", "ltv"], "SELECT user_id, ltv FROM merged_users")],
+    "replay_refused_inserts": [],
     "stream_user_context": [],
-    "stream_dedup_bounded": [
-        (
-            dedup.SET_ASIDE,
-            ["load_seq"],
-            f"SELECT load_seq FROM new_events WHERE {BLANK} OR load_seq NOT IN (SELECT load_seq FROM on_time)",
-        )
-    ],
+    "stream_dedup_bounded": [(dedup.SET_ASIDE, ["load_seq"], UNUSABLE)],
     "stream_daily_revenue": [],
-    "stream_settled_revenue": [],
+    "stream_settled_revenue": [(settled.UNSETTLED, ["load_seq"], f"{UNUSABLE} AND type = 'purchase'")],
     "stream_quality_monitor": [],
     "stream_visits": [],
     "stream_cart_conversion": [],
@@ -65,13 +73,13 @@ def stop_after_every_write():
     """Make each write to a warehouse stop its job the first time that it succeeds."""
     write, stopped_at = Warehouse._write, set()
 
-    def write_and_stop(warehouse, table, rows, kind, label):
-        stored = write(warehouse, table, rows, kind, label)
-        step = (warehouse.root, table.name, kind, label)
+    def write_and_stop(warehouse, table, rows, load):
+        write(warehouse, table, rows, load)
+        named = [label for label in load.labels if not label.startswith("batch-")]
+        step = (warehouse.root, table.name, 0 < load.first < load.last, *named)
         if step not in stopped_at:
             stopped_at.add(step)
             raise InterruptedError("stopped by the test")
-        return stored
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(Warehouse, "_write", write_and_stop)
@@ -83,17 +91,16 @@ def stop_after_every_write():
 def test_job_survives_a_stop_after_every_write(spark, shops, stop_after_every_write, job):
     session, data_dir = own_session(spark, {"spark.sql.shuffle.partitions": "2"}), shops["odd"]
     warehouse = Warehouse.open(session)
-    results, stops = [], 0
-    while len(results) < 2:
+    finished, stops = 0, 0
+    while finished < 2:
         try:
-            results.append(all_jobs()[job](session, data_dir, warehouse.root))
+            assert_matches_spec(all_jobs()[job](session, data_dir, warehouse.root), job, data_dir)
+            finished += 1
         except Exception as error:
             if "stopped by the test" not in str(error):
                 raise
             stops += 1
 
     assert stops > 0 and not session.streams.active
-    for result in results:
-        assert_matches_spec(result, job, data_dir)
     for table, names, statement in SIDE_TABLES[job]:
         assert_same_rows(warehouse.read(table).select(names).collect(), sql_rows(data_dir, statement))

@@ -19,8 +19,9 @@ from tillhouse.schemas import PURCHASE
 from tillhouse.sources.shop import Shop
 
 ROWS = 45_000
-# Nothing is broadcast unasked and no partitions are merged, as on a large cluster.
+# As on a large cluster, nothing is broadcast unasked, no partitions are merged, and a busy day outgrows a partition.
 SETTINGS = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "16",
@@ -29,6 +30,7 @@ JOBS = [
     "clean_events",
     "assign_event_ids",
     "dim_users",
+    "user_context_history",
     "fact_sales",
     "customer_purchase_summary",
     "quality_audit",

@@ -1,22 +1,24 @@
 """Streaming results do not depend on how the feed is cut into batches."""
 
+import os
 from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from tests import shops as made_up
-from tests.comparing import assert_matches_spec, rows_of
+from tests.comparing import assert_matches_spec, rows_of, sql_rows
 from tests.running import HARSH_SETTINGS, own_session, run_on_growing_feed, side_by_side
 from tests.shops import NOON, arrow_table, event
-from tillhouse.schemas import CART, DIM_USERS, NEW_EVENTS
+from tillhouse.plans import feed_facts
+from tillhouse.schemas import CART, DIM_DATE, DIM_USERS, FACT_SALES, NEW_EVENTS
 from tillhouse.sources.feed import read_feed
+from tillhouse.sources.shop import Shop
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import carts, dedup, jobs, star_updates, visits
 from tillhouse.streaming.batches import follow
-from tillhouse.streaming.deliveries import deliver_in_order
+from tillhouse.streaming.deliveries import by_day_received, deliver_in_order
 
 ORDER_FREE_JOBS = [
     "stream_purchase_facts",
@@ -25,6 +27,9 @@ ORDER_FREE_JOBS = [
     "stream_quality_monitor",
     "stream_visits",
     "stream_cart_conversion",
+    "stream_to_marts",
+    "stream_live_dimensions",
+    "replay_refused_inserts",
 ]
 ORDER_OF = {
     "stream_warehouse_restart": "load_seq",
@@ -63,15 +68,16 @@ def test_a_backlog_is_delivered_once_in_consecutive_ranges(warehouse, tmp_path):
     def note(_: Warehouse, rows, batch: str) -> None:
         batches.append(sorted(row.load_seq for row in rows.collect()))
 
-    def start(feed):
-        return [follow(feed, warehouse, "notes", note)]
+    def start(feed, every):
+        return [follow(feed, warehouse, "notes", note, every)]
 
     for name in "ab":
-        rows = arrow_table(NEW_EVENTS.schema, [event(seq) for seq in reversed(range(40))])
+        rows = arrow_table(NEW_EVENTS.schema, [event(seq, received_at=after(days=seq // 4)) for seq in range(40)][::-1])
         pq.write_table(rows, tmp_path / f"{name}.parquet")
     for _ in range(2):
-        deliver_in_order(f"{tmp_path}/*.parquet", warehouse, "notes", F.col("load_seq"), start, min_deliveries=10)
+        deliver_in_order(f"{tmp_path}/*.parquet", warehouse, "notes", by_day_received, start)
     assert batches == [sorted([*range(first, first + 4)] * 2) for first in range(0, 40, 4)]
+    assert not list(Path(warehouse.root).rglob("*.parquet"))
 
 
 def test_a_stream_killed_while_logging_its_first_batch_starts_again(spark, shops, warehouse):
@@ -82,12 +88,51 @@ def test_a_stream_killed_while_logging_its_first_batch_starts_again(spark, shops
     assert_matches_spec(result, "stream_daily_revenue", shops["odd"])
 
 
-def test_state_has_no_more_partitions_than_the_machine_has_cores(spark, shops, warehouse):
-    session = own_session(spark, {"spark.sql.shuffle.partitions": "2000"})
-    jobs.stream_dedup_bounded(session, shops["small"], warehouse.root)
-    partitions = Path(warehouse.path(f"progress/{dedup.UNIQUE_EVENTS.name}/state/0")).glob("[0-9]*")
-    assert len(list(partitions)) == spark.sparkContext.defaultParallelism
-    assert session.conf.get("spark.sql.shuffle.partitions") == "2000"
+def test_state_stays_within_a_few_days_of_keys(spark, shops, warehouse):
+    queries = []
+
+    def start(feed, every):
+        queries.extend(dedup.start(feed, warehouse, every))
+        return queries
+
+    deliver_in_order(Shop(spark, shops["medium"]).feed_pattern, warehouse, "dedup", by_day_received, start)
+    states = [progress.stateOperators[0] for progress in queries[0].recentProgress if progress.stateOperators]
+    per_day = sql_rows(shops["medium"], "SELECT count(*) FROM on_time GROUP BY received_at::DATE")
+    assert len(per_day) >= 14
+    assert max(state.numRowsTotal + state.numRowsRemoved for state in states) <= 3 * max(per_day)[0]
+
+
+def test_files_that_land_in_order_are_read_where_they_lie(spark, shops, warehouse, tmp_path):
+    rows = pq.read_table(f"{shops['small']}/new_events.parquet").sort_by("received_at")
+    (tmp_path / "new_events.parquet").mkdir()
+    for number, first in enumerate(range(0, len(rows), 250)):
+        path = tmp_path / "new_events.parquet" / f"{number}.parquet"
+        pq.write_table(rows[first : first + 250], path)
+        os.utime(path, (number + 1, number + 1))
+    result = jobs.stream_dedup_bounded(spark, str(tmp_path), warehouse.root, in_order=True)
+    assert_matches_spec(result, "stream_dedup_bounded", shops["small"])
+    assert not Path(warehouse.path("deliveries")).exists()
+
+
+def test_a_late_batch_opens_no_more_files_than_an_early_one(spark, warehouse, monkeypatch):
+    opened, scan = [], Warehouse._scan
+
+    def counting_scan(self, table, loads, days):
+        rows = scan(self, table, loads, days)
+        opened[-1] += len(rows.inputFiles()) if days else 0
+        return rows
+
+    monkeypatch.setattr(Warehouse, "_scan", counting_scan)
+    catalogue, people = made_up.items(spark, made_up.item(1)), made_up.users(spark)
+    for day in range(20):
+        opened.append(0)
+        rows = made_up.feed(spark, *[event(seq, date=after(days=seq)) for seq in (day, day + 1)])
+        feed_facts.add_dates(warehouse, rows, f"day-{day}")
+        star_updates.append_purchases(warehouse, rows, f"day-{day}", items=catalogue, users=people)
+    assert opened == [0] + [2] * 19
+    for table in DIM_DATE, FACT_SALES:
+        assert spark.read.parquet(warehouse.path(table.name)).count() == 21
+        assert len(list(Path(warehouse.path(table.name)).iterdir())) == 6
 
 
 def test_a_late_row_joins_two_visits(spark, warehouse):

@@ -8,10 +8,12 @@ from tests.comparing import rows_of
 from tests.running import own_session
 from tests.shops import NOON, frame
 from tillhouse import storage
+from tillhouse.errors import DataError
 from tillhouse.plans.serving import publish_table
 from tillhouse.schemas import LONG, TIME, Table, columns
 from tillhouse.session import in_parallel
-from tillhouse.sources.day_partitions import SPLIT_SETTING, days_of
+from tillhouse.sources.day_partitions import days_of
+from tillhouse.sources.loads import Load, current, due_for_folding
 from tillhouse.sources.warehouse import Warehouse
 
 PLAIN = Table("plain", columns(key=LONG, value=LONG))
@@ -24,6 +26,10 @@ def pairs(spark):
     return lambda *rows: frame(spark, PLAIN.schema, rows)
 
 
+def plainly_read(warehouse, table):
+    return rows_of(warehouse.spark.read.parquet(warehouse.path(table.name)), *table.columns)
+
+
 def test_a_table_that_was_never_written_is_empty(warehouse):
     assert not warehouse.has(PLAIN)
     assert warehouse.read(PLAIN).schema == PLAIN.schema and warehouse.read(PLAIN).isEmpty()
@@ -36,8 +42,56 @@ def test_a_table_can_be_replaced_by_rows_read_from_it(warehouse, pairs):
     warehouse.append(PLAIN, pairs((2, 2)), "a")
     warehouse.replace(PLAIN, warehouse.read(PLAIN).where("key = 2"))
     assert rows_of(warehouse.read(PLAIN)) == [(2, 2)]
-    assert warehouse.batches(PLAIN) == []
-    assert len(warehouse.superseded("plain")) == 2
+    assert not warehouse.holds(PLAIN, "a")
+    assert plainly_read(warehouse, PLAIN) == [(2, 2)] and warehouse.superseded("plain") == []
+
+
+def test_loads_of_an_earlier_run_leave_the_table_but_are_not_deleted(spark, warehouse, pairs):
+    warehouse.replace(PLAIN, pairs((1, 1)))
+    unfinished = Path(warehouse.path(f"plain/{Load.new(0, 2, 'start').name}"))
+    pairs((9, 9)).write.parquet(str(unfinished))
+    (unfinished / "_SUCCESS").unlink()
+    Warehouse(spark, warehouse.root).replace(PLAIN, pairs((2, 2)))
+    assert plainly_read(warehouse, PLAIN) == [(2, 2)]
+    assert [rows_of(spark.read.parquet(kept), "key") for kept in warehouse.superseded("plain")] == [[(1,)], [(9,)]]
+
+
+def test_starting_rows_are_written_once_and_leave_earlier_batches_alone(warehouse, pairs):
+    warehouse.append(PLAIN, pairs((2, 2)), "a")
+    warehouse.start(PLAIN, lambda: pairs((1, 1)))
+    warehouse.start(PLAIN, lambda: pairs((3, 3)))
+    assert rows_of(warehouse.read(PLAIN)) == [(1, 1), (2, 2)]
+
+
+def test_folding_keeps_few_folders_and_rewrites_a_batch_rarely():
+    loads, rewritten, most = [], 0, 0
+    for number in range(1, 20_001):
+        loads.append(Load.new(number, number, f"job-{number}"))
+        while older := due_for_folding(loads):
+            rewritten += older[-1].last - older[0].first + 1
+            loads = current([*loads, Load.folding(older)])
+        most = max(most, len(loads))
+    assert most < 36 and rewritten < 4 * 20_000
+    assert [load.first for load in loads] == [1] + [load.last + 1 for load in loads[:-1]]
+
+
+def test_a_folded_batch_is_still_not_applied_twice(warehouse, pairs):
+    warehouse.accumulate(KEYED, pairs((0, 1)), "stopped-1")
+    for number in range(9):
+        warehouse.accumulate(KEYED, pairs((1, 1)), f"busy-{number}")
+    assert rows_of(warehouse.accumulate(KEYED, pairs((0, 1)), "stopped-1")) == [(0, 1)]
+    assert rows_of(warehouse.read(KEYED)) == [(0, 1), (1, 9)]
+    assert len(list(Path(warehouse.path(KEYED.name)).iterdir())) == 3
+
+
+def test_a_compacted_copy_that_differs_is_given_up(warehouse, pairs, monkeypatch):
+    warehouse.replace(PLAIN, pairs((1, 1)))
+    warehouse.append(PLAIN, pairs((2, 2)))
+    write = Warehouse._write
+    monkeypatch.setattr(Warehouse, "_write", lambda self, table, rows, load: write(self, table, rows.limit(1), load))
+    with pytest.raises(DataError, match="differs"):
+        warehouse.compact(PLAIN)
+    assert plainly_read(warehouse, PLAIN) == [(1, 1), (2, 2)]
 
 
 def test_a_failed_write_is_not_seen(spark, warehouse, pairs):
@@ -62,10 +116,11 @@ def test_upserts_take_effect_once_even_after_compaction(warehouse, pairs):
     warehouse.append(KEYED, pairs((2, None), (4, 4)), "b")
     expected = [(1, 1), (2, None), (4, 4), (None, 30)]
     assert rows_of(warehouse.read(KEYED)) == expected
-    assert rows_of(warehouse.spark.read.parquet(warehouse.compact(KEYED))) == expected
     assert rows_of(warehouse.append(KEYED, pairs((9, 9)), "a")) == [(2, 20), (None, 30)]
-    assert rows_of(warehouse.read(KEYED)) == expected
     assert rows_of(warehouse.read_before(KEYED, "b")) == [(1, 1), (2, 20), (None, 30)]
+    warehouse.compact(KEYED)
+    assert rows_of(warehouse.append(KEYED, pairs((9, 9)), "b")) == [(2, None), (4, 4)]
+    assert rows_of(warehouse.read(KEYED)) == plainly_read(warehouse, KEYED) == expected
 
 
 def test_totals_accumulate_once_per_batch(warehouse, pairs):
@@ -74,13 +129,10 @@ def test_totals_accumulate_once_per_batch(warehouse, pairs):
     assert rows_of(warehouse.read(KEYED)) == [(1, 6), (None, 10)]
 
 
-@pytest.mark.parametrize("split_from, folders", [("0", 4), ("1000000", 1)])
-def test_only_the_days_of_new_rows_are_searched(spark, split_from, folders):
-    spark = own_session(spark, {SPLIT_SETTING: split_from})
-    warehouse = Warehouse.open(spark)
+def test_only_the_days_of_new_rows_are_searched(spark, warehouse):
     stored = [(1, NOON), (2, NOON + timedelta(days=1)), (3, NOON + timedelta(days=2)), (4, None)]
     warehouse.replace(DATED, frame(spark, DATED.schema, stored))
-    assert len(list(Path(warehouse.path(DATED.name)).glob("*/part_day=*"))) == folders
+    assert len(list(Path(warehouse.path(DATED.name)).glob("*/part_day=*"))) == 4
     for file in Path(warehouse.path(DATED.name)).glob("*/part_day=2021-01-06/*.parquet"):
         file.write_text("damaged for the test, so that reading it would fail")
     new = frame(spark, DATED.schema, [(1, NOON), (5, NOON), (4, None)])
@@ -104,6 +156,8 @@ def test_published_tables_can_be_read_with_sql_from_another_session(spark, wareh
     for table in (KEYED, KEYED, DATED):
         publish_table(warehouse, table, "published")
     assert rows_of(spark.newSession().sql("SELECT * FROM published.keyed")) == [(1, 2)]
+    warehouse.append(KEYED, pairs((1, 3)))
+    assert rows_of(spark.newSession().sql("SELECT * FROM published.keyed")) == [(1, 3)]
     assert spark.table("published.dated").dtypes == warehouse.read(DATED).dtypes
 
 

@@ -1,7 +1,7 @@
 """Entry points of the analyses.
 
 Each reads a shop's raw tables from ``data_dir`` and cleans what it needs. Those that need only the
-sales can take them from the fact table of the warehouse at ``star_dir``, and then skip the log.
+sales or the users' profiles can take them from the warehouse at ``star_dir``, and then skip the log.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,7 @@ from tillhouse.analytics import baskets, customers, lifetime_value, markets, pro
 from tillhouse.plans.cleaning import clean
 from tillhouse.plans.marts import product_mart
 from tillhouse.plans.star import sales_of, stored_sales, user_dimension_of
-from tillhouse.schemas import PRODUCT_KEY, SHOP_EVENTS
+from tillhouse.schemas import DIM_USERS, PRODUCT_KEY, SHOP_EVENTS
 from tillhouse.sources.shop import Shop
 from tillhouse.sources.warehouse import Warehouse
 
@@ -19,6 +19,14 @@ def _sales(shop: Shop, star_dir: str | None) -> DataFrame:
     return stored_sales(Warehouse(shop.spark, star_dir)) if star_dir else sales_of(shop)
 
 
+def _profiles(shop: Shop, star_dir: str | None) -> DataFrame:
+    if not star_dir:
+        return user_dimension_of(shop)
+    warehouse = Warehouse(shop.spark, star_dir)
+    warehouse.require(DIM_USERS)
+    return warehouse.read(DIM_USERS)
+
+
 def revenue_by_country_device(spark: SparkSession, data_dir: str, star_dir: str | None = None) -> DataFrame:
     """How revenue is spread over countries and devices."""
     return markets.revenue_shares(_sales(Shop(spark, data_dir), star_dir))
@@ -115,9 +123,9 @@ def high_ltv_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifetime_value.high_value_activity(shop.users, shop.events, sales_of(shop))
 
 
-def ltv_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+def ltv_by_country(spark: SparkSession, data_dir: str, star_dir: str | None = None) -> DataFrame:
     """The distribution of lifetime value in the country where each user was last seen."""
-    return lifetime_value.by_country(user_dimension_of(Shop(spark, data_dir)))
+    return lifetime_value.by_country(_profiles(Shop(spark, data_dir), star_dir))
 
 
 def buyer_revenue_ranking(spark: SparkSession, data_dir: str, star_dir: str | None = None) -> DataFrame:
@@ -135,10 +143,10 @@ def repeat_purchase_gaps(spark: SparkSession, data_dir: str, star_dir: str | Non
     return customers.return_gaps(_sales(Shop(spark, data_dir), star_dir))
 
 
-def purchase_context_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+def purchase_context_mismatch(spark: SparkSession, data_dir: str, star_dir: str | None = None) -> DataFrame:
     """The revenue that a report by the user dimension's country and device would misplace."""
     shop = Shop(spark, data_dir)
-    return customers.context_mismatches(sales_of(shop), user_dimension_of(shop))
+    return customers.context_mismatches(_sales(shop, star_dir), _profiles(shop, star_dir))
 
 
 def first_touch_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:

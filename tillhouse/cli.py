@@ -95,7 +95,7 @@ def _publish(args: argparse.Namespace) -> None:
 
 
 def _superseded(args: argparse.Namespace) -> None:
-    """Print the folders of tables' replaced contents, which a retention rule may delete."""
+    """Print the folders in which tables' former contents are kept."""
     warehouse = Warehouse(build_session(), args.warehouse)
     for table in args.tables:
         for folder in warehouse.superseded(table):

@@ -1,5 +1,6 @@
 """Checks that work on any table. Spark enforces no constraints, so each one reports what breaks it."""
 
+import hashlib
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -12,13 +13,15 @@ from tillhouse.schemas import TEXT
 from tillhouse.storage import materialize
 
 
-def missing_counts(rows: DataFrame, names: Sequence[str] | None = None, by: Sequence[str] = ()) -> DataFrame:
-    """``column_name``, ``missing_count`` and ``row_count`` for each column, all from one scan.
+def is_missing(rows: DataFrame, name: str) -> Column:
+    """True where the column is null or, if it holds text, blank."""
+    return is_blank(name) if rows.schema[name].dataType == TEXT else F.isnull(name)
 
-    Missing means null or, in a text column, blank.
-    """
+
+def missing_counts(rows: DataFrame, names: Sequence[str] | None = None, by: Sequence[str] = ()) -> DataFrame:
+    """``column_name``, ``missing_count`` and ``row_count`` for each column, all from one scan."""
     names = list(names or [name for name in rows.columns if name not in by])
-    missing = {name: is_blank(name) if rows.schema[name].dataType == TEXT else F.isnull(name) for name in names}
+    missing = {name: is_missing(rows, name) for name in names}
     counts = rows.groupBy(*by).agg(F.count("*").alias("_rows"), *[F.count_if(missing[n]).alias(n) for n in names])
     return counts.unpivot([*by, "_rows"], names, "column_name", "missing_count").withColumnRenamed("_rows", "row_count")
 
@@ -42,6 +45,19 @@ def unknown_keys(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     return used.join(parent.select(key), key, "left_anti")
 
 
+def tally(rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+    """The ``row_count`` of every ``value`` of each ``name``d expression, all from one scan. They must share a type."""
+    cells = [F.struct(F.lit(name).alias("name"), value.alias("value")) for name, value in values.items()]
+    return rows.select(F.inline(F.array(*cells))).groupBy("name", "value").agg(F.count("*").alias("row_count"))
+
+
+def content_stamp(rows: DataFrame) -> str:
+    """A short digest of all values of all rows. It ignores their order and the files that they lie in."""
+    cells = [*rows.columns, *map(F.isnull, rows.columns)]
+    totals = rows.select(F.count("*"), F.sum(F.xxhash64(*cells).cast("decimal(28,0)"))).first()
+    return hashlib.sha256(" ".join(map(str, totals)).encode()).hexdigest()[:16]
+
+
 def flag_unknown(rows: DataFrame, parent: DataFrame, key: str, flag: str, row_id: str) -> DataFrame:
     """Add ``flag``: true where the foreign key is set but is not a key of ``parent``.
 

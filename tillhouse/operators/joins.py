@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tillhouse.operators.sizes import fits_broadcast
 
@@ -81,6 +82,15 @@ def present_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataF
     return join_null_safe(rows, others.select(*keys), keys, "left_semi")
 
 
+def within_range_of(rows: DataFrame, key: str) -> Column:
+    """A filter that every ``key`` of ``rows`` passes. For whole numbers, a Parquet scan can skip files with it."""
+    if not isinstance(rows.schema[key].dataType, IntegralType):
+        return F.lit(True)
+    lowest, highest, has_null = rows.select(F.min(key), F.max(key), F.bool_or(F.isnull(key))).first()
+    in_range = F.col(key).between(F.lit(lowest), F.lit(highest))
+    return in_range | F.isnull(key) if has_null else in_range
+
+
 def with_action(after: DataFrame, before: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of ``after`` with an ``action``: 'inserted', 'updated' or 'unchanged' since ``before``."""
     whole_row = F.struct(*after.columns)

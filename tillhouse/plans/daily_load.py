@@ -7,20 +7,9 @@ from tillhouse.functions.text import is_blank
 from tillhouse.functions.times import day_of
 from tillhouse.operators.dedup import keep_first
 from tillhouse.operators.joins import absent_from, stack
-from tillhouse.plans import star
-from tillhouse.plans.cleaning import countryless, located, store_clean_events
-from tillhouse.schemas import (
-    CLEAN_EVENTS,
-    DATE,
-    DIM_DATE,
-    EVENT_KEY,
-    FACT_SALES,
-    LONG,
-    QUARANTINE,
-    REVENUE,
-    Table,
-    columns,
-)
+from tillhouse.plans import feed_facts, star
+from tillhouse.plans.cleaning import located
+from tillhouse.schemas import CLEAN_EVENTS, DATE, EVENT_KEY, FACT_SALES, LONG, NEW_EVENTS, REVENUE, Table, columns
 from tillhouse.session import in_parallel
 from tillhouse.sources.day_partitions import days_of
 from tillhouse.sources.warehouse import Warehouse
@@ -32,18 +21,7 @@ GAINED = columns(inserted=LONG, late=LONG, new_facts=LONG, new_revenue=REVENUE)
 LEDGER = Table("load_ledger", columns(ARRIVED, columns(duplicates=LONG), GAINED), upsert_key=("load_day",))
 
 PLANNED_DAYS = Table("load_planned_days", ARRIVED)
-ACCEPTED_EVENTS = Table("load_accepted_events", columns(CLEAN_EVENTS.schema, load_day=DATE))
-
-
-def start_from(warehouse: Warehouse, events: DataFrame, items: DataFrame, users: DataFrame) -> None:
-    """Store the tables that the daily load adds to, unless a full load has done so."""
-    if not warehouse.has(QUARANTINE, CLEAN_EVENTS, DIM_DATE, FACT_SALES):
-        history = store_clean_events(warehouse, events)
-        in_parallel(
-            warehouse.spark,
-            lambda: warehouse.replace(DIM_DATE, star.date_dimension(history)),
-            lambda: star.store_facts(warehouse, star.priced_purchases(history, items), users),
-        )
+ACCEPTED_EVENTS = Table("load_accepted_events", columns(NEW_EVENTS.schema, load_day=DATE))
 
 
 def load_new_days(warehouse: Warehouse, feed: DataFrame, items: DataFrame, users: DataFrame) -> DataFrame:
@@ -55,33 +33,37 @@ def load_new_days(warehouse: Warehouse, feed: DataFrame, items: DataFrame, users
     the same days, before the next one begins.
     """
     feed = feed.withColumn("load_day", day_of("received_at"))
+    _load_planned(warehouse, feed, items, users)
     counts = [F.count("*").alias("received"), F.count_if(is_blank("country")).alias("quarantined")]
     arrived = feed.groupBy("load_day").agg(*counts)
     waiting = materialize(absent_from(arrived, warehouse.read(PLANNED_DAYS), ARRIVED.names))
     if not waiting.isEmpty():
         warehouse.append(PLANNED_DAYS, waiting)
-    for batch in warehouse.pending(PLANNED_DAYS, LEDGER):
-        days = [row.load_day for row in warehouse.read_batch(PLANNED_DAYS, batch).collect()]
-        _load(warehouse, feed.where(F.col("load_day").isin(days)), items, users, batch)
+        _load_planned(warehouse, feed, items, users)
     return warehouse.read(LEDGER)
 
 
-def _load(warehouse: Warehouse, received: DataFrame, items: DataFrame, users: DataFrame, batch: str) -> None:
+def _load_planned(warehouse: Warehouse, feed: DataFrame, items: DataFrame, users: DataFrame) -> None:
+    batch = warehouse.pending(PLANNED_DAYS, LEDGER)
+    if not batch:
+        return
+    planned = warehouse.read_batch(PLANNED_DAYS, batch)
+    received = feed.where(F.col("load_day").isin([row.load_day for row in planned.collect()]))
     events = keep_first(located(received), EVENT_KEY, "load_day", "load_seq")
     stored = warehouse.read(CLEAN_EVENTS, days_of(received, "date"))
     inserted = warehouse.append(ACCEPTED_EVENTS, absent_from(events, stored, EVENT_KEY), batch)
-    sales = star.priced_purchases(inserted, items)
 
     def extend_star() -> None:
-        warehouse.insert_absent(DIM_DATE, star.date_dimension(inserted), ["date_id"], batch)
-        warehouse.append(FACT_SALES, star.facts(sales, users, star.FEED), batch)
-
-    def quarantine() -> None:
-        earlier = warehouse.read_batch(QUARANTINE, *warehouse.batches(QUARANTINE)).select("load_seq").distinct()
-        warehouse.append(QUARANTINE, absent_from(countryless(received), earlier, ["load_seq"]), batch)
-
-    in_parallel(warehouse.spark, extend_star, quarantine, lambda: warehouse.append(CLEAN_EVENTS, inserted, batch))
-    planned = warehouse.read_batch(PLANNED_DAYS, batch)
+        feed_facts.add_dates(warehouse, inserted, batch)
+        feed_facts.add_purchases(warehouse, inserted, batch, items, users, star.SALE_KEY)
+
+    in_parallel(
+        warehouse.spark,
+        extend_star,
+        lambda: feed_facts.quarantine(warehouse, received, batch),
+        lambda: warehouse.insert_absent(CLEAN_EVENTS, inserted, EVENT_KEY, batch),
+    )
+    sales = warehouse.read_batch(FACT_SALES, batch).withColumnRenamed("loaded_on", "load_day")
     warehouse.append(LEDGER, _ledger_rows(planned, warehouse.read(LEDGER), inserted, sales), batch)
 
 

@@ -34,7 +34,7 @@ def _on_days_of(stored: DataFrame, sales: DataFrame) -> DataFrame:
 
 
 def _swap_in_staged_days(warehouse: Warehouse) -> None:
-    for delivery in warehouse.pending(STAGED_DAYS, REPLACED_DAYS):
+    if delivery := warehouse.pending(STAGED_DAYS, REPLACED_DAYS):
         staged = warehouse.read_batch(STAGED_DAYS, delivery)
         _replace_days(warehouse, staged)
         warehouse.append(REPLACED_DAYS, staged.select("sale_day").distinct(), delivery)

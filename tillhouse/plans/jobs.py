@@ -6,11 +6,44 @@ else in a scratch warehouse, and return their result as read back from it.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.plans import cleaning, daily_load, day_folders, event_ids, mart_refresh, marts, refresh, star, updates
-from tillhouse.schemas import DIM_DATE, DIM_USERS, ITEM_UPDATES, NEW_EVENTS, STAGING_TABLES, STAR_TABLES, USER_UPDATES
+from tillhouse.plans import (
+    cleaning,
+    compaction,
+    daily_load,
+    day_folders,
+    event_ids,
+    mart_refresh,
+    marts,
+    refresh,
+    restatement,
+    star,
+    updates,
+    user_history,
+)
+from tillhouse.plans.starting import merge_deliveries, start_star
+from tillhouse.schemas import (
+    DIM_DATE,
+    DIM_ITEM,
+    DIM_USERS,
+    EVENT_TABLES,
+    FACT_SALES,
+    ITEM_UPDATES,
+    NEW_EVENTS,
+    STAGING_TABLES,
+    STAR_TABLES,
+    USER_UPDATES,
+    Table,
+)
+from tillhouse.session import in_parallel
 from tillhouse.sources.shop import Shop
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.storage import materialize
+
+
+def _mart_sources(warehouse: Warehouse, data_dir: str, *dimensions: Table) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The stored facts and the current items and users. The log is read only if the warehouse has no facts yet."""
+    shop = Shop(warehouse.spark, data_dir)
+    start_star(warehouse, shop, FACT_SALES, *dimensions)
+    return warehouse.read(FACT_SALES), *updates.current_dimensions(warehouse, shop.items, shop.users)
 
 
 def quarantine_missing_country(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -39,6 +72,13 @@ def dim_users(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     return Warehouse.open(spark, out_dir).replace(DIM_USERS, dimension).drop("last_event_at")
 
 
+def user_context_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store every country and device that each user has had, with the times between which it held."""
+    shop = Shop(spark, data_dir)
+    versions = user_history.context_versions(cleaning.clean(shop.events), shop.users)
+    return Warehouse.open(spark, out_dir).replace(user_history.USER_HISTORY, versions)
+
+
 def dim_item(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Check the catalogue's primary key and store it without the variant column."""
     return star.store_item_dimension(Warehouse.open(spark, out_dir), Shop(spark, data_dir).items)
@@ -53,40 +93,40 @@ def dim_date(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
 def fact_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store one fact for each clean purchase, with its item, user and calendar fields."""
     shop = Shop(spark, data_dir)
-    return star.store_facts(Warehouse.open(spark, out_dir), star.sales_of(shop), shop.users)
+    return star.store_facts(Warehouse.open(spark, out_dir), star.sales_of(shop), shop.users).drop("loaded_on")
 
 
 def fact_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the clean purchases that are missing from the fact table, each with the reason."""
     shop = Shop(spark, data_dir)
     rejected = star.rejected_purchases(cleaning.clean(shop.events), shop.items)
-    return Warehouse.open(spark, out_dir).save_report("fact_rejects", rejected)
+    shown = rejected.select("load_seq", "reason", "user_id", "item_id", "date", "price_in_usd")
+    return Warehouse.open(spark, out_dir).save_report("fact_rejects", shown)
 
 
-def customer_purchase_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Serve the customer mart as a view: who buys, from where and on what, highest revenue first."""
-    shop = Shop(spark, data_dir)
-    return marts.serve(marts.CUSTOMER_MART, marts.customer_mart(star.sales_of(shop)))
+def customer_purchase_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Serve the customer mart as a view over the facts: who buys, from where and on what, highest revenue first."""
+    facts, _, _ = _mart_sources(Warehouse.open(spark, out_dir), data_dir)
+    return marts.serve(marts.CUSTOMER_MART, marts.customer_mart(facts))
 
 
-def sales_by_item_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Serve the product mart as a view: units, revenue and mean price, most sold first."""
-    shop = Shop(spark, data_dir)
-    return marts.serve(marts.PRODUCT_MART, marts.product_mart(star.sales_of(shop), shop.items))
+def sales_by_item_category(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Serve the product mart as a view over the facts: units, revenue and mean price, most sold first."""
+    facts, items, _ = _mart_sources(Warehouse.open(spark, out_dir), data_dir, DIM_ITEM)
+    return marts.serve(marts.PRODUCT_MART, marts.product_mart(facts, items))
 
 
-def user_ltv_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Serve the lifetime-value mart as a view: reported value beside observed purchases."""
-    shop = Shop(spark, data_dir)
-    return marts.serve(marts.LTV_MART, marts.ltv_mart(star.sales_of(shop), shop.users))
+def user_ltv_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Serve the lifetime-value mart as a view over the facts: reported value beside observed purchases."""
+    facts, _, users = _mart_sources(Warehouse.open(spark, out_dir), data_dir)
+    return marts.serve(marts.LTV_MART, marts.ltv_mart(facts, users))
 
 
 def publish_marts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the three marts as tables and account for the revenue that each leaves out."""
-    shop, warehouse = Shop(spark, data_dir), Warehouse.open(spark, out_dir)
-    sales = star.sales_of(shop)
-    sales = materialize(sales.select(*marts.CUSTOMER_KEY, "ga_session_id", "item_id", "price_in_usd"))
-    return marts.reconcile(warehouse, marts.store_marts(warehouse, sales, shop.items, shop.users), sales)
+    """Store the three marts as tables and account for the fact table's revenue that each leaves out."""
+    warehouse = Warehouse.open(spark, out_dir)
+    facts, items, users = _mart_sources(warehouse, data_dir, DIM_ITEM)
+    return marts.reconcile(warehouse, marts.store_marts(warehouse, facts, items, users), facts)
 
 
 def warehouse_full_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -110,7 +150,7 @@ def star_key_violations(spark: SparkSession, data_dir: str, out_dir: str | None
 def incremental_daily_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add the feed's days to the stored clean log and fact table, and return the ledger of each day."""
     shop, warehouse = Shop(spark, data_dir), Warehouse.open(spark, out_dir)
-    daily_load.start_from(warehouse, shop.events, shop.items, shop.users)
+    start_star(warehouse, shop, *EVENT_TABLES)
     return daily_load.load_new_days(warehouse, shop.feed, shop.items, shop.users)
 
 
@@ -142,7 +182,27 @@ def merge_user_updates(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Store the users and upsert the delivered users and lifetime values into them."""
     shop, warehouse = Shop(spark, data_dir), Warehouse.open(spark, out_dir)
     updates.start_from(warehouse, updates.CURRENT_USERS, shop.users)
-    return updates.merge_updates(warehouse, updates.CURRENT_USERS, shop.user_updates, shop.delivery(USER_UPDATES))
+    delivery = shop.delivery(USER_UPDATES)
+    return updates.merge_updates(warehouse, updates.CURRENT_USERS, shop.user_updates, delivery, shop.events)
+
+
+def restate_facts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Carry the delivered item and user changes into the dimensions and facts, and show what each fact underwent."""
+    shop, warehouse = Shop(spark, data_dir), Warehouse.open(spark, out_dir)
+    start_star(warehouse, shop, DIM_ITEM, DIM_USERS, FACT_SALES)
+    merge_deliveries(warehouse, shop)
+    restated = restatement.restate(warehouse, shop.events)
+    return restated.select("load_seq", "action", "user_id", "item_id", *restatement.COPIED, "revenue_change")
+
+
+def compact_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the feed day by day into the event log and the facts, fold the loads, and report each stored day."""
+    shop, warehouse = Shop(spark, data_dir), Warehouse.open(spark, out_dir)
+    in_parallel(
+        spark, lambda: start_star(warehouse, shop, FACT_SALES), lambda: compaction.start_log(warehouse, shop.events)
+    )
+    compaction.load_feed_by_day(warehouse, shop.feed, *updates.current_dimensions(warehouse, shop.items, shop.users))
+    return compaction.compact(warehouse)
 
 
 def sales_at_historic_price(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,10 +30,13 @@ def as_mart(totals: DataFrame) -> DataFrame:
     return averaged.withColumnRenamed("purchases", "avg_purchase_value")
 
 
-def _count(warehouse: Warehouse, delivery: str) -> None:
+def _count_pending(warehouse: Warehouse) -> None:
+    delivery = warehouse.pending(COUNTED_SALES, CUSTOMER_TOTALS)
+    if not delivery:
+        return
     new_sales = warehouse.read_batch(COUNTED_SALES, delivery)
     sessions = new_sales.select(COUNTED_SESSIONS.columns).distinct()
-    new_sessions = warehouse.insert_absent(COUNTED_SESSIONS, sessions, COUNTED_SESSIONS.columns, delivery)
+    new_sessions = warehouse.insert_absent(COUNTED_SESSIONS, sessions, ["ga_session_id", *CUSTOMER_KEY], delivery)
     per_sale = {"total_sessions": F.lit(0), "total_revenue": F.col("price_in_usd"), "purchases": F.lit(1)}
     gains = stack([new_sales.withColumns(per_sale), new_sessions.withColumn("total_sessions", F.lit(1))])
     warehouse.accumulate(CUSTOMER_TOTALS, gains, delivery)
@@ -45,8 +48,8 @@ def merge_sales(warehouse: Warehouse, sales: DataFrame, delivery: str) -> DataFr
     Deliveries must come in ``load_seq`` order, as the first of a sale's repeats decides its country.
     An earlier delivery that stopped halfway is finished as well.
     """
-    before = warehouse.read_before(CUSTOMER_TOTALS, delivery)
+    _count_pending(warehouse)
     warehouse.insert_absent(COUNTED_SALES, in_session(sales), EVENT_KEY, delivery)
-    for uncounted in warehouse.pending(COUNTED_SALES, CUSTOMER_TOTALS):
-        _count(warehouse, uncounted)
+    _count_pending(warehouse)
+    before = warehouse.read_before(CUSTOMER_TOTALS, delivery)
     return as_mart(with_action(warehouse.read(CUSTOMER_TOTALS), before, CUSTOMER_KEY))

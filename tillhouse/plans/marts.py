@@ -12,6 +12,7 @@ from tillhouse.sources.warehouse import Warehouse
 CUSTOMER_MART = "customer_purchase_summary"
 PRODUCT_MART = "sales_by_item_category"
 LTV_MART = "user_ltv_summary"
+NAMES = (CUSTOMER_MART, PRODUCT_MART, LTV_MART)
 
 # The stored tables that stand for the sales, the items and the users.
 SOURCES = (FACT_SALES, DIM_ITEM, DIM_USERS)
@@ -77,6 +78,24 @@ def serve(name: str, mart: DataFrame) -> DataFrame:
     return mart.sparkSession.table(name)
 
 
+def serve_current(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Expose all marts as views over the facts and dimensions that are stored now, and return them by name."""
+    return {name: serve(name, mart) for name, mart in all_marts(*map(warehouse.read, SOURCES)).items()}
+
+
+def as_one_table(marts: dict[str, DataFrame]) -> DataFrame:
+    """The rows of all marts under common names, with nulls for the columns that a ``mart`` lacks."""
+    return stack(mart.withColumn("mart", F.lit(name)) for name, mart in marts.items()).select(
+        "mart",
+        *CUSTOMER_KEY,
+        *PRODUCT_KEY,
+        "lifetime_value",
+        F.coalesce("total_sessions", "purchase_count").alias("total_count"),
+        "total_revenue",
+        F.coalesce("avg_purchase_value", "avg_item_price").alias("avg_value"),
+    )
+
+
 def store_marts(warehouse: Warehouse, sales: DataFrame, items: DataFrame, users: DataFrame) -> dict[str, DataFrame]:
     """Store the marts as tables, expose these by name and return them. ``sales`` is read three times."""
     stored = warehouse.save_reports(all_marts(sales, items, users))

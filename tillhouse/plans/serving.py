@@ -11,8 +11,7 @@ def expose(warehouse: Warehouse) -> None:
     staged = [table for export in staging.EXPORTS for table in (export.table, export.rejects) if warehouse.has(table)]
     for table in (*staged, *STAR_TABLES):
         warehouse.read(table).createOrReplaceTempView(table.name)
-    for name, mart in marts.all_marts(*map(warehouse.read, marts.SOURCES)).items():
-        marts.serve(name, mart)
+    marts.serve_current(warehouse)
 
 
 def _quoted(name: str) -> str:
@@ -20,13 +19,18 @@ def _quoted(name: str) -> str:
 
 
 def publish_table(warehouse: Warehouse, table: Table, database: str) -> None:
-    """Point the view ``<database>.<table>`` at the table as it is now. Later loads do not show until the next call."""
+    """Compact the table and point the view ``<database>.<table>`` at its folder, so that later loads show as well."""
+    warehouse.compact(table)
+    source = f"parquet.{_quoted(warehouse.path(table.name))}"
+    if table.upsert_key:
+        newest = f"row_number() OVER (PARTITION BY {', '.join(map(_quoted, table.upsert_key))} ORDER BY load DESC)"
+        source = f"(SELECT *, {newest} AS recency FROM {source}) WHERE recency = 1"
     if warehouse.read(table).isEmpty():
         # An empty table may have no file to take the schema from.
         nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {_quoted(field.name)}" for field in table.schema]
         query = f"SELECT {', '.join(nulls)} LIMIT 0"
     else:
-        query = f"SELECT {', '.join(map(_quoted, table.columns))} FROM parquet.{_quoted(warehouse.compact(table))}"
+        query = f"SELECT {', '.join(map(_quoted, table.columns))} FROM {source}"
     warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
     warehouse.spark.sql(f"CREATE OR REPLACE VIEW {_quoted(database)}.{_quoted(table.name)} AS {query}")
 

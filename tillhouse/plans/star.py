@@ -4,13 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.errors import DataError
-from tillhouse.functions.times import calendar_fields
+from tillhouse.functions.times import calendar_fields, day_of
 from tillhouse.operators.checks import key_violations
 from tillhouse.operators.dedup import keep_last
 from tillhouse.operators.joins import all_present, lookup
 from tillhouse.operators.sizes import fits_broadcast
 from tillhouse.plans.cleaning import clean, closing_events, of_type
-from tillhouse.schemas import DIM_ITEM, DIM_USERS, FACT_SALES, PRODUCT_KEY, PURCHASE
+from tillhouse.schemas import DATE, DIM_ITEM, FACT_SALES, PRODUCT_KEY, PURCHASE, USER
 from tillhouse.sources.shop import Shop
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.storage import materialize
@@ -34,7 +34,7 @@ def user_profiles(clean_events: DataFrame) -> DataFrame:
 
 def user_dimension(users: DataFrame, clean_events: DataFrame) -> DataFrame:
     """Every user with their profile. Most users have no event; they stay, with an empty profile."""
-    return users.join(user_profiles(clean_events), "user_id", "left").select(DIM_USERS.columns)
+    return users.select(USER.names).join(user_profiles(clean_events), "user_id", "left")
 
 
 def user_dimension_of(shop: Shop) -> DataFrame:
@@ -42,12 +42,17 @@ def user_dimension_of(shop: Shop) -> DataFrame:
     return user_dimension(shop.users, closing_events(shop.events))
 
 
-def store_item_dimension(warehouse: Warehouse, items: DataFrame) -> DataFrame:
-    """Store the catalogue without its variants. A repeated id would multiply sales, so it stops the load."""
+def checked_items(items: DataFrame) -> DataFrame:
+    """The catalogue, if its ids are a primary key. A repeated id would multiply sales, so it stops the load."""
     broken = key_violations(items.select("item_id"), "item_id").first()
     if broken:
         raise DataError(f"item_id is not a primary key: {broken.key_value} is {broken.problem}")
-    return warehouse.replace(DIM_ITEM, items)
+    return items
+
+
+def store_item_dimension(warehouse: Warehouse, items: DataFrame) -> DataFrame:
+    """Store the catalogue without its variants."""
+    return warehouse.replace(DIM_ITEM, checked_items(items))
 
 
 def date_dimension(events: DataFrame) -> DataFrame:
@@ -80,20 +85,27 @@ def stored_sales(warehouse: Warehouse) -> DataFrame:
     return lookup(stored, warehouse.read(DIM_ITEM).select("item_id", "name"), ["item_id"], spread_by=["fact_id"])
 
 
-def facts(purchases: DataFrame, users: DataFrame, origin: str = HISTORY) -> DataFrame:
-    """Extend priced purchases to fact rows. A sale by an unknown user stays, with a null ``ltv``.
+def as_facts(valued: DataFrame, origin: str) -> DataFrame:
+    """Add a fact's key and calendar fields to purchases that have their item's and user's values.
 
     ``date_id`` is the event's own time, so no join with the date dimension is needed. The log and
     the feed number their rows independently: ``fact_id`` is ``load_seq`` for the one and
     ``-load_seq - 1`` for the other, which takes no counter and is the same on every replay.
     """
+    if origin == FEED:
+        lineage = {"fact_id": F.bitwise_not("load_seq"), "loaded_on": day_of("received_at")}
+    else:
+        lineage = {"fact_id": F.col("load_seq"), "loaded_on": F.lit(None).cast(DATE)}
+    return valued.withColumns({**lineage, "date_id": F.col("date"), **calendar_fields("date")})
+
+
+def facts(purchases: DataFrame, users: DataFrame, origin: str = HISTORY) -> DataFrame:
+    """Extend priced purchases to fact rows. A sale by an unknown user stays, with a null ``ltv``."""
     values = users.select("user_id", "ltv")
     if not fits_broadcast(values):
         # A salted join reads its rows twice, which must not mean scanning the log twice.
         purchases = materialize(purchases)
-    valued = lookup(purchases, values, ["user_id"], "left", spread_by=["load_seq"])
-    fact_id = {HISTORY: F.col("load_seq"), FEED: F.bitwise_not("load_seq")}[origin]
-    return valued.withColumns({"fact_id": fact_id, "date_id": F.col("date"), **calendar_fields("date")})
+    return as_facts(lookup(purchases, values, ["user_id"], "left", spread_by=["load_seq"]), origin)
 
 
 def fact_origin() -> Column:
@@ -106,15 +118,18 @@ def store_facts(warehouse: Warehouse, purchases: DataFrame, users: DataFrame) ->
     return warehouse.replace(FACT_SALES, facts(purchases, users))
 
 
-def rejected_purchases(clean_events: DataFrame, items: DataFrame) -> DataFrame:
-    """The purchases that cannot become facts, each with the first ``reason`` that applies."""
-    catalogue = items.select("item_id", "price_in_usd", F.lit(True).alias("listed"))
-    purchases = lookup(of_type(clean_events, PURCHASE), catalogue, ["item_id"], "left", spread_by=["load_seq"])
-    reason = (
+def refusal() -> Column:
+    """The first reason why a purchase, joined to its item if that is ``listed``, cannot be a fact; else null."""
+    return (
         F.when(F.isnull("item_id"), "no_item_id")
         .when(F.isnull("listed"), "unknown_item")
         .when(F.isnull("user_id"), "no_user_id")
         .when(F.isnull("price_in_usd"), "no_price")
     )
-    rejected = purchases.where(reason.isNotNull())
-    return rejected.select("load_seq", reason.alias("reason"), "user_id", "item_id", "date", "price_in_usd")
+
+
+def rejected_purchases(events: DataFrame, items: DataFrame) -> DataFrame:
+    """The purchases that cannot become facts, each with its ``reason`` and its item's price."""
+    catalogue = items.select("item_id", "price_in_usd", F.lit(True).alias("listed"))
+    purchases = lookup(of_type(events, PURCHASE), catalogue, ["item_id"], "left", spread_by=["load_seq"])
+    return purchases.withColumn("reason", refusal()).where(all_present("reason")).drop("listed")

@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.asof import asof_join
 from tillhouse.operators.dedup import keep_last
-from tillhouse.operators.joins import all_present, lookup, stack, with_action
-from tillhouse.plans.cleaning import of_type
-from tillhouse.schemas import ITEM_UPDATES, PURCHASE, USER_UPDATES, Table
+from tillhouse.operators.joins import absent_from, all_present, lookup, stack, with_action
+from tillhouse.plans.cleaning import closing_events, of_type
+from tillhouse.plans.star import user_dimension
+from tillhouse.schemas import CLEAN_EVENTS, DIM_ITEM, DIM_USERS, ITEM_UPDATES, PURCHASE, USER, USER_UPDATES, Table
 from tillhouse.session import in_parallel
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.storage import materialize
 
 # Of two rows for one id, the one that is higher in these columns is the newer.
 VERSION = ["changed_at", "load_seq"]
@@ -25,27 +27,84 @@ def keyless_updates(table: Table) -> Table:
 
 def start_from(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
     """Store the first state of a table, unless it has one. Its rows have no version, so any update is newer."""
-    if not warehouse.has(table):
-        warehouse.replace(table, rows.withColumns(dict.fromkeys(VERSION, F.lit(None))))
+    warehouse.start(table, lambda: rows.withColumns(dict.fromkeys(VERSION, F.lit(None))))
 
 
-def merge_updates(warehouse: Warehouse, table: Table, updates: DataFrame, delivery: str) -> DataFrame:
-    """Upsert each id's newest update. Returns the whole table, with the ``action`` taken on each row.
+def _first_stored(warehouse: Warehouse, *tables: Table, otherwise: DataFrame) -> DataFrame:
+    return next((warehouse.read(table) for table in tables if warehouse.has(table)), otherwise)
+
+
+def current_items(warehouse: Warehouse, items: DataFrame) -> DataFrame:
+    """The items as the warehouse knows them now; the given ones if it has none."""
+    return _first_stored(warehouse, DIM_ITEM, CURRENT_ITEMS, otherwise=items)
+
+
+def current_dimensions(warehouse: Warehouse, items: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The :func:`current_items`, and the users likewise."""
+    return current_items(warehouse, items), _first_stored(warehouse, DIM_USERS, CURRENT_USERS, otherwise=users)
+
+
+def _with_profiles(warehouse: Warehouse, users: DataFrame, events: DataFrame | None) -> DataFrame:
+    """Known users keep their profile. A new one gets it from the events that were logged before it was known."""
+    profiles = warehouse.read(DIM_USERS).drop(*USER.names[1:])
+    newcomers = materialize(users.join(profiles, "user_id", "left_anti"))
+    logged = warehouse.read(CLEAN_EVENTS) if events is None or warehouse.has(CLEAN_EVENTS) else events
+    theirs = lookup(logged, newcomers.select("user_id"), ["user_id"], "left_semi", spread_by=["load_seq"])
+    return stack([users.join(profiles, "user_id"), user_dimension(newcomers, closing_events(materialize(theirs)))])
+
+
+def _carry_into_dimension(warehouse: Warehouse, table: Table, events: DataFrame | None) -> None:
+    """Upsert the updated rows that the star's dimension, if it is stored, does not have in that state."""
+    dimension = {CURRENT_ITEMS: DIM_ITEM, CURRENT_USERS: DIM_USERS}[table]
+    if warehouse.has(dimension):
+        shared = [name for name in dimension.columns if name in table.columns]
+        updated = warehouse.read(table).where(all_present(*VERSION)).select(shared)
+        changed = materialize(absent_from(updated, warehouse.read(dimension), shared))
+        if not changed.isEmpty():
+            rows = changed if dimension == DIM_ITEM else _with_profiles(warehouse, changed, events)
+            warehouse.append(dimension, rows)
+
+
+def apply_updates(
+    warehouse: Warehouse, table: Table, updates: DataFrame, delivery: str, events: DataFrame | None = None
+) -> None:
+    """Upsert each id's newest update into ``table`` and into the star's dimension.
 
     Stored rows keep their version, so an old update in a later delivery changes nothing. Only the
-    winning updates are written: stored files are not touched, and a stop cannot lose a row.
+    winning updates are written: stored files are not touched, and a stop cannot lose a row. The raw
+    ``events`` give new users their profile if the warehouse has no clean log.
     """
     key = list(table.upsert_key)
-    before = warehouse.read_before(table, delivery)
     winners = keep_last(updates.where(all_present(*key)), key, *VERSION)
-    compared = winners.join(before.select(*key, F.struct(*VERSION).alias("stored")), key, "left")
+    compared = winners.join(warehouse.read(table).select(*key, F.struct(*VERSION).alias("stored")), key, "left")
     newer = compared.where(F.isnull("stored") | (F.struct(*VERSION) > F.col("stored")))
+    keyless = updates.where(~all_present(*key))
     in_parallel(
         warehouse.spark,
         lambda: warehouse.append(table, newer, delivery),
-        lambda: warehouse.append(keyless_updates(table), updates.where(~all_present(*key)), delivery),
+        lambda: warehouse.insert_absent(keyless_updates(table), keyless, table.columns, delivery),
     )
-    return with_action(warehouse.read(table).drop(*VERSION), before.drop(*VERSION), key)
+    _carry_into_dimension(warehouse, table, events)
+
+
+def merge_updates(
+    warehouse: Warehouse, table: Table, updates: DataFrame, delivery: str, events: DataFrame | None = None
+) -> DataFrame:
+    """:func:`apply_updates`, and return the whole table with the ``action`` that the delivery took on each row."""
+    apply_updates(warehouse, table, updates, delivery, events)
+    before = warehouse.read_before(table, delivery).drop(*VERSION)
+    return with_action(warehouse.read(table).drop(*VERSION), before, table.upsert_key)
+
+
+def with_state_at(
+    rows: DataFrame, time: str, key: str, fields: list[str], first_states: DataFrame, updates: DataFrame
+) -> DataFrame:
+    """Add the ``fields`` that each row's ``key`` had at its ``time``; they are null if it was unknown then."""
+    firsts = first_states.select(key, F.struct(*fields).alias("first"))
+    started = lookup(rows, firsts, [key], "left", spread_by=["load_seq"])
+    matched = asof_join(started, updates.withColumnRenamed("changed_at", time), [key], time, ["load_seq", *fields])
+    state = F.when(F.isnull("match"), F.col("first")).otherwise(F.col("match").dropFields(time, "load_seq"))
+    return matched.select(*rows.columns, *[state[name].alias(name) for name in fields])
 
 
 def with_price_in_force(rows: DataFrame, items: DataFrame, updates: DataFrame) -> DataFrame:

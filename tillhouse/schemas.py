@@ -55,6 +55,7 @@ CART = "add_to_cart"
 UNCART = "remove_from_cart"
 CHECKOUT = "begin_checkout"
 PURCHASE = "purchase"
+EVENT_TYPES = [VIEW, CART, UNCART, CHECKOUT, PURCHASE]
 
 # Rows equal in these columns are one event, whatever their country. The date comes first because
 # Spark sorts fastest when the leading column is nearly unique.
@@ -70,14 +71,19 @@ SHOP_USERS = Table("shop_users", USER)
 STAGING_TABLES = (SHOP_EVENTS, SHOP_ITEMS, SHOP_USERS)
 
 NEW_EVENTS = Table("new_events", columns(LOAD_ORDER, EVENT, received_at=TIME))
+OUTLET_EVENTS = Table("outlet_events", SHOP_EVENTS.schema)
 ITEM_UPDATES = Table("item_updates", columns(LOAD_ORDER, ITEM, changed_at=TIME))
 USER_UPDATES = Table("user_updates", columns(LOAD_ORDER, USER, changed_at=TIME))
 
 QUARANTINE = Table("events_with_missing_country", SHOP_EVENTS.schema)
 CLEAN_EVENTS = Table("clean_events", SHOP_EVENTS.schema, by_day_of="date")
 DIM_USERS = Table("dim_users", columns(USER, country=TEXT, device=TEXT, last_event_at=TIME), upsert_key=("user_id",))
-DIM_ITEM = Table("dim_item", columns(item_id=LONG, name=TEXT, category=TEXT, brand=TEXT, price_in_usd=AMOUNT))
-DIM_DATE = Table("dim_date", columns(date_id=TIME, year=INT, month=INT, day=INT, day_of_week=TEXT))
+DIM_ITEM = Table(
+    "dim_item",
+    columns(item_id=LONG, name=TEXT, category=TEXT, brand=TEXT, price_in_usd=AMOUNT),
+    upsert_key=("item_id",),
+)
+DIM_DATE = Table("dim_date", columns(date_id=TIME, year=INT, month=INT, day=INT, day_of_week=TEXT), by_day_of="date_id")
 FACT_SALES = Table(
     "fact_sales",
     columns(
@@ -96,7 +102,10 @@ FACT_SALES = Table(
         month=INT,
         day=INT,
         day_of_week=TEXT,
+        loaded_on=DATE,
     ),
     by_day_of="date_id",
 )
 STAR_TABLES = (QUARANTINE, CLEAN_EVENTS, DIM_USERS, DIM_ITEM, DIM_DATE, FACT_SALES)
+# The star tables that grow with every event.
+EVENT_TABLES = (QUARANTINE, CLEAN_EVENTS, DIM_DATE, FACT_SALES)

@@ -29,6 +29,21 @@ clean_with_feed AS (
         PARTITION BY user_id, ga_session_id, item_id, type, device, date ORDER BY origin = 'feed', load_seq
     ) = 1
 ),
+sales_and_inserted AS (
+    FROM sales UNION ALL BY NAME
+    FROM inserts JOIN shop_items USING (item_id)
+    WHERE type = 'purchase' AND user_id IS NOT NULL AND price_in_usd IS NOT NULL
+),
+merged_items AS (
+    SELECT * EXCLUDE (load_seq, changed_at) FROM (FROM shop_items UNION ALL BY NAME FROM item_updates)
+    WHERE item_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY changed_at DESC NULLS LAST, load_seq DESC) = 1
+),
+merged_users AS (
+    SELECT * EXCLUDE (load_seq, changed_at) FROM (FROM shop_users UNION ALL BY NAME FROM user_updates)
+    WHERE user_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY changed_at DESC NULLS LAST, load_seq DESC) = 1
+),
 sales_with_feed AS (
     SELECT * FROM clean_with_feed JOIN shop_items USING (item_id)
     WHERE type = 'purchase' AND user_id IS NOT NULL AND price_in_usd IS NOT NULL

@@ -1,52 +1,41 @@
-"""Partitioning stored rows by day, so that an incremental load reads only the days that it touches.
+"""Partitioning stored rows by day, so that an incremental load opens only the days that it touches."""
 
-A small write, such as a micro-batch with a few late rows, would leave a tiny file in every day.
-It goes to the one partition 'mixed' instead, which every read includes.
-"""
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import day_of
-from tillhouse.operators.sizes import input_bytes, planned_bytes
-from tillhouse.schemas import DATE
+from tillhouse.storage import partition_values
 
 PARTITION = "part_day"
-MIXED = "mixed"
+# Spark's name for the partition of null.
+UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
-# The session setting for the estimated size from which a write is split by day, and its default.
-SPLIT_SETTING = "spark.tillhouse.splitByDayFromBytes"
-SPLIT_FROM_BYTES = 256 * 2**20
+# Tells from a partition's name, such as 2021-01-31, whether to read it.
+Days = Callable[[str], bool]
 
 
 def day_writer(rows: DataFrame, time: str) -> DataFrameWriter:
     """A writer that partitions ``rows`` by the day of ``time``."""
-    split_from = int(rows.sparkSession.conf.get(SPLIT_SETTING, str(SPLIT_FROM_BYTES)))
-    if input_bytes(rows) < split_from or planned_bytes(rows) < split_from:
-        return rows.withColumn(PARTITION, F.lit(MIXED)).write.partitionBy(PARTITION)
     # Rebalancing gives a day few files, and splits a day that is too large for one task.
     return rows.withColumn(PARTITION, day_of(time)).hint("rebalance", PARTITION).write.partitionBy(PARTITION)
 
 
-def days_of(rows: DataFrame, time: str, margin: int = 0) -> Column:
-    """A filter for the days on which ``rows`` lie, and ``margin`` days around them.
-
-    Collects one value for each calendar day.
-    """
+def days_of(rows: DataFrame, time: str, margin: int = 0) -> Days:
+    """The days on which ``rows`` lie, and ``margin`` days around them. Collects one value for each calendar day."""
     day = day_of(time)
-    nearby = rows.select(F.explode_outer(F.sequence(day - margin, day + margin)))
-    days = {found for (found,) in nearby.distinct().collect()}
-    dated = F.col("_day").isin(sorted(days - {None}))
-    return dated | F.isnull("_day") if None in days else dated
+    nearby = rows.select(F.explode_outer(F.sequence(day - margin, day + margin)).alias("day")).distinct()
+    names = {name or UNDATED for (name,) in nearby.select(F.col("day").cast("string")).collect()}
+    return lambda name: name in names
 
 
-def days_from(rows: DataFrame, time: Column) -> Column:
-    """A filter for the day of the earliest ``time`` in ``rows`` and all later days."""
-    (first_day,) = rows.select(day_of(F.min(time))).first()
-    return F.col("_day") >= first_day
+def days_from(rows: DataFrame, time: Column) -> Days:
+    """The day of the earliest ``time`` in ``rows`` and all later days."""
+    (first_day,) = rows.select(day_of(F.min(time)).cast("string")).first()
+    return lambda name: first_day is not None and name != UNDATED and name >= first_day
 
 
-def on_days(stored: DataFrame, time: str, days: Column) -> DataFrame:
-    """The stored rows that pass a filter of this module. It is applied to the partitions, then to their rows."""
-    partitions = stored.withColumn("_day", F.col(PARTITION).try_cast(DATE)).where(days | (F.col(PARTITION) == MIXED))
-    return partitions.withColumn("_day", day_of(time)).where(days).drop("_day")
+def day_folders(spark: SparkSession, folder: str, days: Days) -> list[str]:
+    """The partitions of ``folder`` that hold the given ``days``."""
+    return [f"{folder}/{PARTITION}={name}" for name in partition_values(spark, folder, PARTITION) if days(name)]

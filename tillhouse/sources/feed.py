@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.schemas import NEW_EVENTS
 
+# The most that a stream without state takes at once, and so the most work that a failure can cost it.
 BATCH_BYTES = 64 * 2**30
 
 
 def read_feed(spark: SparkSession, folder: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
     """Stream the files in ``folder``, oldest first, under the feed's declared schema.
 
-    Without ``batch_bytes``, each batch takes all files that are waiting.
+    A batch takes at least one file and, without ``batch_bytes``, all that are waiting.
     """
     limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
     return spark.readStream.schema(NEW_EVENTS.schema).options(**limit).parquet(folder)

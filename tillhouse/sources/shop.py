@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import schemas
 from tillhouse.errors import DataError
+from tillhouse.operators.checks import content_stamp
 from tillhouse.schemas import Table
-from tillhouse.storage import content_stamp
+from tillhouse.storage import glob
 
 
 @dataclass(frozen=True)
@@ -20,12 +21,15 @@ class Shop:
     def path(self, table: Table) -> str:
         return f"{self.folder}/{table.name}.parquet"
 
+    def has(self, table: Table) -> bool:
+        return bool(glob(self.spark, self.path(table)))
+
     def read(self, table: Table) -> DataFrame:
         return self.spark.read.schema(table.schema).parquet(self.path(table))
 
     def delivery(self, table: Table) -> str:
-        """A label for the table's present content, by which a load recognises a delivery that it has applied."""
-        return f"{table.name}-{content_stamp(self.spark, self.path(table))}"
+        """A label for the table's present rows, by which a load recognises a delivery that it has applied."""
+        return f"{table.name}-{content_stamp(self.read(table))}"
 
     def check_schema(self, table: Table) -> None:
         """Fail unless the files hold every declared column with its type.

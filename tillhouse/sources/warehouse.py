@@ -1,53 +1,44 @@
 """Named Parquet tables under one root folder, safe to write again after a stop.
 
-Every write goes to a new folder, ``<root>/<table>/load=<number>.<kind>.<attempt>.<label>``, and
-counts once Spark has marked it with ``_SUCCESS``. A table is its latest full load and the batches
-after it. Readers therefore never see half a write, a job can read the table that it replaces, and
-a batch that is already there is not written twice. One job writes a table at a time.
+A table is a folder of :mod:`loads <tillhouse.sources.loads>`. Its readers never see half a write, a job
+can read the table that it replaces, and a batch that is already there is not written twice. Once a
+write has ended, the folder holds only current loads, so any Parquet client can read it; a table with an
+upsert key must be compacted first. One job writes a table at a time, and a write may outdate the frames
+that were read from the table before it.
 """
 
 import logging
-import re
 import uuid
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import partial
 from itertools import takewhile
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.errors import DataError
+from tillhouse.operators.checks import content_stamp
 from tillhouse.operators.dedup import keep_last
-from tillhouse.operators.joins import absent_from, present_in
+from tillhouse.operators.joins import absent_from, present_in, within_range_of
 from tillhouse.operators.sizes import fits_broadcast
 from tillhouse.schemas import TEXT, Table, columns
 from tillhouse.session import in_parallel
-from tillhouse.sources.day_partitions import PARTITION, day_writer, days_of, on_days
-from tillhouse.storage import finished_folders, materialize, scratch_folder
+from tillhouse.sources.day_partitions import PARTITION, Days, day_folders, day_writer, days_of
+from tillhouse.sources.loads import Load, current, due_for_folding
+from tillhouse.storage import OwnFolders, finished_folders, glob, materialize, scratch_folder
 
-# A load replaces the table, adds to it, or restates it in one piece.
-FULL, BATCH, COMPACT = "full", "batch", "compact"
+# The stored column that names the batch which brought a row. It is null in a table's starting rows.
+BATCH = "load_batch"
+# Where superseded folders are kept when an earlier run wrote them.
+SUPERSEDED = "_superseded"
 
 log = logging.getLogger(__name__)
 
 
-class _Load(NamedTuple):
-    folder: str
-    number: int
-    kind: str
-    label: str
-
-
-def _since(loads: list[_Load], *kinds: str) -> list[_Load]:
-    """The latest load of one of the ``kinds`` and all loads after it."""
-    return loads[max((at for at, load in enumerate(loads) if load.kind in kinds), default=0) :]
-
-
 @dataclass(frozen=True)
 class Warehouse:
-    """The tables under ``root``. One that was never written reads as empty.
+    """The tables under ``root``, as one run of a job sees them. One that was never written reads as empty.
 
     Naming the ``run`` makes a long load resumable: started again under the same name, it keeps
     the tables that it has already replaced.
@@ -56,6 +47,7 @@ class Warehouse:
     spark: SparkSession
     root: str
     run: str | None = None
+    own: OwnFolders = field(default_factory=OwnFolders, init=False, compare=False, repr=False)
 
     @classmethod
     def open(cls, spark: SparkSession, root: str | None = None) -> "Warehouse":
@@ -74,48 +66,62 @@ class Warehouse:
         if lacking:
             raise DataError(f"{self.root} lacks {', '.join(lacking)}; run a full load first")
 
-    def batches(self, table: Table) -> list[str]:
-        """The labels of the batches added since the table was last replaced, oldest first."""
-        return [load.label for load in self._loads(table.name) if load.kind == BATCH]
+    def holds(self, table: Table, batch: str) -> bool:
+        """Whether ``batch`` has been added. A job's last batch is always known; older ones until they are folded."""
+        return any(batch in load.labels for load in self._loads(table.name))
 
-    def pending(self, first: Table, last: Table) -> list[str]:
-        """The batches that a load of several steps has written to its ``first`` table but not to its ``last``."""
-        finished = set(self.batches(last))
-        return [batch for batch in self.batches(first) if batch not in finished]
+    def last_batch(self, table: Table) -> str | None:
+        """The label of the table's newest load, if it has any."""
+        return next((load.labels[-1] for load in reversed(self._loads(table.name))), None)
 
-    def read(self, table: Table, days: Column | None = None) -> DataFrame:
-        """The table's current rows, or only those on the ``days`` that a filter from ``days_of`` selects."""
-        return self._combine(table, self._loads(table.name), days)
+    def pending(self, first: Table, last: Table) -> str | None:
+        """The batch, if any, that a load of several steps has written to its ``first`` table but not its ``last``."""
+        begun = self.last_batch(first)
+        return begun if begun and not self.holds(last, begun) else None
 
-    def read_before(self, table: Table, batch: str) -> DataFrame:
-        """The table as it was before ``batch`` was added; as it is now if that has not happened yet."""
-        return self._combine(table, list(takewhile(lambda load: load.label != batch, self._loads(table.name))))
+    def read(self, table: Table, days: Days | None = None, with_batch: bool = False) -> DataFrame:
+        """The table's current rows, or only those on the given ``days``; ``with_batch`` adds the ``BATCH`` column."""
+        rows = self._combine(table, self._loads(table.name), days)
+        return rows if with_batch else rows.drop(BATCH)
 
-    def read_start(self, table: Table) -> DataFrame:
-        """The rows with which the table was last replaced."""
-        return self._combine(table, [load for load in self._loads(table.name) if load.kind == FULL])
+    def read_before(self, table: Table, batch: str) -> DataFrame:
+        """The table as it was before ``batch`` was added; as it is now if that batch is not a load of its own."""
+        loads = takewhile(lambda load: load.labels != (batch,) or load.first < load.last, self._loads(table.name))
+        return self._combine(table, list(loads)).drop(BATCH)
 
-    def read_batch(self, table: Table, *batches: str) -> DataFrame:
-        """The rows that the given batches added."""
-        return self._combine(table, [load for load in self._loads(table.name) if load.label in batches])
+    def read_batch(self, table: Table, batch: str | None) -> DataFrame:
+        """The rows that ``batch`` added."""
+        loads = [load for load in self._loads(table.name) if batch in load.labels]
+        return self._combine(table, loads).where(F.col(BATCH) == batch).drop(BATCH)
 
     def absent(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The ``rows`` whose keys, nulls included, the table does not hold.
 
-        Of a partitioned table only the days of ``rows`` are searched, so equal keys must share a day.
-        If ``rows`` are few enough to broadcast, the stored rows are scanned but not shuffled.
+        Of a partitioned table only the days of ``rows`` are searched, so equal keys must share a day; of
+        another only their range of the first key. If ``rows`` are few, the stored rows are not shuffled.
         """
         if not self.has(table):
             return rows
         rows = materialize(rows)
-        stored = self.read(table, days_of(rows, table.by_day_of) if table.by_day_of else None).select(*keys)
+        if table.by_day_of:
+            stored = self.read(table, days_of(rows, table.by_day_of)).select(*keys)
+        else:
+            stored = self.read(table).where(within_range_of(rows, keys[0])).select(*keys)
         if fits_broadcast(rows.select(*keys)) and not fits_broadcast(stored):
             stored = present_in(stored, rows, keys)
         return absent_from(rows, stored, keys)
 
+    def start(self, table: Table, rows: Callable[[], DataFrame]) -> None:
+        """Give the table its starting ``rows``, unless it has them. Batches that came first stay."""
+        if all(load.first for load in self._loads(table.name)):
+            self._write(table, _marked(table, rows(), None), Load.new(0, 0, "start"))
+
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's whole content and return them as stored."""
-        return self._write(table, rows, FULL, self.run)
+        label = f"run.{self.run}" if self.run else "start"
+        if not (self.run and self.holds(table, label)):
+            self._write(table, _marked(table, rows, None), Load.new(0, self._next_number(table), label))
+        return self._combine(table, self._tidy(table)[:1]).drop(BATCH)
 
     def append(self, table: Table, rows: DataFrame, batch: str | None = None) -> DataFrame:
         """Add ``rows``, or upsert them if the table has a key, and return them as stored.
@@ -123,9 +129,15 @@ class Warehouse:
         A ``batch`` that the table already holds is not written again; its stored rows are returned,
         so the later steps of a repeated load see what the first attempt saw.
         """
-        return self._write(table, rows, BATCH, batch)
-
-    def insert_absent(self, table: Table, rows: DataFrame, keys: Sequence[str], batch: str) -> DataFrame:
+        batch = batch or f"batch-{uuid.uuid4().hex[:8]}"
+        if not self.holds(table, batch):
+            number = self._next_number(table)
+            self._write(table, _marked(table, rows, batch), Load.new(number, number, batch))
+        while older := due_for_folding(self._tidy(table)):
+            self._write(table, self._combine(table, older), Load.folding(older))
+        return self.read_batch(table, batch)
+
+    def insert_absent(self, table: Table, rows: DataFrame, keys: Sequence[str], batch: str | None = None) -> DataFrame:
         """Append the ``rows`` that are :meth:`absent`, and return those."""
         return self.append(table, self.absent(table, rows.select(table.columns), keys), batch)
 
@@ -151,62 +163,66 @@ class Warehouse:
         loads = self._loads(name)
         if not loads:
             raise FileNotFoundError(f"no table {name} in {self.root}")
-        return self.spark.read.parquet(loads[0].folder)
+        return self.spark.read.parquet(self.path(f"{name}/{loads[0].name}")).drop(BATCH)
 
-    def compact(self, table: Table) -> str:
-        """Fold a table's batches into one load, which reads faster, and return its folder. Labels stay known."""
-        if len(_since(self._loads(table.name), COMPACT)) != 1:
-            self._write(table, self.read(table), COMPACT, None)
-        return self._loads(table.name)[-1].folder
+    def compact(self, table: Table) -> None:
+        """Fold all loads of a table into one. They are given up only if it has exactly their rows."""
+        loads = self._loads(table.name)
+        if len(loads) > 1:
+            rows, folded = self._combine(table, loads), Load.folding(loads)
+            self._write(table, rows, folded)
+            if content_stamp(self._combine(table, [folded])) != content_stamp(rows):
+                self.retire(f"{table.name}/{folded.name}")
+                raise DataError(f"the compacted copy of {table.name} differs from it")
+        self._tidy(table)
+
+    def retire(self, folder: str) -> None:
+        """Delete a folder under the root if this run made it. Any other is kept, out of its readers' sight."""
+        self.own.remove_or_keep(self.spark, self.path(folder), self.path(f"{SUPERSEDED}/{folder}"))
 
     def superseded(self, name: str) -> list[str]:
-        """The folders from before a table's latest full load. Delete them once no reader is still on them."""
-        current = self._loads(name)
-        return [load.folder for load in self._all_loads(name) if load not in current]
-
-    def _all_loads(self, name: str) -> list[_Load]:
-        loads = []
-        for folder in finished_folders(self.spark, self.path(name)):
-            number, kind, _attempt, label = folder.removeprefix("load=").split(".", 3)
-            loads.append(_Load(f"{self.path(name)}/{folder}", int(number), kind, label))
-        return loads
+        """The folders with a table's former contents that were kept. Nothing reads them."""
+        return glob(self.spark, self.path(f"{SUPERSEDED}/{name}/*"))
 
-    def _loads(self, name: str) -> list[_Load]:
-        return _since(self._all_loads(name), FULL)
+    def _loads(self, name: str) -> list[Load]:
+        return current([Load.parse(folder) for folder in finished_folders(self.spark, self.path(name))])
 
-    def _combine(self, table: Table, loads: list[_Load], days: Column | None = None) -> DataFrame:
-        """The rows that result from ``loads``. Only the batches are searched for each key's latest row."""
-        loads = _since(loads, COMPACT)
+    def _next_number(self, table: Table) -> int:
+        return max((load.last for load in self._loads(table.name)), default=0) + 1
+
+    def _tidy(self, table: Table) -> list[Load]:
+        """Retire the table's superseded and unfinished loads, and return the others."""
+        loads = self._loads(table.name)
+        present = {folder.rpartition("/")[2] for folder in glob(self.spark, self.path(f"{table.name}/load=*"))}
+        for name in present - {load.name for load in loads}:
+            self.retire(f"{table.name}/{name}")
+        return loads
+
+    def _combine(self, table: Table, loads: list[Load], days: Days | None = None) -> DataFrame:
+        """The rows that result from ``loads``. Only the later ones are searched for each key's latest row."""
         if not table.upsert_key or len(loads) < 2:
-            return self._scan(table, loads, days).select(table.columns)
+            return self._scan(table, loads, days).select(*table.columns, BATCH)
         base, changed = self._scan(table, loads[:1], days), self._scan(table, loads[1:], days)
         latest = keep_last(changed, table.upsert_key, "load") if len(loads) > 2 else changed
-        return absent_from(base, changed, table.upsert_key).unionByName(latest).select(table.columns)
-
-    def _scan(self, table: Table, loads: Sequence[_Load], days: Column | None) -> DataFrame:
-        schema = columns(table.schema, load=TEXT, **({PARTITION: TEXT} if table.by_day_of else {}))
-        if not loads:
+        return absent_from(base, changed, table.upsert_key).unionByName(latest).select(*table.columns, BATCH)
+
+    def _scan(self, table: Table, loads: Sequence[Load], days: Days | None) -> DataFrame:
+        schema = columns(table.schema, **{BATCH: TEXT, "load": TEXT}, **({PARTITION: TEXT} if table.by_day_of else {}))
+        folders = [self.path(f"{table.name}/{load.name}") for load in loads]
+        if days:
+            folders = [day for folder in folders for day in day_folders(self.spark, folder, days)]
+        if not folders:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
             return self.spark.range(1).select(nulls).limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", self.path(table.name))
-        rows = reader.parquet(*[load.folder for load in loads])
-        return rows if days is None else on_days(rows, table.by_day_of, days)
-
-    def _write(self, table: Table, rows: DataFrame, kind: str, label: str | None) -> DataFrame:
-        attempt = uuid.uuid4().hex[:8]
-        label = label or attempt
-        if not re.fullmatch(r"[A-Za-z0-9_.-]+", label):
-            raise ValueError(f"{label!r} cannot be part of a folder name")
-        loads = self._loads(table.name)
-        done = [load for load in loads if (load.kind, load.label) == (kind, label)]
-        if done:
-            log.info("%s already holds %s", table.name, label)
-            return self._combine(table, done)
-
-        number = loads[-1].number + 1 if loads else 1
-        load = _Load(f"{self.path(table.name)}/load={number:08d}.{kind}.{attempt}.{label}", number, kind, label)
-        typed = rows.select([F.col(field.name).cast(field.dataType) for field in table.schema])
-        writer = day_writer(typed, table.by_day_of) if table.by_day_of else typed.write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(load.folder)
-        log.info("stored %s", load.folder)
-        return self._combine(table, [load])
+        return self.spark.read.schema(schema).option("basePath", self.path(table.name)).parquet(*folders)
+
+    def _write(self, table: Table, rows: DataFrame, load: Load) -> None:
+        folder = self.own.claim(self.spark, self.path(f"{table.name}/{load.name}"))
+        writer = day_writer(rows, table.by_day_of) if table.by_day_of else rows.write
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+        log.info("stored %s", folder)
+
+
+def _marked(table: Table, rows: DataFrame, batch: str | None) -> DataFrame:
+    typed = [F.col(column.name).cast(column.dataType) for column in table.schema]
+    return rows.select(*typed, F.lit(batch).cast(TEXT).alias(BATCH))

@@ -34,13 +34,6 @@ def partition_values(spark: SparkSession, table_path: str, column: str) -> list[
     return [folder.rpartition("=")[2] for folder in glob(spark, f"{table_path}/{column}=*")]
 
 
-def content_stamp(spark: SparkSession, path: str) -> str:
-    """A label that changes when the file or folder at ``path`` does."""
-    file_system, location = _locate(spark, path)
-    size = file_system.getContentSummary(location).getLength()
-    return f"{file_system.getFileStatus(location).getModificationTime()}-{size}"
-
-
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder. Readers see all of it at once."""
     file_system, destination = _locate(spark, target)
@@ -48,6 +41,31 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot move {source} to {target}")
 
 
+class OwnFolders:
+    """The folders that one run has made. It deletes no others."""
+
+    def __init__(self) -> None:
+        self._paths: set[str] = set()
+
+    def claim(self, spark: SparkSession, path: str) -> str:
+        """Note that this run is about to make the folder ``path``."""
+        file_system, location = _locate(spark, path)
+        if file_system.exists(location):
+            raise FileExistsError(path)
+        self._paths.add(path)
+        return path
+
+    def remove_or_keep(self, spark: SparkSession, path: str, keep_at: str) -> None:
+        """Delete a folder that this run has made. Any other stays whole, under the name ``keep_at``."""
+        file_system, location = _locate(spark, path)
+        if path in self._paths:
+            file_system.delete(location, True)
+            self._paths.remove(path)
+        else:
+            file_system.mkdirs(_locate(spark, keep_at)[1].getParent())
+            move(spark, path, keep_at)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:

@@ -7,10 +7,9 @@ What a job must remember for longer than any watermark, such as the sales it has
 tables partitioned by day, not in executor state. A batch reads only the days that it touches.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.schemas import Table
@@ -19,13 +18,6 @@ from tillhouse.storage import scratch_scope
 
 BatchFunction = Callable[[Warehouse, DataFrame, str], object]
 
-# Without Hadoop's native library, the default file manager starts child processes for every local rename.
-LOCAL_STATE_FILES = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
-}
-
 
 def follow(
     stream: DataFrame,
@@ -55,38 +47,14 @@ def follow(
     )
 
 
-@contextmanager
-def light_local_state(spark: SparkSession) -> Iterator[None]:
-    """On a single machine, keep the state of the queries started in this block in few, cheap files.
-
-    Spark never merges state partitions, and each writes several files in every batch, so there is at
-    most one per core. On a cluster, whose size can change, all settings are left as they are.
-    """
-    partitions, context, settings = "spark.sql.shuffle.partitions", spark.sparkContext, {}
-    if context.master.startswith("local"):
-        settings = {partitions: min(int(spark.conf.get(partitions)), context.defaultParallelism), **LOCAL_STATE_FILES}
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def fill(stream: DataFrame, warehouse: Warehouse, table: Table, every: str | None = None) -> StreamingQuery:
     """Start appending a stream, which may keep state, to ``table``."""
 
     def append(_: Warehouse, rows: DataFrame, batch: str) -> None:
-        if batch in warehouse.batches(table):
+        if warehouse.holds(table, batch):
             # Spark restores the state and watermark of a repeated batch only by computing it again.
             rows.write.format("noop").mode("append").save()
         else:
             warehouse.append(table, rows, batch)
 
-    with light_local_state(stream.sparkSession):
-        return follow(stream, warehouse, table.name, append, every)
+    return follow(stream, warehouse, table.name, append, every)

@@ -12,7 +12,7 @@ from tillhouse.plans.staging import EVENTS
 from tillhouse.schemas import LONG, TEXT, TIME, Table, columns
 from tillhouse.session import in_parallel
 from tillhouse.sources.csv_files import BAD_SHAPE, BAD_VALUE, LOADED, read_lines, to_records
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import BATCH, Warehouse
 from tillhouse.streaming.batches import follow
 
 FILE_LEDGER = Table(
@@ -25,10 +25,12 @@ FILE_LEDGER = Table(
 
 def _last_load_seq(warehouse: Warehouse, batch: str) -> int:
     """The highest ``load_seq`` given before ``batch``: by an earlier batch, or else by the last full load."""
-    earlier = [label for label in warehouse.batches(EVENTS.table) if label != batch]
-    (last,) = warehouse.read_batch(FILE_LEDGER, *earlier).select(F.max("last_load_seq")).first()
-    if last is None and warehouse.has(EVENTS.table):
-        (last,) = stack(map(warehouse.read_start, (EVENTS.table, EVENTS.rejects))).select(F.max("load_seq")).first()
+    # The ledger is written last. If it has the staging table's newest batch, it knows the number without a scan.
+    newest = warehouse.last_batch(EVENTS.table)
+    (last,) = warehouse.read_batch(FILE_LEDGER, newest).select(F.max("last_load_seq")).first()
+    if newest and last is None:
+        staged = stack(warehouse.read(table, with_batch=True) for table in (EVENTS.table, EVENTS.rejects))
+        (last,) = staged.where(~F.col(BATCH).eqNullSafe(batch)).select(F.max("load_seq")).first()
     return last or 0
 
 

@@ -1,6 +1,5 @@
-"""Feeding a backlog, whose files are in no particular order, to streaming jobs that need their rows in order."""
+"""Feeding a backlog, whose files are in no particular order, to streams that need their rows in order."""
 
-import math
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -8,56 +7,60 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.operators.sizes import input_bytes
+from tillhouse.functions.times import day_of
 from tillhouse.session import in_parallel
-from tillhouse.sources.feed import BATCH_BYTES, read_feed
+from tillhouse.sources.feed import read_feed
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.storage import finished_folders, move, partition_values
 from tillhouse.streaming.batches import follow
 
-MAX_FILES_PER_TASK = 8
+# Starts queries on a stream. The second argument is their trigger interval, as in ``follow``.
+StartQueries = Callable[[DataFrame, str | None], Sequence[StreamingQuery]]
+# For a backlog, the name of each row's delivery. Deliveries are made in the order of their names.
+Cut = Callable[[DataFrame], Column]
 
-StartQueries = Callable[[DataFrame], Sequence[StreamingQuery]]
 
+def by_day_received(_: DataFrame) -> Column:
+    """The watermark moves between deliveries, so a stream never holds more than a day's keys beyond it."""
+    return day_of("received_at")
 
-def _cut(backlog: DataFrame, path: str, order: Column, deliveries: int) -> None:
-    """Write consecutive ranges of ``order``, about equal in size, to the partitions of ``path``."""
-    shares = [step / deliveries for step in range(1, deliveries + 1)]
-    (ends,) = backlog.select(F.percentile_approx(order, shares)).first()
-    number = F.size(F.filter(F.lit(ends or [0]), lambda end: end < order))
-    numbered = backlog.withColumn("delivery", F.format_string("%06d", number))
-    if deliveries > MAX_FILES_PER_TASK:
-        numbered = numbered.hint("rebalance", "delivery")
-    numbered.write.partitionBy("delivery").parquet(path)
+
+def in_halves_by_load_order(backlog: DataFrame) -> Column:
+    (middle,) = backlog.select(F.percentile_approx("load_seq", 0.5)).first()
+    return (F.col("load_seq") > F.lit(middle)).cast("int")
 
 
 def deliver_in_order(
-    feed_folder: str, warehouse: Warehouse, job: str, order: Column, start: StartQueries, min_deliveries: int = 2
+    feed_folder: str, warehouse: Warehouse, job: str, cut: Cut, start: StartQueries, restart_between: bool = False
 ) -> None:
-    """Cut the feed files that are new to ``job`` into deliveries by the number ``order``, and work them off.
+    """Sort the feed files that are new to ``job`` into deliveries, and let its queries work off one after another.
 
-    After each delivery has landed, the queries that ``start`` returns resume, catch up and stop,
-    just as when a scheduler runs them. An interrupted call carries on where it was.
+    The sorted copy is retired once it has been worked off. An interrupted call carries on where it was.
     """
     spark, folder = warehouse.spark, warehouse.path(f"deliveries/{job}")
 
-    def cut_once(_: Warehouse, backlog: DataFrame, batch: str) -> None:
+    def sort_once(_: Warehouse, backlog: DataFrame, batch: str) -> None:
         if not any(name.startswith(batch) for name in finished_folders(spark, folder)):
-            deliveries = max(min_deliveries, math.ceil(input_bytes(backlog) / BATCH_BYTES))
-            _cut(backlog, f"{folder}/{batch}.{uuid.uuid4().hex[:8]}", order, deliveries)
-
-    def catch_up() -> None:
-        queries = start(read_feed(spark, f"{folder}/landed.*", batch_bytes=None))
-        in_parallel(spark, *[query.awaitTermination for query in queries])
-
-    follow(read_feed(spark, feed_folder, batch_bytes=None), warehouse, f"{job}_backlog", cut_once).awaitTermination()
-    waiting = [
-        (f"{folder}/{backlog}/delivery={delivery}", f"{folder}/landed.{backlog}.{delivery}")
-        for backlog in finished_folders(spark, folder)
-        for delivery in partition_values(spark, f"{folder}/{backlog}", "delivery")
-    ]
-    for source, target in waiting:
-        move(spark, source, target)
-        catch_up()
-    if not waiting:
-        catch_up()
+            copy = warehouse.own.claim(spark, f"{folder}/{batch}.{uuid.uuid4().hex[:8]}")
+            backlog.withColumn("delivery", cut(backlog)).write.partitionBy("delivery").parquet(copy)
+
+    def work_off(deliveries: list[tuple[str, str]]) -> None:
+        queries = start(read_feed(spark, f"{folder}/*/landed.*", batch_bytes=None), "0 seconds")
+        try:
+            for backlog, delivery in [(None, None), *deliveries]:
+                if delivery:
+                    move(spark, f"{folder}/{backlog}/delivery={delivery}", f"{folder}/{backlog}/landed.{delivery}")
+                # A query may report on a look at the folder that began before the move, so it is asked twice.
+                for _ in range(2):
+                    in_parallel(spark, *[query.processAllAvailable for query in queries])
+        finally:
+            for query in queries:
+                query.stop()
+
+    follow(read_feed(spark, feed_folder, batch_bytes=None), warehouse, f"{job}_backlog", sort_once).awaitTermination()
+    backlogs = finished_folders(spark, folder)
+    waiting = [(name, part) for name in backlogs for part in partition_values(spark, f"{folder}/{name}", "delivery")]
+    for deliveries in [[delivery] for delivery in waiting] if restart_between and waiting else [waiting]:
+        work_off(deliveries)
+    for name in backlogs:
+        warehouse.retire(f"deliveries/{job}/{name}")

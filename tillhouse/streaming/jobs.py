@@ -3,69 +3,95 @@
 Each resumes from its saved progress, works off what has arrived and stops. Tables and progress are
 kept under ``out_dir``, or else in a scratch warehouse.
 
-Most jobs take the feed's files in any order and read them where they lie. Those that need their
-rows in order first cut the new files into sorted deliveries, and stop and restart between these.
+Most jobs take the feed's files in any order and read them where they lie. The two that keep state under a
+watermark sort new files into days first, unless ``in_order`` promises that they land in ``received_at`` order.
 """
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions.times import epoch_seconds
-from tillhouse.plans import star
-from tillhouse.plans.cleaning import located
-from tillhouse.schemas import DIM_DATE, DIM_USERS, FACT_SALES
+from tillhouse.plans import feed_facts, marts, star, updates
+from tillhouse.plans.starting import merge_deliveries, start_current_states, start_star
+from tillhouse.schemas import DIM_DATE, DIM_USERS, EVENT_TABLES, FACT_SALES
 from tillhouse.session import in_parallel
 from tillhouse.sources.feed import read_feed
 from tillhouse.sources.shop import Shop
-from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming import carts, dedup, settled, star_updates, totals, visits
+from tillhouse.sources.warehouse import BATCH, Warehouse
+from tillhouse.streaming import carts, constraints, dedup, live_dimensions, settled, star_updates, totals, visits
 from tillhouse.streaming.batches import BatchFunction, follow
-from tillhouse.streaming.deliveries import StartQueries, deliver_in_order
+from tillhouse.streaming.deliveries import StartQueries, by_day_received, deliver_in_order, in_halves_by_load_order
 
 
 def _catch_up(shop: Shop, warehouse: Warehouse, job: str, apply: BatchFunction) -> None:
     follow(read_feed(shop.spark, shop.feed_pattern), warehouse, job, apply).awaitTermination()
 
 
-def _catch_up_in_load_order(shop: Shop, warehouse: Warehouse, job: str, apply: BatchFunction) -> None:
-    order = F.col("load_seq")
-    deliver_in_order(shop.feed_pattern, warehouse, job, order, lambda feed: [follow(feed, warehouse, job, apply)])
-
-
-def _catch_up_in_arrival_order(shop: Shop, warehouse: Warehouse, job: str, start: StartQueries) -> None:
-    deliver_in_order(shop.feed_pattern, warehouse, job, epoch_seconds("received_at"), start)
+def _catch_up_in_arrival_order(shop: Shop, warehouse: Warehouse, job: str, start: StartQueries, in_order: bool) -> None:
+    if in_order:
+        file_by_file = read_feed(shop.spark, shop.feed_pattern, batch_bytes=1)
+        in_parallel(shop.spark, *[query.awaitTermination for query in start(file_by_file, None)])
+    else:
+        deliver_in_order(shop.feed_pattern, warehouse, job, by_day_received, start)
 
 
 def stream_purchase_facts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Record every inserted purchase as a fact at once, without waiting for any cleaning."""
+    """Append every inserted purchase to the fact table at once, without any cleaning, and return those facts."""
     shop, warehouse = Shop(spark, data_dir), Warehouse.open(spark, out_dir)
     _catch_up(shop, warehouse, "purchases", partial(star_updates.append_purchases, items=shop.items, users=shop.users))
-    return warehouse.read(star_updates.PURCHASE_FACTS).drop("fact_id")
+    return warehouse.read(FACT_SALES).where(F.isnotnull("loaded_on")).drop("fact_id")
+
+
+def stream_to_marts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the history, follow the feed into the same fact table, and return all rows of the three marts."""
+    shop, warehouse = Shop(spark, data_dir), Warehouse.open(spark, out_dir)
+    start_star(warehouse, shop, DIM_DATE, *marts.SOURCES)
+    marts.serve_current(warehouse)
+    _catch_up(shop, warehouse, "marts", partial(star_updates.feed_marts, items=shop.items, users=shop.users))
+    return marts.as_one_table({name: spark.table(name) for name in marts.NAMES})
+
+
+def stream_live_dimensions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Keep items and users current while the feed runs, and value each purchase by what they were on its arrival."""
+    shop, warehouse = Shop(spark, data_dir), Warehouse.open(spark, out_dir)
+    start_current_states(warehouse, shop)
+    _catch_up(shop, warehouse, "live", live_dimensions.LiveDimensions(shop))
+    shown = ["load_seq", "status", "user_id", "item_id", "date_id", "price_in_usd", "brand", "category", "ltv"]
+    return live_dimensions.outcomes(warehouse).select(shown)
+
+
+def replay_refused_inserts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Refuse the inserts that break a key or not-null rule, then load those that the delivered updates repair."""
+    shop, warehouse = Shop(spark, data_dir), Warehouse.open(spark, out_dir)
+    arrived = shop.feed
+    _catch_up(shop, warehouse, "inserts", partial(constraints.enforce, items=shop.items, users=shop.users))
+    merge_deliveries(warehouse, shop)
+    constraints.replay(warehouse, warehouse.read(updates.CURRENT_ITEMS), warehouse.read(updates.CURRENT_USERS))
+    constraints.confirm_complete(warehouse, arrived)
+    shown = ["load_seq", "user_id", "item_id", "type", "date", "reason", "final_reason", "price_in_usd"]
+    return constraints.refusals(warehouse).select(shown)
 
 
 def stream_dim_date(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the date dimension complete as events arrive; ``added`` marks the times that the feed brought."""
     shop, warehouse = Shop(spark, data_dir), Warehouse.open(spark, out_dir)
-    if not warehouse.has(DIM_DATE):
-        warehouse.replace(DIM_DATE, star.date_dimension(located(shop.events)))
-    _catch_up(shop, warehouse, "dates", star_updates.insert_dates)
-    added = warehouse.read_batch(DIM_DATE, *warehouse.batches(DIM_DATE)).withColumn("added", F.lit(True))
-    return warehouse.read_start(DIM_DATE).withColumn("added", F.lit(False)).unionByName(added)
+    start_star(warehouse, shop, DIM_DATE)
+    _catch_up(shop, warehouse, "dates", feed_facts.add_dates)
+    return warehouse.read(DIM_DATE, with_batch=True).withColumn("added", F.isnotnull(BATCH)).drop(BATCH)
 
 
 def stream_warehouse_restart(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep facts and dates equal to a full load of log and feed together, across stops and restarts."""
+    """Keep the star equal to a full load of log and feed together. The stream is stopped halfway and resumed."""
     shop, warehouse = Shop(spark, data_dir), Warehouse.open(spark, out_dir)
-    if not warehouse.has(DIM_DATE, FACT_SALES):
-        in_parallel(
-            spark,
-            lambda: warehouse.replace(DIM_DATE, star.date_dimension(located(shop.events))),
-            lambda: star.store_facts(warehouse, star.sales_of(shop), shop.users),
-        )
     extend = partial(star_updates.extend_star, items=shop.items, users=shop.users)
-    _catch_up_in_load_order(shop, warehouse, "star", extend)
+
+    def start(feed: DataFrame, every: str | None) -> list[StreamingQuery]:
+        return [follow(feed, warehouse, "star", extend, every)]
+
+    start_star(warehouse, shop, *EVENT_TABLES)
+    deliver_in_order(shop.feed_pattern, warehouse, "star", in_halves_by_load_order, start, restart_between=True)
     shown = ["load_seq", "user_id", "item_id", "ga_session_id", "country", "device", "date_id", "price_in_usd", "ltv"]
     return warehouse.read(FACT_SALES).select(star.fact_origin().alias("origin"), *shown)
 
@@ -73,16 +99,23 @@ def stream_warehouse_restart(spark: SparkSession, data_dir: str, out_dir: str |
 def stream_user_context(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep each user's country and device in the user dimension those of their latest event."""
     shop, warehouse = Shop(spark, data_dir), Warehouse.open(spark, out_dir)
-    if not warehouse.has(DIM_USERS, star_updates.CLOSING_EVENTS):
-        star_updates.start_user_dimension(warehouse, shop.events, shop.users)
-    _catch_up_in_load_order(shop, warehouse, "profiles", star_updates.update_profiles)
+    star_updates.start_user_dimension(warehouse, shop.events, shop.users)
+    # Within a batch the order of rows does not matter, so all waiting files are taken together.
+    backlog = read_feed(spark, shop.feed_pattern, batch_bytes=None)
+    follow(backlog, warehouse, "profiles", star_updates.update_profiles).awaitTermination()
     return warehouse.read(DIM_USERS).select("user_id", "country", "device", "last_event_at")
 
 
-def stream_dedup_bounded(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store each on-time event once, remembering only two days of keys; other rows go to a side table."""
+def stream_dedup_bounded(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, in_order: bool = False
+) -> DataFrame:
+    """Store each on-time event once, remembering only a few days of keys; other rows go to a side table."""
     shop, warehouse = Shop(spark, data_dir), Warehouse.open(spark, out_dir)
-    _catch_up_in_arrival_order(shop, warehouse, "dedup", lambda feed: dedup.start(feed, warehouse))
+
+    def start(feed: DataFrame, every: str | None) -> list[StreamingQuery]:
+        return dedup.start(feed, warehouse, every)
+
+    _catch_up_in_arrival_order(shop, warehouse, "dedup", start, in_order)
     return warehouse.read(dedup.UNIQUE_EVENTS)
 
 
@@ -93,10 +126,16 @@ def stream_daily_revenue(spark: SparkSession, data_dir: str, out_dir: str | None
     return warehouse.read(totals.DAILY_REVENUE)
 
 
-def stream_settled_revenue(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_settled_revenue(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, in_order: bool = False
+) -> DataFrame:
     """Publish each day's on-time revenue per category once, when no on-time sale can change it any more."""
     shop, warehouse = Shop(spark, data_dir), Warehouse.open(spark, out_dir)
-    _catch_up_in_arrival_order(shop, warehouse, "settled", lambda feed: [settled.start(feed, warehouse, shop.items)])
+
+    def start(feed: DataFrame, every: str | None) -> list[StreamingQuery]:
+        return settled.start(feed, warehouse, shop.items, every)
+
+    _catch_up_in_arrival_order(shop, warehouse, "settled", start, in_order)
     return warehouse.read(settled.SETTLED_REVENUE)
 
 

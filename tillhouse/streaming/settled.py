@@ -10,14 +10,16 @@ from tillhouse.functions.money import total
 from tillhouse.functions.times import day_of
 from tillhouse.operators.joins import all_present
 from tillhouse.plans.cleaning import located, of_type
+from tillhouse.plans.updates import current_items
 from tillhouse.schemas import EVENT_KEY, PURCHASE, Table
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.storage import materialize
-from tillhouse.streaming.batches import follow, light_local_state
-from tillhouse.streaming.dedup import with_event_time
+from tillhouse.streaming.batches import fill, follow
+from tillhouse.streaming.dedup import SET_ASIDE, unusable, with_event_time
 from tillhouse.streaming.totals import DAILY_REVENUE
 
 SETTLED_REVENUE = Table("settled_revenue", DAILY_REVENUE.schema)
+UNSETTLED = Table("settled_revenue_set_aside", SET_ASIDE.schema)
 
 
 def closed_days(feed: DataFrame) -> DataFrame:
@@ -31,14 +33,19 @@ def closed_days(feed: DataFrame) -> DataFrame:
 
 def _publish(warehouse: Warehouse, days: DataFrame, batch: str, *, items: DataFrame) -> None:
     # Stored first, the batch runs to its end and saves its state even if the join needs none of it.
-    priced = materialize(days).join(items.where(all_present("price_in_usd")), "item_id")
+    priced = materialize(days).join(current_items(warehouse, items).where(all_present("price_in_usd")), "item_id")
     totals = priced.groupBy("sale_day", "category").agg(
         F.sum("units").alias("purchases"), total(F.col("units") * F.col("price_in_usd")).alias("revenue")
     )
     warehouse.append(SETTLED_REVENUE, totals, batch)
 
 
-def start(feed: DataFrame, warehouse: Warehouse, items: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Start appending each closed day's revenue per category. The feed must be in ``received_at`` order."""
-    with light_local_state(feed.sparkSession):
-        return follow(closed_days(feed), warehouse, "settled", partial(_publish, items=items), every, mode="append")
+def start(feed: DataFrame, warehouse: Warehouse, items: DataFrame, every: str | None = None) -> list[StreamingQuery]:
+    """Start appending each closed day's revenue per category. The feed must be in ``received_at`` order.
+
+    Purchases that are undated, not on time or without a country go to a side table, with that reason.
+    """
+    return [
+        follow(closed_days(feed), warehouse, "settled", partial(_publish, items=items), every, mode="append"),
+        fill(unusable(of_type(feed, PURCHASE)), warehouse, UNSETTLED, every),
+    ]

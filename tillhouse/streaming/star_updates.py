@@ -3,46 +3,45 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import day_of
-from tillhouse.plans import star
-from tillhouse.plans.cleaning import closing_events, countryless, located
-from tillhouse.schemas import DATE, DIM_DATE, DIM_USERS, EVENT_KEY, FACT_SALES, QUARANTINE, SHOP_EVENTS, Table, columns
+from tillhouse.plans import feed_facts, marts, star
+from tillhouse.plans.cleaning import clean, closing_events, located
+from tillhouse.schemas import CLEAN_EVENTS, DIM_USERS, EVENT_KEY, SHOP_EVENTS, Table
 from tillhouse.session import in_parallel
 from tillhouse.sources.warehouse import Warehouse
 
-PURCHASE_FACTS = Table("purchase_facts", columns(FACT_SALES.schema, loaded_on=DATE), by_day_of="loaded_on")
 CLOSING_EVENTS = Table("dim_users_closing_events", SHOP_EVENTS.schema, by_day_of="date")
 
 
 def append_purchases(warehouse: Warehouse, rows: DataFrame, batch: str, *, items: DataFrame, users: DataFrame) -> None:
     """Append a fact for every inserted purchase, uncleaned. Only redeliveries of an insert are skipped."""
-    purchases = star.priced_purchases(rows.distinct(), items)
-    facts = star.facts(purchases, users, star.FEED).withColumn("loaded_on", day_of("received_at"))
-    warehouse.insert_absent(PURCHASE_FACTS, facts, ["load_seq"], batch)
+    feed_facts.add_purchases(warehouse, rows.distinct(), batch, items, users, ["fact_id"])
 
 
-def insert_dates(warehouse: Warehouse, rows: DataFrame, batch: str) -> None:
-    """Add the event times that the date dimension lacks, with all their calendar fields."""
-    warehouse.insert_absent(DIM_DATE, star.date_dimension(rows), ["date_id"], batch)
+def feed_marts(warehouse: Warehouse, rows: DataFrame, batch: str, *, items: DataFrame, users: DataFrame) -> None:
+    """Add the inserts' dates, then their purchases, and point the marts' views at the grown fact table."""
+    feed_facts.add_dates(warehouse, rows, batch)
+    append_purchases(warehouse, rows, batch, items=items, users=users)
+    marts.serve_current(warehouse)
 
 
 def extend_star(warehouse: Warehouse, rows: DataFrame, batch: str, *, items: DataFrame, users: DataFrame) -> None:
-    """Clean the rows as the full load does, then add their dates and, after these, their new sales.
+    """Clean the rows as the full load does, then add them and their dates and, after these, their new sales.
 
     Batches must come in ``load_seq`` order for the first loaded repeat to be the one that is kept.
     """
     in_parallel(
         warehouse.spark,
-        lambda: warehouse.append(QUARANTINE, countryless(rows), batch),
-        lambda: insert_dates(warehouse, located(rows), batch),
+        lambda: feed_facts.quarantine(warehouse, rows, batch),
+        lambda: feed_facts.add_dates(warehouse, located(rows), batch),
+        lambda: warehouse.insert_absent(CLEAN_EVENTS, clean(rows), EVENT_KEY, batch),
     )
-    warehouse.insert_absent(FACT_SALES, star.facts(star.sales(rows, items), users, star.FEED), star.SALE_KEY, batch)
+    feed_facts.add_purchases(warehouse, clean(rows), batch, items, users, star.SALE_KEY)
 
 
 def start_user_dimension(warehouse: Warehouse, events: DataFrame, users: DataFrame) -> None:
-    """Store the user dimension and the events that :func:`update_profiles` needs to recognise repeats."""
-    closing = warehouse.replace(CLOSING_EVENTS, closing_events(events))
-    warehouse.replace(DIM_USERS, star.user_dimension(users, closing))
+    """Start the user dimension, and the events that :func:`update_profiles` needs to recognise repeats."""
+    warehouse.start(CLOSING_EVENTS, lambda: closing_events(events))
+    warehouse.start(DIM_USERS, lambda: star.user_dimension(users, warehouse.read(CLOSING_EVENTS)))
 
 
 def update_profiles(warehouse: Warehouse, rows: DataFrame, batch: str) -> None:
