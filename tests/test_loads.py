@@ -14,6 +14,7 @@ from tests.shops import NOON, event, events, feed, frame, item, items, users, wr
 from tillhouse.errors import DataError
 from tillhouse.plans import cleaning, daily_load, day_folders, event_ids, jobs, mart_refresh, marts, star, updates
 from tillhouse.quality import keys
+from tillhouse.quality.jobs import harmonized_product_sales
 from tillhouse.schemas import DIM_ITEM, FACT_SALES, ITEM_UPDATES, QUARANTINE
 from tillhouse.specs import spec_sql
 
@@ -51,6 +52,12 @@ def test_marts_are_served_by_name_and_in_order(spark, shops, name, measure):
     assert served == sorted(served, reverse=True) and len(set(served)) > 1
 
 
+def test_purchases_count_however_most_rows_spell_them(spark, tmp_path):
+    log = [event(seq, user_id=seq, type=kind) for seq, kind in enumerate(["Purchase", "Purchase", "purchase"])]
+    mart = harmonized_product_sales(spark, write_shop(tmp_path, {"shop_events": log, "shop_items": [item(1)]}))
+    assert rows_of(mart, "purchase_count") == [(3,)]
+
+
 def test_a_repeated_item_id_stops_the_load_before_anything_is_written(spark, warehouse):
     with pytest.raises(DataError, match="1 is repeated"):
         star.store_item_dimension(warehouse, items(spark, item(1), item(1)))

@@ -6,7 +6,7 @@ from tests.running import HARSH_SETTINGS, own_session
 from tillhouse.analytics import jobs as analytics
 from tillhouse.plans import star
 from tillhouse.quality import jobs as quality
-from tillhouse.quality import missing
+from tillhouse.quality import audit, missing
 from tillhouse.sources.shop import Shop
 
 
@@ -51,6 +51,10 @@ def test_missing_values_take_one_scan_per_table(shop, plan_of):
     assert plan_of(missing.staging_summary(shop.events, shop.items, shop.users)).count("ReadSchema") == 3
 
 
+def test_the_audit_scans_the_log_twice(shop, plan_of):
+    assert plan_of(audit.run_checks(shop.events, shop.items, shop.users)).count("shop_events.parquet") == 2
+
+
 def test_orphans_are_found_without_shuffling_the_log(spark, shops, plan_of):
     plan = plan_of(quality.orphan_events(spark, shops["small"]))
     assert "hashpartitioning" not in plan and plan.count("shop_events.parquet") == 1

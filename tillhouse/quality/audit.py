@@ -1,39 +1,56 @@
 """Whole-load accounts: a pass-or-fail audit, row counts per stage, idle users and the feed's delays."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import or_zero
 from tillhouse.functions.text import is_blank
 from tillhouse.functions.times import day_of, seconds_between
-from tillhouse.operators.checks import missing_counts, unknown_keys
+from tillhouse.operators.checks import is_missing, missing_counts, tally
 from tillhouse.operators.dedup import duplicates
 from tillhouse.operators.joins import all_present, lookup, stack
 from tillhouse.operators.ordered import exact_quantiles
-from tillhouse.plans.cleaning import clean, located
-from tillhouse.quality.duplicates import repeated_events
-from tillhouse.schemas import EVENT_KEY, PURCHASE
+from tillhouse.plans.cleaning import located
+from tillhouse.schemas import EVENT_KEY, LONG, PURCHASE
+
+
+def _value_checks(events: DataFrame, items: DataFrame, users: DataFrame) -> DataFrame:
+    """The log's missing cells and unknown keys, as one row, from one scan."""
+    missing_cells = sum(is_missing(events, name).cast(LONG) for name in events.columns)
+    values = tally(events, {"missing": missing_cells, "item": F.col("item_id"), "user": F.col("user_id")})
+    parents = {"item": items, "user": users}
+    known = stack(rows.select(F.lit(name), f"{name}_id").toDF("name", "value") for name, rows in parents.items())
+
+    def rows_of(name: str) -> Column:
+        return F.when(F.col("name") == name, F.col("row_count"))
+
+    return values.where(all_present("value")).join(known, ["name", "value"], "left_anti").select(
+        F.sum(rows_of("missing") * F.col("value")).alias("events_missing"),
+        *[F.sum(rows_of(name)).alias(f"events_{name}_key") for name in parents],
+    )
+
+
+def _repeat_checks(events: DataFrame) -> DataFrame:
+    """The log's repeated rows before and after cleaning, as one row, from one scan."""
+    whole_row = [*EVENT_KEY, "country"]
+    rows = located(events).groupBy(whole_row).agg(F.count("*").alias("copies"), F.min("load_seq").alias("load_seq"))
+    cleaned = rows.groupBy(EVENT_KEY).agg(
+        F.min_by("country", "load_seq").alias("country"), F.count_if(F.col("copies") > 1).alias("repeated")
+    )
+    return cleaned.groupBy(whole_row).agg(F.count("*").alias("copies"), F.sum("repeated").alias("repeated")).select(
+        F.sum("repeated").alias("events_duplicates"), F.count_if(F.col("copies") > 1).alias("events_duplicates_after")
+    )
 
 
 def run_checks(events: DataFrame, items: DataFrame, users: DataFrame) -> DataFrame:
     """One row per check with its ``violations``. Checks count and never raise, so all of them run."""
-    cells, rows, groups = F.sum("missing_count"), F.sum("row_count"), F.count("*")
-    checks = {
-        "events_missing": (missing_counts(events), cells),
-        "items_missing": (missing_counts(items), cells),
-        "users_missing": (missing_counts(users), cells),
-        "events_item_key": (unknown_keys(events, items, "item_id"), rows),
-        "events_user_key": (unknown_keys(events, users, "user_id"), rows),
-        "items_duplicates": (duplicates(items, ["item_id"]), groups),
-        "users_duplicates": (duplicates(users, ["user_id"]), groups),
-        "events_duplicates": (repeated_events(events), groups),
-        "events_duplicates_after": (repeated_events(clean(events)), groups),
-    }
-    report = stack(
-        findings.select(F.lit(name).alias("check_name"), or_zero(measure).alias("violations"))
-        for name, (findings, measure) in checks.items()
-    )
-    return report.withColumn("passed", F.col("violations") == 0)
+    findings = [_value_checks(events, items, users), _repeat_checks(events)]
+    for name, rows in ("item", items), ("user", users):
+        findings.append(missing_counts(rows).select(F.sum("missing_count").alias(f"{name}s_missing")))
+        findings.append(duplicates(rows, [f"{name}_id"]).select(F.count("*").alias(f"{name}s_duplicates")))
+    report = stack(counts.unpivot([], counts.columns, "check_name", "violations") for counts in findings)
+    violations = or_zero(F.col("violations"))
+    return report.withColumns({"violations": violations, "passed": violations == 0})
 
 
 def stage_counts(events: DataFrame, items: DataFrame) -> DataFrame:

@@ -1,20 +1,13 @@
 """Primary keys, foreign keys, not-null rules and column widths of the staging tables and the star."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import or_zero
-from tillhouse.operators.checks import (
-    flag_unknown,
-    key_violations,
-    label_broken_rules,
-    missing_counts,
-    too_wide,
-    unknown_keys,
-)
+from tillhouse.operators.checks import flag_unknown, key_violations, label_broken_rules, tally, too_wide
 from tillhouse.operators.joins import lookup, stack
 from tillhouse.plans.cleaning import of_type
-from tillhouse.schemas import PURCHASE
+from tillhouse.schemas import PURCHASE, TEXT
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.storage import materialize
 
@@ -52,30 +45,28 @@ def orphans(events: DataFrame, items: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def star_violations(facts: DataFrame, dim_users: DataFrame, dim_item: DataFrame, dim_date: DataFrame) -> DataFrame:
-    """For each key and not-null rule of the star, the number of stored rows that break it."""
-
-    def tally(table: str, column: Column, rule: str, violations: Column) -> list[Column]:
-        labels = [F.lit(table).alias("table_name"), column.alias("column_name"), F.lit(rule).alias("rule_name")]
-        return [*labels, violations.alias("violations")]
-
-    rows = or_zero(F.sum("row_count"))
-    dimensions = [
-        ("dim_users", dim_users, "user_id"),
-        ("dim_item", dim_item, "item_id"),
-        ("dim_date", dim_date, "date_id"),
-    ]
-    primary = [
-        key_violations(table.select(key), key).select(tally(name, F.lit(key), "primary_key", rows))
-        for name, table, key in [*dimensions, ("fact_sales", facts, "fact_id")]
-    ]
-    foreign = [
-        unknown_keys(facts, table, key).select(tally("fact_sales", F.lit(key), "foreign_key", rows))
-        for _, table, key in dimensions
+    """For each key and not-null rule of the star, the number of stored rows that break it. No table is read twice."""
+    parents = {
+        "user_id": ("dim_users", dim_users),
+        "item_id": ("dim_item", dim_item),
+        "date_id": ("dim_date", dim_date),
+    }
+    texts = {name: F.col(name).cast(TEXT) for name in ("fact_id", "price_in_usd", *parents)}
+    used = tally(facts, texts).withColumnRenamed("row_count", "uses")
+    listed = [tally(rows, {key: texts[key]}) for key, (_, rows) in parents.items()]
+    values = stack([used, *listed]).groupBy("name", "value").agg(*[F.sum(n).alias(n) for n in ("uses", "row_count")])
+
+    null, uses, entries = F.isnull("value"), F.col("uses"), F.col("row_count")
+    rules = [(table, key, "primary_key", F.when(null | (entries > 1), entries)) for key, (table, _) in parents.items()]
+    rules += [("fact_sales", "fact_id", "primary_key", F.when(null | (uses > 1), uses))]
+    rules += [("fact_sales", key, "foreign_key", F.when(~null & entries.isNull(), uses)) for key in parents]
+    rules += [("fact_sales", name, "not_null", F.when(null, uses)) for name in ("user_id", "item_id", "price_in_usd")]
+    lines = [
+        F.struct(F.lit(table), F.lit(name), F.lit(rule), or_zero(F.sum(F.when(F.col("name") == name, broken))))
+        for table, name, rule, broken in rules
     ]
-    required = missing_counts(facts, ["user_id", "item_id", "price_in_usd"]).select(
-        tally("fact_sales", F.col("column_name"), "not_null", F.col("missing_count"))
-    )
-    return stack([*primary, *foreign, required])
+    report = values.select(F.array(*lines).alias("lines")).select(F.inline("lines"))
+    return report.toDF("table_name", "column_name", "rule_name", "violations")
 
 
 def vet_purchases(

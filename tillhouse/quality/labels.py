@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.text import fold_spelling
 from tillhouse.operators.joins import lookup
-from tillhouse.schemas import PRODUCT_KEY
+from tillhouse.schemas import EVENT_TYPES, PRODUCT_KEY
 from tillhouse.storage import materialize
 
 EVENT_LABELS = ["country", "device", "type"]
@@ -42,6 +42,15 @@ def harmonize(rows: DataFrame, names: Sequence[str], row_id: str) -> DataFrame:
     return corrected.select(rows.columns)
 
 
+def _standard_types(events: DataFrame) -> DataFrame:
+    """Spell the known event types as the load's filters do, however most rows spell them."""
+    spellings = materialize(events.select("type").distinct()).withColumn("standard", fold_spelling("type"))
+    known = materialize(spellings.where(F.col("standard").isin(EVENT_TYPES)))
+    matched = lookup(events, known, ["type"], "left", spread_by=["load_seq"])
+    return matched.withColumn("type", F.coalesce("standard", "type")).select(events.columns)
+
+
 def harmonize_shop(events: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Events and items with one spelling for every label that the load compares or groups by."""
-    return harmonize(events, EVENT_LABELS, "load_seq"), materialize(harmonize(items, PRODUCT_KEY, "item_id"))
+    events = harmonize(_standard_types(events), EVENT_LABELS, "load_seq")
+    return events, materialize(harmonize(items, PRODUCT_KEY, "item_id"))
