@@ -14,6 +14,7 @@ from tests.comparing import rows_of, sql_rows
 from tests.running import HARSH_SETTINGS, own_session, side_by_side
 from tests.shops import NOON, event, item, odd_tables, write_shop
 from tillhouse.models import jobs
+from tillhouse.models.elasticity import estimate
 from tillhouse.schemas import CART, VIEW
 
 CUTOFF = datetime.fromisoformat(jobs.CUTOFF)
@@ -190,6 +191,18 @@ def test_a_planted_price_elasticity_is_recovered(spark, tmp_path):
     assert [row[2] for row in found] == pytest.approx(list(elasticity.values()), abs=0.2)
 
 
+def test_a_noisy_shop_without_a_price_effect_is_rarely_said_to_have_one(spark):
+    chance, points = np.random.default_rng(1), []
+    for number in range(1200):
+        # Each item has good and bad spells of its own, which have nothing to do with its price.
+        for price in 10.0, 10 * chance.uniform(0.8, 1.2):
+            points.append((number, price, str(number % 200), int(chance.poisson(200 * chance.lognormal(0, 0.5))), 1000))
+    schema = "item_id long, price double, category string, units long, shop_units long"
+    found = estimate(spark.createDataFrame(points, schema)).collect()
+    assert len(found) == 200 and sum(row.demand == "elastic" for row in found) <= 5
+    assert sum(abs(row.elasticity) > 2.57 * row.std_error for row in found) <= 16
+
+
 @pytest.mark.parametrize("shop", ["odd", "empty"])
 @side_by_side
 def test_price_response_gives_no_figure_without_evidence(spark, shops, shop):
@@ -212,6 +225,20 @@ def test_crawlers_and_shared_accounts_are_flagged_but_bulk_buyers_are_not(spark,
     ]
 
 
+def test_retries_are_no_crawler_but_sessionless_views_and_parallel_sessions_are_seen(spark, tmp_path):
+    retries = [event(seq, type=VIEW) for seq in range(60)]
+    views = [{"type": VIEW, "item_id": n, "date": NOON + timedelta(seconds=n)} for n in range(700)]
+    sessionless = [event(1000 + n, user_id=2, ga_session_id=None, **view) for n, view in enumerate(views[:500])]
+    parallel = [event(2000 + n, user_id=3, ga_session_id=n % 2, **view) for n, view in enumerate(views[::30])]
+    data_dir = write_shop(tmp_path, {"shop_events": retries + sessionless + parallel})
+    found = jobs.automated_traffic_detection(spark, data_dir)
+    assert rows_of(found, "user_id", "level", "hour", "reasons", "events") == [
+        (2, "session", NOON, "rapid_views,views_only", 500),
+        (2, "user", None, "mostly_crawling", 500),
+        (3, "user", None, "concurrent_sessions", 24),
+    ]
+
+
 def test_the_busiest_account_of_the_sample_is_flagged_and_few_others(spark, shops):
     activity = "SELECT user_id FROM shop_events WHERE user_id IS NOT NULL GROUP BY ALL ORDER BY count(*) DESC"
     users = [user for (user,) in sql_rows(shops["large"], activity)]

@@ -16,6 +16,9 @@ from tillhouse.operators.ordered import running_sums
 from tillhouse.plans.updates import VERSION, with_price_in_force
 from tillhouse.storage import materialize
 
+# The 97.5% quantile of Student's t, as a power series in one over the degrees of freedom.
+T_QUANTILE_SERIES = (1.96, 2.372, 2.823, 2.556, 1.590)
+
 
 def price_points(purchases: DataFrame, items: DataFrame, updates: DataFrame) -> DataFrame:
     """For each item and positive price, its ``units`` and the ``shop_units`` sold while that price held."""
@@ -50,6 +53,10 @@ def estimate(points: DataFrame) -> DataFrame:
 
     Demand is 'elastic' when the 95% interval lies below -1, so that a price cut raises revenue, and
     'inelastic' when it lies above. The estimate is null if the likelihood has no maximum.
+
+    Units are not independent: they come in orders, and an item has its own good and bad weeks. The error
+    is therefore at least the scatter between items, and the interval widens as items get fewer. One item
+    alone shows no scatter, so it never decides.
     """
 
     def fit(category: pd.DataFrame) -> pd.DataFrame:
@@ -67,7 +74,9 @@ def estimate(points: DataFrame) -> DataFrame:
                 break
             step = np.sum(units * deviation) / information
             if abs(step) < 1e-9:
-                result = slope, information**-0.5
+                leverage = np.bincount(item, item_units * share * deviation**2) / information
+                shifts_without = np.bincount(item, units * deviation) / (information * (1 - leverage).clip(1e-3))
+                result = slope, max(information**-0.5, np.linalg.norm(shifts_without))
                 break
             slope += np.clip(step, -1, 1)
         return pd.DataFrame([(category.category.iloc[0], item.max() + 1, int(units.sum()), *result)])
@@ -79,6 +88,7 @@ def estimate(points: DataFrame) -> DataFrame:
     fitted = repriced.groupBy("category").applyInPandas(
         fit, "category string, repriced_items bigint, units bigint, elasticity double, std_error double"
     )
-    margin = 1.96 * F.col("std_error")
+    inverse_freedom = F.try_divide(F.lit(1), F.col("repriced_items") - 1)
+    margin = F.col("std_error") * sum(term * inverse_freedom**power for power, term in enumerate(T_QUANTILE_SERIES))
     demand = F.when(F.col("elasticity") + margin < -1, "elastic").when(F.col("elasticity") - margin > -1, "inelastic")
     return fitted.withColumn("demand", demand.otherwise("unclear"))

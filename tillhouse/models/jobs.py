@@ -7,6 +7,7 @@ scratch warehouse. The quality is also logged and exposed as a view of the same
 
 import logging
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +16,11 @@ from tillhouse.analytics.customers import buying_habits
 from tillhouse.analytics.trends import category_days
 from tillhouse.functions.times import time_literal
 from tillhouse.models import elasticity, forecast, ltv, propensity, recommendations, segments, traffic
+from tillhouse.operators.joins import stack
 from tillhouse.plans.cleaning import clean, of_type
 from tillhouse.plans.star import sales_of
-from tillhouse.schemas import PURCHASE
+from tillhouse.schemas import OUTLET_EVENTS, PURCHASE
+from tillhouse.session import in_parallel
 from tillhouse.sources.shop import Shop
 from tillhouse.sources.warehouse import Warehouse
 
@@ -81,14 +84,25 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.assign(buying_habits(sales_of(Shop(spark, data_dir))))
 
 
+def _per_storefront(shop: Shop, shop_log: DataFrame, assess: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Assess the shop's log and, if there is one, the outlet's. They have different customers and session numbers."""
+    logs = {"shop": shop_log} | ({"outlet": shop.read(OUTLET_EVENTS)} if shop.has(OUTLET_EVENTS) else {})
+    results = in_parallel(shop.spark, *[partial(assess, log) for log in logs.values()])
+    return stack(result.select(F.lit(name).alias("storefront"), "*") for name, result in zip(logs, results))
+
+
 def price_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate by how many percent each category's units change when its prices rise by one percent."""
     shop = Shop(spark, data_dir)
-    purchases = of_type(clean(shop.events.unionByName(shop.feed.drop("received_at"))), PURCHASE)
-    return elasticity.estimate(elasticity.price_points(purchases, shop.items, shop.item_updates))
+
+    def estimate(log: DataFrame) -> DataFrame:
+        purchases = of_type(clean(log), PURCHASE)
+        return elasticity.estimate(elasticity.price_points(purchases, shop.items, shop.item_updates))
+
+    return _per_storefront(shop, shop.events.unionByName(shop.feed.drop("received_at")), estimate)
 
 
 def automated_traffic_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the likely crawlers and shared accounts, and how much of the log and of the purchases each makes up."""
     shop = Shop(spark, data_dir)
-    return traffic.suspects(shop.events, shop.users)
+    return _per_storefront(shop, shop.events, lambda log: traffic.suspects(log, shop.users))

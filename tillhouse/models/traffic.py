@@ -10,10 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import ratio
-from tillhouse.functions.text import is_blank
-from tillhouse.functions.times import day_of, seconds_between
+from tillhouse.functions.times import day_of, epoch_seconds, hour_start, seconds_between
 from tillhouse.operators.joins import all_present, lookup, stack
-from tillhouse.schemas import PURCHASE, SESSION_KEY, VIEW
+from tillhouse.schemas import EVENT_KEY, PURCHASE, SESSION_KEY, VIEW
 from tillhouse.storage import materialize
 
 COUNTS = ["sessions", "events", "purchases"]
@@ -23,14 +22,14 @@ COUNTS = ["sessions", "events", "purchases"]
 class Limits:
     """The values from which behaviour counts as not that of one person."""
 
-    burst_views: int = 20
+    burst_views: int = 25
     seconds_per_view: float = 2.0
-    sweep_views: int = 50
+    sweep_views: int = 35
     sweep_view_share: float = 0.85
     crawling_share: float = 0.5
     sessions_per_day: int = 30
     hours_per_day: int = 18
-    countries: int = 10
+    concurrent_minutes: int = 10
 
 
 def _flag(rows: DataFrame, level: str, suspicions: Mapping[str, Mapping[str, Column]]) -> DataFrame:
@@ -45,19 +44,32 @@ def _flag(rows: DataFrame, level: str, suspicions: Mapping[str, Mapping[str, Col
     )
 
 
-def _assess_sessions(events: DataFrame, limits: Limits) -> DataFrame:
+def _active_minutes(events: DataFrame) -> DataFrame:
+    """The distinct events of each session in each minute, so that retries count for nothing.
+
+    Events without a session id stand together by user and ``hour``.
+    """
     viewed_at = F.when(F.col("type") == VIEW, F.col("date"))
-    # Countries are only counted, and a number in place of the text keeps the aggregation hash-based.
-    country = F.when(~is_blank("country"), F.xxhash64(F.upper(F.trim("country"))))
-    steps = events.where(all_present(*SESSION_KEY, "date"))
-    sessions = steps.groupBy(SESSION_KEY).agg(
-        F.lit(1).cast("long").alias("sessions"),
+    hour = F.when(F.isnull("ga_session_id"), hour_start("date")).alias("hour")
+    minute = F.floor(epoch_seconds("date") / 60).alias("minute")
+    return events.select(EVENT_KEY).distinct().groupBy(*SESSION_KEY, hour, minute).agg(
         F.count("*").alias("events"),
         F.count_if(F.col("type") == PURCHASE).alias("purchases"),
         F.count(viewed_at).alias("views"),
-        seconds_between(F.min(viewed_at), F.max(viewed_at)).alias("viewing_seconds"),
+        F.min(viewed_at).alias("first_view"),
+        F.max(viewed_at).alias("last_view"),
         F.min("date").alias("started_at"),
-        F.min_by(country, "load_seq").alias("country"),
+    )
+
+
+def _assess_sessions(minutes: DataFrame, limits: Limits) -> DataFrame:
+    # Events with neither a user nor a session come from many visitors, and say nothing about any.
+    attributed = minutes.where(F.isnotnull("user_id") | F.isnotnull("ga_session_id"))
+    sessions = attributed.groupBy(*SESSION_KEY, "hour").agg(
+        F.lit(1).cast("long").alias("sessions"),
+        *[F.sum(name).alias(name) for name in ("events", "purchases", "views")],
+        seconds_between(F.min("first_view"), F.max("last_view")).alias("viewing_seconds"),
+        F.min("started_at").alias("started_at"),
     )
     views = F.col("views")
     mostly_views = views >= limits.sweep_view_share * F.col("events")
@@ -68,7 +80,7 @@ def _assess_sessions(events: DataFrame, limits: Limits) -> DataFrame:
     return _flag(materialize(sessions), "session", {"crawler": crawling})
 
 
-def _assess_users(sessions: DataFrame, limits: Limits) -> DataFrame:
+def _assess_users(minutes: DataFrame, sessions: DataFrame, limits: Limits) -> DataFrame:
     sums = [F.sum(name).alias(name) for name in (*COUNTS, "crawled")]
     hours = F.bit_count(F.bit_or(F.expr("shiftleft(1, hour(started_at))")))
     weighed = sessions.withColumn("crawled", F.when(all_present("suspicion"), F.col("events")))
@@ -76,26 +88,29 @@ def _assess_users(sessions: DataFrame, limits: Limits) -> DataFrame:
     peaks = days.groupBy("user_id").agg(
         *sums, F.max("sessions").alias("peak_sessions"), F.max("hours").alias("peak_hours")
     )
-    users = peaks.join(sessions.groupBy("user_id").agg(F.count_distinct("country").alias("countries")), "user_id")
+    open_sessions = minutes.where(all_present(*SESSION_KEY, "minute")).groupBy("user_id", "minute").count()
+    concurrent = open_sessions.where(F.col("count") > 1).groupBy("user_id").agg(F.count("*").alias("concurrent"))
+    users = peaks.where(all_present("user_id")).join(concurrent, "user_id", "left")
     sharing = {
         "many_sessions": F.col("peak_sessions") >= limits.sessions_per_day,
         "all_hours": F.col("peak_hours") >= limits.hours_per_day,
-        "many_countries": F.col("countries") >= limits.countries,
+        "concurrent_sessions": F.col("concurrent") >= limits.concurrent_minutes,
     }
     crawling = {"mostly_crawling": F.col("crawled") >= limits.crawling_share * F.col("events")}
     return _flag(users, "user", {"shared_account": sharing, "crawler": crawling})
 
 
 def suspects(events: DataFrame, users: DataFrame, limits: Limits = Limits()) -> DataFrame:
-    """One row for each suspect session and user, with the ``reasons`` and their weight in the raw log.
+    """One row for each suspect session and user, with the ``reasons`` and their share of all distinct events.
 
     A session is a 'crawler' for viewing too fast ('rapid_views') or for viewing a great deal and
     doing little else ('views_only'); a user for acting mainly in such sessions ('mostly_crawling').
-    A user is a 'shared_account' for 'many_sessions' or 'all_hours' on one day, or for starting
-    sessions in 'many_countries'.
+    A user is a 'shared_account' for 'many_sessions' or 'all_hours' on one day, or for often acting in
+    'concurrent_sessions'. Where events have no session id, each ``hour`` of a user stands in for a session.
     """
-    sessions = _assess_sessions(events, limits)
-    flagged = materialize(stack([sessions, _assess_users(sessions, limits)]).where(all_present("suspicion")))
-    shares = [ratio(name, sessions.select(F.sum(name)).scalar()).alias(f"share_of_{name}") for name in COUNTS[1:]]
+    minutes = materialize(_active_minutes(events))
+    sessions = _assess_sessions(minutes, limits)
+    flagged = materialize(stack([sessions, _assess_users(minutes, sessions, limits)]).where(all_present("suspicion")))
+    shares = [ratio(name, minutes.select(F.sum(name)).scalar()).alias(f"share_of_{name}") for name in COUNTS[1:]]
     valued = lookup(flagged, users.select("user_id", "ltv"), ["user_id"], "left", spread_by=SESSION_KEY)
-    return valued.select("level", *SESSION_KEY, "suspicion", "reasons", *COUNTS, *shares, "ltv")
+    return valued.select("level", *SESSION_KEY, "hour", "suspicion", "reasons", *COUNTS, *shares, "ltv")
