@@ -30,9 +30,10 @@ _PRE_TOKENIZERS = [
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
 
-# Latin letters and common punctuation: already normalised, and classed alike by every Unicode version.
-_PLAIN = r"^[!-~\x{A1}-\x{24F}\x{2010}-\x{2027}]*$"
-_PLAIN_WORD_OR_BREAK = regex.compile(rf"{WORD_PATTERN}|\n")
+# Latin letters and common punctuation: already normalised, and classed and lower-cased alike by every Unicode
+# version. The dotted capital I is left out, as its lower case is two characters.
+_PLAIN = r"^[!-~\x{A1}-\x{12F}\x{131}-\x{24F}\x{2010}-\x{2027}]*$"
+_SPACE_WORDS = WORD_PATTERN, r"\0 "
 
 
 def _byte_symbols() -> list[str]:
@@ -50,7 +51,7 @@ def _check_supported(definition: dict) -> None:
         and model["type"] == "BPE"
         and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "ignore_merges"))
         and not any(token[option] for token in added for option in ("single_word", "normalized"))
-        and all(token["content"].split() == [token["content"]] for token in added)
+        and not any(regex.search(rf"\s|^(?:{WORD_PATTERN})$", token["content"]) for token in added)
     ):
         raise ValueError("only lower-casing byte-level BPE that drops white space and has no decoder is supported")
 
@@ -71,8 +72,8 @@ class BpeModel:
         self._merged = np.array([ids[left + right] for left, right in merges], np.int32)
 
         special = {token["content"]: token["id"] for token in definition["added_tokens"]}
-        # A special token passes as a word with a leading space, which no other word can have.
-        self._special_ids = {f" {token}": number for token, number in special.items()}
+        # A special token passes as a word. The pattern would cut it up, so no other word can equal it.
+        self._special_ids = special
         self._special = "|".join(map(re.escape, sorted(special, key=len, reverse=True))) or r"[^\s\S]"
         spelling = {number: token for token, number in (ids | special).items()}
         self._spellings = pa.array([spelling.get(number) for number in range(max(spelling) + 1)], pa.string())
@@ -83,25 +84,20 @@ class BpeModel:
     def words(self, texts: pa.StringArray) -> tuple[pa.StringArray, Ragged]:
         """The distinct normalised words of ``texts``, and each text as a list of their numbers."""
         chunks, texts_as_chunks = split_words(texts)
-        is_plain = pc.and_not(pc.match_substring_regex(chunks, _PLAIN), pc.match_substring_regex(chunks, self._special))
-        is_plain = is_plain.to_numpy(zero_copy_only=False)
-        pieces = _PLAIN_WORD_OR_BREAK.findall("\n".join([*chunks.filter(is_plain).tolist(), ""]).lower())
-        for chunk in chunks.filter(~is_plain).tolist():
-            pieces += [*self._words_of(chunk), "\n"]
-
-        pieces = pa.array(pieces, pa.string())
-        is_break = pc.equal(pieces, "\n").to_numpy(zero_copy_only=False)
-        words = pieces.filter(~is_break).dictionary_encode()
-        plain_first = Ragged(words.indices.to_numpy(), bounds_of(np.diff(np.flatnonzero(is_break), prepend=-1) - 1))
-        place = np.where(is_plain, is_plain.cumsum(), is_plain.sum() + (~is_plain).cumsum()) - 1
-        return words.dictionary, texts_as_chunks.expand(plain_first.take(place))
+        spaced = pc.utf8_lower(chunks)
+        mixed = pc.invert(pc.utf8_is_alpha(spaced))
+        spaced = pc.replace_with_mask(spaced, mixed, pc.replace_substring_regex(spaced.filter(mixed), *_SPACE_WORDS))
+        plain = pc.and_not(pc.match_substring_regex(chunks, _PLAIN), pc.match_substring_regex(chunks, self._special))
+        others = [" ".join(self._words_of(chunk)) for chunk in chunks.filter(pc.invert(plain)).tolist()]
+        words, chunks_as_words = split_words(pc.replace_with_mask(spaced, pc.invert(plain), pa.array(others, "string")))
+        return words, texts_as_chunks.expand(chunks_as_words)
 
     def _words_of(self, chunk: str) -> list[str]:
         """Any text's words, by the Unicode tables of the ``tokenizers`` library."""
         words = []
         for at, part in enumerate(re.split(f"({self._special})", chunk)):
             if at % 2:
-                words.append(f" {part}")
+                words.append(part)
             else:
                 words += [word for word, _ in self._splitter.pre_tokenize_str(self._normalizer.normalize_str(part))]
         return words
@@ -111,7 +107,7 @@ class BpeModel:
         content = utf8_bytes(words)
         symbols = Ragged(self._inner_ids[content.values], content.bounds)
         symbols.values[content.bounds[1:] - 1] = self._final_ids[content.values[content.bounds[1:] - 1]]
-        is_special = content.values[content.bounds[:-1]] == ord(" ")
+        is_special = pc.is_in(words, pa.array(self._special_ids, pa.string())).to_numpy(zero_copy_only=False)
         apart = is_special | (content.lengths > SHORT_WORD_BYTES)
         one_by_one = [
             [self._special_ids[words[at].as_py()]]
