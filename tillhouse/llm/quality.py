@@ -131,11 +131,11 @@ def _entropy(tokens: Ragged) -> np.ndarray:
     return np.bincount(text, bits, len(tokens)) / np.maximum(counts, 1)
 
 
-def _token_statistics(file: tuple[str, bytes], distinct: pa.StringArray, words: Ragged) -> np.ndarray:
+def _token_statistics(file: tuple[str, bytes], distinct: list[str], words: Ragged) -> np.ndarray:
     """Three rows: each text's tokens, its fallback tokens and its token entropy."""
     vocabulary = load_vocabulary(*file)
     batches = (distinct[at : at + WORDS_AT_ONCE] for at in range(0, len(distinct) + 1, WORDS_AT_ONCE))
-    spellings = Ragged.concat(*[vocabulary.encode_words(batch.tolist()) for batch in batches])
+    spellings = Ragged.concat(*map(vocabulary.encode_words, batches))
     statistics = []
     for texts in words.split(8 * WORDS_AT_ONCE):
         tokens = texts.expand(spellings)
@@ -145,7 +145,8 @@ def _token_statistics(file: tuple[str, bytes], distinct: pa.StringArray, words:
 
 def _measure(files: list[tuple[str, bytes]], texts: pa.StringArray) -> Columns:
     distinct, words = split_words(texts)
-    strings = texts.tolist()
+    # By way of numpy, Arrow makes Python strings many times faster.
+    distinct, strings = (array.to_numpy(zero_copy_only=False).tolist() for array in (distinct, texts))
     classes = np.array([_class_counts(text) for text in strings])
     word_chars, letters = classes.sum(axis=1) - classes[:, _SPACE], classes[:, _DIGIT:].sum(axis=1)
     tokens, fallback, entropy = np.stack([_token_statistics(file, distinct, words) for file in files], axis=2)
