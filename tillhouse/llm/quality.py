@@ -69,7 +69,7 @@ class QualityRules:
 
     least_words: int = 50
     most_repeat_percent: int = 50
-    chars_per_token_ratio: tuple[float, float] = (0.6, 2.0)
+    chars_per_token_ratio: tuple[float, float] = (0.6, 3.0)
     least_letters_per_token_ratio: float = 0.75
     most_extra_fallback_share: float = 0.15
     least_entropy_ratio: float = 0.92
