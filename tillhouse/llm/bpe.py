@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from tillhouse.llm.bpe_model import SHORT_WORD_BYTES, BpeModel
 from tillhouse.llm.documents import texts_of
+from tillhouse.llm.ranking import top_rows
 from tillhouse.llm.tasks import Columns, derive, map_blocks
 from tillhouse.llm.transducer import Transducer, compile_transducer
 from tillhouse.llm.words import utf8_bytes
@@ -61,9 +62,10 @@ class LexiconTokenizer:
         """Build the lexicon from at most ``lexicon_words`` short words that recur in ``docs``; ties go by spelling."""
         spark, definition = docs.sparkSession, Path(tokenizer_path).read_bytes()
         model = _model(definition)
-        worthwhile = (F.col("occurrences") > 1) & (F.octet_length("word") <= SHORT_WORD_BYTES)
-        ranked = word_counts(docs, tokenizer_path).where(worthwhile).orderBy(F.desc("occurrences"), "word")
-        words = ranked.limit(lexicon_words).select("word").toArrow()["word"].combine_chunks()
+        occurrences = F.col("occurrences")
+        worthwhile = (occurrences > 1) & (F.octet_length("word") <= SHORT_WORD_BYTES)
+        frequent = top_rows(word_counts(docs, tokenizer_path).where(worthwhile), occurrences, "word", lexicon_words)
+        words = frequent.select("word").toArrow()["word"].combine_chunks()
         compiled = compile_transducer(dict(zip(words.tolist(), model.merge(words).to_arrow().tolist())))
         path = shared_file(spark, ".npy", compiled)
         spark.sparkContext.addFile(path)

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from tillhouse.llm.documents import texts_of
 from tillhouse.llm.identity_terms import counterfactuals
 from tillhouse.llm.ragged import Ragged, bounds_of
+from tillhouse.llm.ranking import top_rows
 from tillhouse.llm.tasks import Columns, derive, map_blocks
 from tillhouse.llm.words import split_terms
 from tillhouse.schemas import DOUBLE, INT, LONG, TEXT, columns
@@ -132,7 +133,8 @@ def _examples(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
     """``text`` and ``toxic`` for at most ``most`` labelled ids, chosen by a hash. Copies of a text count once."""
     known = labels.where(F.isnotnull("doc_id") & F.isnotnull("toxic"))
     verdicts = known.groupBy("doc_id").agg(F.bool_or(F.col("toxic").cast("boolean")).alias("toxic"))
-    chosen = F.broadcast(verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
+    luck = 1 / (F.shiftrightunsigned(F.xxhash64("doc_id"), 2) + 1)
+    chosen = F.broadcast(top_rows(verdicts, luck, "doc_id", most))
     one_each = texts_of(docs).join(chosen, "doc_id").groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
     return one_each.select("text", "toxic").distinct()
 
