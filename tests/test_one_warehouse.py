@@ -72,6 +72,12 @@ def test_a_purchase_of_a_newly_merged_item_reaches_every_mart(spark, warehouse,
     assert rows_of(warehouse.read(REFUSED_SALES), "load_seq", "reason") == [(2, "unknown_item")]
 
 
+def test_a_refused_insert_gets_its_new_reason_even_if_none_is_repaired(spark, tmp_path):
+    later = {"item_updates": [item(2, None, load_seq=1, changed_at=NOON)], "new_events": [event(1, item_id=2)]}
+    refused = streaming.replay_refused_inserts(spark, write_shop(tmp_path, SHOP | later))
+    assert rows_of(refused, "reason", "final_reason") == [("unknown_item", "no_price")]
+
+
 def test_two_refreshes_leave_each_fact_once_for_any_reader(spark, shops, warehouse):
     counts = [plans.fact_sales(spark, shops["small"], warehouse.root).count() for _ in range(2)]
     assert counts == [pq.read_table(warehouse.path(FACT_SALES.name)).num_rows] * 2

@@ -53,10 +53,9 @@ def enforce(warehouse: Warehouse, rows: DataFrame, batch: str, *, items: DataFra
 
 def replay(warehouse: Warehouse, items: DataFrame, users: DataFrame) -> None:
     """Test the refused inserts again. Those that pass are stored first and leave the refused table last."""
-    tested = _tested(warehouse.read(REFUSED), items, users)
-    repaired = tested.where(F.isnull("final_reason"))
-    if not repaired.isEmpty():
-        _accept(warehouse, repaired, None, items, users)
+    tested = _tested(warehouse.read(REFUSED).withColumnRenamed("final_reason", "last_reason"), items, users)
+    if not tested.where("NOT final_reason <=> last_reason").isEmpty():
+        _accept(warehouse, tested.where(F.isnull("final_reason")), None, items, users)
         warehouse.replace(REFUSED, tested.where(F.isnotnull("final_reason")))
 
 

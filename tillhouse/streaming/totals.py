@@ -10,7 +10,7 @@ from tillhouse.functions.text import is_blank
 from tillhouse.functions.times import day_of, hour_start
 from tillhouse.operators.checks import flag_unknown
 from tillhouse.operators.joins import all_present, stack
-from tillhouse.plans import star
+from tillhouse.plans import star, updates
 from tillhouse.schemas import AMOUNT, DATE, EVENT, EVENT_KEY, LONG, NEW_EVENTS, REVENUE, TEXT, TIME, Table, columns
 from tillhouse.sources.warehouse import Warehouse
 
@@ -42,7 +42,7 @@ FEED_HEALTH = Table(
 
 def add_revenue(warehouse: Warehouse, rows: DataFrame, batch: str, *, items: DataFrame) -> None:
     """Add the sales not counted yet to the totals of their own day and category."""
-    sales = star.sales(rows.where(all_present("date")), items)
+    sales = star.sales(rows.where(all_present("date")), updates.current_items(warehouse, items))
     fresh = warehouse.insert_absent(COUNTED_SALES, sales, EVENT_KEY, batch)
     gains = {"sale_day": day_of("date"), "purchases": F.lit(1), "revenue": F.col("price_in_usd")}
     warehouse.accumulate(DAILY_REVENUE, fresh.withColumns(gains), batch)
@@ -50,6 +50,7 @@ def add_revenue(warehouse: Warehouse, rows: DataFrame, batch: str, *, items: Dat
 
 def count_defects(warehouse: Warehouse, rows: DataFrame, batch: str, *, items: DataFrame, users: DataFrame) -> None:
     """Add the batch to the hourly health counts. A redelivered row counts only as ``delivered``."""
+    items, users = updates.current_dimensions(warehouse, items, users)
     inserts = warehouse.insert_absent(COUNTED_INSERTS, rows.distinct(), ["load_seq"], batch)
     inserts = flag_unknown(inserts, items, "item_id", "unknown_item", row_id="load_seq")
     inserts = flag_unknown(inserts, users, "user_id", "unknown_user", row_id="load_seq")
