@@ -36,7 +36,8 @@ def as_build_side(keys: DataFrame) -> DataFrame:
 
 
 def _filter(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    keys = as_build_side(keys.select(DOC_KEY))
+    """The keys are a share of the corpus and grow with it, so they are not broadcast. Texts move once, unsorted."""
+    keys = materialize(keys.select(DOC_KEY)).hint("shuffle_hash")
     same = docs["doc_id"].eqNullSafe(keys["doc_id"]) & (F.xxhash64(whole_text(docs["text"])) == keys["text_hash"])
     return docs.join(keys, same, how)
 
