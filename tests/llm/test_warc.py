@@ -1,5 +1,6 @@
 import gzip
 import hashlib
+import random
 from pathlib import Path
 
 import pyarrow as pa
@@ -63,6 +64,39 @@ def test_files_are_plain_gzip_and_give_the_records_back(spark, tmp_path):
     assert_same_rows(warc.read_warc(spark, str(tmp_path / "out")).select("head", "payload").collect(), expected)
 
 
+def test_payloads_that_imitate_record_starts_survive_streaming(spark, tmp_path):
+    chance = random.Random(1)
+    pieces = [b"\nWARC/", b"\nWARC", b"\r\n\r\n", b"\n", b"\xff\xfe", b"\0"]
+    payloads = [b"".join(chance.choices(pieces, k=chance.randrange(3000))) for _ in range(60)]
+    records = [foreign_record("resource", payload) for payload in payloads]
+    (tmp_path / "members.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    (tmp_path / "solid.warc.gz").write_bytes(gzip.compress(b"".join(records)))
+    (tmp_path / "plain.warc").write_bytes(b"".join(records))
+    found = warc.read_warc(spark, str(tmp_path)).select("position", "payload")
+    assert_same_rows(found.collect(), list(enumerate(payloads)) * 3)
+
+
+def test_a_packed_file_reaches_python_in_pieces_no_larger_than_a_record(spark, tmp_path, monkeypatch):
+    record = foreign_record("resource", random.Random(2).randbytes(10_000))
+    (tmp_path / "crawl.warc.gz").write_bytes(gzip.compress(record) * 100)
+    monkeypatch.setattr(warc, "map_partitions", lambda pieces, *_: pieces)
+    assert max(len(row.piece) for row in warc.read_warc(spark, str(tmp_path)).collect()) <= len(record)
+
+
+@pytest.mark.parametrize("fault", ["cut member", "cut record", "wrong checksum"])
+def test_deliberately_damaged_packed_files_are_named(spark, tmp_path, fault):
+    record = foreign_record("resource", b"some text")
+    member = gzip.compress(record)
+    endings = {
+        "cut member": member[:-12],
+        "cut record": gzip.compress(record[:5]),
+        "wrong checksum": member[:-8] + bytes(4) + member[-4:],
+    }
+    (tmp_path / "crawl.warc.gz").write_bytes(member + endings[fault])
+    with pytest.raises(Exception, match="crawl.warc.gz"):
+        warc.read_warc(spark, str(tmp_path)).collect()
+
+
 def test_foreign_records_are_rebuilt_byte_for_byte_from_single_payloads(spark, tmp_path):
     image, http = bytes(range(256)) * 4, "Content-Type: application/http;msgtype=response"
     original = foreign_record("warcinfo", b"software: none\r\n")

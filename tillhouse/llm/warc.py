@@ -9,6 +9,8 @@ import io
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.errors import DataError
 from tillhouse.llm.documents import as_build_side, whole_text
-from tillhouse.llm.tasks import BLOCK_SIZE, Columns, derive, map_partitions
+from tillhouse.llm.tasks import BLOCK_SIZE, Columns, blocks, derive, map_partitions
 from tillhouse.operators.joins import lookup
 from tillhouse.schemas import BYTES, LONG, TEXT, columns
 from tillhouse.storage import glob, materialize, move
@@ -30,6 +32,8 @@ UNKNOWN_DATE = "1970-01-01T00:00:00Z"
 RECORD = columns(file=TEXT, position=LONG, head=BYTES, payload=BYTES)
 
 _RECORD_END = b"\r\n\r\n"
+# Cut here, a file has no piece larger than a record. Payloads may hold it too, so it does not delimit records.
+_CUT = b"\nWARC/"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _GZIP_START = b"\x1f\x8b"
@@ -144,8 +148,23 @@ def _parse(stream: BinaryIO) -> Iterator[tuple[bytes, bytes]]:
         yield header + block[:cut], block[cut:]
 
 
-def _file_records(path: str, content: pa.Buffer) -> Iterator[Columns]:
-    stream = io.BufferedReader(pa.BufferReader(content))
+class _Rejoined(io.RawIOBase):
+    """A file's bytes, from the pieces into which it was cut at every ``_CUT``."""
+
+    def __init__(self, pieces: Iterator[bytes]):
+        self._pieces, self._piece = pieces, io.BytesIO(next(pieces))
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        while not (count := self._piece.readinto(buffer)) and (piece := next(self._pieces, None)) is not None:
+            self._piece = io.BytesIO(_CUT + piece)
+        return count
+
+
+def _file_records(path: str, pieces: Iterator[bytes]) -> Iterator[Columns]:
+    stream = io.BufferedReader(_Rejoined(pieces))
     if stream.peek(2).startswith(_GZIP_START):
         stream = gzip.GzipFile(fileobj=stream, mode="rb")
     held, size = [], 0
@@ -163,16 +182,18 @@ def _file_records(path: str, content: pa.Buffer) -> Iterator[Columns]:
 
 
 def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for batch in batches:
-        for path, content in zip(batch["path"].tolist(), batch["content"]):
-            yield from _file_records(path, content.as_buffer())
+    rows = (row for block in blocks(batches, "piece") for row in zip(block["path"].tolist(), block["piece"].tolist()))
+    for path, pieces in groupby(rows, itemgetter(0)):
+        yield from _file_records(path, map(itemgetter(1), pieces))
 
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of the ``.warc`` and ``.warc.gz`` files in ``folder``, with their ``file`` and ``position`` in it.
+    """The records of the ``.warc.gz`` and ``.warc`` files in ``folder``, with their ``file`` and ``position`` in it.
 
-    A task holds one file as stored, which must be under 2 GB, and unpacks it record by record. A damaged
-    file fails the job and is named in the error. An empty folder gives no rows.
+    A ``.warc.gz`` file of any size streams through one task, in order. A plain one is held whole and must be
+    under 2 GB. A damaged file fails the job and is named in the error. An empty folder gives no rows.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(folder)
-    return map_partitions(files.select("path", "content"), _read_files, RECORD)
+    packed = spark.read.text(folder, lineSep=_CUT.decode(), pathGlobFilter="*.warc.gz")
+    packed = packed.select(F.col("_metadata.file_path").alias("path"), F.col("value").cast("binary").alias("piece"))
+    plain = spark.read.load(folder, "binaryFile", pathGlobFilter="*.warc").select("path", "content")
+    return map_partitions(packed.union(plain), _read_files, RECORD)
