@@ -1,3 +1,4 @@
+import base64
 import gzip
 import hashlib
 import random
@@ -31,9 +32,14 @@ def foreign_record(kind: str, block: bytes, *fields: str) -> bytes:
     return "\r\n".join(lines).encode() + block + b"\r\n\r\n"
 
 
-def archive_of(spark, folder: Path, content: bytes) -> ContentArchive:
+def base32_digest(algorithm: str, payload: bytes) -> str:
+    return f"WARC-Payload-Digest: {algorithm}:{base64.b32encode(hashlib.new(algorithm, payload).digest()).decode()}"
+
+
+def archive_of(spark, folder: Path, content: bytes, *earlier: str) -> ContentArchive:
+    folder.mkdir(exist_ok=True)
     (folder / "crawl.warc").write_bytes(content)
-    return ContentArchive.store(warc.read_warc(spark, str(folder)), str(folder / "archive"))
+    return ContentArchive.store(warc.read_warc(spark, str(folder)), str(folder / "archive"), earlier)
 
 
 def test_sample_matches_sql(spark, shops):
@@ -109,6 +115,22 @@ def test_foreign_records_are_rebuilt_byte_for_byte_from_single_payloads(spark, t
     assert rows_of(archive.captures(), "payload_sha1") == [(hashlib.sha1(image).hexdigest(),)] * 3
 
 
+def test_true_digests_pass_in_any_spelling_and_those_of_other_bytes_are_not_judged(spark, tmp_path):
+    fields = [[base32_digest(algorithm, b"text")] for algorithm in ("md5", "sha1", "sha256", "sha3_256")]
+    fields += [[f"WARC-Payload-Digest: SHA-1:{hashlib.sha1(b'text').hexdigest().upper()}"]]
+    fields += [[base32_digest("sha1", b"text and more"), "WARC-Truncated: length"]]
+    archive = archive_of(spark, tmp_path, b"".join(foreign_record("resource", b"text", *own) for own in fields))
+    assert archive.heads.count() == len(fields)
+
+
+def test_a_later_crawl_stores_only_its_new_payloads(spark, tmp_path):
+    old, new = foreign_record("resource", b"old"), foreign_record("resource", b"new")
+    first = archive_of(spark, tmp_path / "first", old)
+    both = archive_of(spark, tmp_path / "second", old + new + new, first.folder)
+    assert rows_of(ContentArchive(spark, both.folder).payloads, "payload") == [(b"new",)]
+    assert_same_rows(both.records().select("payload").collect(), [(b"old",), (b"new",)] * 2)
+
+
 def test_changed_and_lost_payloads_are_noticed(spark, tmp_path):
     stored = archive_of(spark, tmp_path, foreign_record("resource", b"true"))
     # Deliberately corrupted copies of the archive.
@@ -125,8 +147,9 @@ def test_changed_and_lost_payloads_are_noticed(spark, tmp_path):
     [
         (foreign_record("resource", b"cut short")[:-7], "crawl.warc is damaged"),
         (foreign_record("resource", b"text", "WARC-Payload-Digest: sha256:" + "0" * 64), "declared digest is wrong"),
+        (foreign_record("resource", b"text", base32_digest("sha1", b"other")), "declared digest is wrong"),
     ],
-    ids=["truncated", "wrong digest"],
+    ids=["truncated", "wrong digest", "wrong Base32 digest"],
 )
 def test_deliberately_damaged_files_are_refused(spark, tmp_path, content, complaint):
     with pytest.raises(Exception, match=complaint):

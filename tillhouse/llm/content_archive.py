@@ -1,5 +1,7 @@
 """A content-addressed archive of WARC records: every payload once, under its SHA-256, and the exact heads apart."""
 
+import string
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,53 +14,87 @@ from tillhouse.storage import materialize
 
 PLACE = ["file", "position"]
 
+# The digits of Base32 (RFC 4648), and those with which Spark writes numbers in base 32.
+_BASE32 = string.ascii_lowercase + "234567"
+_RADIX32 = (string.digits + string.ascii_lowercase)[:32]
+
 
 def _checked(value: Column, holds: Column, *message: Column | str) -> Column:
     words = [F.lit(part) if isinstance(part, str) else part for part in message]
     return F.when(holds, value).otherwise(F.raise_error(F.concat_ws(" ", *words)))
 
 
+def _base32_to_hex(value: Column) -> Column:
+    def ten_digits(eight: Column) -> Column:
+        return F.lpad(F.conv(F.rpad(eight, 8, "0"), 32, 16), 10, "0")
+
+    groups = F.regexp_extract_all(F.translate(value, _BASE32, _RADIX32), F.lit(".{1,8}"), 0)
+    return F.lower(F.array_join(F.transform(groups, ten_digits), ""))
+
+
+def _verified_heads(addressed: DataFrame) -> DataFrame:
+    """Place, ``head`` and ``digest`` of each record. One whose payload belies the digest in its head fails the job."""
+    declared = F.split(F.lower(header_field("WARC-Payload-Digest")), "[:=]")
+    algorithm, value = F.replace(F.get("declared", 0), F.lit("-")), F.get("declared", 1)
+    digests = {"md5": F.md5("payload"), "sha1": F.sha1("payload"), "sha256": F.col("digest")}
+    actual = F.coalesce(*[F.when(algorithm == name, digest) for name, digest in digests.items()])
+    agrees = F.coalesce((value == actual) | _base32_to_hex(value).startswith(actual), F.lit(True))
+    describes_other_bytes = (
+        ~F.coalesce(header_field("WARC-Type"), F.lit("")).isin("response", "resource")
+        | F.decode("head", "ISO-8859-1").rlike(r"(?i)\n(?:WARC-Truncated|WARC-Segment-Number|Transfer-Encoding):")
+    )
+    message = ["the declared digest is wrong in", *map(F.col, PLACE)]
+    digest = _checked(F.col("digest"), agrees | describes_other_bytes, *message)
+    return addressed.withColumn("declared", declared).select(*PLACE, "head", digest.alias("digest"))
+
+
 @dataclass(frozen=True)
 class ContentArchive:
-    """The Parquet tables ``heads`` and ``payloads`` in ``folder``."""
+    """The Parquet tables ``heads`` and ``payloads`` in ``folder`` and in the folders of ``earlier`` crawls."""
 
     spark: SparkSession
     folder: str
+    earlier: Sequence[str] = ()
 
     @classmethod
-    def store(cls, records: DataFrame, folder: str) -> "ContentArchive":
+    def store(cls, records: DataFrame, folder: str, earlier: Sequence[str] = ()) -> "ContentArchive":
         """Archive records, as :func:`tillhouse.llm.warc.read_warc` gives them, in the new ``folder``.
 
-        Digests are computed here, never taken on trust, and a record that declares another hexadecimal
-        SHA-256 for its payload fails the job. Copies are found among the heads and dropped by their place,
-        so those of one payload never meet in a task. Repeated records each keep their head.
+        Digests are computed here, never taken on trust. A record that declares another MD5, SHA-1 or SHA-256
+        for its payload, in hexadecimal or Base32, fails the job, unless it is truncated, segmented or chunked.
+        Copies are found among the heads and dropped by their place, so those of one payload never meet in a
+        task. Repeated records each keep their head.
+
+        Payloads that an ``earlier`` folder holds are not stored again. Only the digests of those folders are
+        read, and nothing in them changes, so a crawl that fails halfway harms no other.
         """
-        archive = cls(records.sparkSession, folder)
+        archive = cls(records.sparkSession, folder, tuple(earlier))
         addressed = records.select(*PLACE, "head", "payload", F.sha2("payload", 256).alias("digest"))
-        declared = F.regexp_extract(F.lower(header_field("WARC-Payload-Digest")), "^sha-?256:([0-9a-f]{64})$", 1)
-        is_whole = header_field("WARC-Type").isin("response", "resource") & F.isnull(header_field("WARC-Truncated"))
-        contradicted = F.coalesce(is_whole & (declared != "") & (declared != F.col("digest")), F.lit(False))
-        place = map(F.col, PLACE)
-        digest = _checked(F.col("digest"), ~contradicted, "the declared digest is wrong in", *place).alias("digest")
-        addressed.select(*PLACE, "head", digest).write.parquet(f"{folder}/heads", compression="zstd")
-
-        places = archive.heads.select("digest", F.struct(*PLACE).alias("place"))
-        groups = places.groupBy("digest").agg(F.min("place").alias("first"), F.count("*").alias("records"))
+        _verified_heads(addressed).write.parquet(f"{folder}/heads", compression="zstd")
+
+        holders = places = archive._read("heads", folder).select("digest", F.struct(*PLACE).alias("place"))
+        if earlier:
+            before_all = F.struct(F.lit("").alias("file"), F.lit(-1).cast("long").alias("position"))
+            holders = places.union(archive._read("payloads", *earlier).select("digest", before_all))
+        groups = holders.groupBy("digest").agg(F.min("place").alias("first"), F.count("*").alias("records"))
         repeated = materialize(groups.where(F.col("records") > 1))
         copies = lookup(places, repeated, ["digest"], spread_by=["place"]).where(F.col("place") != F.col("first"))
         payloads = addressed.join(as_build_side(copies.select("place.*")), PLACE, "left_anti")
         payloads.select("digest", "payload").write.parquet(f"{folder}/payloads", compression="zstd")
         return archive
 
+    def _read(self, table: str, *folders: str) -> DataFrame:
+        return self.spark.read.parquet(*[f"{folder}/{table}" for folder in folders])
+
     @property
     def heads(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/heads")
+        return self._read("heads", *self.earlier, self.folder)
 
     @property
     def payloads(self) -> DataFrame:
         """``digest``, ``payload``, ``payload_bytes`` and ``payload_sha1``. A changed payload fails the read."""
         intact = F.sha2("payload", 256) == F.col("digest")
-        return self.spark.read.parquet(f"{self.folder}/payloads").select(
+        return self._read("payloads", *self.earlier, self.folder).select(
             _checked(F.col("digest"), intact, "the payload", F.col("digest"), "is damaged").alias("digest"),
             "payload",
             F.length("payload").cast("long").alias("payload_bytes"),
