@@ -47,6 +47,14 @@ CASES = {
     "Released under the MIT License. Images are available under CC BY-ND 2.0.": (["CC-BY-ND-2.0", "MIT"], "restricted"),
     "This is not licensed under the MIT License.": ([], "unknown"),
     "She studied at MIT and runs Apache 2.0 at home.": ([], "none"),
+    "// Copyright 2020 Example\n// SPDX-License-Identifier: GPL-2.0+\nint x;": (["GPL-2.0-or-later"], "copyleft"),
+    "# SPDX-License-Identifier: (MIT-0 AND LGPL-2.1-or-later)": (["LGPL-2.1-or-later", "MIT-0"], "weak_copyleft"),
+    "Dual licensed under the MIT and/or GPLv3 licenses.": (["GPL-3.0-only", "MIT"], "copyleft"),
+    "Licensed under either of Apache License, Version 2.0 or MIT license.": (["Apache-2.0", "MIT"], "permissive"),
+    "This is not licensed under the MIT License or the GPL.": ([], "unknown"),
+    "Example licenses this file\nto you under the Apache License, Version 2.0": (["Apache-2.0"], "permissive"),
+    "Use of this code is governed by a BSD-style license.": (["LicenseRef-BSD-Unversioned"], "permissive"),
+    "Name: teapot\nLicense: New BSD\nVersion: 2": (["BSD-3-Clause"], "permissive"),
 }
 
 

@@ -13,10 +13,11 @@ LEGAL_WORDS = (
 ).split(", ")
 
 _UNDER = (
-    "(?<!not |never |longer )(?:licensed|released|distributed|published|provided|available|shared|modify it) under "
-    "(?:the terms (?:and conditions )?of )?(?:the |an? )?"
+    "(?<!not |never |longer )"
+    "(?:(?:licensed|released|distributed|published|provided|available|shared|modify it|file to you) under"
+    "|(?:governed|covered) by) (?:the terms (?:and conditions )?of )?(?:both |either (?:of )?)?(?:the |an? )?"
 )
-_NAMED = f"(?:{_UNDER}|(?<=^ )(?:spdx )?license (?:identifier )?)"
+_NAMED = f"(?:{_UNDER}|spdx license identifier |(?<=^ )license (?:identifier )?)"
 _VERSION = "(?:version |v ?)?"
 _FSF = "(?:as published by the free software foundation )?(?:either )?"
 _LATER = "(?:of the license )?or (?:at your option )?(?:any )?later"
@@ -45,6 +46,11 @@ _CREATIVE_COMMONS = {
 _CC = "(?:cc|creative commons) (?:by|attribution) "
 _FAMILIES = _GNU | _VERSIONED | {name: (_CC + terms, kind) for name, (terms, kind) in _CREATIVE_COMMONS.items()}
 
+# A sentence that grants a licence may list more, as in "MIT or Apache 2.0". Each is then read as a grant of its own.
+GRANT = f" {_NAMED}"
+_ANY_NAME = "|".join([*(spelling for spelling, _ in _FAMILIES.values()), "(?:mit|isc|bsd|cc0|unlicense) "])
+FURTHER_GRANT = (f" (?:and|or) (?:under )?(?=(?:the )?(?:{_ANY_NAME}))", " licensed under ")
+
 # Identifier and wording, after normalising, of each known sentence. The first that fits wins; $1 is a version.
 SENTENCES = (
     *[(f"{name}_OR_LATER:$1", rf"{_NAMED}{gnu}{_FSF}{_VERSION}(\d\.\d) {_LATER}") for name, (gnu, _) in _GNU.items()],
@@ -53,9 +59,13 @@ SENTENCES = (
     ("MPL:$1", rf"subject to the terms of the mozilla public license {_VERSION}(\d\.\d)"),
     ("Apache:$1", r"(?<=^ )apache license version (\d\.\d) january 2004"),
     *[(f"{name}:$1", rf"(?<=^ ){gnu}version (\d\.\d) (?:\d+ )?[a-z]+ \d{{4}}") for name, (gnu, _) in _GNU.items()],
+    ("MIT_0_NAMED", rf"{_NAMED}mit (?:0\.0|no attribution)"),
     ("MIT_NAMED", f"{_NAMED}(?:mit|expat)"),
     ("ISC_NAMED", f"{_NAMED}isc"),
     ("BSD_NAMED:$1$2", rf"{_NAMED}(?:bsd ([234])\.0 clause|([234])\.0 clause bsd)"),
+    ("BSD_NAMED:3", f"{_NAMED}(?:new|modified|revised) bsd"),
+    ("BSD_NAMED:2", f"{_NAMED}simplified bsd"),
+    ("BSD_NAMED", f"{_NAMED}bsd"),
     ("CC0_NAMED", f"{_NAMED}(?:cc0|creative commons (?:zero|cc0))"),
     ("UNLICENSE_NAMED", f"{_NAMED}unlicense"),
     ("MIT_GRANT", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
@@ -92,9 +102,11 @@ RULES = (
     Rule("BSD-3-Clause", PERMISSIVE, "BSD_GRANT BSD_SOURCE BSD_BINARY BSD_ENDORSEMENT"),
     Rule("BSD-2-Clause", PERMISSIVE, "BSD_GRANT BSD_SOURCE BSD_BINARY"),
     Rule("BSD-$1-Clause", PERMISSIVE, "BSD_NAMED:#"),
+    Rule("LicenseRef-BSD-Unversioned", PERMISSIVE, "BSD_NAMED"),
     Rule("MIT", PERMISSIVE, "MIT_GRANT MIT_NOTICE"),
     Rule("MIT-0", PERMISSIVE, "MIT_GRANT AS_IS"),
     Rule("MIT", PERMISSIVE, "MIT_NAMED"),
+    Rule("MIT-0", PERMISSIVE, "MIT_0_NAMED"),
     Rule("ISC", PERMISSIVE, "ISC_GRANT AS_IS"),
     Rule("ISC", PERMISSIVE, "ISC_NAMED"),
     Rule("Zlib", PERMISSIVE, "ZLIB_GRANT ZLIB_ORIGIN ZLIB_ALTERED"),

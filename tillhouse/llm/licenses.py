@@ -14,12 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.documents import texts_of
-from tillhouse.llm.license_rules import CATEGORIES, LEGAL_WORDS, NO_GRANT, RULES, SENTENCES, Rule
+from tillhouse.llm.license_rules import CATEGORIES, FURTHER_GRANT, GRANT, LEGAL_WORDS, NO_GRANT, RULES, SENTENCES, Rule
 
 # How many unknown sentences may stand between two sentences of a rule.
 LONGEST_GAP = 3
 
-_SENTENCE_END = r"[.!?](?<!\bv\.)[\"')]*\s|\n[\s#*/;-]*\n"
+# Final punctuation, an empty line, or the start of a line such as "License: MIT".
+_SENTENCE_END = r"[.!?](?<!\bv\.)[\"')]*\s|\n(?:[\s#*/;-]*\n|[ \t#*/;-]*+(?=licen[cs]e:))"
 
 
 def _is_legal(text: Column) -> Column:
@@ -35,6 +36,7 @@ def _normalised(sentence: Column) -> Column:
     steps = [
         ("licence", "license"),
         ("©", " copyright "),
+        (r"(?<=\d)\+", " or later "),
         (r"(?<!\d)\.|\.(?!\d)", " "),
         (r"[^\p{L}\d.]+", " "),
         (r"(?<=[ lv])(\d)(?= )", "$1.0"),
@@ -43,7 +45,9 @@ def _normalised(sentence: Column) -> Column:
 
 
 def _symbols(sentence: Column, known: Sequence[tuple[str, str]]) -> Column:
-    marked = _rewrite(_normalised(sentence), [(f" (?:{wording})(?= )", f" <{name}>") for name, wording in known])
+    words = _normalised(sentence)
+    grants = F.when(words.rlike(GRANT), F.regexp_replace(words, *FURTHER_GRANT)).otherwise(words)
+    marked = _rewrite(grants, [(f" (?:{wording})(?= )", f" <{name}>") for name, wording in known])
     identifiers = F.array_join(F.regexp_extract_all(marked, F.lit("<[^>]+>"), 0), "")
     return F.when(_is_legal(sentence), F.regexp_replace(identifiers, "^$", "?")).otherwise("-")
 
