@@ -21,6 +21,12 @@ LAYOUTS = {
     "<head><title>T</title>text before any body": "text before any body",
     "x<ul><li>a<li>b<ol start=9><li>c<li>d<br>e</ol><li>f</ul>y": "x\n\n- a\n- b\n  9. c\n  10. d\n      e\n- f\n\ny",
     "<ol><li hidden>a<li><p>b</p><li></ol>c": "1. b\n\nc",
+    "<ol reversed><li>a<li>b<li>c</ol>": "3. a\n2. b\n1. c",
+    "<ol type=a><li>x<li value=26>y<li>z</ol>": "a. x\nz. y\naa. z",
+    "<ol type=I start=0><li>x<li>y<li value=1994>z</ol>": "0. x\nI. y\nMCMXCIV. z",
+    '<p style="white-space: pre-line">a   b \n  c</p>': "a b\nc",
+    '<pre><b style="white-space: inherit">a  b</b></pre>': "a  b",
+    '<input placeholder=Name><input type=submit value="Save &amp; go">': "Name Save & go",
     "<dl><dt>term<dd>meaning<dt>next</dl>": "term\n  meaning\nnext",
     "<table><th>Item<th>Price<tr><td>Teapot<td>9<tr><td>茶碗<td>12</table>": "Item    Price\nTeapot  9\n茶碗    12",
     "<table><tr><td rowspan=2>a<td>b<td>c<tr><td>dd<td>e<tr><td colspan=2>ffffffff<td>g</table>": (
@@ -40,6 +46,9 @@ VISIBILITY = {
     "<style>@media print { p {display:none} } b {display:none !important}</style>"
     "<p>yes<b style=display:inline>no": "yes",
     "<details><summary>yes</summary>no</details><dialog>no</dialog>": "yes",
+    "<style>.menu.shut {display:none} .shut {display:inline}</style>"
+    "<b class='shut menu'>no</b><b class=shut>yes</b>": "yes",
+    "<input type=HIDDEN value=no><input type=password value=no><input type=radio value=no>yes": "yes",
     "<details open>yes</details>": "yes",
     '<span aria-hidden="true">yes</span><svg><title>no</title><path/></svg>': "yes",
     '<script src="x.js"/><![if !IE]>yes<![endif]>': "yes",

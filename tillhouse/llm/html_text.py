@@ -8,7 +8,8 @@ import re
 import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import count, repeat, zip_longest
+from dataclasses import dataclass
+from itertools import zip_longest
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.documents import whole_text
-from tillhouse.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, ROW_GROUPS, Element, parse, tags
+from tillhouse.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, ROW_GROUPS, Element, parse, resolve_references, tags
 from tillhouse.llm.tasks import Columns, derive
 from tillhouse.schemas import TEXT, columns
 
@@ -37,25 +38,31 @@ CELL_GAP = "  "
 _OWN_LINE = BLOCKS | tags("caption legend optgroup option")
 _SPACES = re.compile(r"[\t\n\f][ \t\n\f]*| [ \t\n\f]+")
 _DECLARATION = re.compile(r"(?:^|;)\s*(display|visibility|white-space)\s*:\s*([a-z-]+)\s*(!\s*important)?")
-_SIMPLE_SELECTOR = re.compile(r"[a-z0-9]*(?:[.#][\w-]+)?")
+_SELECTOR = re.compile(r"[a-z0-9]*(?:[.#][\w-]+)*")
+# Types of input that do not show their value as text.
+_WORDLESS_INPUTS = tags("checkbox color file hidden image password radio range")
+_ROMAN = dict(m=1000, cm=900, d=500, cd=400, c=100, xc=90, l=50, xl=40, x=10, ix=9, v=5, iv=4, i=1)
 
 
 class _Styles:
-    """Inline styles, and the page's unconditional rules for selectors such as ``p``, ``.ad`` and ``div#menu``."""
+    """Inline styles, and the page's unconditional rules for selectors such as ``p``, ``.ad.top`` and ``div#menu``."""
 
     def __init__(self, sheet: str):
-        self._rules: dict[str, list[tuple]] = defaultdict(list)
+        # Declarations by the last part of their selector, and then by all of its parts.
+        self._rules: dict[str, dict[frozenset[str], list[tuple]]] = defaultdict(lambda: defaultdict(list))
         pieces, depth = re.split("([{}])", re.sub(r"(?s)/\*.*?(?:\*/|\Z)", "", sheet)), 0
         for at in range(1, len(pieces), 2):
             if pieces[at] == "{" and depth == 0:
                 for selector in map(str.strip, pieces[at - 1].rpartition(";")[2].split(",")):
-                    if _SIMPLE_SELECTOR.fullmatch(selector):
-                        specificity = 4 * ("#" in selector) + 2 * ("." in selector) + selector[:1].isalpha()
-                        self._rules[selector] += self._declared(pieces[at + 1], specificity, at)
+                    if selector and _SELECTOR.fullmatch(selector):
+                        parts = re.findall(r"[.#]?[\w-]+", selector)
+                        specificity = (0, selector.count("#"), selector.count("."), selector[0].isalpha())
+                        if declared := self._declared(pieces[at + 1], specificity, at):
+                            self._rules[parts[-1]][frozenset(parts)] += declared
             depth = max(0, depth + (1 if pieces[at] == "{" else -1))
 
     @staticmethod
-    def _declared(block: str, specificity: int, order: int) -> list[tuple]:
+    def _declared(block: str, specificity: tuple[int, ...], order: int) -> list[tuple]:
         found = enumerate(_DECLARATION.findall(block.lower()))
         return [(bool(important), specificity, order, at, name, value) for at, (name, value, important) in found]
 
@@ -65,10 +72,10 @@ class _Styles:
             return {"display": "none"}
         if not attributes and tag != "dialog" and not self._rules.get(tag):
             return {}
-        names = [f".{name}" for name in attributes.get("class", "").split()] + [f"#{attributes.get('id', '')}"]
-        selectors = [tag, *names, *(tag + name for name in names)]
-        declared = [declaration for selector in selectors for declaration in self._rules.get(selector, ())]
-        declared += self._declared(attributes.get("style", ""), 8, 0)
+        own = {tag, f"#{attributes.get('id', '')}", *[f".{name}" for name in attributes.get("class", "").split()]}
+        declared = self._declared(attributes.get("style", ""), (1,), 0)
+        for last in own & self._rules.keys():
+            declared += [one for parts, rule in self._rules[last].items() if parts <= own for one in rule]
         closed = "hidden" in attributes or (tag == "dialog" and "open" not in attributes)
         return ({"display": "none"} if closed else {}) | {name: value for *_, name, value in sorted(declared)}
 
@@ -98,6 +105,11 @@ class _Lines:
             self._breaks += number > 0
             self._emit(line)
 
+    def write_lines(self, text: str) -> None:
+        for number, line in enumerate(text.split("\n")):
+            self._breaks += number > 0
+            self.write(line)
+
     def _emit(self, text: str) -> None:
         if not text:
             return
@@ -113,13 +125,59 @@ class _Lines:
         return "".join(self._parts)
 
 
+# How text is written under each value of ``white-space``.
+_WRITERS = {
+    **dict.fromkeys(["normal", "nowrap"], _Lines.write),
+    **dict.fromkeys(["pre", "pre-wrap", "break-spaces"], _Lines.write_verbatim),
+    "pre-line": _Lines.write_lines,
+}
+
+
+def _numeral(number: int, kind: str) -> str:
+    """A number in the ``type`` of an ordered list; in digits if that type cannot write it."""
+    letters = ""
+    if kind in ("a", "A"):
+        while number > 0:
+            number, letter = divmod(number - 1, 26)
+            letters = chr(ord("a") + letter) + letters
+    elif kind in ("i", "I") and 0 < number < 4000:
+        for symbol, worth in _ROMAN.items():
+            times, number = divmod(number, worth)
+            letters += symbol * times
+    return (letters.upper() if kind.isupper() else letters) or str(number)
+
+
+@dataclass
+class _Markers:
+    """The markers of one list's items: numerals of a ``kind``, or dashes if it has none."""
+
+    kind: str | None = None
+    number: int = 1
+    step: int = 1
+
+    @classmethod
+    def of(cls, element: Element) -> "_Markers":
+        if element.tag != "ol":
+            return cls()
+        items = sum(isinstance(node, Element) and node.tag == "li" for node in element.children)
+        first, step = (items, -1) if "reversed" in element.attributes else (1, 1)
+        return cls(element.attributes.get("type", "1"), _number(element, "start", first), step)
+
+    def take(self, item: Element) -> str:
+        if self.kind is None:
+            return "- "
+        number = _number(item, "value", self.number)
+        self.number = number + self.step
+        return f"{_numeral(number, self.kind)}. "
+
+
 class _Context(NamedTuple):
     """What an element hands down to its content."""
 
     lines: _Lines
     visible: bool = True
-    verbatim: bool = False
-    markers: Iterator[str] | None = None
+    white_space: str = "normal"
+    markers: _Markers | None = None
 
 
 class _Cell(NamedTuple):
@@ -180,8 +238,8 @@ class _Renderer:
         style = self._styles.of(element)
         if style.get("visibility") in ("visible", "hidden", "collapse"):
             context = context._replace(visible=style["visibility"] == "visible")
-        if "white-space" in style or element.tag in VERBATIM:
-            context = context._replace(verbatim=style.get("white-space", "pre").startswith("pre"))
+        if (white_space := style.get("white-space", "pre" if element.tag in VERBATIM else None)) in _WRITERS:
+            context = context._replace(white_space=white_space)
         return style.get("display"), context
 
     def _shown(self, parent: Element, names: frozenset[str], context: _Context) -> Iterator[tuple[Element, _Context]]:
@@ -191,7 +249,7 @@ class _Renderer:
                 yield child, inner
 
     def _content(self, nodes: list[Element | str], context: _Context) -> Iterator[Iterator]:
-        write = context.lines.write_verbatim if context.verbatim else context.lines.write
+        write = _WRITERS[context.white_space]
         for node in nodes:
             if isinstance(node, Element):
                 if node.strays:
@@ -200,7 +258,7 @@ class _Renderer:
                 if display != "none":
                     yield self._element(node, display, inner)
             elif context.visible:
-                write(node)
+                write(context.lines, node)
 
     def _element(self, element: Element, display: str | None, context: _Context) -> Iterator[Iterator]:
         tag, nodes, lines = element.tag, element.children, context.lines
@@ -211,8 +269,10 @@ class _Renderer:
             breaks = 0
 
         if tag in LISTS:
-            numbers = map("{}. ".format, count(_number(element, "start", 1)))
-            context = context._replace(markers=numbers if tag == "ol" else repeat("- "))
+            context = context._replace(markers=_Markers.of(element))
+        elif tag == "input" and element.attributes.get("type", "").lower() not in _WORDLESS_INPUTS:
+            shown = element.attributes.get("value") or element.attributes.get("placeholder", "")
+            nodes = [f" {resolve_references(shown)} "]
         elif tag == "details" and "open" not in element.attributes:
             nodes = [node for node in nodes if isinstance(node, Element) and node.tag == "summary"][:1]
         elif tag in VERBATIM and nodes and isinstance(nodes[0], str):
@@ -224,7 +284,7 @@ class _Renderer:
         elif tag == "table":
             yield from self._table(element, context)
         elif tag in ("li", "dd") and breaks:
-            marker = "  " if tag == "dd" else next(context.markers or repeat("- "))
+            marker = "  " if tag == "dd" else (context.markers or _Markers()).take(element)
             lines.indent, lines.marker = lines.indent + len(marker), lines.marker[-WIDEST_INDENT:] + marker
             yield from self._content(nodes, context)
             lines.indent, lines.marker = lines.indent - len(marker), lines.marker.removesuffix(marker)

@@ -152,7 +152,7 @@ class _TreeBuilder:
         self._add(data)
 
 
-def _resolve_references(text: str) -> str:
+def resolve_references(text: str) -> str:
     # Eight digits are already beyond Unicode, and ``int`` refuses thousands.
     return unescape(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", text) if "&#" in text else text)
 
@@ -167,7 +167,7 @@ def parse(html: str) -> Element:
     builder, at = _TreeBuilder(), 0
     while markup := _MARKUP.search(html, at):
         if markup.start() > at:
-            builder.text(_resolve_references(html[at : markup.start()]))
+            builder.text(resolve_references(html[at : markup.start()]))
         (is_end, name, attributes), at = markup.groups(""), markup.end()
         tag = name.lower()
         if is_end:
@@ -178,7 +178,7 @@ def parse(html: str) -> Element:
                 builder.end(tag)
             elif tag in _TEXT_ENDS:
                 content = html[at : _TEXT_ENDS[tag].search(html, at).start()]
-                builder.text(_resolve_references(content) if tag in _ESCAPABLE else content)
+                builder.text(resolve_references(content) if tag in _ESCAPABLE else content)
                 at += len(content)
-    builder.text(_resolve_references(html[at:]))
+    builder.text(resolve_references(html[at:]))
     return builder.root
