@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.text import is_blank
 from tillhouse.functions.times import day_of
 from tillhouse.operators.dedup import keep_first
-from tillhouse.operators.joins import absent_from, stack
+from tillhouse.operators.joins import absent_from, stack, within_range_of
 from tillhouse.plans import feed_facts, star
 from tillhouse.plans.cleaning import located
 from tillhouse.schemas import CLEAN_EVENTS, DATE, EVENT_KEY, FACT_SALES, LONG, NEW_EVENTS, REVENUE, Table, columns
@@ -49,6 +49,8 @@ def _load_planned(warehouse: Warehouse, feed: DataFrame, items: DataFrame, users
         return
     planned = warehouse.read_batch(PLANNED_DAYS, batch)
     received = feed.where(F.col("load_day").isin([row.load_day for row in planned.collect()]))
+    # A scan cannot skip files by the day of a time, but it can by load numbers, which rise with the days.
+    received = received.where(within_range_of(received, "load_seq"))
     events = keep_first(located(received), EVENT_KEY, "load_day", "load_seq")
     stored = warehouse.read(CLEAN_EVENTS, days_of(received, "date"))
     inserted = warehouse.append(ACCEPTED_EVENTS, absent_from(events, stored, EVENT_KEY), batch)
