@@ -1,5 +1,7 @@
 import pytest
 
+from tests.running import own_session
+
 
 @pytest.fixture
 def no_broadcasts(spark):
@@ -7,3 +9,9 @@ def no_broadcasts(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture
+def tight_session(spark):
+    """A session that chooses its broadcasts as usual, but fails on one that takes over 100 MB of memory."""
+    return own_session(spark, {"spark.sql.maxBroadcastTableSize": "100m"})

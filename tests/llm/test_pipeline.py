@@ -20,6 +20,13 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert all(row.n_tokens == len(row.ids) > 200 for row in encoded.collect())
 
 
+def test_near_duplicates_are_removed_without_a_large_broadcast(tight_session, tmp_path):
+    folder = write_tables(tmp_path, [(at, f"note number {at % 50_000}") for at in range(50_010)])
+    docs = tight_session.read.parquet(f"{folder}/documents.parquet")
+    kept = corpus_pipeline.remove_near_duplicates(tight_session, docs, folder)
+    assert sorted(row.doc_id for row in kept.select("doc_id").collect()) == list(range(50_000))
+
+
 def test_no_documents(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(tmp_path)).collect() == []
 

@@ -6,6 +6,9 @@ differ by at most one bit, so they agree on it once that bit is a wildcard.
 Copies make no group large. Equal fingerprints collapse first. The fingerprints that share a segment
 value form a cell, and variants are indexed per cell, so a variant joins at most two rows. Matched
 cells are verified in chunks of bounded size, and only a spanning forest of the links leaves a task.
+
+Joins between sides that both grow with the corpus are merge joins. The planner takes exploded rows to
+be as small as the stored ones that they come from, and would otherwise gather them on one machine.
 """
 
 import math
@@ -96,7 +99,7 @@ def _matched_cells(cells: DataFrame) -> DataFrame:
     signature = ["variant", "segment", "wildcard"]
     with_one = variants.where(F.col("variant") == F.col("value")).select(*signature, "chunks")
     with_zero = variants.where(F.col("variant") != F.col("value")).select(*signature, F.col("chunks").alias("others"))
-    neighbours = with_one.join(with_zero, signature).select(
+    neighbours = with_one.join(with_zero.hint("merge"), signature).select(
         "segment", F.col("variant").alias("value"), "chunks", F.col("variant").bitwiseXOR(bit).alias("other"), "others"
     )
     return neighbours.union(cells.where(F.col("size") > 1).select("segment", "value", "chunks", "value", "chunks"))
@@ -115,10 +118,10 @@ def _candidate_chunks(distinct: DataFrame, max_distance: int) -> DataFrame:
     return (
         _matched_cells(cells)
         .withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-        .join(chunks, [*CELL, "chunk"])
+        .join(chunks.hint("merge"), [*CELL, "chunk"])
         .withColumn("other_chunk", F.explode(F.sequence(F.lit(0), F.col("others") - 1)))
         .where((F.col("value") != F.col("other")) | (F.col("chunk") <= F.col("other_chunk")))
-        .join(other_chunks, ["segment", "other", "other_chunk"])
+        .join(other_chunks.hint("merge"), ["segment", "other", "other_chunk"])
         .select("members", "other_members")
     )
 
@@ -180,7 +183,7 @@ def components(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance
     prints = materialize(fingerprints(docs, shingle_words))
     rank = F.struct(F.isnull("doc_id").alias("unnamed"), *DOC_KEY)
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min(rank).alias("first"), F.count("*").alias("rows")))
-    linked = distinct.join(linked_fingerprints(distinct, max_distance), "fingerprint", "left")
+    linked = distinct.join(linked_fingerprints(distinct, max_distance).hint("merge"), "fingerprint", "left")
     shared = linked.where(F.isnotnull("root") | (F.col("rows") > 1))
     shared = materialize(shared.select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")))
     firsts = shared.groupBy("root").agg(F.min("first").alias("first"))
