@@ -45,6 +45,12 @@ def test_odd_rows_and_large_groups_when_nothing_is_broadcast(spark, tmp_path, no
     assert_agrees(spark, write_tables(tmp_path, [*odd_documents(), *copies, (None, text)]))
 
 
+def test_the_variants_of_a_compactly_stored_corpus_are_not_broadcast(tight_session, tmp_path):
+    docs = [(at, f"note number {at % 50_000}") for at in range(50_010)]
+    found = jobs.simhash_components(tight_session, write_tables(tmp_path, docs))
+    assert dict(found.select("doc_id", "component_id").collect()) == {at: at % 50_000 for at, _ in docs}
+
+
 def test_empty_table(spark, tmp_path):
     assert_agrees(spark, write_tables(tmp_path))
 
