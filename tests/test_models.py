@@ -9,11 +9,13 @@ from decimal import Decimal
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from tests import shops as made_up
 from tests.comparing import rows_of, sql_rows
 from tests.running import HARSH_SETTINGS, own_session, side_by_side
 from tests.shops import NOON, event, item, odd_tables, write_shop
-from tillhouse.models import jobs
+from tillhouse.models import jobs, recommendations
 from tillhouse.models.elasticity import estimate
 from tillhouse.schemas import CART, VIEW
 
@@ -95,6 +97,22 @@ def test_recommendations_are_new_to_the_user_and_beat_best_sellers(spark, shops,
         assert {row.method: row.hits for row in quality()} == {"personal": hits, "best_sellers": baseline_hits}
 
 
+@pytest.mark.parametrize("method", [recommendations.recommend, recommendations.best_sellers])
+def test_users_are_ranked_a_few_at_a_time_whatever_the_shuffle_partitions(spark, monkeypatch, method):
+    monkeypatch.setattr(recommendations, "CANDIDATES_PER_TASK", 600)
+    session = own_session(spark, {"spark.sql.shuffle.partitions": "1"})
+    catalogue = made_up.items(session, *map(item, range(12)))
+    log = made_up.events(session, *[event(user, user_id=user, item_id=user % 12) for user in range(1200)])
+    listed = method(recommendations.interactions(log, catalogue), catalogue)
+    rows = listed.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row[:3] for row in rows) == [
+        (user, place, item_id)
+        for user in range(1200)
+        for place, item_id in enumerate([other for other in range(12) if other != user % 12][:10], 1)
+    ]
+    assert max(Counter(row.task for row in rows if row.place == 1).values()) <= 100
+
+
 @every_shop
 @side_by_side
 def test_forecast_beats_repeating_last_week(spark, shops, shop):

@@ -7,8 +7,11 @@ as that grows, so a newcomer gets the best sellers.
 Users are never paired with the whole catalogue. Items stand on *shelves*, best first: one for each
 category and one for the whole shop. A user's best unbought items must be near the front of the
 shop's shelf or of a shelf they have used, so scoring only those gives the exact top of the list.
+Users are dealt out to as many tasks as their candidates need, so a task's memory does not grow with the log.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +26,8 @@ PAIR = ["user_id", "item_id"]
 
 # The amount of interest at which a user's own record counts as much as the shop's average.
 PRIOR_INTEREST = 20
+# A task groups and sorts about this many candidates, at some 250 bytes each.
+CANDIDATES_PER_TASK = 500_000
 
 
 def _shelves(by_category: bool) -> Column:
@@ -40,6 +45,14 @@ def interactions(events: DataFrame, items: DataFrame) -> DataFrame:
     return materialize(pairs)
 
 
+def _tasks(history: DataFrame, by_category: bool, places: int) -> int:
+    """How many tasks the candidates need: ``places`` from each of a user's shelves, and more for what they bought."""
+    used = history.withColumn("shelf", _shelves(by_category))
+    shelves = F.approx_count_distinct(F.xxhash64("user_id", "shelf"))
+    (candidates,) = used.select(places * shelves + 2 * or_zero(F.sum("bought"))).first()
+    return max(history.sparkSession.sparkContext.defaultParallelism, math.ceil(candidates / CANDIDATES_PER_TASK))
+
+
 def _lists(history: DataFrame, items: DataFrame, popularity: str, by_category: bool, places: int) -> DataFrame:
     appeal = history.groupBy("item_id").agg(F.sum(popularity).alias("appeal"))
     stocked = items.join(appeal, "item_id", "left").select(
@@ -49,7 +62,9 @@ def _lists(history: DataFrame, items: DataFrame, popularity: str, by_category: b
     position = F.row_number().over(shelf.orderBy(F.desc("appeal"), "item_id"))
     shelved = materialize(stocked.withColumns({"position": position, "shelf_appeal": F.sum("appeal").over(shelf)}))
 
-    habits = history.withColumn("shelf", _shelves(by_category)).groupBy("user_id", "shelf").agg(
+    tasks = _tasks(history, by_category, places)
+    by_user = history.repartition(tasks, "user_id")
+    habits = by_user.withColumn("shelf", _shelves(by_category)).groupBy("user_id", "shelf").agg(
         F.sum(F.when(F.col("shelf.of_category"), F.col("interest"))).alias("taste"), F.sum("bought").alias("owned")
     )
     reach = habits.withColumn("position", F.explode(F.sequence(F.lit(1), F.col("owned").cast("int") + places)))
@@ -57,8 +72,8 @@ def _lists(history: DataFrame, items: DataFrame, popularity: str, by_category: b
     score = or_zero(average_taste) + or_zero(F.col("taste") * ratio("appeal", "shelf_appeal"))
     offers = lookup(reach, shelved, ["shelf", "position"], spread_by=["user_id"]).select(*PAIR, score.alias("score"))
 
-    # A user has at most three rows per catalogue item here, so one shuffle by user serves both steps.
-    both = stack([offers, history.where("bought = 1").select(*PAIR, "bought")]).repartition("user_id")
+    # A user has at most three rows per catalogue item here. They move only if the shelves were too large to broadcast.
+    both = stack([offers, by_user.where("bought = 1").select(*PAIR, "bought")]).repartition(tasks, "user_id")
     scored = both.groupBy(PAIR).agg(F.max("score").alias("score"), F.count("bought").alias("owned"))
     best = top_places(scored.where("owned = 0"), [F.desc("score"), F.asc("item_id")], places, by=["user_id"])
     return best.select("user_id", "place", "item_id")
@@ -78,5 +93,6 @@ def evaluate(lists: dict[str, DataFrame], later_events: DataFrame) -> DataFrame:
     """For each named set of lists, how many of its entries the user went on to buy."""
     entries = stack(rows.select(F.lit(name).alias("method"), *PAIR) for name, rows in lists.items())
     bought = of_type(later_events, PURCHASE).select(*PAIR, F.lit(True).alias("hit")).distinct()
-    marked = entries.join(bought, PAIR, "left")
+    # Purchases are far fewer than entries, which stream past them unsorted.
+    marked = entries.join(bought.hint("shuffle_hash"), PAIR, "left")
     return marked.groupBy("method").agg(F.count("*").alias("listed"), F.count("hit").alias("hits"))
