@@ -16,9 +16,10 @@ from tillhouse.schemas import CART, DIM_DATE, DIM_USERS, FACT_SALES, NEW_EVENTS
 from tillhouse.sources.feed import read_feed
 from tillhouse.sources.shop import Shop
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming import carts, dedup, jobs, star_updates, visits
+from tillhouse.streaming import carts, dedup, jobs, settled, star_updates, visits
 from tillhouse.streaming.batches import follow
 from tillhouse.streaming.deliveries import by_day_received, deliver_in_order
+from tillhouse.streaming.state import FEED_BYTES_PER_PARTITION, PARTITIONS_SETTING, state_partitions
 
 ORDER_FREE_JOBS = [
     "stream_purchase_facts",
@@ -102,6 +103,33 @@ def test_state_stays_within_a_few_days_of_keys(spark, shops, warehouse):
     assert max(state.numRowsTotal + state.numRowsRemoved for state in states) <= 3 * max(per_day)[0]
 
 
+@pytest.mark.parametrize("job, module", [("stream_settled_revenue", settled), ("stream_dedup_bounded", dedup)])
+def test_a_small_feed_gets_few_state_partitions_in_a_wide_session(spark, tmp_path, monkeypatch, job, module):
+    cores, queries, start = spark.sparkContext.defaultParallelism, [], module.start
+    session = own_session(spark, {PARTITIONS_SETTING: str(3 * cores)})
+
+    def noting_start(*arguments):
+        queries.extend(start(*arguments))
+        return queries
+
+    monkeypatch.setattr(module, "start", noting_start)
+    feed = [event(day, date=after(days=day), received_at=after(days=day)) for day in (0, 5)]
+    shop = made_up.write_shop(tmp_path, {"new_events": feed, "shop_items": [made_up.item(1)]})
+    result = getattr(jobs, job)(session, shop)
+    assert not result.isEmpty()
+    assert_matches_spec(result, job, shop)
+    steps = [step for progress in queries[0].recentProgress for step in progress.stateOperators]
+    assert {step.numShufflePartitions for step in steps} == {cores}
+    assert session.conf.get(PARTITIONS_SETTING) == str(3 * cores)
+
+
+def test_state_partitions_grow_with_the_feed_up_to_those_of_the_session(spark):
+    cores = spark.sparkContext.defaultParallelism
+    session = own_session(spark, {PARTITIONS_SETTING: str(3 * cores)})
+    counts = [state_partitions(session, times * cores * FEED_BYTES_PER_PARTITION) for times in (0, 2, 9)]
+    assert counts == [cores, 2 * cores, 3 * cores]
+
+
 def test_files_that_land_in_order_are_read_where_they_lie(spark, shops, warehouse, tmp_path):
     rows = pq.read_table(f"{shops['small']}/new_events.parquet").sort_by("received_at")
     (tmp_path / "new_events.parquet").mkdir()

@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.operators.sizes import planned_bytes
 from tillhouse.plans import feed_facts, marts, star, updates
 from tillhouse.plans.starting import merge_deliveries, start_current_states, start_star
-from tillhouse.schemas import DIM_DATE, DIM_USERS, EVENT_TABLES, FACT_SALES
+from tillhouse.schemas import DIM_DATE, DIM_USERS, EVENT_TABLES, FACT_SALES, NEW_EVENTS
 from tillhouse.session import in_parallel
 from tillhouse.sources.feed import read_feed
 from tillhouse.sources.shop import Shop
@@ -23,6 +24,7 @@ from tillhouse.sources.warehouse import BATCH, Warehouse
 from tillhouse.streaming import carts, constraints, dedup, live_dimensions, settled, star_updates, totals, visits
 from tillhouse.streaming.batches import BatchFunction, follow
 from tillhouse.streaming.deliveries import StartQueries, by_day_received, deliver_in_order, in_halves_by_load_order
+from tillhouse.streaming.state import state_sized_for
 
 
 def _catch_up(shop: Shop, warehouse: Warehouse, job: str, apply: BatchFunction) -> None:
@@ -30,11 +32,17 @@ def _catch_up(shop: Shop, warehouse: Warehouse, job: str, apply: BatchFunction)
 
 
 def _catch_up_in_arrival_order(shop: Shop, warehouse: Warehouse, job: str, start: StartQueries, in_order: bool) -> None:
+    feed_bytes = planned_bytes(shop.feed) if shop.has(NEW_EVENTS) else 0
+
+    def start_sized(feed: DataFrame, every: str | None) -> list[StreamingQuery]:
+        with state_sized_for(feed.sparkSession, feed_bytes):
+            return list(start(feed, every))
+
     if in_order:
         file_by_file = read_feed(shop.spark, shop.feed_pattern, batch_bytes=1)
-        in_parallel(shop.spark, *[query.awaitTermination for query in start(file_by_file, None)])
+        in_parallel(shop.spark, *[query.awaitTermination for query in start_sized(file_by_file, None)])
     else:
-        deliver_in_order(shop.feed_pattern, warehouse, job, by_day_received, start)
+        deliver_in_order(shop.feed_pattern, warehouse, job, by_day_received, start_sized)
 
 
 def stream_purchase_facts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
