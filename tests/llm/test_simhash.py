@@ -6,6 +6,7 @@ from xxhash import xxh64_intdigest
 
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import frame, odd_documents, prose, table_rows, write_tables
+from tests.running import own_session
 from tillhouse.llm import jobs, simhash
 
 
@@ -51,6 +52,13 @@ def test_the_variants_of_a_compactly_stored_corpus_are_not_broadcast(tight_sessi
     assert dict(found.select("doc_id", "component_id").collect()) == {at: at % 50_000 for at, _ in docs}
 
 
+def test_the_groups_of_a_corpus_full_of_copies_are_not_broadcast(spark, tmp_path):
+    session = own_session(spark, {"spark.sql.maxBroadcastTableSize": "2m"})
+    docs = [(at, f"note number {at % 30_000}") for at in range(60_000)]
+    found = jobs.simhash_components(session, write_tables(tmp_path, docs))
+    assert sorted(found.select("doc_id", "component_id").collect()) == [(at, at % 30_000) for at, _ in docs]
+
+
 def test_empty_table(spark, tmp_path):
     assert_agrees(spark, write_tables(tmp_path))
 

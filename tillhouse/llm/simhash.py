@@ -7,8 +7,8 @@ Copies make no group large. Equal fingerprints collapse first. The fingerprints
 value form a cell, and variants are indexed per cell, so a variant joins at most two rows. Matched
 cells are verified in chunks of bounded size, and only a spanning forest of the links leaves a task.
 
-Joins between sides that both grow with the corpus are merge joins. The planner takes exploded rows to
-be as small as the stored ones that they come from, and would otherwise gather them on one machine.
+Joins between sides that both grow with the corpus are merge joins. The planner takes rows, even exploded
+ones, to be as small as the files that they come from, and would otherwise gather them on one machine.
 """
 
 import math
@@ -27,7 +27,7 @@ from tillhouse.llm.ragged import Ragged, portions
 from tillhouse.llm.tasks import Columns, derive, map_partitions
 from tillhouse.llm.words import split_words, utf8_bytes
 from tillhouse.operators.components import component_roots
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, shuffled_lookup
 from tillhouse.schemas import LONG, columns
 from tillhouse.storage import materialize
 
@@ -187,9 +187,9 @@ def components(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance
     shared = linked.where(F.isnotnull("root") | (F.col("rows") > 1))
     shared = materialize(shared.select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")))
     firsts = shared.groupBy("root").agg(F.min("first").alias("first"))
-    leaders = lookup(shared.drop("first"), firsts, ["root"], spread_by=["fingerprint"]).drop("root")
+    leaders = shuffled_lookup(shared.drop("first"), firsts, ["root"], spread_by=["fingerprint"]).drop("root")
     first = F.coalesce("first", rank)
-    return lookup(prints, materialize(leaders), ["fingerprint"], "left", spread_by=DOC_KEY).select(
+    return shuffled_lookup(prints, materialize(leaders), ["fingerprint"], "left", spread_by=DOC_KEY).select(
         *DOC_KEY, "fingerprint", first["doc_id"].alias("component_id"), (first == rank).alias("representative")
     )
 

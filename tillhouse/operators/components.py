@@ -8,7 +8,7 @@ step gathers a node's neighbours in one place.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import shuffled_lookup
 from tillhouse.storage import materialize
 
 
@@ -19,13 +19,13 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the lower end of each edge on to that node's lowest neighbour."""
     onward = _lowest_neighbours(edges).withColumnRenamed("high", "low")
-    moved = lookup(edges, onward, ["low"], "left", spread_by=["high"])
+    moved = shuffled_lookup(edges, onward, ["low"], "left", spread_by=["high"])
     return moved.select("high", F.coalesce("lowest", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node and its lower neighbours to the lowest of them."""
-    paired = lookup(edges, _lowest_neighbours(edges), ["high"], spread_by=["low"])
+    paired = shuffled_lookup(edges, _lowest_neighbours(edges), ["high"], spread_by=["low"])
     other_end = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     return paired.select(other_end.alias("high"), F.col("lowest").alias("low")).distinct()
 

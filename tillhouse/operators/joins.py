@@ -48,6 +48,16 @@ def with_salt(rows: DataFrame, hot: DataFrame, keys: Sequence[str], spread_by: S
     return rows.join(hot, list(keys), "left").withColumn("_salt", salt).drop("_salts")
 
 
+def _salted_sides(
+    rows: DataFrame, dimension: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` with their ``_salt``, and the ``dimension`` with a row for every salt of each key."""
+    hot = hot_keys(rows, keys)
+    every_salt = F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1)
+    copied = dimension.join(hot, list(keys), "left").withColumn("_salt", F.explode(every_salt)).drop("_salts")
+    return with_salt(rows, hot, keys, spread_by), copied
+
+
 def lookup(
     rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner", *, spread_by: Sequence[str]
 ) -> DataFrame:
@@ -59,10 +69,19 @@ def lookup(
     keys = list(keys)
     if fits_broadcast(dimension):
         return rows.join(F.broadcast(dimension), keys, how)
-    hot = hot_keys(rows, keys)
-    every_salt = F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1)
-    copied = dimension.join(hot, keys, "left").withColumn("_salt", F.explode(every_salt)).drop("_salts")
-    return with_salt(rows, hot, keys, spread_by).join(copied, [*keys, "_salt"], how).drop("_salt")
+    salted, copied = _salted_sides(rows, dimension, keys, spread_by)
+    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def shuffled_lookup(
+    rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner", *, spread_by: Sequence[str]
+) -> DataFrame:
+    """A :func:`lookup` that broadcasts neither side, for a ``dimension`` that grows with the ``rows``.
+
+    Narrow rows that are within the broadcast threshold as Parquet can take ten times as much in memory.
+    """
+    salted, copied = _salted_sides(rows, dimension, keys, spread_by)
+    return salted.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
